@@ -14,6 +14,8 @@ CLUSTER_CENTRES = "cluster_centres"
 
 PROFILE = {f"log_{pollutant}": pollutant for pollutant in (PM25, PM10, "no2", "so2")}
 
+_MAX_STARTS = 10
+
 
 def station_profiles(facts: DataFrame) -> DataFrame:
     """The mean log level of each profile pollutant, for stations that report all in µg/m³."""
@@ -45,14 +47,24 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _k_means_members(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Each profile with its k-means `cluster`. There are no more than distinct profiles."""
+    clusters = profiles.select(*PROFILE).distinct().limit(clusters).count()
+    if clusters < 2:
+        return profiles.withColumn("cluster", F.lit(0))
+    vectors = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
+    k_means = KMeans(k=clusters, maxIter=100, solver="row", predictionCol="cluster")
+    # An unlucky start leaves a cluster empty; the next one looks harder for distinct centres.
+    for attempt in range(_MAX_STARTS):
+        model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(vectors)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(vectors)
+
+
 def cluster_stations(facts: DataFrame, output: str, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Cluster the station profiles by k-means, store the centres and return the assignment."""
     profiles = checkpointed(station_profiles(facts))
-    vectors = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
-    if vectors.isEmpty():
-        members = profiles.withColumn("cluster", F.lit(0))
-    else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster")
-        members = k_means.fit(vectors).transform(vectors)
+    members = _k_means_members(profiles, clusters, seed)
     centres = members.groupBy("cluster").agg(*(F.avg(name).alias(name) for name in PROFILE))
     return assign_clusters(profiles, write_table(centres, output, CLUSTER_CENTRES))

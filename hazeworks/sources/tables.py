@@ -9,7 +9,7 @@ from hazeworks.functions.numbers import parse_whole_number
 from hazeworks.functions.text import missing_to_null
 from hazeworks.operators.ordering import numbered
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
-from hazeworks.sources.csv import read_csv
+from hazeworks.sources.csv import is_csv, read_csv
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.warehouse import Warehouse
 
@@ -63,13 +63,12 @@ def read_extract(
     declares a `line_no` that the files lack, it is their own order of rows.
     """
     _require(spark, path, table)
-    is_csv = path.rstrip("/").endswith(".csv")
-    rows = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+    rows = read_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
     if lacking := [name for name in required if name not in rows.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
 
     typed = [
-        (_typed_field(name, kind) if is_csv else F.col(name).cast(kind)).alias(name)
+        (_typed_field(name, kind) if is_csv(path) else F.col(name).cast(kind)).alias(name)
         for name, kind in table.columns.items()
         if name in rows.columns
     ]
