@@ -28,10 +28,10 @@ def parse_number(text: Column | str) -> Column:
 
 def parse_whole_number(text: Column | str, kind: str = "bigint") -> Column:
     """A whole number that fits the integer type `kind`, also if written '17.0' or '1.7e1'."""
-    written = whole_match(text, _DECIMAL)
-    exact = written.try_cast("decimal(38,18)")
-    whole = F.when(exact % 1 == 0, exact.try_cast(kind))
-    return F.coalesce(whole_match(text, "[+-]?+[0-9]++").try_cast(kind), whole)
+    digits = whole_match(text, "[+-]?+[0-9]++", ending=r"(?:\.0*+)?+")
+    number = whole_match(text, _DECIMAL).try_cast("double")
+    is_exactly_whole = (number % 1 == 0) & (F.abs(number) <= 2.0**53)
+    return F.coalesce(digits.try_cast(kind), F.when(is_exactly_whole, number.try_cast(kind)))
 
 
 def parse_flag(text: Column | str) -> Column:

@@ -43,9 +43,13 @@ def missing_to_null(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
-def whole_match(text: Column | str, pattern: str) -> Column:
-    """The trimmed text if all of it matches `pattern`, else the empty string."""
-    return F.regexp_extract(text, rf"^{_PADDING}({pattern}){_PADDING}\z", 1)
+def whole_match(text: Column | str, pattern: str, ending: str = "") -> Column:
+    """The trimmed text if all of it matches `pattern`, less an `ending` to be ignored; else null.
+
+    Casting the result never fails on junk, which in `try_cast` costs an exception for each row.
+    """
+    found = F.regexp_extract(text, rf"^{_PADDING}({pattern}){ending}{_PADDING}\z", 1)
+    return F.nullif(found, F.lit(""))
 
 
 def unpack_ids(packed: Column | str) -> Column:

@@ -67,14 +67,16 @@ def containing(texts: DataFrame, text: str, terms: DataFrame, term: str) -> Data
     Every short substring of the whole text is looked up among the beginnings of the terms. That
     makes it an equi-join, whose cost follows the near matches instead of texts times terms.
     """
+    anchored = terms.withColumn("_anchor", F.substring(term, 1, _ANCHOR_LENGTH))
+    lengths = anchored.agg(F.collect_set(F.length("_anchor"))).first()[0] or [_ANCHOR_LENGTH]
 
     def substrings(length: int) -> Column:
         return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{length}}})).?"), 1)
 
-    anchors = F.array_distinct(F.concat(*map(substrings, range(_ANCHOR_LENGTH + 1))))
+    anchors = F.array_distinct(F.concat(*map(substrings, lengths)))
     return (
         texts.withColumn("_anchor", F.explode(anchors))
-        .join(terms.withColumn("_anchor", F.substring(term, 1, _ANCHOR_LENGTH)), "_anchor")
+        .join(anchored, "_anchor")
         .where(F.contains(text, F.col(term)))
         .drop("_anchor")
     )

@@ -34,17 +34,25 @@ def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> Numbered:
-    """Number all rows `after` + 1, `after` + 2, ... along `order`, without gaps."""
-    sliced = checkpointed(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = ", ".join(f"{first}L" for first in accumulate(in_order, initial=after + 1))
-    serial = F.expr(f"array({firsts})[{SLICE}]") + F.col(name) % 2**_PLACE_BITS
+def numbered(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    after: int = 0,
+    only: Column | bool = True,
+) -> Numbered:
+    """Number rows `after` + 1, `after` + 2, ... along `order`, without gaps.
+
+    Rows that do not meet the condition `only` are kept but get null, and do not count.
+    """
+    # The expression counts its own evaluations, so it skips the rows that fail the condition.
+    place = F.when(F.lit(only), F.monotonically_increasing_id() % 2**_PLACE_BITS)
+    in_order = rows.orderBy(*order)
+    sliced = checkpointed(in_order.withColumns({SLICE: F.spark_partition_id(), name: place}))
+    sizes = dict(sliced.groupBy(SLICE).agg(F.count(name)).collect())
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    firsts = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=after + 1))
+    serial = F.expr(f"array({firsts})[{SLICE}]") + F.col(name)
     return Numbered(sliced.withColumn(name, serial).drop(SLICE), sum(sizes.values()))
 
 

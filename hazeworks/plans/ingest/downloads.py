@@ -79,7 +79,9 @@ def station_history(location_pages: DataFrame) -> DataFrame:
         "valid_from", F.col("run_start.fetched_at")
     )
     successors = versions.select(
-        "location_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+        "location_id",
+        (F.col("version") - 1).alias("version"),
+        F.col("valid_from").alias("valid_to"),
     )
     return versions.join(successors, ["location_id", "version"], "left").select(
         "location_id",

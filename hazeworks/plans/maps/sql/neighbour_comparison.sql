@@ -1,8 +1,10 @@
 WITH months AS ${station_months},
 near AS (
-    SELECT own.location_id, own.month_start, other.location_id AS neighbour, other.avg_pm25 AS level,
+    SELECT own.location_id, own.month_start, other.location_id AS neighbour,
+           other.avg_pm25 AS level,
            row_number() OVER (PARTITION BY own.location_id, own.month_start
-                              ORDER BY round(${distance_km own other}, 6), other.location_id) AS place
+                              ORDER BY round(${distance_km own other}, 6), other.location_id)
+           AS place
     FROM months AS own JOIN months AS other ON other.month_start = own.month_start
     WHERE other.location_id <> own.location_id AND ${distance_km own other} <= 50
     QUALIFY place <= 5)

@@ -47,7 +47,7 @@ def _station_months(facts: DataFrame, stations: DataFrame) -> DataFrame:
 def interpolated_map(
     facts: DataFrame, stations: DataFrame, grid: Grid = Grid(), radius_km: float = 100.0
 ) -> DataFrame:
-    """Each month's level at each grid point, from the stations in reach by inverse-square weight."""
+    """Each grid point's monthly level, from the stations in reach by inverse-square weight."""
     weight = 1 / F.pow(F.greatest("distance_km", F.lit(MIN_DISTANCE_KM)), 2)
     return (
         within_radius(_station_months(facts, stations), grid.points(facts.sparkSession), radius_km)

@@ -57,9 +57,10 @@ def publish(facts: DataFrame, stations: DataFrame, output: Warehouse) -> DataFra
             partial(draft.overwrite, Table(name, dict(rows.dtypes)), rows)
             for name, rows in results.items()
         ]
-        written = concurrently(output.spark, *writes)
+        concurrently(output.spark, *writes)
     open_views(output)
+    published = output.snapshot()
     return union_all(
-        result.rows.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
-        for name, result in zip(results, written)
+        published.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
+        for name in results
     )

@@ -13,4 +13,5 @@ UNION ALL SELECT 'top_polluted_stations', least(count(*), 25)
 UNION ALL SELECT 'kpi_cards', 1
 UNION ALL SELECT 'flat_fact_view', count(*) FROM facts
 UNION ALL SELECT 'city_monthly_summary', count(*) FROM ${city_months measurements locations}
-UNION ALL SELECT 'state_ranking', count(*) FROM (SELECT DISTINCT state, pollutant_display FROM known)
+UNION ALL SELECT 'state_ranking', count(*)
+          FROM (SELECT DISTINCT state, pollutant_display FROM known)

@@ -11,8 +11,9 @@ from hazeworks.operators.rows import with_computed
 from hazeworks.operators.runs import equal_runs
 from hazeworks.plans.reports.totals import PM10, PM25
 from hazeworks.plans.sensors.series import last_revisions, sensor_points, utc_readings
-from hazeworks.plans.transform.cleaning import first_lines, sensor_links
+from hazeworks.plans.transform.cleaning import READING_COLUMNS, first_lines, sensor_links
 from hazeworks.session import concurrently
+from hazeworks.sources.scratch import staged
 from hazeworks.sources.tables import write_table
 
 QUARANTINED_READINGS = "quarantined_readings"
@@ -21,6 +22,17 @@ SENSOR_QUALITY = "sensor_quality"
 # A reading that lands more than this many seconds after its own time is late.
 MAX_DELAY = 48 * HOUR
 
+# What can be wrong with a row, and the column that counts it for a sensor.
+FAULT_COUNTS = {
+    "bad_value": "bad_values",
+    "negative_value": "negative_values",
+    "bad_utc_time": "bad_utc_times",
+    "bad_local_time": "bad_local_times",
+    "late": "late_rows",
+    "future": "future_rows",
+}
+UNUSABLE = ("bad_value", "bad_utc_time", "bad_local_time")
+
 
 def timing_faults(instant: Column) -> dict[str, Column]:
     """Whether a row landed too long after its `instant`, or before it."""
@@ -28,66 +40,52 @@ def timing_faults(instant: Column) -> dict[str, Column]:
     return {"late": delay > MAX_DELAY * 1_000_000, "future": delay < 0}
 
 
-def _with_parsed_fields(raw: DataFrame) -> DataFrame:
+def faulty_readings(raw: DataFrame) -> DataFrame:
+    """The rows that have any of the `FAULT_COUNTS`, verbatim, with all their `reasons`."""
     parsed = {
         "number": parse_number("value"),
         "instant": parse_instant("datetime_utc"),
         "wall_clock": parse_wall_clock("datetime_local"),
     }
-    return with_computed(raw, parsed)
-
-
-def _field_faults() -> dict[str, Column]:
-    return {
+    faults = {
         "bad_value": F.col("number").isNull(),
+        "negative_value": F.col("number") < 0,
         "bad_utc_time": F.col("instant").isNull(),
         "bad_local_time": F.col("wall_clock").isNull(),
+        **timing_faults(F.col("instant")),
     }
-
-
-def unusable_readings(raw: DataFrame) -> DataFrame:
-    """The rows with a bad value or time, verbatim, with their `reasons`."""
     return (
-        _with_parsed_fields(raw)
-        .where(F.isnull("number") | F.isnull("instant") | F.isnull("wall_clock"))
-        .select(*raw.columns, names_that_hold(_field_faults()).alias("reasons"))
+        with_computed(raw, parsed)
+        .where(F.greatest(*faults.values()))
+        .select(*raw.columns, names_that_hold(faults).alias("reasons"))
     )
 
 
-def quality_by_sensor(raw: DataFrame) -> DataFrame:
-    """How many of each sensor's rows are repeats, junk, negative, late or dated in the future."""
-    content = [name for name in raw.columns if name != "landed_at"]
-    faults = {**_field_faults(), **timing_faults(F.col("instant"))}
-    counted = {
-        "bad_values": faults["bad_value"],
-        "negative_values": F.col("number") < 0,
-        "bad_utc_times": faults["bad_utc_time"],
-        "bad_local_times": faults["bad_local_time"],
-        "late_rows": faults["late"],
-        "future_rows": faults["future"],
-    }
-    return (
-        _with_parsed_fields(raw)
-        .groupBy(*content)
-        .agg(
-            F.count("*").alias("copies"),
-            *(F.count_if(fault).alias(name) for name, fault in counted.items()),
+def profile_readings(raw: DataFrame, output: str) -> DataFrame:
+    """Quarantine the unusable rows, and write and return each sensor's repeats and faults.
+
+    The rows are parsed once. Both results come from the few that turn out to be faulty.
+    """
+    faulty = staged(faulty_readings(raw), "faulty-readings")
+    fault_counts = faulty.groupBy("sensor_id").agg(
+        *(
+            F.count_if(F.array_contains("reasons", fault)).alias(name)
+            for fault, name in FAULT_COUNTS.items()
         )
+    )
+    quality = (
+        raw.groupBy(*READING_COLUMNS)
+        .agg(F.count("*").alias("copies"))
         .groupBy("sensor_id")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            *(F.sum(name).alias(name) for name in counted),
-        )
+        .agg(F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("repeats"))
+        .join(fault_counts, "sensor_id", "left")
+        .fillna(0, list(FAULT_COUNTS.values()))
     )
-
-
-def profile_readings(raw: DataFrame, output: str) -> DataFrame:
-    """Quarantine the unusable rows, and write and return the quality figures of each sensor."""
+    unusable = faulty.where(F.arrays_overlap("reasons", F.lit(list(UNUSABLE))))
     profile, _ = concurrently(
         raw.sparkSession,
-        lambda: write_table(quality_by_sensor(raw), output, SENSOR_QUALITY),
-        lambda: write_table(unusable_readings(raw), output, QUARANTINED_READINGS),
+        lambda: write_table(quality, output, SENSOR_QUALITY),
+        lambda: write_table(unusable, output, QUARANTINED_READINGS),
     )
     return profile
 

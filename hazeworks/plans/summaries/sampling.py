@@ -23,7 +23,7 @@ def stratified_sample(
     drawn = top_per_key(lots, STRATUM, ["lot", "id"], per_stratum, "draw_no").withColumn(
         "draw_no", F.row_number().over(Window.partitionBy(*STRATUM).orderBy("id"))
     )
-    weight = F.col("facts") / F.least("facts", F.lit(per_stratum))
+    weight = (F.col("facts") / F.least("facts", F.lit(per_stratum))).alias("weight")
     return on_equal(drawn, sizes, STRATUM, "inner").select(
-        *STRATUM, "draw_no", "id", "location_id", "measurement_date", "value", weight.alias("weight")
+        *STRATUM, "draw_no", "id", "location_id", "measurement_date", "value", weight
     )

@@ -23,6 +23,7 @@ STATION_SKETCHES = Table(
     {"pollutant": "string", "measurement_date": "date", "row_count": "bigint", "sketch": "binary"},
     key=("pollutant", "measurement_date"),
     partition="year(measurement_date)",
+    sorted_by=("pollutant", "measurement_date"),
 )
 
 

@@ -8,7 +8,7 @@ from hazeworks.plans.trends.levels import CITY_SERIES, city_days
 
 
 def exceedance_days(facts: DataFrame, pollutants: DataFrame) -> DataFrame:
-    """Per station, pollutant and year: the days above the limit, the 98th percentile, the worst day.
+    """Per station, pollutant and year: days above the limit, 98th percentile and worst day.
 
     A day's level is the highest value of the station's sensors. A year has at most 366 of them.
     """

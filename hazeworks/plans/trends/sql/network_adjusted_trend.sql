@@ -1,5 +1,6 @@
 WITH RECURSIVE sweeps AS (
-    SELECT 0 AS sweep, pollutant, location_id, ${month_start} AS month_start, avg(ln(value)) AS level,
+    SELECT 0 AS sweep, pollutant, location_id, ${month_start} AS month_start,
+           avg(ln(value)) AS level,
            CAST(0 AS DOUBLE) AS month_effect, CAST(0 AS DOUBLE) AS station_effect
     FROM measurements WHERE value > 0 GROUP BY ALL
     UNION ALL

@@ -19,7 +19,7 @@ FOLDERS = ("pollutant_folder", "year", "month")
 
 
 def _folder_of(pollutant: Column) -> Column:
-    """A safe folder name. The pollutant itself stays in the files, since not all text fits a path."""
+    """A safe folder name. Not all text fits a path, so the pollutant stays in the files too."""
     return F.coalesce(F.substring(pollutant_code(pollutant), 1, 50), F.lit("other"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeworks.functions.geo import given_state
 from hazeworks.functions.text import UNKNOWN, names_that_hold
+from hazeworks.functions.times import month_start
 from hazeworks.plans.warehouse.constraints import (
     REJECTED_FACTS,
     STATION_TEXT_LIMITS,
@@ -17,7 +18,7 @@ from hazeworks.plans.warehouse.star import station_dimension, upsert_facts, upse
 from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refresh_groups
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
 from hazeworks.session import concurrently
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import checkpointed, staged
 from hazeworks.sources.warehouse import Snapshot, Warehouse, partitions_of
 
 REJECTED_STATIONS = Table("rejected_stations", {**LOCATIONS.columns, "rules": "array<string>"})
@@ -39,7 +40,7 @@ def merge_staged_facts(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
             lambda: upsert_facts(draft, newest_valid(checked)),
             lambda: draft.append(REJECTED_FACTS, rejected),
         )
-    return merged.rows.select("id", "action")
+    return staged(merged.select("id", "action"), "actions")
 
 
 def merge_stations(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
@@ -75,11 +76,12 @@ def delete_stations(warehouse: Warehouse, station_ids: DataFrame) -> None:
     """Remove stations together with their facts, rewriting only the months that they report in."""
     with warehouse.change() as draft:
         stations = draft.read(LOCATIONS)
-        leaving = checkpointed(stations.join(station_ids, "location_id", "left_semi"))
+        leaving = staged(stations.join(station_ids, "location_id", "left_semi"), "leaving")
         if leaving.isEmpty():
             return
-        orphans = draft.read(MEASUREMENTS).join(leaving, "location_id", "left_semi")
-        months = partitions_of(MEASUREMENTS, orphans)
+        month = month_start().alias("measurement_date")
+        reported = draft.read(MEASUREMENTS).select("location_id", month).distinct()
+        months = partitions_of(MEASUREMENTS, reported.join(leaving, "location_id", "left_semi"))
         facts = draft.read(MEASUREMENTS, months)
         draft.replace_partitions(MEASUREMENTS, facts.join(leaving, "location_id", "anti"), months)
         draft.overwrite(LOCATIONS, stations.join(leaving, "location_id", "anti"))

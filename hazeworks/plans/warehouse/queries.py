@@ -72,7 +72,7 @@ def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per parameter and weekend flag after loading across a change of layout."""
     warehouse = _empty_warehouse(spark)
-    flat.load_across_migration(warehouse, _clean_records(spark, data_dir))
+    flat.load_across_migration(warehouse, read_table(spark, data_dir, PROCESSED_FILES))
     loaded = warehouse.read(FLAT_READINGS)
     return loaded.groupBy("parameter", flat.WEEKEND).agg(F.count("*").alias("row_count"))
 

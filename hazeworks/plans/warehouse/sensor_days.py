@@ -10,7 +10,7 @@ from hazeworks.plans.sensors.series import last_revisions, local_readings
 from hazeworks.plans.warehouse.star import coverage_percent
 from hazeworks.schemas import MEASUREMENT_MONTH, Table
 from hazeworks.session import concurrently
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import staged
 from hazeworks.sources.warehouse import Draft, Warehouse, partitions_of
 
 DAY_KEY = ["sensor_id", "measurement_date"]
@@ -26,7 +26,7 @@ SENSOR_READINGS = Table(
         "landed_at": "timestamp",
     },
     partition=MEASUREMENT_MONTH,
-    sorted_by=("measurement_date",),
+    sorted_by=("measurement_date", "sensor_id"),
 )
 SENSOR_DAYS = Table(
     "sensor_days",
@@ -60,8 +60,8 @@ def take_in(draft: Draft, raw: DataFrame) -> DataFrame:
     """
     draft.create(SENSOR_READINGS)
     draft.create(SENSOR_DAYS)
-    arrived = checkpointed(_standing(local_readings(raw)))
-    touched = checkpointed(arrived.select(*DAY_KEY).distinct())
+    arrived = staged(_standing(local_readings(raw)), "arrived")
+    touched = staged(arrived.select(*DAY_KEY).distinct(), "touched-days")
     months = partitions_of(SENSOR_DAYS, touched)
     if not months:
         return touched

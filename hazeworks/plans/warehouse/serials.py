@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeworks.operators.ordering import Numbered, numbered
@@ -10,8 +10,10 @@ from hazeworks.schemas import Table
 from hazeworks.sources.warehouse import Draft
 
 
-def with_new_ids(draft: Draft, table: Table, rows: DataFrame, order: Sequence[str]) -> Numbered:
-    """Give `rows` the table's next ids along `order`.
+def with_new_ids(
+    draft: Draft, table: Table, rows: DataFrame, order: Sequence[str], only: Column | bool = True
+) -> Numbered:
+    """Give `rows`, or `only` some of them, the table's next ids along `order`.
 
     The last id handed out is committed with the rows, so the table is searched for it only once.
     """
@@ -19,6 +21,6 @@ def with_new_ids(draft: Draft, table: Table, rows: DataFrame, order: Sequence[st
     last_id = draft.notes.get(note)
     if last_id is None:
         last_id = draft.read(table).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
-    with_ids = numbered(rows, order, "id", after=last_id)
+    with_ids = numbered(rows, order, "id", last_id, only)
     draft.notes[note] = last_id + with_ids.total
     return with_ids

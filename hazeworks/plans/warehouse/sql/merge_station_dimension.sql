@@ -1,7 +1,7 @@
 WITH incoming AS (
     SELECT station.location_id, station.location_name, locality AS city,
            coalesce(${given_state station.state},
-                    CASE WHEN known.location_id IS NULL THEN 'Unknown' ELSE known.state END) AS state,
+                    if(known.location_id IS NULL, 'Unknown', known.state)) AS state,
            country_name AS country, station.latitude, station.longitude
     FROM ${stations} AS station
     LEFT JOIN locations AS known ON known.location_id = station.location_id),

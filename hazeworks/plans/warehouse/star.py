@@ -19,11 +19,13 @@ from hazeworks.plans.warehouse.serials import with_new_ids
 from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refresh_groups
 from hazeworks.schemas import FACT_COLUMNS, LOCATIONS, MEASUREMENTS, MEASUREMENTS_RAW
 from hazeworks.session import concurrently
-from hazeworks.sources.scratch import checkpointed
-from hazeworks.sources.warehouse import Draft, Warehouse, Written, partitions_of
+from hazeworks.sources.scratch import staged
+from hazeworks.sources.warehouse import Draft, Warehouse, partitions_of
 
 EXPECTED_READINGS_PER_DAY = 24
 
+_ID_ORDER = ("measurement_date", "location_id", "sensor_id", "pollutant")
+
 
 def coverage_percent(readings: Column, expected: int = EXPECTED_READINGS_PER_DAY) -> Column:
     """A day's readings as a share of those expected, at most 100."""
@@ -84,42 +86,40 @@ def daily_facts(
     return labelled.withColumns(calendar).select(*FACT_COLUMNS)
 
 
-def upsert_facts(draft: Draft, incoming: DataFrame) -> Written:
+def upsert_facts(draft: Draft, incoming: DataFrame) -> DataFrame:
     """Merge facts with distinct keys into the draft, rewriting only the months they fall in.
 
     A stored key keeps its id and takes all incoming values. Returns the incoming rows with their
-    `id` and the `action` taken, and the rewritten partitions.
+    `id` and the `action` taken.
     """
-    incoming = checkpointed(incoming)
-    partitions = partitions_of(MEASUREMENTS, incoming)
-    stored = draft.read(MEASUREMENTS, partitions)
-    replaced = checkpointed(stored.join(incoming, FACT_KEY, "left_semi"))
-    updated = incoming.join(replaced.select("id", *FACT_KEY), FACT_KEY)
-    unseen = incoming.join(replaced, FACT_KEY, "left_anti")
-    id_order = ("measurement_date", "location_id", "sensor_id", "pollutant")
-    inserted = with_new_ids(draft, MEASUREMENTS, unseen, id_order).rows
-
-    changes = updated.withColumn("action", F.lit("updated")).unionByName(
-        inserted.withColumn("action", F.lit("inserted"))
-    )
+    incoming = staged(incoming, "incoming-facts")
+    months = partitions_of(MEASUREMENTS, incoming)
+    stored = draft.read(MEASUREMENTS, months)
+    matches = staged(stored.join(incoming, FACT_KEY, "left_semi").select("id", *FACT_KEY), "ids")
+    updated = incoming.join(matches, FACT_KEY).withColumn("action", F.lit("updated"))
+    unseen = incoming.join(matches, FACT_KEY, "left_anti").withColumn("action", F.lit("inserted"))
+    changes = updated.unionByName(with_new_ids(draft, MEASUREMENTS, unseen, _ID_ORDER).rows)
+
     arriving = MEASUREMENTS.conform(changes)
-    kept = stored.join(replaced, FACT_KEY, "left_anti")
-    draft.replace_partitions(MEASUREMENTS, kept.unionByName(arriving), partitions)
+    kept = stored.join(matches, "id", "left_anti")
+    draft.replace_partitions(MEASUREMENTS, kept.unionByName(arriving), months)
 
     if draft.has(MONTHLY_SUMMARY):
-        versions = replaced.unionByName(arriving).groupBy(*MEASUREMENTS.columns).count()
-        refresh_groups(draft, groups_of(versions.where("count = 1"), draft.read(LOCATIONS)))
-    return Written(changes, partitions)
+        # A fact that was replaced by an equal one appears twice here, and changes no group.
+        versions = stored.join(matches, "id", "left_semi").unionByName(arriving)
+        differing = versions.groupBy(*MEASUREMENTS.columns).count().where("count = 1")
+        refresh_groups(draft, groups_of(differing, draft.read(LOCATIONS)))
+    return changes
 
 
 def upsert_stations(draft: Draft, incoming: DataFrame) -> None:
-    """Merge checkpointed dimension rows into the draft; facts follow a station that moves."""
+    """Merge staged dimension rows into the draft; facts follow a station that moves."""
     before = draft.read(LOCATIONS)
     draft.upsert(LOCATIONS, incoming)
     if draft.has(MONTHLY_SUMMARY):
         place = ["location_id", "city", "state"]
         places = before.select(*place), draft.read(LOCATIONS).select(*place)
-        left = checkpointed(on_equal(*places, place, "left_anti"))
+        left = staged(on_equal(*places, place, "left_anti"), "moved-stations")
         if not left.isEmpty():
             entered = places[1].join(left, "location_id", "left_semi")
             refresh_groups(draft, groups_of(draft.read(MEASUREMENTS), left.unionByName(entered)))
@@ -136,9 +136,9 @@ def build_star(
     with warehouse.change() as draft:
         draft.create(LOCATIONS)
         draft.create(MEASUREMENTS)
-        upsert_stations(draft, checkpointed(station_dimension(extract)))
-        months = upsert_facts(draft, daily_facts(extract, raw, pollutants)).partitions
-        verify_star(draft.read(MEASUREMENTS, months), draft.read(LOCATIONS))
+        upsert_stations(draft, staged(station_dimension(extract), "stations"))
+        upsert_facts(draft, daily_facts(extract, raw, pollutants))
+        verify_star(draft.read_written(MEASUREMENTS), draft.read(LOCATIONS))
 
 
 def import_star(warehouse: Warehouse, facts: DataFrame, stations: DataFrame) -> Warehouse:

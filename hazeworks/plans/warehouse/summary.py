@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeworks.operators.joins import on_equal
 from hazeworks.plans.reports.statements import CITY_MONTH, STORED_MONTH, city_monthly_summary
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import staged
 from hazeworks.sources.warehouse import Draft, Warehouse, partitions_of
 
 MONTHLY_SUMMARY = Table(
@@ -52,7 +52,7 @@ def refresh_groups(draft: Draft, groups: DataFrame) -> None:
     A maximum cannot be corrected by subtraction, so the groups are computed anew, from the facts
     of their cities and months only.
     """
-    groups = checkpointed(groups.distinct())
+    groups = staged(groups.distinct(), "groups")
     partitions = partitions_of(MONTHLY_SUMMARY, groups)
     if not partitions:
         return

@@ -158,7 +158,7 @@ LOCATIONS = Table(
         "longitude": "double",
     },
     key=("location_id",),
-    sorted_by=("state", "city"),
+    sorted_by=("state", "city", "location_id"),
 )
 MEASUREMENTS = Table(
     "measurements",

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +29,6 @@ _PARTITION = "part"
 _UNPARTITIONED = "all"
 
 
-class Written(NamedTuple):
-    """The rows of one write as read back from their files, and the partitions they fell in."""
-
-    rows: DataFrame
-    partitions: list[str]
-
-
 def partitions_of(table: Table, rows: DataFrame) -> list[str]:
     """The partitions of `table` that `rows` belong to. The calendar bounds their number."""
     if table.partition is None:
@@ -80,6 +73,10 @@ class Snapshot:
 class Draft(Snapshot):
     """The next state of a warehouse. It reads its own writes; nobody else sees them yet."""
 
+    def __init__(self, spark: SparkSession, root: str, state: dict[str, Any]):
+        super().__init__(spark, root, state)
+        self._inherited_folders = self.folders()
+
     def create(self, table: Table) -> None:
         """Create a table if it is absent, and leave it alone otherwise."""
         self._tables.setdefault(table.name, {"columns": dict(table.columns), "folders": {}})
@@ -88,19 +85,19 @@ class Draft(Snapshot):
         """Give the stored table a declared column that it lacks. Stored rows read null in it."""
         self._tables[table.name]["columns"].setdefault(name, table.columns[name])
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, binding them to the stored columns by name."""
-        return self.replace_partitions(table, rows, [])
+        self.replace_partitions(table, rows, [])
 
-    def overwrite(self, table: Table, rows: DataFrame) -> Written:
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's rows and columns."""
         self._tables.pop(table.name, None)
-        return self.append(table, rows)
+        self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows or replace those with the same key, rewriting only their partitions.
 
-        `rows` have distinct keys. They are read three times, so pass a checkpoint.
+        `rows` have distinct keys. They are read several times, so stage them first.
         """
         self.create(table)
         partitions = partitions_of(table, rows)
@@ -111,7 +108,7 @@ class Draft(Snapshot):
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str]
-    ) -> Written:
+    ) -> None:
         """Add `rows` in place of the listed partitions; one that gets no rows ends up empty."""
         self.create(table)
         stored = self._tables[table.name]
@@ -120,7 +117,11 @@ class Draft(Snapshot):
             stored["folders"].pop(partition, None)
         for partition, folder in written.items():
             stored["folders"].setdefault(partition, []).append(folder)
-        return Written(self._scan(table.name, list(written.values())), list(written))
+
+    def read_written(self, table: Table) -> DataFrame:
+        """The rows of a table that this draft wrote, read back to be checked before the commit."""
+        new = self.folders() - self._inherited_folders
+        return self._scan(table.name, sorted(f for f in new if f.startswith(f"{table.name}/")))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each partition."""
@@ -128,14 +129,13 @@ class Draft(Snapshot):
         path = f"{self._root}/{folder}"
         rows = table.conform(rows)
         if table.partition is None:
-            ordered = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-            ordered.write.parquet(path)
+            (rows.orderBy(*table.sorted_by) if table.sorted_by else rows).write.parquet(path)
             return {_UNPARTITIONED: folder}
-        # Rebalancing merges small partitions into one task and splits a large one over many.
+        # Ranges of the sort order split a large partition evenly over the tasks, and give each
+        # file a narrow span of values, by which a filtered scan can skip it.
         (
             rows.withColumn(_PARTITION, F.expr(table.partition))
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *table.sorted_by)
+            .orderBy(_PARTITION, *table.sorted_by)
             .write.partitionBy(_PARTITION)
             .parquet(path)
         )

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeworks.functions.times import DAY, time_bucket
+from hazeworks.operators.rows import union_all
 from hazeworks.operators.runs import latched_spells
 from hazeworks.plans.sensors.health import MAX_DELAY
 from hazeworks.schemas import Table
 from hazeworks.session import concurrently
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import checkpointed, staged
 from hazeworks.sources.warehouse import Draft
 from hazeworks.streaming.arrivals import on_time
 from hazeworks.streaming.output import StreamOutput
@@ -45,14 +46,18 @@ _HORIZON = "alerts.horizon"
 
 def _alert_spells(spells: DataFrame) -> DataFrame:
     """The spells during which an alert is open, each with the time that it was `cleared_at`."""
-    next_start = F.lead("start").over(Window.partitionBy(*_SERIES).orderBy("start"))
-    merged = latched_spells(spells, list(_SERIES))
-    return merged.withColumn("cleared_at", next_start).where("signal")
+    keys = [*_SERIES, "within_day"]
+    next_start = F.lead("start").over(Window.partitionBy(*keys).orderBy("start"))
+    return latched_spells(spells, keys).withColumn("cleared_at", next_start).where("signal")
 
 
 def _daily_spells(points: DataFrame, pollutants: DataFrame, horizon: Column) -> DataFrame:
-    """Merge points within each day and side of the horizon, so a busy sensor is not one task."""
-    level, limit = F.col("peak"), F.col("daily_limit")
+    """Merge points within each day and side of the horizon, so a busy sensor is not one task.
+
+    An alert that is seen to open and to clear there is marked as `within_day`, as is the spell
+    that clears it. Only the few other spells of a day need to meet those of other days.
+    """
+    level, limit, signal = F.col("peak"), F.col("daily_limit"), F.col("signal")
     single = points.join(pollutants.select("pollutant", "daily_limit"), "pollutant").withColumns(
         {
             "signal": F.when(level > limit, True).when(level < CLEARING_SHARE * limit, False),
@@ -61,27 +66,35 @@ def _daily_spells(points: DataFrame, pollutants: DataFrame, horizon: Column) ->
             "behind": F.col("start") < horizon,
         }
     )
-    return latched_spells(single, [*_SERIES, "day", "behind"]).drop("day", "behind")
+    piece = [*_SERIES, "day", "behind"]
+    along = Window.partitionBy(*piece).orderBy("start")
+    is_whole_alert = signal & F.lag(signal).over(along).isNotNull() & ~F.lead(signal).over(along)
+    clears_whole_alert = ~signal & ~F.lag(signal, 2).over(along)
+    return (
+        latched_spells(single, piece)
+        .withColumn("within_day", F.when(is_whole_alert | clears_whole_alert, F.col("day")))
+        .drop("day", "behind")
+    )
 
 
 def _advance(draft: Draft, arrived: DataFrame, pollutants: DataFrame) -> None:
     for table in (RECENT_ALERTS, _RECENT_POINTS, _OPEN_AT_HORIZON):
         draft.create(table)
-    last_landing = arrived.agg(F.unix_seconds(F.max("landed_at"))).first()[0]
+    points = staged(
+        union_all([draft.read(_RECENT_POINTS), arrived])
+        .groupBy(*_SERIES, "start")
+        .agg(F.max("peak").alias("peak"), F.max("landed_at").alias("landed_at")),
+        "points",
+    )
+    last_landing = points.agg(F.unix_seconds(F.max("landed_at"))).first()[0]
     if last_landing is None:
         return
     reached = last_landing - MAX_DELAY
     draft.notes[_HORIZON] = max(reached, draft.notes.get(_HORIZON, reached))
     horizon = F.timestamp_seconds(F.lit(draft.notes[_HORIZON]))
 
-    points = checkpointed(
-        draft.read(_RECENT_POINTS)
-        .unionByName(_RECENT_POINTS.conform(arrived))
-        .groupBy(*_SERIES, "start")
-        .agg(F.max("peak").alias("peak"))
-    )
     spells = checkpointed(
-        _daily_spells(points, pollutants, horizon).unionByName(draft.read(_OPEN_AT_HORIZON))
+        union_all([_daily_spells(points, pollutants, horizon), draft.read(_OPEN_AT_HORIZON)])
     )
     alerts = _alert_spells(spells).withColumnsRenamed({"start": "opened_at", "peak": "peak_value"})
     is_final = F.coalesce(F.col("cleared_at") < horizon, F.lit(False))
@@ -99,7 +112,7 @@ def _advance(draft: Draft, arrived: DataFrame, pollutants: DataFrame) -> None:
 def watch_limits(
     raw: DataFrame, pollutants: DataFrame, output: StreamOutput
 ) -> list[StreamingQuery]:
-    """Keep the alerts of all sensors current. Rows must arrive in the order in which they landed."""
+    """Keep the alerts of all sensors current. Rows must arrive in landing order."""
     points = (
         on_time(raw)
         .where(F.col("value") >= 0)

@@ -16,6 +16,7 @@ from hazeworks.schemas import (
     MEASUREMENTS,
     Table,
 )
+from hazeworks.sources.scratch import checkpointed
 from hazeworks.sources.warehouse import Draft, partitions_of
 from hazeworks.streaming.output import StreamOutput
 
@@ -60,7 +61,8 @@ def flatten_pages(pages: DataFrame, output: StreamOutput) -> list[StreamingQuery
     failed = F.col("record_count").isNull()
     reason = F.when(F.col("status") == 200, "malformed").otherwise("failed")
 
-    def store(draft: Draft, replies: DataFrame) -> None:
+    def store(draft: Draft, batch: DataFrame) -> None:
+        replies = checkpointed(batch)
         records = page_records(replies).select("response_id", "position", *reading_columns())
         draft.append(PAGE_READINGS, records)
         draft.append(FAILED_REPLIES, replies.where(failed).withColumn("reason", reason))
@@ -86,7 +88,7 @@ def upsert_facts(
     values = [name for name in FACT_COLUMNS if name not in NEWEST_FACTS.key]
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        checked = check_rows(batch, stations)
+        checked = checkpointed(check_rows(batch, stations))
         draft.append(REJECTED_FACTS, checked.where(breaks_a_rule()))
         valid = checked.where(~breaks_a_rule()).withColumn("versions", F.lit(1))
         months = partitions_of(NEWEST_FACTS, valid)

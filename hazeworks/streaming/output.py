@@ -45,9 +45,11 @@ class StreamOutput:
 
     def upsert(self, table: Table, stream: DataFrame) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate by merging the rows that change."""
-        return self.commit_each_batch(
-            table, stream, lambda draft, changed: draft.upsert(table, changed), "update"
-        )
+
+        def merge(draft: Draft, changed: DataFrame) -> None:
+            draft.upsert(table, checkpointed(changed))
+
+        return self.commit_each_batch(table, stream, merge, "update")
 
     def commit_each_batch(
         self,
@@ -56,7 +58,7 @@ class StreamOutput:
         apply: Callable[[Draft, DataFrame], object],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Let `apply` change `table`, and any others, for each checkpointed micro-batch.
+        """Let `apply` change `table`, and any others, for each micro-batch.
 
         The batch's number is committed with its changes, so a batch that Spark delivers again
         after a failure is recognised and skipped.
@@ -66,13 +68,14 @@ class StreamOutput:
         adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
 
         def commit(batch: DataFrame, batch_number: int) -> None:
-            # Even a batch that is skipped must be computed, for Spark to save its state.
-            rows = checkpointed(batch)
             with using_settings(batch.sparkSession, adaptive), self.warehouse.change() as draft:
                 if batch_number > draft.notes.get(note, -1):
                     draft.create(table)
-                    apply(draft, rows)
+                    apply(draft, batch)
                     draft.notes[note] = batch_number
+                else:
+                    # It must still be computed, for Spark to save the state that follows from it.
+                    batch.write.format("noop").mode("append").save()
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(commit), table.name)
 

@@ -1,4 +1,4 @@
-"""Each stream run over the tables of a data folder until it has caught up, giving what it stored."""
+"""What each stream has stored once it has caught up with the tables of a data folder."""
 
 from collections.abc import Callable, Iterable
 

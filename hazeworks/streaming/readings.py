@@ -38,7 +38,7 @@ CITY_WINDOWS = Table(
     },
     key=("city", "window_start"),
     partition="unix_seconds(window_start) div (14 * 86400)",
-    sorted_by=("window_start",),
+    sorted_by=("window_start", "city"),
 )
 PARTICLE_PAIRS = Table(
     "particle_pairs",

@@ -123,8 +123,9 @@ def _station_record(rng: Random) -> dict:
     # A station looks the same most of the time, so that its history has runs.
     rng = Random(station) if rng.random() < 0.6 else rng
     latitude, longitude = rng.choice(POSITIONS)
+    parameters = [{"name": "pm25"}, {"name": "Co"}, {}]
     sensors = [
-        _with_holes(rng, {"id": sensor, "parameter": rng.choice([{"name": "pm25"}, {"name": "Co"}, {}])})
+        _with_holes(rng, {"id": sensor, "parameter": rng.choice(parameters)})
         for sensor in rng.choices(SENSOR_IDS, k=rng.randrange(5))
     ]
     record = {
@@ -299,7 +300,8 @@ def _facts(rng: Random) -> list[dict]:
     days += [date(2024, 11, 15) + timedelta(number) for number in range(35)]
     rows, ids = [], count(5, 3)
     for station in STATION_IDS[1:]:
-        codes = ["pm25", "pm10", *rng.sample(["pm25", "no2", "so2", "co"], 3), rng.choice(odd_codes)]
+        further = rng.sample(["pm25", "no2", "so2", "co"], 3)
+        codes = ["pm25", "pm10", *further, rng.choice(odd_codes)]
         steady = rng.random() < 0.2
         for sensor, code in enumerate(codes, start=1):
             units = rng.choice(UNITS)

@@ -1,14 +1,21 @@
 """Building small tables, and comparing results with each other and with DuckDB."""
 
+import csv
+import io
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -121,4 +128,41 @@ def _close(got: object, wanted: object) -> bool:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: Path | str, suffix: str = "") -> dict[Path, int]:
+    """The visible files below a folder, each with the time that it was last changed."""
+    paths = sorted(Path(folder).rglob(f"[!._]*{suffix}"))
+    return {path: path.stat().st_mtime_ns for path in paths if path.is_file()}
+
+
+def csv_records(folder: Path | str) -> list[dict]:
+    """The records of a folder of CSV files as Python's own reader sees them, in file order."""
+    texts = (path.read_bytes().decode() for path in files_in(folder, ".csv"))
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def json_records(folder: Path | str) -> list[dict]:
+    texts = (path.read_bytes() for path in files_in(folder, ".json"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short when it reaches the given call of a function."""
+    original, calls = getattr(owner, name), count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped("Stopped")
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, interrupted), pytest.raises(Exception, match="Stopped"):
+        yield
