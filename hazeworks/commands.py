@@ -38,7 +38,7 @@ from hazeworks.sources.tables import (
     read_table,
     write_table,
 )
-from hazeworks.sources.warehouse import Warehouse
+from hazeworks.sources.warehouse import Period, Warehouse
 from hazeworks.streaming import alerts, loads
 from hazeworks.streaming import readings as reading_streams
 from hazeworks.streaming.arrivals import StationLinks
@@ -77,6 +77,21 @@ def _clean_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return records_in_texts(files, flat.FIELDS)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output is None:
+        rows.show(50, truncate=False)
+    elif is_csv(output):
+        write_csv(rows, output)
+    else:
+        rows.write.parquet(output)
+
+
+def _needed(path: str | None, option: str) -> str:
+    if path is None:
+        raise ValueError(f"This job needs --{option}")
+    return path
+
+
 @_command
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query on a data folder or warehouse.
@@ -85,13 +100,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
     """
     if name not in QUERIES:
         raise ValueError(f"There is no query {name}; the list command shows them all.")
-    rows = QUERIES[name](spark, data)
-    if output is None:
-        rows.show(50, truncate=False)
-    elif is_csv(output):
-        write_csv(rows, output)
-    else:
-        rows.write.parquet(output)
+    _deliver(QUERIES[name](spark, data), output)
 
 
 @_command
@@ -202,6 +211,13 @@ def profile_readings(spark: SparkSession, readings: str, output: str) -> None:
     health.profile_readings(read_parquet(spark, readings, schemas.MEASUREMENTS_RAW), output)
 
 
+@_command
+def create_warehouse(spark: SparkSession, warehouse: str, period: Period = "month") -> None:
+    """Create the star tables if absent, choosing the period that a new warehouse partitions by."""
+    with Warehouse(spark, warehouse, period).change() as draft:
+        star.create_star(draft)
+
+
 @_command
 def load_flat(
     spark: SparkSession,
@@ -306,6 +322,12 @@ def publish(spark: SparkSession, warehouse: str, output: str) -> None:
     publishing.publish(*read_star(spark, warehouse), Warehouse(spark, output)).show(truncate=False)
 
 
+@_command
+def export(spark: SparkSession, warehouse: str, table: str, output: str | None = None) -> None:
+    """Copy a table or published report out of a warehouse, in the ways that a query's result is."""
+    _deliver(Warehouse(spark, warehouse).read(table), output)
+
+
 @_command
 def train(
     spark: SparkSession,
@@ -339,6 +361,7 @@ def stream(
     output: str,
     lookup: str | None = None,
     interval: str | None = None,
+    period: Period = "day",
 ) -> None:
     """Run a streaming job on a landing folder, until it has caught up or at an interval.
 
@@ -347,7 +370,7 @@ def stream(
     """
     sources = {"pages": schemas.MEASUREMENT_PAGES, "facts": schemas.MEASUREMENT_BATCHES}
     rows = read_stream(spark, landing, sources.get(job, schemas.MEASUREMENTS_RAW))
-    results = StreamOutput(spark, output, interval)
+    results = StreamOutput(spark, output, interval, period)
 
     def links() -> StationLinks:
         return StationLinks(_station_extract(spark, _needed(lookup, "lookup")))
@@ -372,9 +395,3 @@ def stream(
         case "pairs":
             running = reading_streams.pair_particles(rows, links(), results)
     await_all(running)
-
-
-def _needed(path: str | None, option: str) -> str:
-    if path is None:
-        raise ValueError(f"This job needs --{option}")
-    return path

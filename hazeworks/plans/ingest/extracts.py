@@ -126,9 +126,12 @@ def extract_readings(
     end: datetime = selection.WINDOW_END,
 ) -> DataFrame:
     """Write and return the distinct readings of all listed sensors from `start` through `end`."""
-    kept = kept_pages(stage_replies(pages, READING_RECORD))
-    listed = on_equal(kept, selection.listed_sensors(stations), ["sensor_id"], "left_semi")
-    records = page_records(listed).select(*reading_columns(), "fetched_at")
+    replies = stage_replies(pages, READING_RECORD)
+    # Pages are chosen without their records, which then pass through a single join.
+    listed = selection.listed_sensors(stations)
+    chosen = on_equal(kept_pages(replies.drop("results")), listed, ["sensor_id"], "semi")
+    wanted = replies.join(chosen, "response_id", "semi")
+    records = page_records(wanted).select(*reading_columns(), "fetched_at")
     return _write_readings(checkpointed(selection.in_window(records, start, end)), output)
 
 
@@ -173,9 +176,9 @@ def extract_trial(
     """
     lowest = selection.listed_sensors(stations, max_sensors)
     chosen = numbered(lowest, ["sensor_id"], "position").rows
-    fetches = pages.join(chosen, "sensor_id", "left_semi").select("fetch_id").distinct()
-    replies = stage_replies(pages.join(fetches, "fetch_id", "left_semi"), READING_RECORD)
-    kept = checkpointed(kept_pages(replies, max_pages).join(chosen, "sensor_id", "left_semi"))
+    fetches = pages.join(chosen, "sensor_id", "semi").select("fetch_id").distinct()
+    replies = stage_replies(pages.join(fetches, "fetch_id", "semi"), READING_RECORD)
+    kept = checkpointed(kept_pages(replies, max_pages).join(chosen, "sensor_id", "semi"))
     _write_readings(page_records(kept).select(*reading_columns(), "fetched_at"), output)
 
     full_last_page = (F.col("page") == max_pages) & (F.col("record_count") >= F.col("page_limit"))

@@ -63,7 +63,7 @@ def kept_pages(replies: DataFrame, max_pages: int | None = None) -> DataFrame:
         .agg(F.min("page").alias("stop"))
     )
     kept = on_equal(firsts, stops, ["fetch_id"], "left").where(page < F.col("stop"))
-    return replies.join(kept, "response_id", "left_semi")
+    return replies.join(kept, "response_id", "semi")
 
 
 def _mark(page: Column | int, present: bool = False, after_end: Column | bool = False) -> Column:

@@ -96,7 +96,7 @@ def hotspot_regions(
         for north, east in _FORWARD_STEPS
     ]
     touching = hot.select(cell, F.explode(F.array(*beside)).alias("beside")).join(
-        hot.select(cell.alias("beside")), "beside", "left_semi"
+        hot.select(cell.alias("beside")), "beside", "semi"
     )
     return with_components(hot, "cell", touching).select(
         "cell.*",

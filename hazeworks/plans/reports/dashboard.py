@@ -87,7 +87,7 @@ def _among(rows: DataFrame, name: str, choices: Choices) -> DataFrame:
     if choices is None:
         return rows
     if isinstance(choices, DataFrame):
-        return rows.join(choices.toDF(name), name, "left_semi")
+        return rows.join(choices.toDF(name), name, "semi")
     return rows.where(F.col(name).isin(list(choices)))
 
 

@@ -138,7 +138,7 @@ def with_states(
         .select("line_no", F.col("word_state" if whole_words else "state").alias("keyword_state"))
         .where(F.col("keyword_state").isNotNull())
     )
-    unmatched = unstated.join(by_keyword, "line_no", "left_anti")
+    unmatched = unstated.join(by_keyword, "line_no", "anti")
     source = (
         F.when(stated(stations).isNotNull(), "given")
         .when(F.col("keyword_state").isNotNull(), "keyword")

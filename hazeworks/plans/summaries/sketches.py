@@ -22,7 +22,7 @@ STATION_SKETCHES = Table(
     "station_sketches",
     {"pollutant": "string", "measurement_date": "date", "row_count": "bigint", "sketch": "binary"},
     key=("pollutant", "measurement_date"),
-    partition="year(measurement_date)",
+    dated_by="trunc(measurement_date, 'year')",
     sorted_by=("pollutant", "measurement_date"),
 )
 

@@ -37,7 +37,7 @@ def episodes(
     # Along consecutive days, the date and the row number rise together.
     spell = F.unix_date("measurement_date") - F.row_number().over(in_order)
     return (
-        city_days(facts.join(pollutants, "pollutant", "left_semi"), stations)
+        city_days(facts.join(pollutants, "pollutant", "semi"), stations)
         .withColumn("level", settled("daily_mean"))
         .join(pollutants.select("pollutant", "daily_limit"), "pollutant")
         .where(F.col("level") > F.col("daily_limit"))

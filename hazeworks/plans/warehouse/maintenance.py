@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from hazeworks.functions.geo import given_state
 from hazeworks.functions.text import UNKNOWN, names_that_hold
-from hazeworks.functions.times import month_start
 from hazeworks.plans.warehouse.constraints import (
     REJECTED_FACTS,
     STATION_TEXT_LIMITS,
@@ -19,7 +18,7 @@ from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refres
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
 from hazeworks.session import concurrently
 from hazeworks.sources.scratch import checkpointed, staged
-from hazeworks.sources.warehouse import Snapshot, Warehouse, partitions_of
+from hazeworks.sources.warehouse import Snapshot, Warehouse
 
 REJECTED_STATIONS = Table("rejected_stations", {**LOCATIONS.columns, "rules": "array<string>"})
 
@@ -33,7 +32,7 @@ def merge_staged_facts(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
         draft.create(REJECTED_FACTS)
         checked = checkpointed(check_rows(batches, draft.read(LOCATIONS)))
         rejected = checked.where(breaks_a_rule()).join(
-            draft.read(REJECTED_FACTS), ["batch_no", "row_id"], "left_anti"
+            draft.read(REJECTED_FACTS), ["batch_no", "row_id"], "anti"
         )
         merged, _ = concurrently(
             warehouse.spark,
@@ -73,17 +72,17 @@ def merge_stations(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
 
 
 def delete_stations(warehouse: Warehouse, station_ids: DataFrame) -> None:
-    """Remove stations together with their facts, rewriting only the months that they report in."""
+    """Remove stations together with their facts, rewriting only the periods they report in."""
     with warehouse.change() as draft:
         stations = draft.read(LOCATIONS)
-        leaving = staged(stations.join(station_ids, "location_id", "left_semi"), "leaving")
+        leaving = staged(stations.join(station_ids, "location_id", "semi"), "leaving")
         if leaving.isEmpty():
             return
-        month = month_start().alias("measurement_date")
-        reported = draft.read(MEASUREMENTS).select("location_id", month).distinct()
-        months = partitions_of(MEASUREMENTS, reported.join(leaving, "location_id", "left_semi"))
-        facts = draft.read(MEASUREMENTS, months)
-        draft.replace_partitions(MEASUREMENTS, facts.join(leaving, "location_id", "anti"), months)
+        period = draft.partition(MEASUREMENTS).cast("date").alias("measurement_date")
+        reported = draft.read(MEASUREMENTS).select("location_id", period).distinct()
+        periods = draft.partitions_of(MEASUREMENTS, reported.join(leaving, "location_id", "semi"))
+        facts = draft.read(MEASUREMENTS, periods)
+        draft.replace_partitions(MEASUREMENTS, facts.join(leaving, "location_id", "anti"), periods)
         draft.overwrite(LOCATIONS, stations.join(leaving, "location_id", "anti"))
         if draft.has(MONTHLY_SUMMARY):
             refresh_groups(draft, groups_of(facts, leaving))
@@ -92,7 +91,7 @@ def delete_stations(warehouse: Warehouse, station_ids: DataFrame) -> None:
 def delete_delisted(warehouse: Warehouse, extract: DataFrame) -> None:
     """Remove the stations that appear on no line of the latest station extract."""
     listed = extract.select("location_id").distinct()
-    delete_stations(warehouse, warehouse.read(LOCATIONS).join(listed, "location_id", "left_anti"))
+    delete_stations(warehouse, warehouse.read(LOCATIONS).join(listed, "location_id", "anti"))
 
 
 def deletion_report(before: Snapshot, after: Snapshot) -> DataFrame:

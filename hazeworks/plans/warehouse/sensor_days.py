@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hazeworks.functions.numbers import settled
 from hazeworks.plans.sensors.series import last_revisions, local_readings
 from hazeworks.plans.warehouse.star import coverage_percent
-from hazeworks.schemas import MEASUREMENT_MONTH, Table
+from hazeworks.schemas import Table
 from hazeworks.session import concurrently
 from hazeworks.sources.scratch import staged
-from hazeworks.sources.warehouse import Draft, Warehouse, partitions_of
+from hazeworks.sources.warehouse import Draft, Warehouse
 
 DAY_KEY = ["sensor_id", "measurement_date"]
 
@@ -25,8 +25,8 @@ SENSOR_READINGS = Table(
         "value": "double",
         "landed_at": "timestamp",
     },
-    partition=MEASUREMENT_MONTH,
-    sorted_by=("measurement_date", "sensor_id"),
+    dated_by="measurement_date",
+    sorted_by=("datetime_local", "sensor_id"),
 )
 SENSOR_DAYS = Table(
     "sensor_days",
@@ -40,7 +40,7 @@ SENSOR_DAYS = Table(
         "coverage_percent": "double",
     },
     key=tuple(DAY_KEY),
-    partition=MEASUREMENT_MONTH,
+    dated_by="measurement_date",
     sorted_by=("measurement_date", "sensor_id"),
 )
 
@@ -62,11 +62,11 @@ def take_in(draft: Draft, raw: DataFrame) -> DataFrame:
     draft.create(SENSOR_DAYS)
     arrived = staged(_standing(local_readings(raw)), "arrived")
     touched = staged(arrived.select(*DAY_KEY).distinct(), "touched-days")
-    months = partitions_of(SENSOR_DAYS, touched)
-    if not months:
+    periods = draft.partitions_of(SENSOR_DAYS, touched)
+    if not periods:
         return touched
 
-    earlier = draft.read(SENSOR_READINGS, months).join(touched, DAY_KEY, "left_semi")
+    earlier = draft.read(SENSOR_READINGS, periods).join(touched, DAY_KEY, "semi")
     redone = (
         _standing(earlier.unionByName(arrived))
         .groupBy(*DAY_KEY)
@@ -78,10 +78,10 @@ def take_in(draft: Draft, raw: DataFrame) -> DataFrame:
             coverage_percent(F.count("*")).alias("coverage_percent"),
         )
     )
-    kept = draft.read(SENSOR_DAYS, months).join(touched, DAY_KEY, "left_anti")
+    kept = draft.read(SENSOR_DAYS, periods).join(touched, DAY_KEY, "anti")
     concurrently(
         draft.spark,
-        lambda: draft.replace_partitions(SENSOR_DAYS, kept.unionByName(redone), months),
+        lambda: draft.replace_partitions(SENSOR_DAYS, kept.unionByName(redone), periods),
         lambda: draft.append(SENSOR_READINGS, arrived),
     )
     return touched

@@ -20,7 +20,7 @@ from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refres
 from hazeworks.schemas import FACT_COLUMNS, LOCATIONS, MEASUREMENTS, MEASUREMENTS_RAW
 from hazeworks.session import concurrently
 from hazeworks.sources.scratch import staged
-from hazeworks.sources.warehouse import Draft, Warehouse, partitions_of
+from hazeworks.sources.warehouse import Draft, Warehouse
 
 EXPECTED_READINGS_PER_DAY = 24
 
@@ -86,27 +86,35 @@ def daily_facts(
     return labelled.withColumns(calendar).select(*FACT_COLUMNS)
 
 
+def create_star(draft: Draft) -> None:
+    """Create whichever of the two tables is absent."""
+    draft.create(LOCATIONS)
+    draft.create(MEASUREMENTS)
+
+
 def upsert_facts(draft: Draft, incoming: DataFrame) -> DataFrame:
-    """Merge facts with distinct keys into the draft, rewriting only the months they fall in.
+    """Merge facts with distinct keys into the draft.
 
-    A stored key keeps its id and takes all incoming values. Returns the incoming rows with their
-    `id` and the `action` taken.
+    A stored key keeps its id and takes all incoming values. Only periods with such a key are
+    rewritten; elsewhere new facts are appended. Returns the incoming rows with their `id` and the
+    `action` taken.
     """
     incoming = staged(incoming, "incoming-facts")
-    months = partitions_of(MEASUREMENTS, incoming)
-    stored = draft.read(MEASUREMENTS, months)
-    matches = staged(stored.join(incoming, FACT_KEY, "left_semi").select("id", *FACT_KEY), "ids")
+    candidates = draft.read(MEASUREMENTS, draft.partitions_of(MEASUREMENTS, incoming))
+    matches = staged(candidates.join(incoming, FACT_KEY, "semi").select("id", *FACT_KEY), "matches")
     updated = incoming.join(matches, FACT_KEY).withColumn("action", F.lit("updated"))
-    unseen = incoming.join(matches, FACT_KEY, "left_anti").withColumn("action", F.lit("inserted"))
+    unseen = incoming.join(matches, FACT_KEY, "anti").withColumn("action", F.lit("inserted"))
     changes = updated.unionByName(with_new_ids(draft, MEASUREMENTS, unseen, _ID_ORDER).rows)
 
     arriving = MEASUREMENTS.conform(changes)
-    kept = stored.join(matches, "id", "left_anti")
-    draft.replace_partitions(MEASUREMENTS, kept.unionByName(arriving), months)
+    corrected_periods = draft.partitions_of(MEASUREMENTS, matches)
+    stored = draft.read(MEASUREMENTS, corrected_periods)
+    kept = stored.join(matches, "id", "anti")
+    draft.replace_partitions(MEASUREMENTS, kept.unionByName(arriving), corrected_periods)
 
     if draft.has(MONTHLY_SUMMARY):
         # A fact that was replaced by an equal one appears twice here, and changes no group.
-        versions = stored.join(matches, "id", "left_semi").unionByName(arriving)
+        versions = stored.join(matches, "id", "semi").unionByName(arriving)
         differing = versions.groupBy(*MEASUREMENTS.columns).count().where("count = 1")
         refresh_groups(draft, groups_of(differing, draft.read(LOCATIONS)))
     return changes
@@ -119,9 +127,9 @@ def upsert_stations(draft: Draft, incoming: DataFrame) -> None:
     if draft.has(MONTHLY_SUMMARY):
         place = ["location_id", "city", "state"]
         places = before.select(*place), draft.read(LOCATIONS).select(*place)
-        left = staged(on_equal(*places, place, "left_anti"), "moved-stations")
+        left = staged(on_equal(*places, place, "anti"), "moved-stations")
         if not left.isEmpty():
-            entered = places[1].join(left, "location_id", "left_semi")
+            entered = places[1].join(left, "location_id", "semi")
             refresh_groups(draft, groups_of(draft.read(MEASUREMENTS), left.unionByName(entered)))
 
 
@@ -131,11 +139,10 @@ def build_star(
     """Create or update both star tables from the extracts. A second run adds no rows.
 
     A day's fact is replaced as a whole, so `raw` must hold all readings of the days it covers.
-    The rewritten months are checked before anything is committed.
+    The written rows are checked before anything is committed.
     """
     with warehouse.change() as draft:
-        draft.create(LOCATIONS)
-        draft.create(MEASUREMENTS)
+        create_star(draft)
         upsert_stations(draft, staged(station_dimension(extract), "stations"))
         upsert_facts(draft, daily_facts(extract, raw, pollutants))
         verify_star(draft.read_written(MEASUREMENTS), draft.read(LOCATIONS))
@@ -144,8 +151,8 @@ def build_star(
 def import_star(warehouse: Warehouse, facts: DataFrame, stations: DataFrame) -> Warehouse:
     """Start a warehouse from existing star tables, keeping their ids."""
     with warehouse.change() as draft:
-        if draft.has(MEASUREMENTS) or draft.has(LOCATIONS):
-            raise FileExistsError(f"The warehouse {warehouse.root} already holds star tables")
+        if draft.folders() or draft.notes or draft.has(MONTHLY_SUMMARY):
+            raise FileExistsError(f"The warehouse {warehouse.root} is already in use")
         concurrently(
             warehouse.spark,
             lambda: draft.append(MEASUREMENTS, facts),

@@ -11,7 +11,7 @@ from hazeworks.operators.joins import on_equal
 from hazeworks.plans.reports.statements import CITY_MONTH, STORED_MONTH, city_monthly_summary
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
 from hazeworks.sources.scratch import staged
-from hazeworks.sources.warehouse import Draft, Warehouse, partitions_of
+from hazeworks.sources.warehouse import Draft, Warehouse
 
 MONTHLY_SUMMARY = Table(
     "monthly_summary",
@@ -27,7 +27,8 @@ MONTHLY_SUMMARY = Table(
         "reading_count": "bigint",
     },
     key=CITY_MONTH,
-    partition="pmod(coalesce(year, 0), 10000)",
+    # By the stored year, which may be null or nonsense.
+    dated_by="make_date(if(year BETWEEN 1 AND 9999, year, 1), 1, 1)",
     sorted_by=("month", "state", "city"),
 )
 
@@ -53,14 +54,14 @@ def refresh_groups(draft: Draft, groups: DataFrame) -> None:
     of their cities and months only.
     """
     groups = staged(groups.distinct(), "groups")
-    partitions = partitions_of(MONTHLY_SUMMARY, groups)
+    partitions = draft.partitions_of(MONTHLY_SUMMARY, groups)
     if not partitions:
         return
     cities = groups.select("city", "state").distinct()
-    stations = on_equal(draft.read(LOCATIONS), cities, cities.columns, "left_semi")
+    stations = on_equal(draft.read(LOCATIONS), cities, cities.columns, "semi")
     facts = draft.read(MEASUREMENTS).where(_in_calendar_span(groups))
-    fresh = on_equal(city_monthly_summary(facts, stations), groups, CITY_MONTH, "left_semi")
-    kept = on_equal(draft.read(MONTHLY_SUMMARY, partitions), groups, CITY_MONTH, "left_anti")
+    fresh = on_equal(city_monthly_summary(facts, stations), groups, CITY_MONTH, "semi")
+    kept = on_equal(draft.read(MONTHLY_SUMMARY, partitions), groups, CITY_MONTH, "anti")
     draft.replace_partitions(MONTHLY_SUMMARY, kept.unionByName(fresh), partitions)
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A dataset's name and typed columns, and how it is laid out in a warehouse.
 
-    `partition` is a SQL expression that gives every row a non-null integer. Where the table has
-    a `key`, it depends on key columns only, so that a correction meets the row it replaces.
+    `dated_by` is a SQL expression for the non-null date by which rows are partitioned. Where there
+    is a `key`, it uses key columns only, so that a correction meets the row it replaces.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
-    partition: str | None = None
+    dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
 
     @property
@@ -128,7 +128,6 @@ FLAT_READINGS = Table(
 )
 
 # The star schema: a station dimension and one fact per station, sensor, pollutant and local day.
-MEASUREMENT_MONTH = "year(measurement_date) * 100 + month(measurement_date)"
 FACT_COLUMNS = {
     "location_id": "bigint",
     "sensor_id": "bigint",
@@ -164,8 +163,8 @@ MEASUREMENTS = Table(
     "measurements",
     {"id": "bigint", **FACT_COLUMNS},
     key=("location_id", "sensor_id", "measurement_date", "pollutant"),
-    partition=MEASUREMENT_MONTH,
-    sorted_by=("pollutant", "measurement_date", "location_id"),
+    dated_by="measurement_date",
+    sorted_by=("pollutant", "measurement_date", "location_id", "sensor_id"),
 )
 MEASUREMENT_BATCHES = Table(
     "measurement_batches", {"row_id": "bigint", "batch_no": "int", **FACT_COLUMNS}

@@ -5,7 +5,7 @@ append can leave some behind. So every write here goes to a new folder, and a sm
 names the folders that make up each table. Publishing the next version file is the commit.
 
     <root>/_versions/0000000007.json
-    <root>/<table>/<write id>/part=202411/*.parquet
+    <root>/<table>/<write id>/period=2024-11-01/*.parquet
 
 Nothing is changed in place or removed, so a reader keeps a consistent state for as long as it
 likes. A warehouse has one writer at a time; a writer that was overtaken fails at its commit.
@@ -16,24 +16,19 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from typing import Any
+from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeworks.operators.joins import on_equal
 from hazeworks.schemas import Table
 from hazeworks.sources.files import SharedPath
 
-_PARTITION = "part"
-_UNPARTITIONED = "all"
-
+Period = Literal["day", "week", "month"]
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """The partitions of `table` that `rows` belong to. The calendar bounds their number."""
-    if table.partition is None:
-        return [] if rows.isEmpty() else [_UNPARTITIONED]
-    return [str(row[0]) for row in rows.selectExpr(table.partition).distinct().collect()]
+_PARTITION = "period"
+_UNPARTITIONED = "all"
 
 
 class Snapshot:
@@ -43,6 +38,7 @@ class Snapshot:
         self.spark = spark
         self.notes: dict[str, Any] = state["notes"]
         self._root = root
+        self._period: Period = state["period"]
         self._tables: dict[str, Any] = state["tables"]
 
     def has(self, table: Table) -> bool:
@@ -57,6 +53,17 @@ class Snapshot:
         wanted = stored if partitions is None else partitions
         return self._scan(name, [folder for part in wanted for folder in stored.get(part, [])])
 
+    def partition(self, table: Table) -> Column:
+        """The partition that a row of `table` belongs to: the first day of its period, as text."""
+        if table.dated_by is None:
+            return F.lit(_UNPARTITIONED)
+        date = F.expr(table.dated_by)
+        return (date if self._period == "day" else F.trunc(date, self._period)).cast("string")
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions of `table` that `rows` belong to. The calendar bounds their number."""
+        return [row[0] for row in rows.select(self.partition(table)).distinct().collect()]
+
     def folders(self) -> set[str]:
         """The folders that this state reads, relative to the root. Others only serve history."""
         tables = self._tables.values()
@@ -71,7 +78,10 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next state of a warehouse. It reads its own writes; nobody else sees them yet."""
+    """The next state of a warehouse. It reads its own writes; nobody else sees them yet.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, spark: SparkSession, root: str, state: dict[str, Any]):
         super().__init__(spark, root, state)
@@ -100,16 +110,16 @@ class Draft(Snapshot):
         `rows` have distinct keys. They are read several times, so stage them first.
         """
         self.create(table)
-        partitions = partitions_of(table, rows)
+        partitions = self.partitions_of(table, rows)
         if partitions:
             stored = self.read(table, partitions)
-            kept = on_equal(stored, rows.select(*table.key), table.key, "left_anti")
+            kept = on_equal(stored, rows.select(*table.key), table.key, "anti")
             self.replace_partitions(table, kept.unionByName(table.conform(rows)), partitions)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str]
     ) -> None:
-        """Add `rows` in place of the listed partitions; one that gets no rows ends up empty."""
+        """Empty the listed partitions, and add `rows` to whichever partitions they belong to."""
         self.create(table)
         stored = self._tables[table.name]
         written = self._write(replace(table, columns=stored["columns"]), rows)
@@ -120,21 +130,21 @@ class Draft(Snapshot):
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows of a table that this draft wrote, read back to be checked before the commit."""
-        new = self.folders() - self._inherited_folders
-        return self._scan(table.name, sorted(f for f in new if f.startswith(f"{table.name}/")))
+        new = sorted(self.folders() - self._inherited_folders)
+        return self._scan(table.name, [path for path in new if path.startswith(f"{table.name}/")])
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each partition."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         path = f"{self._root}/{folder}"
         rows = table.conform(rows)
-        if table.partition is None:
+        if table.dated_by is None:
             (rows.orderBy(*table.sorted_by) if table.sorted_by else rows).write.parquet(path)
             return {_UNPARTITIONED: folder}
         # Ranges of the sort order split a large partition evenly over the tasks, and give each
         # file a narrow span of values, by which a filtered scan can skip it.
         (
-            rows.withColumn(_PARTITION, F.expr(table.partition))
+            rows.withColumn(_PARTITION, self.partition(table))
             .orderBy(_PARTITION, *table.sorted_by)
             .write.partitionBy(_PARTITION)
             .parquet(path)
@@ -148,11 +158,16 @@ class Draft(Snapshot):
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    Dated tables are partitioned by `period`, which the first commit fixes for good. It is the
+    unit that a correction rewrites, so a large network wants days and a small one months.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, period: Period = "month"):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._period = period
         self._versions = SharedPath(spark, f"{self.root}/_versions")
 
     def snapshot(self) -> Snapshot:
@@ -177,5 +192,5 @@ class Warehouse:
     def _latest(self) -> tuple[int, dict[str, Any]]:
         name = self._versions.last_child("*.json")
         if name is None:
-            return 0, {"tables": {}, "notes": {}}
+            return 0, {"period": self._period, "tables": {}, "notes": {}}
         return int(name.removesuffix(".json")), json.loads((self._versions / name).read_text())

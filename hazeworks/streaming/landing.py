@@ -16,6 +16,9 @@ from hazeworks.streaming.output import await_all
 # How much Parquet each core gets in one micro-batch.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# With more deliveries than this, a shuffle is cheaper than a small file per task and delivery.
+_MAX_FILES_PER_TASK = 4
+
 
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -55,6 +58,8 @@ def replay_readings(
 
     waiting = SharedPath(spark, new_folder(spark, "deliveries"))
     spans = readings.withColumn("span_ends", span_ends).withColumn("delivery", delivery)
+    if deliveries > _MAX_FILES_PER_TASK:
+        spans = spans.hint("rebalance", "delivery")
     spans.drop("span_ends").write.partitionBy("delivery").parquet(str(waiting))
 
     landing = SharedPath(spark, new_folder(spark, "landing"))

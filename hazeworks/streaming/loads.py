@@ -9,15 +9,9 @@ from hazeworks.plans.ingest.records import READING_RECORD, reading_columns
 from hazeworks.plans.sensors.series import utc_readings
 from hazeworks.plans.warehouse.constraints import REJECTED_FACTS, breaks_a_rule, check_rows
 from hazeworks.plans.warehouse.sensor_days import SENSOR_DAYS, take_in
-from hazeworks.schemas import (
-    FACT_COLUMNS,
-    MEASUREMENT_MONTH,
-    MEASUREMENT_PAGES,
-    MEASUREMENTS,
-    Table,
-)
+from hazeworks.schemas import FACT_COLUMNS, MEASUREMENT_PAGES, MEASUREMENTS, Table
 from hazeworks.sources.scratch import checkpointed
-from hazeworks.sources.warehouse import Draft, partitions_of
+from hazeworks.sources.warehouse import Draft
 from hazeworks.streaming.output import StreamOutput
 
 PAGE_READINGS = Table(
@@ -39,7 +33,7 @@ NEWEST_FACTS = Table(
     "newest_facts",
     {"row_id": "bigint", **FACT_COLUMNS, "versions": "bigint"},
     key=MEASUREMENTS.key,
-    partition=MEASUREMENT_MONTH,
+    dated_by="measurement_date",
     sorted_by=MEASUREMENTS.sorted_by,
 )
 LATEST_READINGS = Table(
@@ -91,9 +85,9 @@ def upsert_facts(
         checked = checkpointed(check_rows(batch, stations))
         draft.append(REJECTED_FACTS, checked.where(breaks_a_rule()))
         valid = checked.where(~breaks_a_rule()).withColumn("versions", F.lit(1))
-        months = partitions_of(NEWEST_FACTS, valid)
+        periods = draft.partitions_of(NEWEST_FACTS, valid)
         merged = (
-            draft.read(NEWEST_FACTS, months)
+            draft.read(NEWEST_FACTS, periods)
             .unionByName(NEWEST_FACTS.conform(valid))
             .groupBy(*NEWEST_FACTS.key)
             .agg(
@@ -102,7 +96,7 @@ def upsert_facts(
             )
             .select(*NEWEST_FACTS.key, "newest.*", "versions")
         )
-        draft.replace_partitions(NEWEST_FACTS, merged, months)
+        draft.replace_partitions(NEWEST_FACTS, merged, periods)
 
     return [output.commit_each_batch(NEWEST_FACTS, batches, merge)]
 

@@ -10,7 +10,7 @@ from hazeworks.session import using_settings
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.scratch import checkpointed
 from hazeworks.sources.tables import read_table, table_path
-from hazeworks.sources.warehouse import Draft, Warehouse
+from hazeworks.sources.warehouse import Draft, Period, Warehouse
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -29,12 +29,15 @@ class StreamOutput:
     """One job's folder in shared storage.
 
     With an `interval` such as '1 minute', queries keep running and look for data that often.
-    Without one they work through what has landed and stop.
+    Without one they work through what has landed and stop. A batch rewrites the periods that it
+    touches, so days suit a live feed and months a backfill.
     """
 
-    def __init__(self, spark: SparkSession, root: str, interval: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, interval: str | None = None, period: Period = "month"
+    ):
         self.spark = spark
-        self.warehouse = Warehouse(spark, root)
+        self.warehouse = Warehouse(spark, root, period)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def append(self, table: Table, stream: DataFrame) -> StreamingQuery:

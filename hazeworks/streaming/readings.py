@@ -37,7 +37,7 @@ CITY_WINDOWS = Table(
         "max_pm25": "double",
     },
     key=("city", "window_start"),
-    partition="unix_seconds(window_start) div (14 * 86400)",
+    dated_by="date_from_unix_date(int(unix_seconds(window_start) div 86400))",
     sorted_by=("window_start", "city"),
 )
 PARTICLE_PAIRS = Table(

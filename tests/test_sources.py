@@ -8,9 +8,15 @@ from hazeworks.schemas import LOCATIONS_RAW, SENSOR_PAGES, Table
 from hazeworks.session import is_single_process, using_settings
 from hazeworks.sources import archives, csv, scratch, tables
 from hazeworks.sources.files import SharedPath
+from hazeworks.sources.warehouse import Warehouse
 from tests.support import csv_records, files_in, frame, sorted_tuples, stopped_at, tuples
 
-NUMBERS = Table("numbers", {"n": "bigint", "word": "string"}, key=("n",), partition="n div 10")
+NUMBERS = Table(
+    "numbers",
+    {"n": "int", "word": "string"},
+    key=("n",),
+    dated_by="make_date(2024, 1 + int(n / 10), 1 + n % 10)",
+)
 NOTES = Table("notes", {"word": "string"})
 
 # Made-up texts that a careless CSV writer or reader would alter.
@@ -134,14 +140,25 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
 
     after = warehouse.snapshot()
     assert dict(tuples(after.read(NUMBERS))) == {1: "old", 11: "old", 12: "new", 25: "new"}
-    assert [folder[-6:] for folder in before.folders() & after.folders()] == ["part=0"]
+    assert [folder[-10:] for folder in before.folders() & after.folders()] == ["2024-01-01"]
     assert dict(tuples(before.read(NUMBERS))) == {1: "old", 11: "old", 12: "old"}
 
 
+@pytest.mark.parametrize(("period", "partitions"), [("day", 3), ("week", 2), ("month", 1)])
+def test_the_first_commit_fixes_the_period(spark, tmp_path, period, partitions):
+    with Warehouse(spark, str(tmp_path), period).change() as draft:
+        draft.create(NUMBERS)
+    with Warehouse(spark, str(tmp_path)).change() as draft:
+        draft.append(NUMBERS, numbers(spark, "old", 0, 1, 9))
+        draft.upsert(NUMBERS, numbers(spark, "new", 1))
+    assert len(draft.folders()) == partitions
+    assert dict(tuples(draft.read(NUMBERS))) == {0: "old", 1: "new", 9: "old"}
+
+
 def test_a_replaced_partition_without_rows_is_empty(spark, warehouse):
     with warehouse.change() as draft:
         draft.append(NUMBERS, numbers(spark, "a", 1, 11))
-        draft.replace_partitions(NUMBERS, NUMBERS.empty(spark), ["1"])
+        draft.replace_partitions(NUMBERS, NUMBERS.empty(spark), ["2024-02-01"])
     assert tuples(warehouse.read(NUMBERS)) == [(1, "a")]
 
 
@@ -168,7 +185,7 @@ def test_an_overtaken_writer_fails(spark, warehouse):
 
 def test_stored_rows_read_null_in_an_added_column(spark, warehouse):
     with warehouse.change() as draft:
-        draft.append(replace(NUMBERS, columns={"n": "bigint"}), numbers(spark, "dropped", 1))
+        draft.append(replace(NUMBERS, columns={"n": "int"}), numbers(spark, "dropped", 1))
         draft.add_column(NUMBERS, "word")
         draft.add_column(NUMBERS, "word")
         draft.append(NUMBERS, numbers(spark, "kept", 2).select("word", "n"))

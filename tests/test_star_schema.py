@@ -96,7 +96,7 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, stocked):
         maintenance.merge_staged_facts(stocked, batches)
     assert_same_rows(stocked.read(MEASUREMENTS), frame(spark, MEASUREMENTS, FACTS))
 
-    untouched = {f for f in stocked.snapshot().folders() if not f.endswith("202406")}
+    untouched = {f for f in stocked.snapshot().folders() if not f.endswith("2024-06-01")}
     for second_action in ("inserted", "updated"):
         actions = maintenance.merge_staged_facts(stocked, batches)
         assert sorted_tuples(actions) == [(20, "updated"), (41, second_action)]
@@ -174,7 +174,7 @@ def test_the_stored_summary_follows_every_kind_of_change(spark, stocked):
     moves_to_another_group = fact(6, 2, "2024-07-01", 5.0, year=None)
     merge(*STAGED, moves_to_another_group)
     refreshed = current_summary_folders()
-    assert [folder[-4:] for folder in at_first & refreshed] == ["2023"]
+    assert [folder[-10:] for folder in at_first & refreshed] == ["2023-01-01"]
     merge(*STAGED, moves_to_another_group)
     assert current_summary_folders() == refreshed
 
@@ -202,7 +202,7 @@ def test_late_readings_redo_only_their_days(spark, warehouse):
     ]
     raw = frame(spark, MEASUREMENTS_RAW, readings)
     sensor_days.catch_up(warehouse, raw, landed_before=utc("2024-07-01"))
-    may = {folder for folder in warehouse.snapshot().folders() if folder.endswith("202405")}
+    may = {folder for folder in warehouse.snapshot().folders() if folder.endswith("2024-05-01")}
 
     assert tuples(sensor_days.catch_up(warehouse, raw)) == [(1, date(2024, 6, 1))]
     days = sorted_tuples(warehouse.read(sensor_days.SENSOR_DAYS))
