@@ -81,7 +81,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output is None:
         rows.show(50, truncate=False)
     elif is_csv(output):
-        write_csv(rows, output)
+        write_csv(rows, output, mode="errorifexists")
     else:
         rows.write.parquet(output)
 
@@ -96,7 +96,8 @@ def _needed(path: str | None, option: str) -> str:
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a named query on a data folder or warehouse.
 
-    The result is written to a new Parquet folder or a .csv folder, or its first rows are shown.
+    The result goes to a new folder, as CSV if its name ends in .csv and else as Parquet. Without
+    an output, its first rows are shown.
     """
     if name not in QUERIES:
         raise ValueError(f"There is no query {name}; the list command shows them all.")
@@ -317,15 +318,20 @@ def lay_out(spark: SparkSession, warehouse: str, output: str) -> None:
 
 
 @_command
-def publish(spark: SparkSession, warehouse: str, output: str) -> None:
-    """Publish all standard reports and views from one state of the star tables."""
-    publishing.publish(*read_star(spark, warehouse), Warehouse(spark, output)).show(truncate=False)
+def publish(spark: SparkSession, warehouse: str, output: str, database: str | None = None) -> None:
+    """Publish all standard reports and views from one state of the star tables.
+
+    With a catalog database, the three views are created in it for SQL clients.
+    """
+    counts = publishing.publish(*read_star(spark, warehouse), Warehouse(spark, output), database)
+    counts.show(truncate=False)
 
 
 @_command
-def export(spark: SparkSession, warehouse: str, table: str, output: str | None = None) -> None:
-    """Copy a table or published report out of a warehouse, in the ways that a query's result is."""
-    _deliver(Warehouse(spark, warehouse).read(table), output)
+def sql(spark: SparkSession, statement: str, warehouse: str, output: str | None = None) -> None:
+    """Run Spark SQL on the tables of a warehouse, and deliver the result as that of a query."""
+    Warehouse(spark, warehouse).snapshot().create_views()
+    _deliver(spark.sql(statement), output)
 
 
 @_command

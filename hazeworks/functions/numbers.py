@@ -1,6 +1,7 @@
 """Parsing and rounding numbers."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ def is_finite(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+    """Null for NaN and the infinities. Unlike a `when`, this computes `number` only once."""
+    return F.get(reduce(F.array_remove, (math.nan, math.inf, -math.inf), F.array(number)), 0)
 
 
 def parse_number(text: Column | str) -> Column:

@@ -48,8 +48,8 @@ def whole_match(text: Column | str, pattern: str, ending: str = "") -> Column:
 
     Casting the result never fails on junk, which in `try_cast` costs an exception for each row.
     """
-    found = F.regexp_extract(text, rf"^{_PADDING}({pattern}){ending}{_PADDING}\z", 1)
-    return F.nullif(found, F.lit(""))
+    whole = rf"^{_PADDING}({pattern}){ending}{_PADDING}\z"
+    return F.get(F.regexp_extract_all(text, F.lit(whole), 1), 0)
 
 
 def unpack_ids(packed: Column | str) -> Column:
@@ -66,7 +66,8 @@ def pack(values: Column) -> Column:
 
 def pollutant_code(parameter: Column | str) -> Column:
     """The lower-case ASCII letters and digits of a parameter ('PM2.5' is 'pm25'), or null."""
-    return F.nullif(F.lower(F.regexp_replace(parameter, "[^A-Za-z0-9]+", "")), F.lit(""))
+    respelled = F.nullif(F.lower(F.regexp_replace(parameter, "[^A-Za-z0-9]+", "")), F.lit(""))
+    return F.coalesce(whole_match(parameter, "[a-z0-9]++"), respelled)
 
 
 def parse_json_object(text: Column | str, fields: str) -> Column:

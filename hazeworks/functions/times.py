@@ -7,6 +7,11 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # Date, time to the second and offset. The cast that follows checks that the date exists.
@@ -15,21 +20,27 @@ _ISO_TIME = (
     r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))\z"
 )
+_WALL_CLOCK_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 
 
-def _parse_time(text: Column | str, kind: str) -> Column:
+def _valid_time(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(_ISO_TIME), text.try_cast(kind))
+    return F.when(text.rlike(_ISO_TIME), text)
 
 
 def parse_instant(text: Column | str) -> Column:
     """The instant that an ISO time with an offset names, else null."""
-    return _parse_time(text, "timestamp")
+    return _valid_time(text).try_cast("timestamp")
 
 
 def parse_wall_clock(text: Column | str) -> Column:
     """The date and time as written in an ISO time with an offset, else null."""
-    return _parse_time(text, "timestamp_ntz")
+    return _valid_time(text).substr(1, _WALL_CLOCK_LENGTH).try_cast("timestamp_ntz")
+
+
+def written_offset(text: Column | str) -> Column:
+    """What follows the wall clock in a valid ISO time: 'Z' or an offset such as '+05:30'."""
+    return F.substring(text, _WALL_CLOCK_LENGTH + 1, len("+HH:MM"))
 
 
 def utc_wall_clock(instant: Column | str) -> Column:
@@ -42,23 +53,6 @@ def wall_clock_seconds(wall_clock: Column) -> Column:
     return (wall_clock - F.expr(_EPOCH)).cast("bigint")
 
 
-def format_wall_clock(wall_clock: Column, instant: Column) -> Column:
-    """A local time as text, with the offset that leads from `instant` to it.
-
-    Where no real offset does, it is written '-00:00', RFC 3339's mark for an unknown offset.
-    """
-    offset = wall_clock_seconds(wall_clock) - F.unix_seconds(instant)
-    minutes = (F.abs(offset) / MINUTE).cast("bigint")
-    written = F.concat(
-        F.when(offset < 0, "-").otherwise("+"),
-        F.lpad(F.floor(minutes / 60).cast("string"), 2, "0"),
-        F.lit(":"),
-        F.lpad((minutes % 60).cast("string"), 2, "0"),
-    )
-    is_real = (F.abs(offset) <= 18 * HOUR) & (offset % MINUTE == 0)
-    return F.concat(wall_clock.cast("string"), F.when(is_real, written).otherwise("-00:00"))
-
-
 def time_bucket(instant: Column | str, seconds: int) -> Column:
     """The number of the span of `seconds`, counted from the epoch, that holds an instant."""
     return F.floor(F.unix_seconds(instant) / seconds)
@@ -74,12 +68,12 @@ def month_start(date: Column | str = "measurement_date") -> Column:
 
 def month_name(time: Column | str) -> Column:
     """The full English name of the month."""
-    return F.date_format(time, "MMMM")
+    return F.get(F.lit(_MONTH_NAMES), F.month(time) - 1)
 
 
 def day_name(time: Column | str) -> Column:
     """The full English name of the day of the week."""
-    return F.date_format(time, "EEEE")
+    return F.get(F.lit(_DAY_NAMES), F.weekday(time))
 
 
 def is_weekend(time: Column | str) -> Column:

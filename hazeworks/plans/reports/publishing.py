@@ -25,14 +25,24 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def open_views(output: Warehouse) -> None:
-    """Create or replace the dashboard's views over what was last published."""
+def open_views(output: Warehouse, database: str | None = None) -> None:
+    """Create or replace the dashboard's views over what was last published.
+
+    They belong to the session. Given a catalog `database`, they are also created there, where
+    other sessions and SQL clients find them.
+    """
     published = output.snapshot()
     for name in VIEWS:
         as_view(published.read(name), name)
+        if database is not None:
+            (folder,) = published.folders(name)
+            files = f"parquet.`{output.root}/{folder}`"
+            output.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT * FROM {files}")
 
 
-def publish(facts: DataFrame, stations: DataFrame, output: Warehouse) -> DataFrame:
+def publish(
+    facts: DataFrame, stations: DataFrame, output: Warehouse, database: str | None = None
+) -> DataFrame:
     """Write every report and view to a table of its own, and return each one's `row_count`.
 
     All ten replace their earlier versions in one commit, so readers never see a mix, and a failed
@@ -58,7 +68,7 @@ def publish(facts: DataFrame, stations: DataFrame, output: Warehouse) -> DataFra
             for name, rows in results.items()
         ]
         concurrently(output.spark, *writes)
-    open_views(output)
+    open_views(output, database)
     published = output.snapshot()
     return union_all(
         published.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))

@@ -1,7 +1,7 @@
 WITH lines AS (
     SELECT *, min(line_no) OVER (PARTITION BY round(latitude, 5), round(longitude, 5)) AS first_line
     FROM (SELECT line_no, ${numeric latitude} AS latitude, ${numeric longitude} AS longitude
-          FROM locations_raw) AS line
+          FROM $1) AS line
     WHERE ${on_globe line}),
 nearest AS (
     SELECT line_no AS first_line, place_state FROM lines, ${places} AS place

@@ -1 +1,2 @@
-SELECT line_no, coalesce(place_state, 'Unknown') AS place_state FROM ${position_states}
+SELECT line_no, coalesce(place_state, 'Unknown') AS place_state
+FROM ${position_states locations_raw}

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from hazeworks.functions.numbers import parse_number
 from hazeworks.functions.text import clean_text, unpack_ids
-from hazeworks.functions.times import calendar_features, parse_instant, parse_wall_clock
+from hazeworks.functions.times import (
+    calendar_features,
+    parse_instant,
+    parse_wall_clock,
+    written_offset,
+)
 from hazeworks.operators.rows import first_per_key, select_existing, with_computed
 from hazeworks.schemas import CLEAN_READINGS, MEASUREMENTS_RAW
 
+LOCAL_OFFSET = "local_offset"
+
 # How each column of a station is cleaned. The state is left as it is.
 STATION_CLEANERS = {
     "location_name": clean_text,
@@ -69,8 +76,13 @@ def with_times(readings: DataFrame) -> DataFrame:
     if "datetime_utc" in readings.columns:
         readings = readings.withColumn("datetime_utc", parse_instant("datetime_utc"))
     if "datetime_local" in readings.columns:
-        readings = readings.withColumn("datetime_local", parse_wall_clock("datetime_local"))
-        readings = readings.withColumns(calendar_features("datetime_local"))
+        offset = F.when(F.col("wall_clock").isNotNull(), written_offset("datetime_local"))
+        readings = (
+            readings.withColumn("wall_clock", parse_wall_clock("datetime_local"))
+            .withColumns({**calendar_features("wall_clock"), LOCAL_OFFSET: offset})
+            .drop("datetime_local")
+            .withColumnRenamed("wall_clock", "datetime_local")
+        )
     return readings
 
 
@@ -84,8 +96,12 @@ def with_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def clean_table(stations: DataFrame, readings: DataFrame) -> DataFrame:
-    """The clean table from clean stations and distinct readings, less any columns they lack."""
-    return select_existing(with_times(with_stations(readings, stations)), CLEAN_READINGS.columns)
+    """The clean table from clean stations and distinct readings, less any columns they lack.
+
+    After its columns comes `LOCAL_OFFSET`, with which a local time can be written out in full.
+    """
+    timed = with_times(with_stations(readings, stations))
+    return select_existing(timed, [*CLEAN_READINGS.columns, LOCAL_OFFSET])
 
 
 def with_labels(rows: DataFrame, pollutants: DataFrame) -> DataFrame:

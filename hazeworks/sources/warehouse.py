@@ -64,11 +64,16 @@ class Snapshot:
         """The partitions of `table` that `rows` belong to. The calendar bounds their number."""
         return [row[0] for row in rows.select(self.partition(table)).distinct().collect()]
 
-    def folders(self) -> set[str]:
-        """The folders that this state reads, relative to the root. Others only serve history."""
-        tables = self._tables.values()
+    def folders(self, *names: str) -> set[str]:
+        """The folders in use by the named tables or by all, relative to the root."""
+        tables = [self._tables[name] for name in names or self._tables]
         return {path for table in tables for paths in table["folders"].values() for path in paths}
 
+    def create_views(self) -> None:
+        """Let the session's SQL see every table of this state under its name."""
+        for name in self._tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         layout = Table(name, self._tables[name]["columns"])
         if not folders:
@@ -130,8 +135,7 @@ class Draft(Snapshot):
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows of a table that this draft wrote, read back to be checked before the commit."""
-        new = sorted(self.folders() - self._inherited_folders)
-        return self._scan(table.name, [path for path in new if path.startswith(f"{table.name}/")])
+        return self._scan(table.name, sorted(self.folders(table.name) - self._inherited_folders))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each partition."""

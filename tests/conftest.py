@@ -12,9 +12,13 @@ from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,5 +1,6 @@
 """The commands, chained as an operator would chain them."""
 
+import shlex
 import uuid
 
 import pytest
@@ -18,7 +19,7 @@ def run(spark, awkward_dir, tmp_path):
     def with_paths(word):
         return word.replace("OUT/", f"{tmp_path}/").replace("IN/", f"{awkward_dir}/")
 
-    return lambda line: main([with_paths(word) for word in line.split()])
+    return lambda line: main([with_paths(word) for word in shlex.split(line)])
 
 
 def test_every_query_is_listed_and_every_command_explained(capsys):
@@ -46,13 +47,15 @@ def test_from_pages_to_published_reports_by_way_of_csv(spark, run, tmp_path):
     run(f"load-database --files OUT/clean/clean_readings.csv --url {url}")
     run(f"build-star {extracts} --pollutants IN/pollutants.parquet --warehouse OUT/house")
     run("publish --warehouse OUT/house --output OUT/reports")
+    run("sql --statement 'SELECT * FROM kpi_cards' --warehouse OUT/reports --output OUT/kpi.csv")
     run("query --name kpi_date_range --data OUT/house --output OUT/dates.csv")
 
     clean_rows = len(csv_records(tmp_path / "clean" / "clean_readings.csv"))
     assert Warehouse(spark, f"{tmp_path}/house").read("flat_readings").count() == clean_rows > 0
     assert spark.read.jdbc(url, "flat_readings").count() == clean_rows
     assert Warehouse(spark, f"{tmp_path}/reports").read("flat_fact_view").count() > 0
-    assert csv_records(tmp_path / "dates.csv")[0]["earliest_date"] == "2025-01-01"
+    for result in ("dates.csv", "kpi.csv"):
+        assert csv_records(tmp_path / result)[0]["earliest_date"] == "2025-01-01"
 
 
 def test_maintaining_a_warehouse(spark, run, tmp_path):

@@ -108,18 +108,9 @@ def test_utc_dates_ignore_the_session_zone(check):
     check(lambda written: times.utc_date(times.parse_instant(written)), cases)
 
 
-def test_local_times_are_written_with_their_offset_or_an_unknown_one(check):
-    def written(local):
-        instant = times.parse_instant(F.lit("2024-01-01T00:00:00Z"))
-        return times.format_wall_clock(times.parse_wall_clock(local), instant)
-
-    cases = {
-        "2024-01-01T05:30:00Z": "2024-01-01 05:30:00+05:30",
-        "2023-12-31T20:30:00Z": "2023-12-31 20:30:00-03:30",
-        "2031-01-01T00:00:00Z": "2031-01-01 00:00:00-00:00",
-        None: None,
-    }
-    check(written, cases)
+def test_the_offset_is_kept_as_written(check):
+    cases = {"2024-01-01T05:30:00-03:30": "-03:30", "2024-01-01 00:00:00Z": "Z", None: None}
+    check(times.written_offset, cases)
 
 
 def test_an_address_names_its_first_non_empty_state(check):

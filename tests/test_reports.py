@@ -77,12 +77,13 @@ def test_an_omitted_slicer_passes_every_row(spark, awkward_dir):
 def test_published_results_equal_the_reports_and_outlast_a_failed_run(
     spark, awkward_dir, empty_dir, warehouse
 ):
-    publishing.publish(*read_star(spark, empty_dir), warehouse)
-    counts = dict(tuples(publishing.publish(*read_star(spark, awkward_dir), warehouse)))
+    publishing.publish(*read_star(spark, empty_dir), warehouse, "default")
+    counts = dict(tuples(publishing.publish(*read_star(spark, awkward_dir), warehouse, "default")))
     with stopped_at(Draft, "overwrite", call=10):
         publishing.publish(*read_star(spark, empty_dir), warehouse)
 
-    assert {view: spark.table(view).count() for view in publishing.VIEWS}.items() <= counts.items()
+    for view in publishing.VIEWS:
+        assert spark.table(view).count() == spark.newSession().table(view).count() == counts[view]
     assert len(counts) == 10
     for name in counts:
         assert_same_rows(warehouse.read(name), QUERIES[name](spark, awkward_dir))

@@ -1,5 +1,7 @@
 """Every query against its plain SQL statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hazeworks.catalog import QUERIES, equivalent_sql
@@ -26,11 +28,48 @@ UNUSUAL_SETTINGS = {
 }
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir).toArrow()
+@pytest.fixture(scope="module")
+def run_all(spark, request):
+    """Start every selected case of a test, a few at a time and each in a session of its own.
+
+    On tables this small most of the time goes into planning, which leaves cores free.
+    """
+
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        with using_settings(session, settings):
+            return QUERIES[name](session, data_dir).toArrow()
+
+    def start(test, data_dir, settings):
+        selected = (item for item in request.session.items if item.function is test)
+        names = [item.callspec.params["name"] for item in selected]
+        return {name: pool.submit(run, name, data_dir, settings) for name in names}
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def realistic_results(run_all, sample_dir):
+    return run_all(test_on_a_realistic_network, sample_dir, {})
+
+
+@pytest.fixture(scope="module")
+def awkward_results(run_all, awkward_dir):
+    return run_all(test_on_awkward_rows_in_an_unusual_session, awkward_dir, UNUSUAL_SETTINGS)
+
+
+@pytest.fixture(scope="module")
+def empty_results(run_all, empty_dir):
+    return run_all(test_on_empty_tables, empty_dir, {})
+
+
+def checked(results, name, data_dir):
+    rows = results.pop(name).result()
     if name not in WITHOUT_SQL:
-        assert_same_rows(result, run_sql(equivalent_sql(QUERIES[name]), data_dir))
-    return result
+        assert_same_rows(rows, run_sql(equivalent_sql(QUERIES[name]), data_dir))
+    return rows
 
 
 def test_only_inexact_queries_lack_a_statement():
@@ -38,16 +77,15 @@ def test_only_inexact_queries_lack_a_statement():
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_on_a_realistic_network(spark, sample_dir, name):
-    assert check(spark, name, sample_dir).num_rows > 0
+def test_on_a_realistic_network(realistic_results, sample_dir, name):
+    assert checked(realistic_results, name, sample_dir).num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_in_an_unusual_session(spark, awkward_dir, name):
-    with using_settings(spark, UNUSUAL_SETTINGS):
-        assert check(spark, name, awkward_dir).num_rows > 0
+def test_on_awkward_rows_in_an_unusual_session(awkward_results, awkward_dir, name):
+    assert checked(awkward_results, name, awkward_dir).num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_tables(empty_results, empty_dir, name):
+    checked(empty_results, name, empty_dir)

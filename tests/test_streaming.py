@@ -17,6 +17,7 @@ from hazeworks.schemas import (
     MEASUREMENTS_RAW,
     POLLUTANTS,
 )
+from hazeworks.session import using_settings
 from hazeworks.sources.tables import read_table, table_path
 from hazeworks.sources.warehouse import Draft
 from hazeworks.streaming import alerts, loads, readings
@@ -37,6 +38,12 @@ from tests.support import (
 )
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return StreamOutput(spark, str(tmp_path / "output"))
