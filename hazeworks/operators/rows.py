@@ -1,8 +1,9 @@
 """Choosing rows and columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
+def drop_repeats_within_tasks(rows: DataFrame) -> DataFrame:
+    """Drop the repeats among each few thousand rows of a task, without a shuffle or any state.
+
+    A batch `distinct` does this by itself before it shuffles, but a streaming one does not, and
+    would send every copy of a much-repeated row to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def select_existing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """The named columns in the given order, skipping those that `rows` lacks."""
     present = set(rows.columns)

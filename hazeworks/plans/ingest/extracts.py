@@ -136,8 +136,12 @@ def extract_readings(
 
 
 def in_export_order(readings: DataFrame) -> DataFrame:
-    """Readings by the text of their UTC time, those without one last."""
-    return readings.orderBy(F.asc_nulls_last("datetime_utc"), "sensor_id", "value")
+    """Stored readings by the text of their UTC time, those without one last.
+
+    The further sort keys only let a time that very many rows share be spread over several tasks.
+    """
+    tie_breaks = ("sensor_id", "value", F.spark_partition_id())
+    return readings.orderBy(F.asc_nulls_last("datetime_utc"), *tie_breaks)
 
 
 def _write_readings(records: DataFrame, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeworks.functions.numbers import parse_number
 from hazeworks.functions.text import names_that_hold
 from hazeworks.functions.times import parse_instant
-from hazeworks.operators.rows import with_computed
+from hazeworks.operators.rows import drop_repeats_within_tasks, with_computed
 from hazeworks.plans.sensors.health import MAX_DELAY, timing_faults
 from hazeworks.plans.transform.cleaning import clean_stations, sensor_links
 from hazeworks.sources.files import SharedPath
@@ -54,8 +54,8 @@ def first_arrivals(readings: DataFrame, *also_by: str) -> DataFrame:
     more than a row may, because Spark already drops a row that is level with it.
     """
     identity = ["sensor_id", "datetime_utc", "value", *also_by]
-    watched = readings.select(*identity).withWatermark("datetime_utc", f"{MAX_DELAY + 1} seconds")
-    return watched.dropDuplicates(identity)
+    thinned = drop_repeats_within_tasks(readings.select(*identity))
+    return thinned.withWatermark("datetime_utc", f"{MAX_DELAY + 1} seconds").dropDuplicates()
 
 
 class StationLinks:
