@@ -122,15 +122,16 @@ def upsert_facts(draft: Draft, incoming: DataFrame) -> DataFrame:
 
 def upsert_stations(draft: Draft, incoming: DataFrame) -> None:
     """Merge staged dimension rows into the draft; facts follow a station that moves."""
-    before = draft.read(LOCATIONS)
+    place = ["location_id", "city", "state"]
+    before = draft.read(LOCATIONS).select(*place)
     draft.upsert(LOCATIONS, incoming)
-    if draft.has(MONTHLY_SUMMARY):
-        place = ["location_id", "city", "state"]
-        places = before.select(*place), draft.read(LOCATIONS).select(*place)
-        left = staged(on_equal(*places, place, "anti"), "moved-stations")
-        if not left.isEmpty():
-            entered = places[1].join(left, "location_id", "semi")
-            refresh_groups(draft, groups_of(draft.read(MEASUREMENTS), left.unionByName(entered)))
+    if not draft.has(MONTHLY_SUMMARY):
+        return
+    after = draft.read(LOCATIONS).select(*place)
+    moved_from = staged(on_equal(before, after, place, "anti"), "moved-stations")
+    if not moved_from.isEmpty():
+        both_places = moved_from.unionByName(after.join(moved_from, "location_id", "semi"))
+        refresh_groups(draft, groups_of(draft.read(MEASUREMENTS), both_places))
 
 
 def build_star(

@@ -36,18 +36,31 @@ def test_csv_text_survives_for_spark_and_for_other_readers(spark, tmp_path):
     assert [text for _, text in sorted_tuples(csv.read_csv(spark, path))] == TRICKY_TEXTS
 
 
-def test_records_are_the_same_from_files_and_from_texts(spark, tmp_path):
-    content = 'b,extra,a\n1,x,"two\nlines"\n\nshort,record\n,x,"say ""hi"""\n1,2,3,4\n'
+@pytest.mark.parametrize("text", ["one,line", "two\nlines"])
+def test_records_are_the_same_from_files_and_from_texts(spark, tmp_path, text):
+    content = f'b,extra,a\n1,x,"{text}"\n\nshort,record\n,x,"say ""hi"""\n1,2,3,4\n'
     (tmp_path / "one.csv").write_text(content)
     files = spark.createDataFrame([(1, content)], "file_id bigint, content string")
     for records in (
         csv.records_in_texts(files, "abc"),
         csv.records_in_files(spark, str(tmp_path / "one.csv"), "abc"),
     ):
-        good = records.where("malformed IS NULL").orderBy("record_no")
-        assert tuples(good, *"abc") == [("two\nlines", "1", None), ('say "hi"', "", None)]
-        bad = sorted_tuples(records.where("malformed IS NOT NULL"), "malformed")
-        assert [text.strip() for (text,) in bad] == ["1,2,3,4", "short,record"]
+        found = tuples(records.orderBy("file_id", "record_no"), "malformed", *"abc")
+        good = [fields for malformed, *fields in found if malformed is None]
+        assert good == [[text, "1", None], ['say "hi"', "", None]]
+        assert [row[0].strip() for row in found if row[0]] == ["short,record", "1,2,3,4"]
+
+
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
+    path, ids = tmp_path / "one.csv", [str(number) for number in range(3000)]
+    path.write_text("\n".join(["location_id", *ids]))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        records = csv.records_in_files(spark, str(path), ["location_id"])
+        assert len(set(tuples(records, "file_id"))) > 10
+        in_order = tuples(records.orderBy("file_id", "record_no"), "location_id")
+        assert [field for (field,) in in_order] == ids
+        extract = tables.read_extract(spark, str(path), LOCATIONS_RAW)
+        assert sorted_tuples(extract) == [(number, number + 1) for number in range(3000)]
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):
