@@ -1,5 +1,7 @@
 """Extraction jobs, download audits and single ingest steps over a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from hazeworks.schemas import (
     SENSOR_PAGES,
     Table,
 )
+from hazeworks.session import concurrently
 from hazeworks.sources.archives import read_archive, write_archive
 from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_table, read_tables
@@ -65,7 +68,7 @@ def fetch_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes = downloads.reply_sizes(read_table(spark, data_dir, pages), record)
         return downloads.resume_points(sizes).select(F.lit(pages.name).alias("source"), "*")
 
-    return union_all(resume_points(*source) for source in sources)
+    return union_all(concurrently(spark, *(partial(resume_points, *source) for source in sources)))
 
 
 def failed_locations(spark: SparkSession, data_dir: str) -> DataFrame:

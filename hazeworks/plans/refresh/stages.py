@@ -1,9 +1,11 @@
 """The stages of a refresh, and the record of which of them have finished."""
 
 import logging
+import threading
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,7 @@ from hazeworks.schemas import (
     STATE_RULES,
     Table,
 )
+from hazeworks.session import concurrently
 from hazeworks.sources.csv import records_in_files
 from hazeworks.sources.tables import read_table, table_path
 from hazeworks.sources.warehouse import Warehouse
@@ -68,18 +71,24 @@ class Refresh:
 
     def finished(self) -> dict[str, RowCounts]:
         """The row counts of the stages that have finished."""
-        return self.warehouse.snapshot().notes.get(f"refresh.{self.name}", {})
+        recorded = self.warehouse.snapshot().notes.get(f"refresh.{self.name}", {})
+        return {stage: recorded[stage] for stage in STAGES if stage in recorded}
 
     def run(self, only: Collection[str] | None = None) -> dict[str, RowCounts]:
         """Run the unfinished stages, all or `only` some. One that broke off is safe to repeat."""
         if unknown := set(only or ()) - set(STAGES):
             raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}")
-        for stage, work in STAGES.items():
-            if (only is None or stage in only) and stage not in self.finished():
-                row_counts = work(self)
-                with self.warehouse.change() as draft:
-                    draft.notes.setdefault(f"refresh.{self.name}", {})[stage] = row_counts
-                logger.info("Finished the stage %s: %s", stage, row_counts)
+        recording = threading.Lock()
+
+        def complete(stage: str) -> None:
+            row_counts = STAGES[stage](self)
+            with recording, self.warehouse.change() as draft:
+                draft.notes.setdefault(f"refresh.{self.name}", {})[stage] = row_counts
+            logger.info("Finished the stage %s: %s", stage, row_counts)
+
+        due = set(STAGES if only is None else only) - set(self.finished())
+        for wave in _WAVES:
+            concurrently(self.spark, *(partial(complete, stage) for stage in wave if stage in due))
         return self.finished()
 
     def input(self, table: Table) -> DataFrame:
@@ -147,13 +156,13 @@ def _summary(run: Refresh) -> RowCounts:
     return {"rows": run.warehouse.read(MONTHLY_SUMMARY).count()}
 
 
-STAGES: dict[str, Callable[[Refresh], RowCounts]] = {
-    "stations": _stations,
-    "sensors": _sensors,
-    "readings": _readings,
-    "states": _states,
-    "transform": _transform,
-    "flat-table": _flat_table,
-    "star-schema": _star_schema,
-    "summary": _summary,
-}
+# The stages of a wave run side by side. One that writes warehouse tables has a wave to itself.
+_WAVES: tuple[dict[str, Callable[[Refresh], RowCounts]], ...] = (
+    {"stations": _stations},
+    {"sensors": _sensors, "readings": _readings, "states": _states},
+    {"transform": _transform},
+    {"flat-table": _flat_table},
+    {"star-schema": _star_schema},
+    {"summary": _summary},
+)
+STAGES = {stage: work for wave in _WAVES for stage, work in wave.items()}

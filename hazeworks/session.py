@@ -58,6 +58,8 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

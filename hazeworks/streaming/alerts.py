@@ -6,6 +6,8 @@ cleared behind it are final. The points ahead of it are kept, and the recent ale
 from them afresh in every batch: they show at once, and are corrected if a late point demands it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from hazeworks.session import concurrently
 from hazeworks.sources.scratch import checkpointed, staged
 from hazeworks.sources.warehouse import Draft
 from hazeworks.streaming.arrivals import on_time
-from hazeworks.streaming.output import StreamOutput
+from hazeworks.streaming.output import LandingOrderError, StreamOutput
 
 # An alert clears at the first point below this share of the limit.
 CLEARING_SHARE = 0.75
@@ -77,6 +79,20 @@ def _daily_spells(points: DataFrame, pollutants: DataFrame, horizon: Column) ->
     )
 
 
+def _move_horizon(draft: Draft, points: DataFrame) -> Column | None:
+    """The horizon after the newest of these points has landed, or None if none of them is new."""
+    earliest, last_landing = points.agg(
+        F.unix_seconds(F.min("start")), F.unix_seconds(F.max("landed_at"))
+    ).first()
+    if last_landing is None:
+        return None
+    previous = draft.notes.get(_HORIZON, -math.inf)
+    if earliest < previous:
+        raise LandingOrderError("On-time rows arrived behind alerts that are already final")
+    draft.notes[_HORIZON] = max(previous, last_landing - MAX_DELAY)
+    return F.timestamp_seconds(F.lit(draft.notes[_HORIZON]))
+
+
 def _advance(draft: Draft, arrived: DataFrame, pollutants: DataFrame) -> None:
     for table in (RECENT_ALERTS, _RECENT_POINTS, _OPEN_AT_HORIZON):
         draft.create(table)
@@ -86,12 +102,8 @@ def _advance(draft: Draft, arrived: DataFrame, pollutants: DataFrame) -> None:
         .agg(F.max("peak").alias("peak"), F.max("landed_at").alias("landed_at")),
         "points",
     )
-    last_landing = points.agg(F.unix_seconds(F.max("landed_at"))).first()[0]
-    if last_landing is None:
+    if (horizon := _move_horizon(draft, points)) is None:
         return
-    reached = last_landing - MAX_DELAY
-    draft.notes[_HORIZON] = max(reached, draft.notes.get(_HORIZON, reached))
-    horizon = F.timestamp_seconds(F.lit(draft.notes[_HORIZON]))
 
     spells = checkpointed(
         union_all([_daily_spells(points, pollutants, horizon), draft.read(_OPEN_AT_HORIZON)])

@@ -25,6 +25,10 @@ _STREAM_DEFAULTS = {
 }
 
 
+class LandingOrderError(RuntimeError):
+    """Rows reached a job out of landing order. Replay its input into a new output."""
+
+
 class StreamOutput:
     """One job's folder in shared storage.
 
@@ -104,7 +108,16 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     running = list(queries)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            running = [query for query in running if not _has_ended(query)]
     finally:
         for query in running:
             query.stop()
+
+
+def _has_ended(query: StreamingQuery) -> bool:
+    ended = query.awaitTermination(1)
+    # Only on-time rows reach a watermark here, and Spark would drop them without a word.
+    steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        raise LandingOrderError(f"{dropped} on-time rows arrived behind the watermark")
+    return ended

@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "200",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)

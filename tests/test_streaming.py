@@ -209,6 +209,18 @@ def test_every_stateful_step_forgets_old_rows(spark, landing, output, job):
     assert steps and all(step.numRowsRemoved > 0 for step in steps)
 
 
+@pytest.mark.parametrize("job", [readings.clean_readings, alerts.watch_limits])
+def test_files_out_of_landing_order_are_an_error_and_not_a_silent_loss(spark, landing, output, job):
+    if job is alerts.watch_limits:
+        static = frame(spark, POLLUTANTS, awkward.pollutants())
+    else:
+        static = StationLinks(LOCATIONS_RAW.empty(spark))
+    for time in ("2024-06-01", "2024-06-02"):
+        await_all(job(land(spark, landing, reading(1, time, 5)), static, output))
+    with pytest.raises(Exception, match="rows arrived behind"):
+        await_all(job(land(spark, landing, reading(1, "2024-01-01", 5)), static, output))
+
+
 def test_a_batch_that_fails_halfway_is_redone_whole(spark, landing, output):
     raw = land(spark, landing, reading(1, "2024-01-01", 5))
     with stopped_at(Draft, "replace_partitions", call=2):
