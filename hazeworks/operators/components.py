@@ -21,7 +21,7 @@ def _both_ends(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the least node in sight of it."""
-    seen = with_group_totals(_both_ends(edges), ["node"], least=F.min("other"))
+    seen = with_group_totals(_both_ends(edges), ["node"], "other", least=F.min("other"))
     return seen.where(F.col("other") > F.col("node")).select(
         F.col("other").alias("high"), F.least("node", "least").alias("low")
     )
@@ -29,7 +29,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    seen = with_group_totals(edges, ["high"], least=F.min("low"))
+    seen = with_group_totals(edges, ["high"], "low", least=F.min("low"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return seen.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
@@ -52,9 +52,12 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     )
     stars = staged(ordered.distinct(), "edges")
     while not _are_stars(stars):
-        stars = staged(_small_star(_large_star(stars)), "edges")
-
-    labelled = nodes.join(stars.withColumnRenamed("high", node), node, "left").select(
-        *nodes.columns, F.coalesce("low", node).alias("component")
+        stars = staged(_small_star(staged(_large_star(stars), "edges")), "edges")
+
+    centres = stars.select(F.col("low").alias("high"), "low").distinct()
+    members = with_group_totals(stars.union(centres), ["low"], "high", size=F.count("*"))
+    return nodes.join(members.withColumnRenamed("high", node), node, "left").select(
+        *nodes.columns,
+        F.coalesce("low", node).alias("component"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
     )
-    return with_group_totals(labelled, ["component"], component_size=F.count("*"))

@@ -1,7 +1,7 @@
-"""Joins on nullable keys, on a group's own totals, on nearness in time and on contained text.
+"""Joins that bear hot keys, nullable keys, nearness in time and contained text.
 
-None carries a broadcast hint. Spark broadcasts a side only after checking its size, and above
-that size it shuffles both sides and splits the partitions of hot keys.
+A side is only ever broadcast if its size is bounded or was checked. Beyond that size, a join
+whose key can be hot is salted.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_LOOKUP_BYTES = 4 * 2**20
+
+# Salts land on tasks at random, so a hot key is cut into pieces smaller than a task's share.
+_SALTS_PER_SHARE = 8
+
 # A time bucket spans this many tolerances, so one source row in this many is sent twice.
 _TOLERANCES_PER_BUCKET = 6
 
@@ -16,20 +21,68 @@ _TOLERANCES_PER_BUCKET = 6
 _ANCHOR_LENGTH = 3
 
 
-def on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on `keys` with nulls equal, as they are in a grouping. For inner and left joins.
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Have a lookup table broadcast if it is small, even where automatic broadcasts are off.
+
+    Such a table has few keys, and shuffling the other side by them would leave most tasks idle.
+    """
+    return F.broadcast(table) if _estimated_bytes(table) <= MAX_LOOKUP_BYTES else table
+
+
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    salt_by: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of a large table with a dimension that grows along with it.
 
-    The keys are compared as one struct. That also gives both sides a shuffle of their own even
-    if one was just grouped by these keys, which Spark needs in order to split a hot partition.
+    A dimension within the session's broadcast limit is left to Spark. Otherwise the keys are
+    counted, and one with more than a task's share of the rows is spread over as many tasks as it
+    needs, by a hash of the `salt_by` columns. Only those keys' dimension rows are copied.
+
+    If `rows` are costly to compute, give a cheaper table with about the same keys as `counted`.
     """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if _estimated_bytes(dimension) <= settings.autoBroadcastJoinThreshold():
+        return rows.join(dimension, key, how)
+
+    sizes = (rows if counted is None else counted).groupBy(key).count()
+    shares = F.col("count") / sizes.agg(F.sum("count")).scalar() * settings.numShufflePartitions()
+    # There are fewer such keys than shuffle partitions.
+    hot = F.broadcast(sizes.select(key, F.ceil(shares).alias("_salts")).where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return on_equal(side, hot, [key], "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce(F.col("_salts") * _SALTS_PER_SHARE, F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(*salt_by), salts))
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on `keys` with nulls equal, as they are in a grouping. For inner and left joins."""
     keyed = right.withColumn("_key", F.struct(*keys)).drop(*keys)
     return left.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
-    """Give each row aggregates of its group without gathering the group, as a window would."""
-    grouped = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return on_equal(rows, grouped, keys, "left")
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], member: str, **totals: Column
+) -> DataFrame:
+    """Give each row aggregates of its group without gathering the group, as a window would.
+
+    `member` is a column that tells the rows of a group apart, by which a hot group is spread.
+    """
+    members = rows.withColumn("_group", F.struct(*keys))
+    groups = members.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
+    return join_dimension(members, groups, "_group", [member], "left").drop("_group")
 
 
 def with_latest_value(

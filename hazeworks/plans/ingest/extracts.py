@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeworks.operators.joins import on_equal, with_group_totals
+from hazeworks.operators.joins import as_lookup, join_dimension, with_group_totals
 from hazeworks.operators.ordering import numbered
 from hazeworks.operators.rows import first_per_key
 from hazeworks.plans.ingest import selection
@@ -31,7 +31,7 @@ from hazeworks.session import concurrently
 from hazeworks.sources.archives import write_archive
 from hazeworks.sources.csv import write_csv
 from hazeworks.sources.files import SharedPath
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import checkpointed, staged
 from hazeworks.sources.tables import table_path, write_table
 
 logger = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def sensors_by_station(
     lines = F.ceil(F.sum("record_count") / records_per_line)
     in_order = F.sort_array(F.collect_list(F.struct("fetch_id", "page", "results")))
     return (
-        with_group_totals(pages, ["location_id"], lines=lines)
+        with_group_totals(pages, ["location_id"], "response_id", lines=lines)
         .groupBy("location_id", F.pmod(F.xxhash64("response_id"), "lines").alias("part"))
         .agg(F.flatten(in_order["results"]).alias("sensors"))
         .drop("part")
@@ -93,7 +93,10 @@ def extract_sensors(
     """
     replies = stage_replies(pages, SENSOR_RECORD)
     wanted = selection.known_stations(stations, denied).where(~F.col("denied"))
-    kept = checkpointed(on_equal(kept_pages(replies), wanted, ["location_id"], "inner"))
+    kept = staged(
+        join_dimension(kept_pages(replies), wanted, "location_id", ["response_id"], counted=pages),
+        "kept-pages",
+    )
     precedence = ["first_line", *RECORD_ORDER]
     flat = page_records(kept).select(*precedence, *sensor_columns())
     sensors = checkpointed(first_per_key(flat, ["sensor_id"], precedence).drop(*precedence))
@@ -128,8 +131,8 @@ def extract_readings(
     """Write and return the distinct readings of all listed sensors from `start` through `end`."""
     replies = stage_replies(pages, READING_RECORD)
     # Pages are chosen without their records, which then pass through a single join.
-    listed = selection.listed_sensors(stations)
-    chosen = on_equal(kept_pages(replies.drop("results")), listed, ["sensor_id"], "semi")
+    kept, listed = kept_pages(replies.drop("results")), selection.listed_sensors(stations)
+    chosen = join_dimension(kept, listed, "sensor_id", ["response_id"], "semi", counted=pages)
     wanted = replies.join(chosen, "response_id", "semi")
     records = page_records(wanted).select(*reading_columns(), "fetched_at")
     return _write_readings(checkpointed(selection.in_window(records, start, end)), output)
@@ -179,10 +182,14 @@ def extract_trial(
     of its downloads.
     """
     lowest = selection.listed_sensors(stations, max_sensors)
-    chosen = numbered(lowest, ["sensor_id"], "position").rows
-    fetches = pages.join(chosen, "sensor_id", "semi").select("fetch_id").distinct()
-    replies = stage_replies(pages.join(fetches, "fetch_id", "semi"), READING_RECORD)
-    kept = checkpointed(kept_pages(replies, max_pages).join(chosen, "sensor_id", "semi"))
+    chosen = staged(numbered(lowest, ["sensor_id"], "position").rows, "trial-sensors")
+
+    def of_chosen(replies: DataFrame) -> DataFrame:
+        return replies.join(as_lookup(chosen), "sensor_id", "semi")
+
+    fetches = staged(of_chosen(pages).select("fetch_id").distinct(), "trial-downloads")
+    replies = stage_replies(pages.join(as_lookup(fetches), "fetch_id", "semi"), READING_RECORD)
+    kept = checkpointed(of_chosen(kept_pages(replies, max_pages)))
     _write_readings(page_records(kept).select(*reading_columns(), "fetched_at"), output)
 
     full_last_page = (F.col("page") == max_pages) & (F.col("record_count") >= F.col("page_limit"))

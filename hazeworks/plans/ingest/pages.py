@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeworks.functions.text import parse_json_object
-from hazeworks.operators.joins import on_equal
+from hazeworks.operators.joins import join_dimension
 from hazeworks.operators.rows import with_computed
 from hazeworks.sources.scratch import staged
 
@@ -62,8 +62,8 @@ def kept_pages(replies: DataFrame, max_pages: int | None = None) -> DataFrame:
         .groupBy("fetch_id")
         .agg(F.min("page").alias("stop"))
     )
-    kept = on_equal(firsts, stops, ["fetch_id"], "left").where(page < F.col("stop"))
-    return replies.join(kept, "response_id", "semi")
+    with_stops = join_dimension(firsts, stops, "fetch_id", ["page"], counted=good)
+    return replies.join(with_stops.where(page < F.col("stop")), "response_id", "semi")
 
 
 def _mark(page: Column | int, present: bool = False, after_end: Column | bool = False) -> Column:

@@ -9,6 +9,7 @@ from hazeworks.functions.geo import has_position
 from hazeworks.functions.numbers import settled
 from hazeworks.functions.times import month_start
 from hazeworks.operators.components import with_components
+from hazeworks.operators.joins import as_lookup
 from hazeworks.operators.spatial import POSITION, with_nearest_neighbours, within_radius
 from hazeworks.plans.reports.totals import PM25, mean, of_pollutant, station_totals, totals
 from hazeworks.sources.scratch import checkpointed
@@ -49,8 +50,9 @@ def interpolated_map(
 ) -> DataFrame:
     """Each grid point's monthly level, from the stations in reach by inverse-square weight."""
     weight = 1 / F.pow(F.greatest("distance_km", F.lit(MIN_DISTANCE_KM)), 2)
+    grid_points = as_lookup(grid.points(facts.sparkSession))
     return (
-        within_radius(_station_months(facts, stations), grid.points(facts.sparkSession), radius_km)
+        within_radius(_station_months(facts, stations), grid_points, radius_km)
         .groupBy("month_start", *(F.col(f"centre_{name}").alias(name) for name in POSITION))
         .agg(
             F.count("*").alias("stations"),

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeworks.functions.text import is_known
-from hazeworks.operators.joins import on_equal, with_group_totals
-from hazeworks.plans.reports.totals import PM10, PM25, of_pollutant
+from hazeworks.operators.joins import as_lookup, on_equal, with_group_totals
+from hazeworks.plans.reports.totals import PM10, PM25, join_stations, of_pollutant
 from hazeworks.sources.scratch import staged
 from hazeworks.sources.tables import write_table
 
@@ -46,7 +46,7 @@ def estimate_fine_particles(
             F.when(can_fit, F.regr_slope(F.log(PM25), F.log(PM10))).alias("slope"),
         )
     )
-    lines = write_table(fitted, output, PARTICLE_LINES)
+    lines = as_lookup(write_table(fitted, output, PARTICLE_LINES))
     return on_equal(station_days.where(F.col(PM25).isNull()), lines, ["state"], "left").select(
         "location_id",
         "measurement_date",
@@ -63,11 +63,9 @@ def sensor_drift(facts: DataFrame, stations: DataFrame, min_days: int = 14) -> D
     The other stations' mean is the state's total less the station's own, so stations are never
     compared pair by pair.
     """
+    fine = of_pollutant(facts, PM25).where(F.col("value") > 0)
     levels = staged(
-        of_pollutant(facts, PM25)
-        .where(F.col("value") > 0)
-        .join(stations.where(is_known("state")), "location_id")
-        .select(
+        join_stations(fine, stations.where(is_known("state"))).select(
             "state",
             "location_id",
             "sensor_id",
@@ -80,7 +78,7 @@ def sensor_drift(facts: DataFrame, stations: DataFrame, min_days: int = 14) -> D
         F.sum("level").alias("state_sum"), F.count("*").alias("state_count")
     )
     with_own = with_group_totals(
-        levels, ["location_id", "day"], own_sum=F.sum("level"), own_count=F.count("*")
+        levels, ["location_id", "day"], "sensor_id", own_sum=F.sum("level"), own_count=F.count("*")
     )
     others = F.try_divide(
         F.col("state_sum") - F.col("own_sum"), F.col("state_count") - F.col("own_count")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeworks.operators.joins import as_lookup
+
 
 def sub_indexes(facts: DataFrame, pollutants: DataFrame) -> DataFrame:
     """The non-negative facts of banded pollutants with their `sub_index`.
 
     It rises linearly within the band that holds the value, and stays at the top beyond all bands.
     """
-    bands = pollutants.select(
+    bands = as_lookup(pollutants).select(
         "pollutant", F.element_at("bands", -1)["hi"].alias("top"), F.inline("bands")
     )
     value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")

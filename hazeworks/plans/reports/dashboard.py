@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazeworks.functions.numbers import ratio, reported, settled
 from hazeworks.functions.text import is_known
 from hazeworks.functions.times import month_start
+from hazeworks.operators.joins import as_lookup
 from hazeworks.operators.ordering import exact_quantiles, ranked
 from hazeworks.plans.reports.statements import flat_facts
 from hazeworks.plans.reports.totals import (
@@ -87,7 +88,7 @@ def _among(rows: DataFrame, name: str, choices: Choices) -> DataFrame:
     if choices is None:
         return rows
     if isinstance(choices, DataFrame):
-        return rows.join(choices.toDF(name), name, "semi")
+        return rows.join(as_lookup(choices).toDF(name), name, "semi")
     return rows.where(F.col(name).isin(list(choices)))
 
 

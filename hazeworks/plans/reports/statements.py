@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from hazeworks.functions.numbers import reported, settled
 from hazeworks.functions.text import is_known
 from hazeworks.operators.rows import union_all
-from hazeworks.plans.reports.totals import PM10, PM25, mean, of_pollutant, station_totals, totals
+from hazeworks.plans.reports.totals import (
+    PM10,
+    PM25,
+    join_stations,
+    mean,
+    of_pollutant,
+    station_totals,
+    totals,
+)
 from hazeworks.schemas import FACT_COLUMNS, LOCATIONS
 
 STORED_MONTH = ("year", "month", "month_name")
@@ -145,7 +153,7 @@ def kpi_cards(facts: DataFrame, stations: DataFrame) -> DataFrame:
 
 def flat_facts(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Every fact with its station's columns, unchanged: the dashboard's data model."""
-    return facts.join(stations, "location_id").select("id", *{**LOCATIONS.columns, **FACT_COLUMNS})
+    return join_stations(facts, stations).select("id", *{**LOCATIONS.columns, **FACT_COLUMNS})
 
 
 def city_monthly_summary(facts: DataFrame, stations: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ distinct stations becomes counting rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeworks.operators.joins import join_dimension
+
 PM25 = "pm25"
 PM10 = "pm10"
 
@@ -16,6 +18,11 @@ def of_pollutant(facts: DataFrame, *pollutants: str) -> DataFrame:
     return facts.where(F.col("pollutant").isin(*pollutants))
 
 
+def join_stations(facts: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Join single facts to their station, for results that totals cannot give."""
+    return join_dimension(facts, stations, "location_id", ["sensor_id", "measurement_date"], how)
+
+
 def totals(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Per key: the `total`, number of `facts`, `lowest` and `highest` value and the dates covered.
 

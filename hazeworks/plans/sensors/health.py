@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeworks.functions.numbers import parse_number
 from hazeworks.functions.text import names_that_hold
 from hazeworks.functions.times import DAY, HOUR, parse_instant, parse_wall_clock, time_bucket
-from hazeworks.operators.joins import with_latest_value
+from hazeworks.operators.joins import join_dimension, with_latest_value
 from hazeworks.operators.rows import with_computed
 from hazeworks.operators.runs import equal_runs
 from hazeworks.plans.reports.totals import PM10, PM25
@@ -183,13 +183,13 @@ def particle_consistency(raw: DataFrame, extract: DataFrame, max_age: int = HOUR
     Every fine point is held against the station's latest coarse point of the last `max_age`
     seconds.
     """
-    readings = utc_readings(raw.where(F.col("parameter").isin(PM25, PM10))).where("value >= 0")
-    links = sensor_links(first_lines(extract)).select("sensor_id", "location_id")
+    particles = raw.where(F.col("parameter").isin(PM25, PM10))
+    readings = utc_readings(particles).where(F.col("value") >= 0)
     points = last_revisions(readings, "sensor_id", "parameter", "datetime_utc")
+    links = sensor_links(first_lines(extract)).select("sensor_id", "location_id")
+    placed = join_dimension(points, links, "sensor_id", ["datetime_utc"], counted=particles)
     coarse = F.when(F.col("parameter") == PM10, F.col("value"))
-    compared = with_latest_value(
-        points.join(links, "sensor_id"), ["location_id"], "datetime_utc", coarse, max_age, PM10
-    )
+    compared = with_latest_value(placed, ["location_id"], "datetime_utc", coarse, max_age, PM10)
     return compared.groupBy("location_id").agg(
         F.count("*").alias("pm25_points"),
         F.count(PM10).alias("matched"),

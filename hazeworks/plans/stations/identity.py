@@ -10,6 +10,7 @@ from hazeworks.operators.components import with_components
 from hazeworks.operators.joins import with_group_totals
 from hazeworks.operators.rows import union_all, with_computed
 from hazeworks.operators.spatial import POSITION
+from hazeworks.sources.scratch import staged
 
 
 def identity_groups(stations: DataFrame) -> DataFrame:
@@ -25,8 +26,9 @@ def identity_groups(stations: DataFrame) -> DataFrame:
         .where(has_position() & ((F.col("latitude") != 0) | (F.col("longitude") != 0)))
         .select("location_id", *POSITION)
     )
+    holders = staged(union_all([sensors, positions]).distinct(), "holders")
     links = with_group_totals(
-        union_all([sensors, positions]), ["sensor_id", *POSITION], lowest=F.min("location_id")
+        holders, ["sensor_id", *POSITION], "location_id", lowest=F.min("location_id")
     ).select("location_id", "lowest")
     groups = with_components(lines.select("location_id").distinct(), "location_id", links)
     return groups.withColumnsRenamed({"component": "group_id", "component_size": "group_size"})

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from hazeworks.functions.geo import address_state, given_state, has_position
 from hazeworks.functions.numbers import parse_number
 from hazeworks.functions.text import UNKNOWN, is_known
-from hazeworks.operators.joins import containing, on_equal
+from hazeworks.operators.joins import as_lookup, containing, join_dimension
 from hazeworks.operators.rows import first_per_key
 from hazeworks.operators.spatial import POSITION, by_distance, within_radius
 from hazeworks.session import concurrently
 from hazeworks.sources.csv import write_csv
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import checkpointed, staged
 from hazeworks.sources.tables import table_path, write_table
 
 logger = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def keyword_matches(stations: DataFrame, rules: DataFrame) -> DataFrame:
     search; `word_keyword` and `word_state` only count keywords that stand as whole words.
     """
     names = stations.select("line_no", "location_id", F.lower("location_name").alias("name"))
-    keywords = rules.where(F.col("kind") == "keyword").select("priority", "term", "state")
+    keywords = as_lookup(rules).where(F.col("kind") == "keyword")
     literal = F.regexp_replace("term", r"\p{Punct}", r"\\$0")
     as_word = F.concat(F.lit(r"(?<![\p{L}\p{Nd}])"), literal, F.lit(r"(?![\p{L}\p{Nd}])"))
     rule = F.struct("priority", "term", "state")
@@ -65,12 +65,14 @@ def keyword_audit(stations: DataFrame, rules: DataFrame) -> DataFrame:
 def states_by_city(stations: DataFrame, rules: DataFrame) -> DataFrame:
     """Each line's state according to the city rule that equals its locality, else 'Unknown'."""
     cities = (
-        rules.where(F.col("kind") == "city")
+        as_lookup(rules)
+        .where(F.col("kind") == "city")
         .groupBy(F.col("term").alias("locality"))
         .agg(F.min_by("state", "priority").alias("state"))
     )
     lines = stations.select("line_no", "location_id", "locality")
-    return on_equal(lines, cities, ["locality"], "left").fillna({"state": UNKNOWN})
+    state = F.coalesce("state", F.lit(UNKNOWN)).alias("state")
+    return lines.join(cities, "locality", "left").select(*lines.columns, state)
 
 
 def place_states(gazetteer: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def nearest_places(
     points: DataFrame, key: str, gazetteer: DataFrame, radius_km: float
 ) -> DataFrame:
     """For each `key` with a known place in reach: `place_id`, `distance_km` and `place_state`."""
-    places = place_states(gazetteer.where(has_position()))
+    places = place_states(as_lookup(gazetteer).where(has_position()))
     in_reach = within_radius(points.where(has_position()).select(key, *POSITION), places, radius_km)
     nearest = first_per_key(in_reach, [key], by_distance("place_id"))
     return nearest.select(key, "place_id", "distance_km", "place_state")
@@ -116,8 +118,9 @@ def states_by_position(
     ).where(has_position())
     lines = positioned.withColumn("spot", spot)
     spots = lines.groupBy("spot").agg(*(F.min_by(name, "line_no").alias(name) for name in POSITION))
-    answers = nearest_places(spots, "spot", gazetteer, radius_km)
-    return on_equal(lines, answers, ["spot"], "left").select("line_no", "place_state")
+    answers = staged(nearest_places(spots, "spot", gazetteer, radius_km), "spot-states")
+    answered = join_dimension(lines, answers, "spot", ["line_no"], "left")
+    return answered.select("line_no", "place_state")
 
 
 def with_states(

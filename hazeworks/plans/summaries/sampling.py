@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeworks.operators.joins import on_equal
 from hazeworks.operators.rows import top_per_key
-from hazeworks.plans.reports.totals import station_totals, totals
+from hazeworks.plans.reports.totals import join_stations, station_totals, totals
 
 STRATUM = ("state", "pollutant")
 
@@ -19,7 +19,7 @@ def stratified_sample(
     sample however the rows are ordered or partitioned.
     """
     sizes = totals(station_totals(facts, stations, "pollutant"), *STRATUM).select(*STRATUM, "facts")
-    lots = facts.join(stations, "location_id").withColumn("lot", F.xxhash64(F.lit(seed), "id"))
+    lots = join_stations(facts, stations).withColumn("lot", F.xxhash64(F.lit(seed), "id"))
     drawn = top_per_key(lots, STRATUM, ["lot", "id"], per_stratum, "draw_no").withColumn(
         "draw_no", F.row_number().over(Window.partitionBy(*STRATUM).orderBy("id"))
     )

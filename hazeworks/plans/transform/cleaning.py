@@ -11,6 +11,7 @@ from hazeworks.functions.times import (
     parse_wall_clock,
     written_offset,
 )
+from hazeworks.operators.joins import as_lookup, join_dimension
 from hazeworks.operators.rows import first_per_key, select_existing, with_computed
 from hazeworks.schemas import CLEAN_READINGS, MEASUREMENTS_RAW
 
@@ -86,27 +87,28 @@ def with_times(readings: DataFrame) -> DataFrame:
     return readings
 
 
-def with_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def with_stations(readings: DataFrame, stations: DataFrame, raw: DataFrame) -> DataFrame:
     """Each reading once per listing of its sensor, or once with null station columns.
 
     The listings already carry their station's columns, so the readings are joined only once, and
-    those without a station do not pile up on a null station id.
+    those without a station do not pile up on a null station id. Hot sensors are found in `raw`,
+    the landed rows that the readings came from.
     """
-    return readings.join(sensor_listings(stations), "sensor_id", "left")
+    salt_by = [name for name in ("datetime_utc", "value") if name in readings.columns]
+    return join_dimension(readings, sensor_listings(stations), "sensor_id", salt_by, "left", raw)
 
 
-def clean_table(stations: DataFrame, readings: DataFrame) -> DataFrame:
-    """The clean table from clean stations and distinct readings, less any columns they lack.
+def clean_table(attached: DataFrame) -> DataFrame:
+    """The clean table from readings with their stations, less any columns that they lack.
 
     After its columns comes `LOCAL_OFFSET`, with which a local time can be written out in full.
     """
-    timed = with_times(with_stations(readings, stations))
-    return select_existing(timed, [*CLEAN_READINGS.columns, LOCAL_OFFSET])
+    return select_existing(with_times(attached), [*CLEAN_READINGS.columns, LOCAL_OFFSET])
 
 
 def with_labels(rows: DataFrame, pollutants: DataFrame) -> DataFrame:
     """Add `pollutant_display` and `known`. A code without a label is shown in upper case."""
-    labels = pollutants.select("pollutant", "pollutant_display")
+    labels = as_lookup(pollutants).select("pollutant", "pollutant_display")
     return rows.join(labels, "pollutant", "left").withColumns(
         {
             "pollutant_display": F.coalesce("pollutant_display", F.upper("pollutant")),

@@ -100,7 +100,7 @@ def join_location_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings with their station's columns, null where they have no station."""
     extract, raw = _extracts(spark, data_dir)
     stations, readings = cleaning.clean_stations(extract), cleaning.distinct_readings(raw)
-    return select_existing(cleaning.with_stations(readings, stations), CLEAN_READINGS.columns)
+    return select_existing(cleaning.with_stations(readings, stations, raw), CLEAN_READINGS.columns)
 
 
 def join_sensor_location(spark: SparkSession, data_dir: str) -> DataFrame:

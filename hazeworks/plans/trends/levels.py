@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hazeworks.functions.numbers import ratio
 from hazeworks.functions.text import is_known
 from hazeworks.functions.times import month_start
-from hazeworks.plans.reports.totals import mean, totals
+from hazeworks.operators.joins import as_lookup
+from hazeworks.plans.reports.totals import join_stations, mean, totals
 
 CITY_SERIES = ("city", "state", "pollutant")
 
@@ -30,7 +31,7 @@ def unit_factor(factors: dict[str, float]) -> Column:
 def city_days(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """The `daily_mean` of each city, pollutant and date."""
     return (
-        facts.join(stations, "location_id")
+        join_stations(facts, stations)
         .groupBy(*CITY_SERIES, "measurement_date")
         .agg(F.avg("value").alias("daily_mean"))
     )
@@ -115,7 +116,7 @@ def unit_converted_means(facts: DataFrame, pollutants: DataFrame) -> DataFrame:
     converted_rows = F.sum(F.when(factor.isNotNull(), F.col("facts")).otherwise(0))
     return (
         totals(facts, "pollutant", "units", month_start())
-        .join(pollutants, "pollutant")
+        .join(as_lookup(pollutants), "pollutant")
         .groupBy("pollutant", "month_start")
         .agg(
             (F.sum("total") / F.sum("facts")).alias("stored_mean"),

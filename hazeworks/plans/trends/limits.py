@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeworks.functions.numbers import settled
+from hazeworks.operators.joins import as_lookup
 from hazeworks.plans.trends.levels import CITY_SERIES, city_days
 
 
+def daily_limits(pollutants: DataFrame) -> DataFrame:
+    return as_lookup(pollutants).select("pollutant", "daily_limit")
+
+
 def exceedance_days(facts: DataFrame, pollutants: DataFrame) -> DataFrame:
     """Per station, pollutant and year: days above the limit, 98th percentile and worst day.
 
@@ -15,7 +20,7 @@ def exceedance_days(facts: DataFrame, pollutants: DataFrame) -> DataFrame:
     level = F.col("level")
     nearest_rank = F.ceil(F.count("*") * 98 / 100).cast("int")
     return (
-        facts.join(pollutants.select("pollutant", "daily_limit"), "pollutant")
+        facts.join(daily_limits(pollutants), "pollutant")
         .groupBy("location_id", "pollutant", "daily_limit", "measurement_date")
         .agg(F.max("value").alias("level"))
         .groupBy("location_id", "pollutant", F.year("measurement_date").alias("year"))
@@ -37,9 +42,9 @@ def episodes(
     # Along consecutive days, the date and the row number rise together.
     spell = F.unix_date("measurement_date") - F.row_number().over(in_order)
     return (
-        city_days(facts.join(pollutants, "pollutant", "semi"), stations)
+        city_days(facts.join(daily_limits(pollutants), "pollutant", "semi"), stations)
         .withColumn("level", settled("daily_mean"))
-        .join(pollutants.select("pollutant", "daily_limit"), "pollutant")
+        .join(daily_limits(pollutants), "pollutant")
         .where(F.col("level") > F.col("daily_limit"))
         .withColumn("spell", spell)
         .groupBy(*CITY_SERIES, "spell")

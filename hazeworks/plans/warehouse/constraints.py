@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeworks.functions.numbers import is_finite
 from hazeworks.functions.text import names_that_hold
+from hazeworks.operators.joins import join_dimension
 from hazeworks.operators.rows import first_per_key, union_all
 from hazeworks.schemas import FACT_COLUMNS, MEASUREMENT_BATCHES, MEASUREMENTS, Table
 from hazeworks.session import concurrently
@@ -53,15 +54,18 @@ def _integrity_rules() -> dict[str, Column]:
     }
 
 
-def _with_rules(facts: DataFrame, stations: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def _with_rules(
+    facts: DataFrame, row_id: str, stations: DataFrame, rules: Mapping[str, Column]
+) -> DataFrame:
     known = stations.select("location_id", F.lit(True).alias("_has_station"))
-    joined = facts.join(known, "location_id", "left")
+    joined = join_dimension(facts, known, "location_id", [row_id], "left")
     return joined.select(*facts.columns, names_that_hold(rules).alias("rules"))
 
 
 def check_rows(batches: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the `rules` that each staged fact breaks by itself. An upsert takes those with none."""
-    return _with_rules(batches, stations, {**_integrity_rules(), **too_long(FACT_TEXT_LIMITS)})
+    rules = {**_integrity_rules(), **too_long(FACT_TEXT_LIMITS)}
+    return _with_rules(batches, "row_id", stations, rules)
 
 
 def newest_valid(checked: DataFrame) -> DataFrame:
@@ -113,9 +117,10 @@ def verify_star(facts: DataFrame, stations: DataFrame) -> None:
     def repeats(rows: DataFrame, key: list[str], rule: str) -> DataFrame:
         return rows.groupBy(*key).count().where("count > 1").select(F.lit(rule).alias("rule"))
 
+    checked = _with_rules(facts, "id", stations, _integrity_rules())
     violations = union_all(
         [
-            _with_rules(facts, stations, _integrity_rules()).selectExpr("explode(rules) AS rule"),
+            checked.select(F.explode("rules").alias("rule")),
             repeats(facts, FACT_KEY, "repeated_key"),
             repeats(facts, ["id"], "repeated_id"),
             repeats(stations, ["location_id"], "repeated_station"),

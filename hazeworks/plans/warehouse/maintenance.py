@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeworks.functions.geo import given_state
 from hazeworks.functions.text import UNKNOWN, names_that_hold
+from hazeworks.plans.reports.totals import join_stations
 from hazeworks.plans.warehouse.constraints import (
     REJECTED_FACTS,
     STATION_TEXT_LIMITS,
@@ -82,7 +83,7 @@ def delete_stations(warehouse: Warehouse, station_ids: DataFrame) -> None:
         reported = draft.read(MEASUREMENTS).select("location_id", period).distinct()
         periods = draft.partitions_of(MEASUREMENTS, reported.join(leaving, "location_id", "semi"))
         facts = draft.read(MEASUREMENTS, periods)
-        draft.replace_partitions(MEASUREMENTS, facts.join(leaving, "location_id", "anti"), periods)
+        draft.replace_partitions(MEASUREMENTS, join_stations(facts, leaving, "anti"), periods)
         draft.overwrite(LOCATIONS, stations.join(leaving, "location_id", "anti"))
         if draft.has(MONTHLY_SUMMARY):
             refresh_groups(draft, groups_of(facts, leaving))

@@ -11,13 +11,17 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split hot keys in joins. Beyond 2,000 partitions Spark only sees them with the last setting.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spend less time on building plans and on compiling the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Leave no checkpoints behind and keep quiet.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

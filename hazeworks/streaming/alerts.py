@@ -16,6 +16,7 @@ from hazeworks.functions.times import DAY, time_bucket
 from hazeworks.operators.rows import union_all
 from hazeworks.operators.runs import latched_spells
 from hazeworks.plans.sensors.health import MAX_DELAY
+from hazeworks.plans.trends.limits import daily_limits
 from hazeworks.schemas import Table
 from hazeworks.session import concurrently
 from hazeworks.sources.scratch import checkpointed, staged
@@ -60,7 +61,7 @@ def _daily_spells(points: DataFrame, pollutants: DataFrame, horizon: Column) ->
     that clears it. Only the few other spells of a day need to meet those of other days.
     """
     level, limit, signal = F.col("peak"), F.col("daily_limit"), F.col("signal")
-    single = points.join(pollutants.select("pollutant", "daily_limit"), "pollutant").withColumns(
+    single = points.join(daily_limits(pollutants), "pollutant").withColumns(
         {
             "signal": F.when(level > limit, True).when(level < CLEARING_SHARE * limit, False),
             "points": F.lit(1),

@@ -1,18 +1,20 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hazeworks.catalog import QUERIES
-from hazeworks.operators.joins import with_group_totals
+from hazeworks.operators import joins
 from hazeworks.plans.transform import cleaning
 from hazeworks.schemas import PROCESSED_FILES
 from hazeworks.session import using_settings
 from hazeworks.sources.csv import records_in_texts
 from hazeworks.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, tuples
 
 ANALYSES = [
     name
@@ -20,22 +22,28 @@ ANALYSES = [
     if query.__module__.split(".")[-2] in ("transform", "reports", "trends", "sensors", "maps")
 ]
 
-# Thresholds scaled down to test size, with nothing small enough to be broadcast.
+# Nothing is small enough to be broadcast, and Spark does nothing about skew by itself.
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "40",
 }
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_cross_join_python_step_or_forced_broadcast(spark, awkward_dir, name):
+def test_no_cross_join_python_step_or_unchecked_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(QUERIES[name](spark, awkward_dir))
-    assert not re.search("Cartesian|NestedLoop|BroadcastExchange|EvalPython", plan)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+    # All that may still be broadcast is the list of hot keys, which the partitions bound.
+    assert all("_salts" in sent for sent in re.findall(r"\) BroadcastExchange\n(.*)", plan))
+
+
+def test_facts_are_not_shuffled_by_pollutant_to_meet_a_small_lookup(spark, awkward_dir):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(QUERIES["station_day_aqi"](spark, awkward_dir))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(pollutant" not in plan
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
@@ -73,19 +81,26 @@ def a_third_on_one_sensor(spark):
     return rows.select(sensor.alias("sensor_id"), F.xxhash64("id").alias("value"))
 
 
-def splits_a_hot_partition(rows):
-    rows.collect()
-    return "skew=true" in physical_plan(rows)
+def largest_task_share(rows):
+    per_task = Counter(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*")))
+    assert len(per_task) == 40
+    return max(per_task.values()) / per_task.total()
 
 
-def test_a_hot_sensor_is_split_when_readings_meet_stations(spark, a_third_on_one_sensor):
-    stations = spark.range(1000).selectExpr("id AS location_id", "string(id) AS sensor_ids")
+def test_a_hot_sensor_is_spread_evenly_when_readings_meet_stations(spark, a_third_on_one_sensor):
+    readings = a_third_on_one_sensor
+    stations = spark.range(900).selectExpr("id AS location_id", "string(id % 899) AS sensor_ids")
     with using_settings(spark, LARGE_TABLES):
-        readings = a_third_on_one_sensor.distinct()
-        assert splits_a_hot_partition(cleaning.with_stations(readings, stations))
+        salted = cleaning.with_stations(readings, stations, readings)
+        plain = readings.join(cleaning.sensor_listings(stations), "sensor_id", "left")
+        assert_same_rows(salted, plain)
+        assert largest_task_share(salted) < 0.06 and largest_task_share(plain) > 0.33
 
 
-def test_a_hot_group_is_split_when_it_meets_its_own_totals(spark, a_third_on_one_sensor):
+def test_a_hot_group_is_spread_evenly_when_it_meets_its_own_totals(spark, a_third_on_one_sensor):
+    readings, least = a_third_on_one_sensor, F.min("value")
     with using_settings(spark, LARGE_TABLES):
-        totals = with_group_totals(a_third_on_one_sensor, ["sensor_id"], least=F.min("value"))
-        assert splits_a_hot_partition(totals)
+        salted = joins.with_group_totals(readings, ["sensor_id"], "value", least=least)
+        plain = readings.withColumn("least", least.over(Window.partitionBy("sensor_id")))
+        assert_same_rows(salted, plain)
+        assert largest_task_share(salted) < 0.06 and largest_task_share(plain) > 0.33
