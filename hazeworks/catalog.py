@@ -51,6 +51,7 @@ QUERIES: dict[str, Query] = {
 
 # `${name a b}` in a statement stands for plans/sql/<name>.sql, with a for $1 and b for $2.
 _FRAGMENT = re.compile(r"\$\{([^${}]+)\}")
+_COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
 
 
 def equivalent_sql(query: Query) -> str | None:
@@ -64,6 +65,7 @@ def _with_fragments(statement: str) -> str:
     def fragment(use: re.Match) -> str:
         name, *arguments = use[1].split()
         text = (files("hazeworks.plans") / "sql" / f"{name}.sql").read_text("utf-8")
+        text = _COMMENT.sub("", text)
         for number, argument in enumerate(arguments, start=1):
             text = text.replace(f"${number}", argument)
         return f"({_with_fragments(text)})"

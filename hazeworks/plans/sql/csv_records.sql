@@ -1,3 +1,4 @@
+-- The well-formed records of the clean files, bound by header name.
 WITH lines AS (
     SELECT file_id, unnest(found) AS line, generate_subscripts(found, 1) - 1 AS record_no
     FROM (SELECT file_id,

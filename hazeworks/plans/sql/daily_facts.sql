@@ -1,3 +1,4 @@
+-- The daily facts that the two extracts give.
 WITH readings AS (
     SELECT location_id, sensor_id, ${pollutant_code} AS pollutant, value, units,
            CAST(${wall_clock datetime_local} AS DATE) AS measurement_date

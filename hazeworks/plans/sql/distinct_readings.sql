@@ -1 +1,2 @@
+-- The valued readings without repeats.
 SELECT DISTINCT * FROM ${valued_readings}

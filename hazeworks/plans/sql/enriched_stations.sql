@@ -1,3 +1,4 @@
+-- Every line of the extract with its state and the source of it.
 WITH named AS ${keyword_states},
 unresolved AS (
     SELECT * FROM locations_raw ANTI JOIN named USING (line_no) WHERE ${given_state state} IS NULL)

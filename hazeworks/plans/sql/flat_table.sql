@@ -1,3 +1,4 @@
+-- The flat table after loading all clean files.
 SELECT row_number() OVER (ORDER BY file_id, record_no) AS id,
        ${whole_number location_id BIGINT} AS location_id,
        ${csv_text location_name} AS location_name, ${csv_text locality} AS locality,

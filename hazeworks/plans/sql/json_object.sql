@@ -1 +1,2 @@
+-- The text $1 if it is a JSON object.
 CASE WHEN json_valid($1) THEN CASE WHEN json_type($1) = 'OBJECT' THEN CAST($1 AS JSON) END END

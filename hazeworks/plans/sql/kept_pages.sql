@@ -1,3 +1,4 @@
+-- The pages of $1 that have only full pages before them, and none missing.
 WITH firsts AS (
     SELECT * FROM ${good_replies $1}
     QUALIFY response_id = min(response_id) OVER (PARTITION BY fetch_id, page))

@@ -1,3 +1,4 @@
+-- The newest valid staged row of each key.
 SELECT * EXCLUDE (batch_no), count(*) OVER same_key AS versions
 FROM measurement_batches
 WHERE sensor_id IS NOT NULL AND measurement_date IS NOT NULL AND isfinite(value)

@@ -1,3 +1,4 @@
+-- The usable places with the state that their address names.
 SELECT place_id, latitude, longitude,
        coalesce(nullif(parsed->>'state', ''), nullif(parsed->>'union_territory', ''),
                 nullif(parsed->>'state_district', ''), nullif(parsed->>'region', '')) AS place_state

@@ -1,3 +1,4 @@
+-- The state of the place nearest to each line of $1, shared within a spot.
 WITH lines AS (
     SELECT *, min(line_no) OVER (PARTITION BY round(latitude, 5), round(longitude, 5)) AS first_line
     FROM (SELECT line_no, ${numeric latitude} AS latitude, ${numeric longitude} AS longitude

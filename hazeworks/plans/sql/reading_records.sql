@@ -1,3 +1,4 @@
+-- The flat reading records of the $1.
 SELECT response_id, position, sensor_id, record->>'$.parameter.name' AS parameter,
        record->>'$.parameter.units' AS units, CAST(record->>'value' AS DOUBLE) AS value,
        record->>'$.period.datetimeFrom.utc' AS datetime_utc,

@@ -1,3 +1,4 @@
+-- The flat sensor records of the $1.
 SELECT response_id, position, fetch_id, page, location_id,
        CAST(record->>'id' AS BIGINT) AS sensor_id, record->>'name' AS sensor_name,
        CAST(record->>'$.parameter.id' AS BIGINT) AS parameter_id,

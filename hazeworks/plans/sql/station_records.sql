@@ -1,3 +1,4 @@
+-- The flat station records of the $1.
 SELECT response_id, position, fetch_id, page, fetched_at,
        CAST(record->>'id' AS BIGINT) AS location_id, record->>'name' AS location_name,
        record->>'locality' AS locality, record->>'timezone' AS timezone,

@@ -1,3 +1,4 @@
+-- Each non-negative fact's place on its pollutant's index scale.
 SELECT location_id, measurement_date, pollutant,
        coalesce(
            [band.index_lo

@@ -1,3 +1,4 @@
+-- The landed rows with a value, their numbers parsed.
 SELECT * FROM (
     SELECT sensor_id, parameter, units, ${numeric value} AS value, datetime_utc, datetime_local,
            ${numeric coverage} AS coverage

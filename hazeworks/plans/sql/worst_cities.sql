@@ -1,3 +1,4 @@
+-- The $1 cities with the highest mean fine-particle level.
 SELECT * FROM (
     SELECT city, state, ${reported avg(value)} AS avg_pm25,
            count(DISTINCT location_id) AS station_count, count(*) AS reading_count

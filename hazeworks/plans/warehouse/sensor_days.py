@@ -9,7 +9,6 @@ from hazeworks.functions.numbers import settled
 from hazeworks.plans.sensors.series import last_revisions, local_readings
 from hazeworks.plans.warehouse.star import coverage_percent
 from hazeworks.schemas import Table
-from hazeworks.session import concurrently
 from hazeworks.sources.scratch import staged
 from hazeworks.sources.warehouse import Draft, Warehouse
 
@@ -48,27 +47,21 @@ SENSOR_DAYS = Table(
 TAKEN_IN_THROUGH = "sensor_days.taken_in_through"
 
 
-def _standing(readings: DataFrame) -> DataFrame:
-    standing = last_revisions(readings, "sensor_id", "datetime_local")
-    return standing.withColumn("measurement_date", F.to_date("datetime_local"))
-
-
 def take_in(draft: Draft, raw: DataFrame) -> DataFrame:
     """Redo the days that landed rows touch, and return the keys of those days.
 
     Neither the order in which rows are taken in nor taking them in twice affects the figures.
     """
-    draft.create(SENSOR_READINGS)
-    draft.create(SENSOR_DAYS)
-    arrived = staged(_standing(local_readings(raw)), "arrived")
-    touched = staged(arrived.select(*DAY_KEY).distinct(), "touched-days")
+    arrived = last_revisions(local_readings(raw), "sensor_id", "datetime_local")
+    date = F.to_date("datetime_local")
+    draft.append(SENSOR_READINGS, arrived.withColumn("measurement_date", date))
+    touched = staged(draft.read_written(SENSOR_READINGS).select(*DAY_KEY).distinct(), "days")
     periods = draft.partitions_of(SENSOR_DAYS, touched)
-    if not periods:
-        return touched
 
-    earlier = draft.read(SENSOR_READINGS, periods).join(touched, DAY_KEY, "semi")
+    # Repeats were merged on the way in, so one shuffle by day can serve all the steps below.
+    readings = draft.read(SENSOR_READINGS, periods).join(touched, DAY_KEY, "semi")
     redone = (
-        _standing(earlier.unionByName(arrived))
+        last_revisions(readings.repartition(*DAY_KEY), *DAY_KEY, "datetime_local")
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("readings"),
@@ -78,12 +71,9 @@ def take_in(draft: Draft, raw: DataFrame) -> DataFrame:
             coverage_percent(F.count("*")).alias("coverage_percent"),
         )
     )
+    draft.create(SENSOR_DAYS)
     kept = draft.read(SENSOR_DAYS, periods).join(touched, DAY_KEY, "anti")
-    concurrently(
-        draft.spark,
-        lambda: draft.replace_partitions(SENSOR_DAYS, kept.unionByName(redone), periods),
-        lambda: draft.append(SENSOR_READINGS, arrived),
-    )
+    draft.replace_partitions(SENSOR_DAYS, kept.unionByName(redone), periods)
     return touched
 
 

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from hazeworks.catalog import QUERIES, equivalent_sql
@@ -72,6 +73,22 @@ def checked(results, name, data_dir):
     return rows
 
 
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"key": [1, 2], "value": [0.5000001, None]},
+        {"key": [1, 2], "value": [0.5, 0.0]},
+        {"key": [2, 1], "value": [0.5, None]},
+        {"key": [1, 2, 2], "value": [0.5, None, None]},
+        {"key": [1.0, 2.0], "value": [0.5, None]},
+    ],
+    ids=["value", "null", "pairing", "repeat", "type"],
+)
+def test_the_comparison_notices_a_difference(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"key": [1, 2], "value": [0.5, None]}), pa.table(other))
+
+
 def test_only_inexact_queries_lack_a_statement():
     assert {name for name, query in QUERIES.items() if not equivalent_sql(query)} == WITHOUT_SQL
 
