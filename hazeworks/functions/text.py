@@ -71,16 +71,19 @@ def pollutant_code(parameter: Column | str) -> Column:
 
 
 def parse_json_object(text: Column | str, fields: str) -> Column:
-    """The struct of `fields` in text that is exactly one JSON object of that shape, else null.
+    """The struct of `fields` in text that is exactly one JSON object, else null.
 
-    `from_json` alone ignores whatever follows the first value. Read as the only item of a list
-    with a marker behind it, text with such a tail fails as it should.
+    A field of the wrong type is null and costs nothing else. `from_json` alone ignores whatever
+    follows the first value; read as the only item of a list with a marker behind it, text with
+    such a tail fails as it should.
     """
     wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"whole":true}'))
     schema = f"items array<struct<{fields}>>, whole boolean, corrupt string"
 
     def only_item(parsed: Column) -> Column:
-        intact = parsed["corrupt"].isNull() & parsed["whole"] & (F.size(parsed["items"]) == 1)
+        # Wrong types and broken syntax both count as corrupt, so such text gets a second look.
+        well_formed = parsed["corrupt"].isNull() | F.try_parse_json(wrapped).isNotNull()
+        intact = well_formed & parsed["whole"] & (F.size(parsed["items"]) == 1)
         return F.when(intact, F.get(parsed["items"], 0))
 
     return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), only_item), 0)

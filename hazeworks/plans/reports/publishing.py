@@ -10,6 +10,7 @@ from hazeworks.plans.reports import statements
 from hazeworks.plans.reports.totals import totals
 from hazeworks.schemas import Table
 from hazeworks.session import concurrently
+from hazeworks.sources.files import SharedPath
 from hazeworks.sources.scratch import staged
 from hazeworks.sources.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ def open_views(output: Warehouse, database: str | None = None) -> None:
         as_view(published.read(name), name)
         if database is not None:
             (folder,) = published.folders(name)
-            files = f"parquet.`{output.root}/{folder}`"
+            files = f"parquet.`{(SharedPath(output.spark, output.root) / folder).absolute()}`"
             output.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS SELECT * FROM {files}")
 
 

@@ -97,7 +97,8 @@ def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
         for name, column in columns.items()
         if name not in exact
     }
-    keys = pa.table({**exact, **inexact})
+    tie_breaks = {f"{name} itself": columns[name] for name in inexact}
+    keys = pa.table({**exact, **inexact, **tie_breaks})
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return pa.table(columns).take(order)
 

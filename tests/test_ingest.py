@@ -3,8 +3,8 @@
 import pytest
 
 from hazeworks.plans.ingest import downloads, extracts
-from hazeworks.plans.ingest.pages import kept_pages, parse_replies
-from hazeworks.plans.ingest.records import SENSOR_RECORD
+from hazeworks.plans.ingest.pages import kept_pages, page_records, parse_replies
+from hazeworks.plans.ingest.records import READING_RECORD, SENSOR_RECORD, reading_columns
 from hazeworks.schemas import LOCATION_PAGES, LOCATIONS_RAW, MEASUREMENT_PAGES, SENSOR_PAGES
 from tests.records import line, reading_record, reply, station_record
 from tests.support import csv_records, files_in, frame, json_records, sorted_tuples, tuples, utc
@@ -130,6 +130,19 @@ def test_readings_are_exported_distinct_and_sorted_and_archived_with_repeats(spa
     assert len(json_records(tmp_path / "measurements_raw.json")) == 3
 
 
+def test_a_field_of_the_wrong_type_costs_only_itself_but_broken_syntax_the_reply(spark):
+    bodies = [
+        [reading_record("high", coverage=5), reading_record(2.0)],
+        '{"results": [{"value": 1, "coverage": {"percentCoverage": tru}}, {"value": 2}]}',
+        '{"results": [{"value": 1} {"value": 2}]}',
+    ]
+    replies = [reply(number, 1, body, sensor_id=7) for number, body in enumerate(bodies)]
+    parsed = parse_replies(frame(spark, MEASUREMENT_PAGES, replies), READING_RECORD)
+    assert dict(tuples(parsed, "response_id", "record_count")) == {0: 2, 1: None, 2: None}
+    readings = page_records(parsed).select(*reading_columns())
+    assert tuples(readings, "parameter", "value") == [("pm25", None), ("pm25", 2.0)]
+
+
 def test_a_trial_takes_the_lowest_sensors_and_the_first_pages(spark, tmp_path):
     replies = [
         reply(page + sensor, page, [reading_record(page)], sensor, page_limit=1, sensor_id=sensor)
