@@ -1,7 +1,7 @@
 """Joins that bear hot keys, nullable keys, nearness in time and contained text.
 
-A side is only ever broadcast if its size is bounded or was checked. Beyond that size, a join
-whose key can be hot is salted.
+A side is only ever broadcast if its size is bounded or was checked. Beyond that size,
+`join_dimension` salts hot keys itself, and the other joins leave them to adaptive execution.
 """
 
 from collections.abc import Sequence
