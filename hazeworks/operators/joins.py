@@ -67,6 +67,15 @@ def join_dimension(
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table of any size: by broadcast if it is small, else as a dimension."""
+    if _estimated_bytes(table) <= MAX_LOOKUP_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    return join_dimension(rows, table, key, salt_by, how)
+
+
 def on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with nulls equal, as they are in a grouping. For inner and left joins."""
     keyed = right.withColumn("_key", F.struct(*keys)).drop(*keys)
