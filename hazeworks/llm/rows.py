@@ -41,7 +41,8 @@ def with_results(
     """
     passed = _unpacked(name for name in rows.columns if name.lower() not in columns)
     added = [column.alias(name) for name, column in columns.items()]
-    return _matched(rows, key, results, F.col(row_id)).select(*passed, *added)
+    computed = _matched(rows, key, results, F.col(row_id)).select("row", *added)
+    return computed.select(*passed, *columns)
 
 
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
