@@ -7,6 +7,7 @@ Ordinary identifiers are spelled from words: the corpus's own, and those common
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeworks.llm.secret_scan import ALPHABET
 from hazeworks.llm.training import bounded_sample
 from hazeworks.sources.scratch import staged
 
@@ -57,7 +58,8 @@ def _identifier(phrase: Column) -> Column:
 def labelled_samples(docs: DataFrame, size: int = 20_000, max_documents: int = 1_000) -> DataFrame:
     """Rows of `token` and `is_random`: `size` random strings, and up to twice as many identifiers.
 
-    Half the identifiers are spelled from phrases of at most `max_documents` documents.
+    Half the identifiers are spelled from phrases of at most `max_documents` documents. Runs of one
+    character, as in rulers and placeholders, count as ordinary too.
     """
     numbers = docs.sparkSession.range(size)
     words = [F.lit(word) for word in CODE_WORDS]
@@ -68,7 +70,8 @@ def labelled_samples(docs: DataFrame, size: int = 20_000, max_documents: int = 1
     found = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,40}(?: [A-Za-z]{2,40}){2}\b"), 0)
     phrases = staged(texts.select(F.explode(found).alias("phrase")).distinct(), "phrases")
 
-    ordinary = bounded_sample(phrases, "phrase", size).union(coded)
-    return ordinary.select(
-        _identifier(F.col("phrase")).alias("token"), F.lit(False).alias("is_random")
-    ).union(numbers.select(_random_token(F.col("id")), F.lit(True)))
+    identifiers = bounded_sample(phrases, "phrase", size).union(coded).select(_identifier(F.col("phrase")))
+    runs = numbers.limit(1).select(F.explode(F.lit([character * 200 for character in ALPHABET])))
+    ordinary = identifiers.union(runs).withColumn("is_random", F.lit(False))
+    random = numbers.select(_random_token(F.col("id")), F.lit(True))
+    return ordinary.union(random).toDF("token", "is_random")

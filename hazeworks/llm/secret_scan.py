@@ -135,18 +135,21 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
         lambda token: model.log_ratio(token["value"]) >= model.min_log_ratio,
     )
 
-    def as_random(span: Column) -> Column:
-        return span.withField("order", F.lit(len(PATTERNS)))
-
     def described(span: Column) -> Column:
         place = (span[name].alias(name) for name in ("start", "end"))
         return F.struct(kinds[span["order"]].alias("kind"), *place)
 
-    def with_random(known: Column) -> Column:
-        return F.concat(known, F.array_except(random, F.transform(known, as_random)))
+    def without_repeats(spans: Column) -> Column:
+        def is_new(span: Column, at: Column) -> Column:
+            # Spans that start together are adjacent, and a random token is the last of them.
+            earlier = F.array(*(F.get(spans, at - back) for back in range(1, len(PATTERNS) + 1)))
+            same = F.exists(earlier, lambda s: (s["start"] == span["start"]) & (s["end"] == span["end"]))
+            return (span["order"] < len(PATTERNS)) | ~F.coalesce(same, F.lit(False))
+
+        return F.filter(spans, is_new)
 
-    known = F.concat(*(_matches(text, pattern, order) for order, pattern in enumerate(PATTERNS)))
-    return F.transform(F.sort_array(let(known, with_random)), described)
+    known = (_matches(text, pattern, order) for order, pattern in enumerate(PATTERNS))
+    return F.transform(let(F.sort_array(F.concat(*known, random)), without_repeats), described)
 
 
 def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
