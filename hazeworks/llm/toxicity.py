@@ -1,8 +1,8 @@
 """Scoring toxicity with a linear model over character n-grams, scaled by naive Bayes.
 
-After Wang and Manning, "Baselines and Bigrams" (2012). A feature says that an n-gram occurs in a
-text, and its value is the logarithm of how much more often it does so in toxic texts than in
-others. Since presence counts and length does not, an insult weighs as much in a book as in a line.
+After Wang and Manning, "Baselines and Bigrams" (2012). A feature counts an n-gram's first few
+occurrences in a text, times the logarithm of how much more often toxic texts hold it than others.
+Nothing is divided by length, so an insult weighs as much in a book as in a line.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -27,11 +27,18 @@ from hazeworks.sources.scratch import staged
 _NGRAM_SIZES = range(4, 8)
 _BUCKET_BITS = 22
 
+# A rare n-gram may turn up once in a long, harmless text, but seldom this often.
+_FULL_COUNT = 3
 
-def _present(
-    texts: Sequence[str], wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-gram buckets of each text, or those marked `wanted`, and their offsets."""
+# Made-up examples that hold every n-gram, split between the classes as the real ones are.
+_SMOOTHING = 10
+
+# An n-gram is only a sign of toxicity if toxic texts hold it this many times as often.
+_MIN_LIFT = 3
+
+
+def _ngram_counts(texts: Sequence[str], wanted: np.ndarray | None = None) -> SparseRows:
+    """How often each text holds each n-gram bucket, or each of those marked `wanted`."""
     characters = spaced_words(texts, is_word_character)
     found, places = [], []
     for buckets in ngram_buckets(characters, _NGRAM_SIZES, _BUCKET_BITS):
@@ -39,8 +46,7 @@ def _present(
         places.append(np.flatnonzero(counted))
         found.append(buckets.take(places[-1]))
     text = arrays.owners(characters.offsets).take(np.concatenate(places))
-    distinct, _, offsets = arrays.count_by_segment(np.concatenate(found), text, len(texts))
-    return distinct, offsets
+    return SparseRows(*arrays.count_by_segment(np.concatenate(found), text, len(texts)))
 
 
 class ScaledNgrams:
@@ -52,9 +58,9 @@ class ScaledNgrams:
         self._wanted[buckets] = True
 
     def of(self, texts: Sequence[str]) -> SparseRows:
-        buckets, offsets = _present(texts, self._wanted)
+        buckets, counts, offsets = _ngram_counts(texts, self._wanted)
         columns = np.searchsorted(self.buckets, buckets)
-        return SparseRows(columns, self.ratios[columns], offsets)
+        return SparseRows(columns, self.ratios[columns] * np.minimum(counts, _FULL_COUNT), offsets)
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,7 @@ def _document_counts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2**_BUCKET_BITS, 2), np.int32)
         for rows, texts in text_chunks(batches):
-            buckets, offsets = _present(texts)
+            buckets, _, offsets = _ngram_counts(texts)
             labels = rows["label"].to_numpy().repeat(np.diff(offsets))
             np.add.at(counts.ravel(), 2 * buckets + labels, np.int32(1))
         seen = np.flatnonzero(counts.view(np.int64))
@@ -89,12 +95,12 @@ def _telling_ngrams(examples: DataFrame, min_chi_squared: float, limit: int) ->
     toxic, clean = F.col("toxic"), F.col("clean")
     held = toxic + clean
     variance = held * (1 - held / (total + 1)) * rate * (1 - rate)
-    chi_squared = F.greatest(F.abs(toxic - held * rate) - 0.5, F.lit(0)) ** 2 / variance
-    # One made-up example, split between the classes as the real ones are, keeps ratios finite.
-    ratio = F.log((toxic / rate + 1) / (clean / (1 - rate) + 1))
+    chi_squared = F.greatest(toxic - held * rate - 0.5, F.lit(0)) ** 2 / variance
+    in_toxic, in_clean = toxic / rate, clean / (1 - rate)
+    ratio = F.log((in_toxic + _SMOOTHING) / (in_clean + _SMOOTHING))
     chosen = (
         _document_counts(examples)
-        .where(chi_squared >= min_chi_squared)
+        .where((chi_squared >= min_chi_squared) & (in_toxic >= _MIN_LIFT * in_clean))
         .orderBy(chi_squared.desc(), "bucket")
         .limit(limit)
         .select("bucket", ratio.alias("ratio"))
@@ -104,17 +110,28 @@ def _telling_ngrams(examples: DataFrame, min_chi_squared: float, limit: int) ->
     return ScaledNgrams(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 
+def _non_negative_fit(rows: SparseRows, toxic: np.ndarray, width: int, cost: float) -> np.ndarray:
+    """A logistic fit, repeated without the features that get negative weights until none does.
+
+    So no amount of harmless text around an insult can lower its score.
+    """
+    while ((weights := fit_linear(rows, toxic, width, logistic_loss, cost))[:-1] < 0).any():
+        kept = weights[rows.columns] > 0
+        rows = SparseRows(rows.columns[kept], rows.values[kept], arrays.offsets_of(kept)[rows.offsets])
+    return weights
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 5_000,
-    min_chi_squared: float = 20.0,
-    cost: float = 1.0,
+    max_features: int = 20_000,
+    min_chi_squared: float = 10.0,
+    cost: float = 10.0,
 ) -> ToxicityModel:
     """Learn what `labels` marks as `toxic` (0 or 1), from at most `max_examples` documents.
 
-    Spark counts all their n-grams. The `max_features` that depend most clearly on the label become
+    Spark counts all their n-grams. The `max_features` that point most clearly to toxicity become
     features, and only those are collected for the logistic fit. Null, other and contradictory
     labels are ignored, and a repeated row counts once. With no usable label, every text scores
     one half.
@@ -124,8 +141,7 @@ def fit_toxicity_model(
     row = map_texts("text", lambda texts: features.of(texts).to_arrow(), SPARSE_ROW)
     table = examples.select("doc_id", "label", row.alias("row")).toArrow().sort_by("doc_id")
     rows, toxic = SparseRows.from_arrow(table["row"]), table["label"].to_numpy() == 1
-    weights = fit_linear(rows, toxic, len(features.buckets), logistic_loss, cost)
-    return ToxicityModel(features, weights)
+    return ToxicityModel(features, _non_negative_fit(rows, toxic, len(features.buckets), cost))
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
