@@ -9,7 +9,7 @@ from hazeworks.functions.numbers import parse_whole_number
 from hazeworks.functions.text import missing_to_null
 from hazeworks.operators.ordering import numbered
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
-from hazeworks.sources.csv import is_csv, read_csv
+from hazeworks.sources.csv import PLACE, is_csv, read_csv
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.warehouse import Warehouse
 
@@ -74,11 +74,9 @@ def read_extract(
     ]
     if "line_no" in rows.columns or "line_no" not in table.columns:
         return rows.select(*typed)
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    in_order = numbered(rows.select(*typed, place.alias("_place")), ["_place"], "line_no")
-    return in_order.rows.drop("_place")
+    in_parquet = F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE)
+    placed = rows.select(*typed, PLACE if is_csv(path) else in_parquet)
+    return numbered(placed, [PLACE], "line_no").rows.drop(PLACE)
 
 
 def read_page_files(spark: SparkSession, root: str, table: Table, page_limit: int) -> DataFrame:
