@@ -31,9 +31,13 @@ def parse_number(text: Column | str) -> Column:
 def parse_whole_number(text: Column | str, kind: str = "bigint") -> Column:
     """A whole number that fits the integer type `kind`, also if written '17.0' or '1.7e1'."""
     digits = whole_match(text, "[+-]?+[0-9]++", ending=r"(?:\.0*+)?+")
-    number = whole_match(text, _DECIMAL).try_cast("double")
-    is_exactly_whole = (number % 1 == 0) & (F.abs(number) <= 2.0**53)
-    return F.coalesce(digits.try_cast(kind), F.when(is_exactly_whole, number.try_cast(kind)))
+    written = whole_match(text, _DECIMAL)
+    number = written.try_cast("double")
+    # The double rules out fractions and wild exponents. It has too few digits to give the value.
+    decimal = written.try_cast("decimal(38,19)")
+    in_range = (number % 1 == 0) & (F.abs(number) < 1e19)
+    exact = F.when(number == 0, 0).when(in_range, F.when(decimal % 1 == 0, decimal.try_cast(kind)))
+    return F.coalesce(digits.try_cast(kind), exact)
 
 
 def parse_flag(text: Column | str) -> Column:

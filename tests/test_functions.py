@@ -63,6 +63,12 @@ def test_whole_numbers_are_exact_and_must_fit(check):
     check(lambda field: numbers.parse_whole_number(field, "int"), {"3000000000": None, "8": 8})
 
 
+def test_whole_numbers_with_an_exponent_keep_every_digit(check):
+    large = {"1e16": 10**16, "1e+18": 10**18, "9.223372036854775807e18": 2**63 - 1, "0e99": 0}
+    unfit = ["9.223372036854775808e18", "10000000000000000.5", "1e-30", "1e999999999"]
+    check(numbers.parse_whole_number, {**large, **dict.fromkeys(unfit)})
+
+
 def test_flags_are_true_for_non_zero_numbers(check):
     cases = {"1": True, "2.0": True, "0": False, "-0.0": False, "yes": False, None: False}
     check(numbers.parse_flag, cases)
