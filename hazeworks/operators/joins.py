@@ -25,12 +25,17 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table, or a part of one, is safe to broadcast."""
+    return _estimated_bytes(table) <= MAX_LOOKUP_BYTES
+
+
 def as_lookup(table: DataFrame) -> DataFrame:
     """Have a lookup table broadcast if it is small, even where automatic broadcasts are off.
 
     Such a table has few keys, and shuffling the other side by them would leave most tasks idle.
     """
-    return F.broadcast(table) if _estimated_bytes(table) <= MAX_LOOKUP_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def join_dimension(
@@ -43,35 +48,56 @@ def join_dimension(
 ) -> DataFrame:
     """An inner or left join of a large table with a dimension that grows along with it.
 
-    A dimension within the session's broadcast limit is left to Spark. Otherwise the keys are
-    counted, and one with more than a task's share of the rows is spread over as many tasks as it
-    needs, by a hash of the `salt_by` columns. Only those keys' dimension rows are copied.
-
-    If `rows` are costly to compute, give a cheaper table with about the same keys as `counted`.
+    A dimension within the session's broadcast limit is left to Spark, and a larger one is joined
+    by `join_salted`.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     if _estimated_bytes(dimension) <= settings.autoBroadcastJoinThreshold():
         return rows.join(dimension, key, how)
+    hot = hot_keys(rows if counted is None else counted, key)
+    return join_salted(rows, dimension, key, salt_by, how, hot)
+
+
+def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
+    """The keys with more than a task's share of the rows, and how many `_salts` each needs.
+
+    There are fewer such keys than shuffle partitions. A row stands for `weight` rows, if given.
+    """
+    partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    sizes = rows.groupBy(key).agg(F.sum(weight or F.lit(1)).alias("count"))
+    shares = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * partitions)
+    salts = sizes.select(key, (shares * _SALTS_PER_SHARE).alias("_salts"))
+    return salts.where(F.col("_salts") > _SALTS_PER_SHARE)
+
 
-    sizes = (rows if counted is None else counted).groupBy(key).count()
-    shares = F.col("count") / sizes.agg(F.sum("count")).scalar() * settings.numShufflePartitions()
-    # There are fewer such keys than shuffle partitions.
-    hot = F.broadcast(sizes.select(key, F.ceil(shares).alias("_salts")).where("_salts > 1"))
+def join_salted(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    salt_by: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join in which the `hot_keys` of `rows` are spread by a hash of `salt_by`.
+
+    Only those keys' rows of `dimension` are copied. Give them as `hot` if they are known already.
+    """
+    hot = F.broadcast(hot_keys(rows, key) if hot is None else hot)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return on_equal(side, hot, [key], "left").withColumn("_salt", salt).drop("_salts")
 
-    salts = F.coalesce(F.col("_salts") * _SALTS_PER_SHARE, F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
     spread = salted(rows, F.pmod(F.xxhash64(*salt_by), salts))
     copies = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+    return spread.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def join_lookup(
     rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a stored table of any size: by broadcast if it is small, else as a dimension."""
-    if _estimated_bytes(table) <= MAX_LOOKUP_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     return join_dimension(rows, table, key, salt_by, how)
 

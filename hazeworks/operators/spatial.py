@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeworks.functions.geo import cartesian_km, great_circle_km, z_order
-from hazeworks.operators.joins import on_equal
+from hazeworks.operators.joins import join_dimension, join_salted, on_equal
 from hazeworks.operators.ordering import SLICE, in_slices
 from hazeworks.operators.rows import top_per_key
 from hazeworks.sources.scratch import checkpointed
 
 POSITION = ("latitude", "longitude")
 
-_CELL = ("_cell_x", "_cell_y", "_cell_z")
+_AXES = ("_cell_x", "_cell_y", "_cell_z")
 
 # Distances equal to this many decimals of a kilometre tie.
 _TIE_DECIMALS = 6
@@ -31,17 +31,23 @@ def by_distance(tie_break: str) -> list[Column]:
     return [F.floor(F.col("distance_km") * 10**_TIE_DECIMALS + 0.5), F.col(tie_break)]
 
 
-def _in_own_cell(points: DataFrame, side: Column) -> DataFrame:
-    axes = cartesian_km(*POSITION)
-    return points.withColumns({name: F.floor(axis / side) for name, axis in zip(_CELL, axes)})
+def _with_cell(rows: DataFrame, grid: Sequence[str]) -> DataFrame:
+    """Fold the axes, and the columns that say which `grid` is meant, into one key `_cell`."""
+    return rows.withColumn("_cell", F.struct(*grid, *_AXES)).drop(*_AXES)
 
 
-def _in_reached_cells(centres: DataFrame, reach: Column, side: Column) -> DataFrame:
+def _in_own_cell(points: DataFrame, side: Column, *grid: str) -> DataFrame:
+    axes = {name: F.floor(axis / side) for name, axis in zip(_AXES, cartesian_km(*POSITION))}
+    return _with_cell(points.withColumns(axes), grid)
+
+
+def _in_reached_cells(centres: DataFrame, reach: Column, side: Column, *grid: str) -> DataFrame:
     """One row per centre and cell within `reach`: at most eight, as `side` is twice the reach."""
-    for name, axis in zip(_CELL, cartesian_km(*POSITION)):
+    for name, axis in zip(_AXES, cartesian_km(*POSITION)):
         cells = F.sequence(F.floor((axis - reach) / side), F.floor((axis + reach) / side))
         centres = centres.withColumn(name, F.explode(cells))
-    return centres.withColumnsRenamed({name: f"centre_{name}" for name in POSITION})
+    renamed = centres.withColumnsRenamed({name: f"centre_{name}" for name in POSITION})
+    return _with_cell(renamed, grid)
 
 
 def _distance_to_centre() -> Column:
@@ -52,15 +58,16 @@ def within_radius(points: DataFrame, centres: DataFrame, radius_km: float) -> Da
     """One row per point and centre at most `radius_km` apart, with their `distance_km`.
 
     The centre's position becomes `centre_latitude` and `centre_longitude`. Only the centres are
-    copied to several cells, so they should be the smaller and sparser side.
+    copied to several cells, so they should be the smaller and sparser side. The points of a crowded
+    cell are spread over several tasks.
     """
     reach = F.lit(radius_km + _SLACK_KM)
+    reached = _in_reached_cells(centres, reach, 2 * reach)
     return (
-        _in_own_cell(points, 2 * reach)
-        .join(_in_reached_cells(centres, reach, 2 * reach), list(_CELL))
+        join_dimension(_in_own_cell(points, 2 * reach), reached, "_cell", points.columns)
         .withColumn("distance_km", _distance_to_centre())
         .where(F.col("distance_km") <= radius_km)
-        .drop(*_CELL)
+        .drop("_cell")
     )
 
 
@@ -116,10 +123,12 @@ def with_nearest_neighbours(
     at_every_level = eligible.withColumn("_levels", levels_in_use).select(
         *eligible.columns, F.explode("_levels").alias("_level")
     )
+    grid = [*keys, "_level"]
+    residents = _in_own_cell(at_every_level, side, *grid).drop(*grid)
+    reached = _in_reached_cells(searches, F.col("_reach"), side, *grid)
     # Both sides grow with the data, and Spark's size estimates miss the copies made for cells.
     candidates = (
-        _in_reached_cells(searches, F.col("_reach"), side)
-        .join(_in_own_cell(at_every_level, side).hint("merge"), [*keys, "_level", *_CELL])
+        join_salted(residents, reached, "_cell", [point_id])
         .withColumn("distance_km", _distance_to_centre())
         .where(F.col("distance_km") <= F.least("_reach", F.lit(float(radius_km))))
         .withColumns({name: F.col(f"centre_{name}") for name in POSITION})

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeworks.functions.text import is_known
-from hazeworks.operators.joins import as_lookup, on_equal, with_group_totals
+from hazeworks.operators.joins import as_lookup, join_dimension, on_equal, with_group_totals
 from hazeworks.plans.reports.totals import PM10, PM25, join_stations, of_pollutant
 from hazeworks.sources.scratch import staged
 from hazeworks.sources.tables import write_table
@@ -74,7 +74,8 @@ def sensor_drift(facts: DataFrame, stations: DataFrame, min_days: int = 14) -> D
         ),
         "log-levels",
     )
-    states = levels.groupBy("state", "day").agg(
+    levels = levels.withColumn("state_day", F.struct("state", "day"))
+    states = levels.groupBy("state_day").agg(
         F.sum("level").alias("state_sum"), F.count("*").alias("state_count")
     )
     with_own = with_group_totals(
@@ -84,7 +85,7 @@ def sensor_drift(facts: DataFrame, stations: DataFrame, min_days: int = 14) -> D
         F.col("state_sum") - F.col("own_sum"), F.col("state_count") - F.col("own_count")
     )
     return (
-        on_equal(with_own, states, ["state", "day"], "left")
+        join_dimension(with_own, staged(states, "states"), "state_day", ["sensor_id"], "left", levels)
         .withColumn("residual", F.col("level") - others)
         .groupBy("location_id", "sensor_id")
         .agg(

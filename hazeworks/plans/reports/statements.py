@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from hazeworks.functions.numbers import reported, settled
 from hazeworks.functions.text import is_known
-from hazeworks.operators.rows import union_all
 from hazeworks.plans.reports.totals import (
     PM10,
     PM25,
     join_stations,
     mean,
+    mean_of,
     of_pollutant,
     station_totals,
     totals,
@@ -138,17 +138,24 @@ def date_range(facts: DataFrame) -> DataFrame:
 
 
 def kpi_cards(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """The dashboard's headline figures in exactly one row, even on empty tables."""
-    cards = union_all(
-        [
-            national_mean(facts, PM25),
-            national_mean(facts, PM10),
-            total_stations(stations),
-            most_polluted_city(facts, stations).withColumnRenamed("avg_pm25", "city_avg_pm25"),
-            date_range(facts),
-        ]
+    """The dashboard's headline figures from one pass over the facts, in exactly one row."""
+    listed = stations.withColumn("listed", F.lit(True))
+    placed = totals(facts, "location_id", "pollutant").join(listed, "location_id", "left")
+    qualifies = F.col("listed") & (F.col("pollutant") == PM25) & (F.col("facts") >= MIN_FACTS)
+    level = reported(mean())
+    ranked = F.struct(
+        -level, F.isnull("city"), "city", F.isnull("state"), "state", level.alias("avg_pm25")
+    )
+    worst = F.min(F.when(qualifies, ranked))
+    return totals(placed, "listed", "city", "state", "pollutant").agg(
+        *(reported(mean_of(name)).alias(f"national_avg_{name}") for name in (PM25, PM10)),
+        total_stations(stations).scalar().alias("total_stations"),
+        worst["city"].alias("city"),
+        worst["state"].alias("state"),
+        worst["avg_pm25"].alias("city_avg_pm25"),
+        F.min("first_date").alias("earliest_date"),
+        F.max("last_date").alias("latest_date"),
     )
-    return cards.agg(*(F.max(name).alias(name) for name in cards.columns))
 
 
 def flat_facts(facts: DataFrame, stations: DataFrame) -> DataFrame:

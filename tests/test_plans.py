@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hazeworks.catalog import QUERIES
-from hazeworks.operators import joins
+from hazeworks.operators import joins, spatial
 from hazeworks.plans.transform import cleaning
 from hazeworks.schemas import PROCESSED_FILES
 from hazeworks.session import using_settings
@@ -58,6 +58,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
     assert "ReadSchema: struct<sensor_id:bigint,value:string,datetime_utc:string>" in plan
 
 
+def test_the_cards_scan_the_facts_once(spark, awkward_dir):
+    assert physical_plan(QUERIES["kpi_cards"](spark, awkward_dir)).count("/measurements.parquet") == 1
+
+
 def test_a_body_is_parsed_once(spark, awkward_dir):
     assert physical_plan(QUERIES["filter_country"](spark, awkward_dir)).count("from_json") == 1
 
@@ -104,3 +108,14 @@ def test_a_hot_group_is_spread_evenly_when_it_meets_its_own_totals(spark, a_thir
         plain = readings.withColumn("least", least.over(Window.partitionBy("sensor_id")))
         assert_same_rows(salted, plain)
         assert largest_task_share(salted) < 0.06 and largest_task_share(plain) > 0.33
+
+
+def test_the_points_of_a_crowded_cell_are_spread_evenly(spark, a_third_on_one_sensor):
+    def placed(rows):
+        position = {"latitude": F.col("sensor_id") % 40.0, "longitude": F.col("sensor_id") / 10}
+        return rows.withColumns(position).drop("sensor_id")
+
+    centres = placed(spark.range(1000).withColumn("sensor_id", F.col("id")))
+    with using_settings(spark, LARGE_TABLES):
+        near = spatial.within_radius(placed(a_third_on_one_sensor), centres, radius_km=1)
+        assert near.count() == 60_000 and largest_task_share(near) < 0.06
