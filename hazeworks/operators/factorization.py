@@ -6,6 +6,7 @@ next profiles, so neither rows nor weights are shuffled or stored.
 """
 
 import sys
+import warnings
 from collections.abc import Iterator, Sequence
 from itertools import product
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 # The tasks' code travels with them, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Keeps a system solvable when a profile is zero in all cells that a row has.
-_RIDGE = 1e-9
+# Where a row has too few cells to tell the profiles apart, this picks the smallest weights that fit.
+_RIDGE = 1e-7
 
 
 def non_negative_solutions(grams: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -90,14 +91,16 @@ def fit_profiles(
 ) -> np.ndarray:
     """Improve the profiles in `start` until a pass lowers the error by less than `tolerance` of it.
 
-    Each profile has one entry per column and sums to 1. `rows` should be checkpointed.
+    Each profile has one entry per column and sums to 1. `rows` should be checkpointed. If the
+    passes run out first, the profiles come with a warning.
     """
     profiles, earlier_error = start, np.inf
     for _ in range(max_passes):
         profiles, error = _improve(rows, columns, profiles)
         if earlier_error - error <= tolerance * error:
-            break
+            return profiles
         earlier_error = error
+    warnings.warn(f"The profiles had not settled after {max_passes} passes.", stacklevel=2)
     return profiles
 
 

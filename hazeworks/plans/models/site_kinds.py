@@ -1,5 +1,7 @@
 """Kinds of site, found by clustering stations on their mix of pollutants."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ CLUSTER_CENTRES = "cluster_centres"
 PROFILE = {f"log_{pollutant}": pollutant for pollutant in (PM25, PM10, "no2", "so2")}
 
 _MAX_STARTS = 10
+_MAX_ITERATIONS = 100
 
 
 def station_profiles(facts: DataFrame) -> DataFrame:
@@ -53,12 +56,16 @@ def _k_means_members(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
-    k_means = KMeans(k=clusters, maxIter=100, solver="row", predictionCol="cluster")
+    k_means = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="cluster")
     # An unlucky start leaves a cluster empty; the next one looks harder for distinct centres.
     for attempt in range(_MAX_STARTS):
         model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(vectors)
         if all(model.summary.clusterSizes):
             break
+    else:
+        warnings.warn(f"A cluster was still empty after {_MAX_STARTS} starts.", stacklevel=3)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        warnings.warn(f"The clusters had not settled after {_MAX_ITERATIONS} passes.", stacklevel=3)
     return model.transform(vectors)
 
 

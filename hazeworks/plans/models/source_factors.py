@@ -1,8 +1,8 @@
 """Splitting each station-day's mix of pollutants into the sources that emit them.
 
-Pollutants are put on one scale by dividing each by its network mean. The mixes are then factorised
-into non-negative source profiles, starting from what each source is known to emit, which is what
-keeps the fitted profiles attached to their names.
+Pollutants are put on one scale by dividing each by its network mean in the same kind of unit. The
+mixes are then factorised into non-negative source profiles, starting from what each source is known
+to emit, which is what keeps the fitted profiles attached to their names.
 """
 
 import numpy as np
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeworks.operators.factorization import fit_profiles, with_weights
+from hazeworks.operators.joins import join_lookup
 from hazeworks.plans.reports.totals import PM10, PM25, of_pollutant
-from hazeworks.plans.trends.levels import MASS_UNITS, unit_factor
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.plans.trends.levels import MASS_UNITS, VOLUME_UNITS, unit_factor
+from hazeworks.sources.scratch import checkpointed, staged
 from hazeworks.sources.tables import write_table
 
 SOURCE_PROFILES = "source_profiles"
@@ -30,29 +31,39 @@ SOURCES = tuple(STARTING_PROFILES)
 
 
 def station_day_mixes(facts: DataFrame) -> DataFrame:
-    """The station-days that have more pollutants than there are sources, one column each.
+    """Every station-day with a positive level of an emitted pollutant, one column for each.
 
-    Every mix is scaled to sum to 1, so that a day with extreme levels counts like any other.
-    Values in volume units are left out, as the facts do not say how to convert them.
+    `measured` counts the pollutants it has. Mixes are scaled so that a full one sums to 1, and a day
+    with extreme levels counts like any other.
     """
-    level = F.col("value") * unit_factor(MASS_UNITS)
-    days = checkpointed(
+    units = F.col("units")
+    kind = F.when(units.isin(*MASS_UNITS), "mass").when(units.isin(*VOLUME_UNITS), "volume")
+    factor = F.coalesce(unit_factor(MASS_UNITS | VOLUME_UNITS), F.lit(1.0))
+    levels = (
         of_pollutant(facts, *EMITTED)
-        .where((F.col("value") > 0) & F.col("units").isin(*MASS_UNITS))
+        .where(F.col("value") > 0)
+        .withColumn("scale", F.struct("pollutant", kind.otherwise(units).alias("kind")))
+        .withColumn("level", F.col("value") * factor)
+    )
+    means = staged(levels.groupBy("scale").agg(F.avg("level").alias("mean")), "network-means")
+    relative = F.col("level") / F.col("mean")
+    measured = sum(F.col(name).isNotNull().cast("int") for name in EMITTED)
+    full_total = sum(F.zeroifnull(name) for name in EMITTED) * len(EMITTED) / F.col("measured")
+    return checkpointed(
+        join_lookup(levels, means, "scale", ["location_id", "measurement_date"])
         .groupBy("location_id", "measurement_date")
-        .agg(*(F.avg(F.when(F.col("pollutant") == name, level)).alias(name) for name in EMITTED))
-        .dropna(thresh=len(SOURCES) + 1, subset=list(EMITTED))
+        .agg(*(F.avg(F.when(F.col("pollutant") == name, relative)).alias(name) for name in EMITTED))
+        .withColumn("measured", measured)
+        .withColumns({name: F.try_divide(name, full_total) for name in EMITTED})
     )
-    network_means = days.agg(*(F.avg(name).alias(name) for name in EMITTED)).first()
-    relative = days.withColumns({name: F.col(name) / network_means[name] for name in EMITTED})
-    total = sum(F.zeroifnull(name) for name in EMITTED)
-    return relative.withColumns({name: F.try_divide(name, total) for name in EMITTED})
 
 
 def source_shares(facts: DataFrame, stations: DataFrame, output: str) -> DataFrame:
     """Fit and store the source profiles, and return each source's mean `share` in each state.
 
-    A state's shares sum to 1. Every row also shows its source's profile.
+    A state's shares sum to 1. Of its `station_days`, the `telling_days` have more pollutants than
+    there are sources; the others say less about their origin. Every row also shows its source's
+    profile.
     """
     mixes = station_day_mixes(facts)
     profiles = fit_profiles(mixes, EMITTED, np.array(list(STARTING_PROFILES.values())))
@@ -67,20 +78,25 @@ def source_shares(facts: DataFrame, stations: DataFrame, output: str) -> DataFra
     stored = write_table(one_row.select(F.inline(F.array(*described))), output, SOURCE_PROFILES)
 
     total = sum(F.col(source) for source in SOURCES)
+    shares = {s: F.coalesce(F.try_divide(s, total), F.lit(1 / len(SOURCES))) for s in SOURCES}
     per_station = (
         with_weights(mixes, EMITTED, profiles, SOURCES)
-        .where(total > 0)
         .groupBy("location_id")
-        .agg(F.count("*").alias("days"), *(F.sum(F.col(s) / total).alias(s) for s in SOURCES))
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(F.col("measured") > len(SOURCES)).alias("telling_days"),
+            *(F.sum(share).alias(source) for source, share in shares.items()),
+        )
     )
     return (
         per_station.join(stations, "location_id")
         .groupBy("state")
         .agg(
             F.sum("days").alias("station_days"),
+            F.sum("telling_days").alias("telling_days"),
             *((F.sum(source) / F.sum("days")).alias(source) for source in SOURCES),
         )
-        .unpivot(["state", "station_days"], list(SOURCES), "source", "share")
+        .unpivot(["state", "station_days", "telling_days"], list(SOURCES), "source", "share")
         .join(stored, "source")
-        .select("state", "source", "station_days", "share", *stored.columns[1:])
+        .select("state", "source", "station_days", "telling_days", "share", *stored.columns[1:])
     )

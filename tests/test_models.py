@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazeworks.operators.factorization import fit_profiles
 from hazeworks.plans.models import lines, next_day, site_kinds, source_factors
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, POLLUTANTS
 from hazeworks.sources.tables import read_star, read_table, read_tables
@@ -164,3 +165,21 @@ def test_source_shares_and_profiles_are_non_negative_and_sum_to_one(spark, sampl
     assert len(shares) and (shares.share >= 0).all() and (profiles >= 0).all().all()
     assert np.allclose(shares.groupby("state", dropna=False).share.sum(), 1)
     assert np.allclose(profiles.sum(axis=1), 1)
+
+
+def test_every_station_day_with_an_emitted_pollutant_is_split(spark, sample_dir, tmp_path):
+    facts, stations = read_star(spark, sample_dir)
+    usable = facts.where((F.col("value") > 0) & F.col("pollutant").isin(*source_factors.EMITTED))
+    days = usable.select("location_id", "measurement_date").distinct().join(stations, "location_id")
+    shares = source_factors.source_shares(facts, stations, str(tmp_path))
+    assert dict(tuples(shares, "state", "station_days")) == dict(tuples(days.groupBy("state").count()))
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, tmp_path, monkeypatch):
+    cells = np.random.default_rng(0).uniform(1, 5, (60, 4))
+    rows = spark.createDataFrame(cells.tolist(), list("abcd"))
+    with pytest.warns(UserWarning, match="not settled"):
+        fit_profiles(rows, "abcd", np.eye(4)[:2], max_passes=1)
+    monkeypatch.setattr(site_kinds, "_MAX_ITERATIONS", 1)
+    with pytest.warns(UserWarning, match="not settled"):
+        site_kinds.cluster_stations(profile_facts(spark, cells), str(tmp_path))
