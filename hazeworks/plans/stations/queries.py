@@ -54,8 +54,10 @@ def state_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_coordinate_memo(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the place nearest to each extracted station, one search per distinct spot."""
-    found = states.states_by_position(*read_tables(spark, data_dir, LOCATIONS_RAW, GAZETTEER))
-    return found.fillna({"place_state": UNKNOWN})
+    stations, gazetteer = read_tables(spark, data_dir, LOCATIONS_RAW, GAZETTEER)
+    found = states.states_by_position(stations, gazetteer)
+    lines = stations.select("line_no").join(found, "line_no", "left")
+    return lines.fillna({"place_state": UNKNOWN})
 
 
 def state_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
