@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from hazeworks.session import build_session
 from hazeworks.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import write_data_folder
+from tests.worked import Example
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with a realistic network."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -45,3 +49,8 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def example(spark, tmp_path) -> Callable[..., Example]:
+    return partial(Example, spark, tmp_path)
