@@ -1,8 +1,8 @@
 """The three extraction jobs.
 
 Each writes its extract into an output folder as Parquet for the next stage and as CSV for other
-tools, next to a JSON archive. When no record is kept it writes nothing, so that a failed
-download does not wipe out the last good extract.
+tools, next to a JSON archive, in which stations and sensors are kept whole. When no record is kept
+it writes nothing, so that a failed download does not wipe out the last good extract.
 """
 
 import logging
@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeworks.operators.joins import as_lookup, join_dimension, with_group_totals
+from hazeworks.operators.joins import as_lookup, join_dimension
 from hazeworks.operators.ordering import numbered
 from hazeworks.operators.rows import first_per_key
 from hazeworks.plans.ingest import selection
@@ -28,7 +28,7 @@ from hazeworks.plans.ingest.records import (
 )
 from hazeworks.schemas import LOCATIONS_RAW, MEASUREMENTS_RAW
 from hazeworks.session import concurrently
-from hazeworks.sources.archives import write_archive
+from hazeworks.sources.archives import json_line, write_archive, write_json_lines
 from hazeworks.sources.csv import write_csv
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.scratch import checkpointed, staged
@@ -42,43 +42,46 @@ FAILED_LOCATIONS = "failed_locations"
 TRIAL_SENSORS = 100
 TRIAL_PAGES = 10
 
-# A station with more sensor records than this is spread over several lines of the archive.
-RECORDS_PER_ARCHIVE_LINE = 10_000
-
 
 def extract_stations(
     pages: DataFrame, output: str, country_code: str = selection.COUNTRY_CODE
 ) -> DataFrame:
     """Write and return one country's stations, in download order and with repeats."""
-    records = page_records(kept_pages(stage_replies(pages, STATION_RECORD)))
+    records = page_records(kept_pages(stage_replies(pages, STATION_RECORD, whole=True)))
     wanted = selection.in_country(records, country_code).select(*RECORD_ORDER, "record")
     lines, total = numbered(wanted, RECORD_ORDER, "line_no")
     stations = lines.select("line_no", *station_columns())
     logger.info("Kept %d station records for %s", total, country_code)
     if total:
-        nested = lines.select("record.*")
+        nested = lines.select("record.json")
         concurrently(
             pages.sparkSession,
-            lambda: write_archive(nested, table_path(output, LOCATIONS_RAW, "json")),
+            lambda: write_json_lines(nested, table_path(output, LOCATIONS_RAW, "json")),
             lambda: write_csv(stations.drop("line_no"), table_path(output, LOCATIONS_RAW, "csv")),
             lambda: write_table(LOCATIONS_RAW.conform(stations), output, LOCATIONS_RAW),
         )
     return stations.drop("line_no")
 
 
-def sensors_by_station(
-    kept: DataFrame, records_per_line: int = RECORDS_PER_ARCHIVE_LINE
-) -> DataFrame:
-    """The nested records of kept sensor pages as `sensors` arrays under their station."""
-    pages = kept.where(F.col("record_count") > 0)
-    lines = F.ceil(F.sum("record_count") / records_per_line)
-    in_order = F.sort_array(F.collect_list(F.struct("fetch_id", "page", "results")))
-    return (
-        with_group_totals(pages, ["location_id"], "response_id", lines=lines)
-        .groupBy("location_id", F.pmod(F.xxhash64("response_id"), "lines").alias("part"))
-        .agg(F.flatten(in_order["results"]).alias("sensors"))
-        .drop("part")
-    )
+def sensors_by_station(kept: DataFrame) -> DataFrame:
+    """The lines of the sensor archive: one per page, in the order of station, download and page."""
+    place = ("location_id", "fetch_id", "page")
+    sensors = F.concat(F.lit("["), F.array_join("results.json", ","), F.lit("]"))
+    lines = kept.where("record_count > 0").withColumn("line", json_line(*place, sensors=sensors))
+    return lines.orderBy(*place).select("line")
+
+
+def kept_sensor_pages(replies: DataFrame, stations: DataFrame, denied: Collection[int]) -> DataFrame:
+    """The kept pages of the known stations that are not denied, with the station's `first_line`."""
+    wanted = selection.known_stations(stations, denied).where(~F.col("denied"))
+    return join_dimension(kept_pages(replies), wanted, "location_id", ["response_id"], counted=replies)
+
+
+def sensor_catalogue(kept: DataFrame) -> DataFrame:
+    """One row per sensor. One that several stations report belongs to the first in the extract."""
+    precedence = ["first_line", *RECORD_ORDER]
+    flat = page_records(kept).select(*precedence, *sensor_columns())
+    return first_per_key(flat, ["sensor_id"], precedence).drop(*precedence)
 
 
 def extract_sensors(
@@ -87,25 +90,16 @@ def extract_sensors(
     output: str,
     denied: Collection[int] = selection.DENIED_STATIONS,
 ) -> DataFrame:
-    """Write and return one row per sensor of the known stations, and list the failed stations.
-
-    A sensor that several stations report belongs to the one that comes first in the extract.
-    """
-    replies = stage_replies(pages, SENSOR_RECORD)
-    wanted = selection.known_stations(stations, denied).where(~F.col("denied"))
-    kept = staged(
-        join_dimension(kept_pages(replies), wanted, "location_id", ["response_id"], counted=pages),
-        "kept-pages",
-    )
-    precedence = ["first_line", *RECORD_ORDER]
-    flat = page_records(kept).select(*precedence, *sensor_columns())
-    sensors = checkpointed(first_per_key(flat, ["sensor_id"], precedence).drop(*precedence))
+    """Write and return the sensor catalogue of the known stations, and list the failed stations."""
+    replies = stage_replies(pages, SENSOR_RECORD, whole=True)
+    kept = staged(kept_sensor_pages(replies, stations, denied), "kept-pages")
+    sensors = checkpointed(sensor_catalogue(kept))
     if sensors.isEmpty():
         logger.warning("No sensor record was kept; nothing is written")
         return sensors
     concurrently(
         pages.sparkSession,
-        lambda: write_archive(sensors_by_station(kept), table_path(output, SENSORS_RAW, "json")),
+        lambda: write_json_lines(sensors_by_station(kept), table_path(output, SENSORS_RAW, "json")),
         lambda: write_csv(sensors, table_path(output, SENSORS_RAW, "csv")),
         lambda: write_table(sensors, output, SENSORS_RAW),
         lambda: _write_failures(failed_stations(stations, replies, denied), output),

@@ -28,9 +28,22 @@ def parse_replies(pages: DataFrame, record: str) -> DataFrame:
     )
 
 
-def stage_replies(pages: DataFrame, record: str) -> DataFrame:
-    """Parse every body once, into Parquet. Paging then reads page sizes without any records."""
-    return staged(parse_replies(pages, record).drop("body"), "replies")
+def with_whole_records(replies: DataFrame) -> DataFrame:
+    """Give each parsed record the field `json`: all of it as JSON text, undeclared keys included."""
+
+    def with_text(record: Column, text: Column) -> Column:
+        declared = replies.schema["results"].dataType.elementType.fieldNames()
+        fields = (record[name].alias(name) for name in declared)
+        return F.struct(*fields, F.coalesce(text, F.lit("null")).alias("json"))
+
+    texts = F.from_json("body", "results array<string>")["results"]
+    return replies.withColumn("results", F.zip_with("results", F.coalesce(texts, F.array()), with_text))
+
+
+def stage_replies(pages: DataFrame, record: str, whole: bool = False) -> DataFrame:
+    """Parse the bodies into Parquet. Paging then reads page sizes without any records."""
+    replies = parse_replies(pages, record)
+    return staged((with_whole_records(replies) if whole else replies).drop("body"), "replies")
 
 
 def kept_pages(replies: DataFrame, max_pages: int | None = None) -> DataFrame:

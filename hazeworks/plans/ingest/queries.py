@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeworks.operators.rows import union_all
-from hazeworks.plans.ingest import downloads, extracts, selection
+from hazeworks.plans.ingest import backfill, downloads, extracts, payloads, selection
 from hazeworks.plans.ingest.pages import kept_pages, page_records, parse_replies, stage_replies
 from hazeworks.plans.ingest.records import (
+    PAGE_SOURCES,
     READING_RECORD,
     SENSOR_RECORD,
     STATION_RECORD,
@@ -20,12 +21,13 @@ from hazeworks.schemas import (
     LOCATION_PAGES,
     LOCATIONS_RAW,
     MEASUREMENT_PAGES,
+    MEASUREMENTS,
     MEASUREMENTS_RAW,
     SENSOR_PAGES,
     Table,
 )
 from hazeworks.session import concurrently
-from hazeworks.sources.archives import read_archive, write_archive
+from hazeworks.sources.archives import read_archive, write_json_lines
 from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_table, read_tables
 
@@ -58,17 +60,13 @@ def trial_sensor_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each download finished, and the page at which it would have to go on."""
-    sources = [
-        (LOCATION_PAGES, STATION_RECORD),
-        (SENSOR_PAGES, SENSOR_RECORD),
-        (MEASUREMENT_PAGES, READING_RECORD),
-    ]
 
     def resume_points(pages: Table, record: str) -> DataFrame:
         sizes = downloads.reply_sizes(read_table(spark, data_dir, pages), record)
         return downloads.resume_points(sizes).select(F.lit(pages.name).alias("source"), "*")
 
-    return union_all(concurrently(spark, *(partial(resume_points, *source) for source in sources)))
+    audits = (partial(resume_points, *source) for source in PAGE_SOURCES)
+    return union_all(concurrently(spark, *audits))
 
 
 def failed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +80,24 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.station_history(read_table(spark, data_dir, LOCATION_PAGES))
 
 
+def archive_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every downloaded record, whole and traceable to its page, as read back from an archive."""
+    archive = new_folder(spark, "archive")
+    payloads.archive_records(spark, payloads.read_sources(spark, data_dir), archive)
+    return payloads.read_raw_records(spark, archive)
+
+
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the landed replies carry, with its type, frequency and time span."""
+    return payloads.field_inventory(payloads.read_sources(spark, data_dir))
+
+
+def plan_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges in which a catalogued sensor was in service but has no facts."""
+    inputs = read_tables(spark, data_dir, SENSOR_PAGES, LOCATIONS_RAW, MEASUREMENTS)
+    return backfill.plan_backfill(*inputs, new_folder(spark, "backfill"))
+
+
 # Single steps, for looking at what happens between a page and an extract.
 
 
@@ -170,21 +186,22 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _through_archive(records: DataFrame) -> DataFrame:
-    path = new_folder(records.sparkSession, "archive")
-    write_archive(records, path)
-    return read_archive(records.sparkSession, path, records.schema)
+def _through_archive(lines: DataFrame, schema: str) -> DataFrame:
+    path = new_folder(lines.sparkSession, "archive")
+    write_json_lines(lines, path)
+    return read_archive(lines.sparkSession, path, schema)
 
 
 def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station records restored from a nested JSON archive of them."""
-    records = _records(spark, data_dir, LOCATION_PAGES, STATION_RECORD)
-    restored = _through_archive(records.select("record.*"))
+    replies = stage_replies(read_table(spark, data_dir, LOCATION_PAGES), STATION_RECORD, whole=True)
+    restored = _through_archive(page_records(replies).select("record.json"), STATION_RECORD)
     return restored.select(F.struct("*").alias("record")).select(*station_columns())
 
 
 def sink_json_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept sensor records restored from an archive that groups them by station."""
-    kept = kept_pages(stage_replies(read_table(spark, data_dir, SENSOR_PAGES), SENSOR_RECORD))
-    restored = _through_archive(extracts.sensors_by_station(kept))
+    replies = stage_replies(read_table(spark, data_dir, SENSOR_PAGES), SENSOR_RECORD, whole=True)
+    lines = extracts.sensors_by_station(kept_pages(replies))
+    restored = _through_archive(lines, f"location_id bigint, sensors array<{SENSOR_RECORD}>")
     return restored.withColumn("record", F.explode("sensors")).select(*sensor_columns())

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazeworks.functions.text import pack
+from hazeworks.schemas import LOCATION_PAGES, MEASUREMENT_PAGES, SENSOR_PAGES
 
 STATION_RECORD = """struct<
     id:bigint, name:string, locality:string, timezone:string,
@@ -28,6 +29,13 @@ READING_RECORD = """struct<
     coverage:struct<percentCoverage:double>
 >"""
 
+# Each table of landed pages, with the records that its replies hold.
+PAGE_SOURCES = (
+    (LOCATION_PAGES, STATION_RECORD),
+    (SENSOR_PAGES, SENSOR_RECORD),
+    (MEASUREMENT_PAGES, READING_RECORD),
+)
+
 
 def _lifted(**paths: str) -> list[Column]:
     return [F.col(f"record.{path}").alias(name) for name, path in paths.items()]

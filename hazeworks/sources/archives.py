@@ -1,16 +1,35 @@
 """JSON archives of records as they were received."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Overwrite a folder of UTF-8 JSON Lines files, with nulls written out."""
     records.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
+def json_line(*columns: str, **documents: Column) -> Column:
+    """A JSON object of one or more `columns` and of `documents`, which are JSON text already."""
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": _INSTANT}
+    plain = F.to_json(F.struct(*columns), options)
+    embedded = (F.concat(F.lit(f',"{name}":'), text) for name, text in documents.items())
+    return F.concat(F.left(plain, F.length(plain) - 1), *embedded, F.lit("}"))
+
+
+def write_json_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a single column of JSON texts as they are, one to a line."""
+    lines.write.mode(mode).text(path)
+
+
 def read_archive(
     spark: SparkSession, path: str, schema: StructType | str, as_arrays: bool = False
 ) -> DataFrame:
-    """Read an archive back. With `as_arrays`, each file is one JSON array instead of lines."""
+    """Read an archive back. An object that `schema` declares as a string stays JSON text.
+
+    With `as_arrays`, each file is one JSON array instead of lines.
+    """
     return spark.read.json(path, schema=schema, multiLine=as_arrays, mode="FAILFAST")

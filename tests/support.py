@@ -147,7 +147,7 @@ def csv_records(folder: Path | str) -> list[dict]:
 
 
 def json_records(folder: Path | str) -> list[dict]:
-    texts = (path.read_bytes() for path in files_in(folder, ".json"))
+    texts = (path.read_bytes() for path in files_in(folder))
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 

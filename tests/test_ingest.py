@@ -1,9 +1,11 @@
 """The extraction jobs. All replies here, the broken ones included, are made up."""
 
+import json
+
 import pytest
 
 from hazeworks.plans.ingest import downloads, extracts
-from hazeworks.plans.ingest.pages import kept_pages, page_records, parse_replies
+from hazeworks.plans.ingest.pages import kept_pages, page_records, parse_replies, stage_replies
 from hazeworks.plans.ingest.records import READING_RECORD, SENSOR_RECORD, reading_columns
 from hazeworks.schemas import LOCATION_PAGES, LOCATIONS_RAW, MEASUREMENT_PAGES, SENSOR_PAGES
 from tests.records import line, reading_record, reply, station_record
@@ -99,11 +101,12 @@ def test_a_failure_list_is_only_written_for_failures_and_never_outlives_them(spa
     assert csv_records(failures) == []
 
 
-def test_a_station_with_very_many_sensors_is_archived_over_several_lines(spark):
-    replies = [reply(page, page, FULL, location_id=1) for page in range(1, 41)]
-    parsed = parse_replies(frame(spark, SENSOR_PAGES, replies), SENSOR_RECORD)
-    sizes = [len(sensors) for _, sensors in tuples(extracts.sensors_by_station(parsed, 10))]
-    assert sum(sizes) == 80 and max(sizes) <= 30
+def test_a_station_with_very_many_sensors_is_archived_page_by_page_in_order(spark):
+    replies = [reply(page, page, FULL, location_id=1) for page in range(40, 0, -1)]
+    parsed = stage_replies(frame(spark, SENSOR_PAGES, replies), SENSOR_RECORD, whole=True)
+    assert [json.loads(text) for (text,) in tuples(extracts.sensors_by_station(parsed))] == [
+        {"location_id": 1, "fetch_id": 1, "page": page, "sensors": FULL} for page in range(1, 41)
+    ]
 
 
 def test_readings_are_exported_distinct_and_sorted_and_archived_with_repeats(spark, tmp_path):

@@ -9,8 +9,10 @@ from hazeworks.catalog import QUERIES, equivalent_sql
 from hazeworks.session import using_settings
 from tests.support import assert_same_rows, run_sql
 
-# Estimates, samples and trained models. Their own tests check what they promise.
+# Estimates, samples, trained models and free-form JSON. Their own tests check what they promise.
 WITHOUT_SQL = {
+    "archive_raw_records",
+    "payload_field_inventory",
     "approx_reporting_stations",
     "approx_reading_percentiles",
     "stratified_fact_sample",
