@@ -146,7 +146,9 @@ def _flat_table(run: Refresh) -> RowCounts:
 
 
 def _star_schema(run: Refresh) -> RowCounts:
-    build_star(run.warehouse, *_both_extracts(run), run.input(POLLUTANTS))
+    # The summary groups by the names as they were extracted, so nothing is cut.
+    inputs = *_both_extracts(run), run.input(POLLUTANTS)
+    build_star(run.warehouse, *inputs, limit_stations=False, limit_facts=False)
     stored = run.warehouse.snapshot()
     return {"rows": stored.read(MEASUREMENTS).count(), "stations": stored.read(LOCATIONS).count()}
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from hazeworks.functions.numbers import is_finite
 from hazeworks.functions.text import names_that_hold
-from hazeworks.operators.joins import join_dimension
+from hazeworks.operators.joins import as_lookup, join_dimension
 from hazeworks.operators.rows import first_per_key, union_all
 from hazeworks.schemas import FACT_COLUMNS, MEASUREMENT_BATCHES, MEASUREMENTS, Table
 from hazeworks.session import concurrently
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import checkpointed, staged
 from hazeworks.sources.tables import write_table
 
 FACT_KEY = list(MEASUREMENTS.key)
@@ -27,6 +27,9 @@ FACT_TEXT_LIMITS = {
 }
 STATION_TEXT_LIMITS = {"location_name": 255, "city": 150, "state": 100, "country": 100}
 
+# A scan is filtered by a list of up to this many dates, and by their range beyond that.
+_MAX_LISTED_DATES = 1000
+
 ACCEPTED_FACTS = "accepted_facts"
 VIOLATION_COUNTS = "violation_counts"
 REJECTED_FACTS = Table(
@@ -74,6 +77,22 @@ def newest_valid(checked: DataFrame) -> DataFrame:
     return newest.select(*FACT_COLUMNS)
 
 
+def stored_keys(batches: DataFrame, facts: DataFrame) -> DataFrame:
+    """The keys of staged facts that are stored already.
+
+    Only facts of the staged dates are read, and for a small batch none of them is shuffled.
+    """
+    keys = staged(batches.select(*FACT_KEY).dropna().distinct(), "staged-keys")
+    date = F.col("measurement_date")
+    dates = sorted(day for (day,) in keys.select(F.unix_date(date)).distinct().collect())
+    if len(dates) > _MAX_LISTED_DATES:
+        on_those_dates = date.between(*(F.date_from_unix_date(F.lit(dates[at])) for at in (0, -1)))
+    else:
+        listed = ", ".join(f"date_from_unix_date({day})" for day in dates)
+        on_those_dates = F.expr(f"measurement_date IN ({listed or 'NULL'})")
+    return facts.where(on_those_dates).select(*FACT_KEY).join(as_lookup(keys), FACT_KEY, "semi")
+
+
 def check_insert(batches: DataFrame, facts: DataFrame, stations: DataFrame) -> DataFrame:
     """Add the `rules` that a plain insert would break: those of the row, and key collisions."""
     first_rows = (
@@ -82,14 +101,15 @@ def check_insert(batches: DataFrame, facts: DataFrame, stations: DataFrame) -> D
         .agg(F.min("row_id").alias("row_id"))
         .select("row_id", F.lit(True).alias("_is_first"))
     )
-    stored_keys = facts.select(*FACT_KEY, F.lit(True).alias("_is_stored"))
+    key = F.struct(*FACT_KEY).alias("_fact_key")
+    stored = staged(stored_keys(batches, facts).select(key, F.lit(True).alias("_is_stored")), "keys")
     has_key = F.size(names_that_hold({name: F.col(name).isNull() for name in FACT_KEY})) == 0
     collisions = names_that_hold(
         {"repeated_key": has_key & F.col("_is_first").isNull(), "stored_key": F.col("_is_stored")}
     )
+    checked = check_rows(batches, stations).select("*", key)
     return (
-        check_rows(batches, stations)
-        .join(stored_keys, FACT_KEY, "left")
+        join_dimension(checked, stored, "_fact_key", ["row_id"], "left", batches.select(key))
         .join(first_rows, "row_id", "left")
         .select(*batches.columns, F.concat("rules", collisions).alias("rules"))
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeworks.functions.geo import given_state
-from hazeworks.functions.text import UNKNOWN, names_that_hold
+from hazeworks.functions.text import names_that_hold
+from hazeworks.operators.joins import is_small
 from hazeworks.plans.reports.totals import join_stations
 from hazeworks.plans.warehouse.constraints import (
     REJECTED_FACTS,
@@ -14,7 +14,12 @@ from hazeworks.plans.warehouse.constraints import (
     newest_valid,
     too_long,
 )
-from hazeworks.plans.warehouse.star import station_dimension, upsert_facts, upsert_stations
+from hazeworks.plans.warehouse.star import (
+    station_dimension,
+    upsert_facts,
+    upsert_stations,
+    with_stored_station,
+)
 from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refresh_groups
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
 from hazeworks.session import concurrently
@@ -51,16 +56,11 @@ def merge_stations(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """
     columns = list(LOCATIONS.columns)
     is_new = F.col("stored").isNull()
-    state = F.coalesce(given_state(F.col("state")), F.when(is_new, UNKNOWN), "stored.state")
     differs = ~F.struct(*columns).eqNullSafe(F.col("stored"))
     with warehouse.change() as draft:
         draft.create(LOCATIONS)
-        stored = draft.read(LOCATIONS).select("location_id", F.struct(*columns).alias("stored"))
         checked = checkpointed(
-            station_dimension(extract)
-            .join(stored, "location_id", "left")
-            .withColumn("state", state)
-            .select(
+            with_stored_station(station_dimension(extract), draft.read(LOCATIONS)).select(
                 *columns,
                 names_that_hold(too_long(STATION_TEXT_LIMITS)).alias("rules"),
                 F.when(is_new, "inserted").when(differs, "updated").alias("action"),
@@ -83,7 +83,10 @@ def delete_stations(warehouse: Warehouse, station_ids: DataFrame) -> None:
         reported = draft.read(MEASUREMENTS).select("location_id", period).distinct()
         periods = draft.partitions_of(MEASUREMENTS, reported.join(leaving, "location_id", "semi"))
         facts = draft.read(MEASUREMENTS, periods)
-        draft.replace_partitions(MEASUREMENTS, join_stations(facts, leaving, "anti"), periods)
+        if is_small(leaving.select("location_id")):
+            draft.replace_rows(MEASUREMENTS, periods, leaving.select("location_id"))
+        else:
+            draft.replace_partitions(MEASUREMENTS, join_stations(facts, leaving, "anti"), periods)
         draft.overwrite(LOCATIONS, stations.join(leaving, "location_id", "anti"))
         if draft.has(MONTHLY_SUMMARY):
             refresh_groups(draft, groups_of(facts, leaving))

@@ -81,10 +81,18 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts of a star schema built from the flat extracts."""
     warehouse = _empty_warehouse(spark)
     inputs = read_tables(spark, data_dir, LOCATIONS_RAW, MEASUREMENTS_RAW, POLLUTANTS)
-    star.build_star(warehouse, *inputs)
+    star.build_star(warehouse, *inputs, limit_facts=False)
     return warehouse.read(MEASUREMENTS)
 
 
+def load_star_within_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations after loading the extracts into the filled warehouse, within its text limits."""
+    warehouse = _star_copy(spark, data_dir)
+    inputs = read_tables(spark, data_dir, LOCATIONS_RAW, MEASUREMENTS_RAW, POLLUTANTS)
+    loaded = star.build_star(warehouse, *inputs)
+    return star.load_report(warehouse.snapshot(), loaded)
+
+
 def upsert_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts after merging the staged ones, each marked 'inserted', 'updated' or 'kept'."""
     warehouse = _star_copy(spark, data_dir)

@@ -1,6 +1,6 @@
 """Daily figures per sensor that stay right when readings land late or are revised."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +52,16 @@ def take_in(draft: Draft, raw: DataFrame) -> DataFrame:
 
     Neither the order in which rows are taken in nor taking them in twice affects the figures.
     """
-    arrived = last_revisions(local_readings(raw), "sensor_id", "datetime_local")
-    date = F.to_date("datetime_local")
-    draft.append(SENSOR_READINGS, arrived.withColumn("measurement_date", date))
+    return _redo_days(draft, _revisions(raw))
+
+
+def _revisions(raw: DataFrame) -> DataFrame:
+    latest = last_revisions(local_readings(raw), "sensor_id", "datetime_local")
+    return latest.withColumn("measurement_date", F.to_date("datetime_local"))
+
+
+def _redo_days(draft: Draft, revisions: DataFrame) -> DataFrame:
+    draft.append(SENSOR_READINGS, revisions)
     touched = staged(draft.read_written(SENSOR_READINGS).select(*DAY_KEY).distinct(), "days")
     periods = draft.partitions_of(SENSOR_DAYS, touched)
 
@@ -71,25 +78,36 @@ def take_in(draft: Draft, raw: DataFrame) -> DataFrame:
             coverage_percent(F.count("*")).alias("coverage_percent"),
         )
     )
-    draft.create(SENSOR_DAYS)
-    kept = draft.read(SENSOR_DAYS, periods).join(touched, DAY_KEY, "anti")
-    draft.replace_partitions(SENSOR_DAYS, kept.unionByName(redone), periods)
+    draft.replace_rows(SENSOR_DAYS, periods, touched, redone)
     return touched
 
 
 def catch_up(
-    warehouse: Warehouse, raw: DataFrame, landed_before: datetime | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    landed_before: datetime | None = None,
+    overlap: timedelta = timedelta(days=1),
 ) -> DataFrame:
-    """Take in the rows that landed since the last run, and return the keys of the days redone."""
+    """Take in the rows that landed since the last run, and return the keys of the days redone.
+
+    A row may show up some time after its `landed_at`, when a run has already passed that moment. So
+    the last `overlap` is read again, and whatever of it is not stored yet is taken in.
+    """
+    if landed_before is not None:
+        raw = raw.where(F.col("landed_at") < landed_before)
     with warehouse.change() as draft:
-        if (through := draft.notes.get(TAKEN_IN_THROUGH)) is not None:
-            raw = raw.where(F.col("landed_at") > F.timestamp_micros(F.lit(through)))
-        if landed_before is not None:
-            raw = raw.where(F.col("landed_at") < landed_before)
-        latest = raw.agg(F.unix_micros(F.max("landed_at"))).first()[0]
+        if (through := draft.notes.get(TAKEN_IN_THROUGH)) is None:
+            unseen = _revisions(raw)
+        else:
+            is_recent = F.col("landed_at") >= F.timestamp_micros(F.lit(through)) - overlap
+            raw = raw.where(is_recent)
+            recent = staged(_revisions(raw), "revisions")
+            stored = draft.read(SENSOR_READINGS, draft.partitions_of(SENSOR_READINGS, recent))
+            unseen = recent.join(stored.where(is_recent), recent.columns, "anti")
+        latest = raw.agg(F.greatest(F.unix_micros(F.max("landed_at")), F.lit(through))).first()[0]
         if latest is not None:
             draft.notes[TAKEN_IN_THROUGH] = latest
-        return take_in(draft, raw)
+        return _redo_days(draft, unseen)
 
 
 def reconcile(raw: DataFrame, facts: DataFrame, tolerance: float = 0.1) -> DataFrame:

@@ -11,14 +11,18 @@ from hazeworks.sources.warehouse import Draft
 
 
 def with_new_ids(
-    draft: Draft, table: Table, rows: DataFrame, order: Sequence[str], only: Column | bool = True
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    only: Column | bool = True,
 ) -> Numbered:
     """Give `rows`, or `only` some of them, the table's next ids along `order`.
 
     The last id handed out is committed with the rows, so the table is searched for it only once.
     """
     note = f"{table.name}.last_id"
-    last_id = draft.notes.get(note)
+    last_id = draft.notes.get(note, None if draft.folders(table.name) else 0)
     if last_id is None:
         last_id = draft.read(table).agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
     with_ids = numbered(rows, order, "id", last_id, only)

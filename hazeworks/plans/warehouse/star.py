@@ -1,12 +1,16 @@
 """Building the star schema from the extracts, and the two ways in which its tables change."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeworks.functions.text import pollutant_code
+from hazeworks.functions.geo import given_state
+from hazeworks.functions.text import UNKNOWN, pollutant_code
 from hazeworks.functions.times import day_name, month_name, parse_wall_clock
 from hazeworks.operators.joins import on_equal
 from hazeworks.operators.rows import with_computed
+from hazeworks.plans.reports.totals import PM25
 from hazeworks.plans.transform.cleaning import (
     clean_stations,
     distinct_readings,
@@ -14,17 +18,29 @@ from hazeworks.plans.transform.cleaning import (
     sensor_links,
     with_labels,
 )
-from hazeworks.plans.warehouse.constraints import FACT_KEY, verify_star
+from hazeworks.plans.warehouse.constraints import (
+    FACT_KEY,
+    FACT_TEXT_LIMITS,
+    STATION_TEXT_LIMITS,
+    verify_star,
+)
 from hazeworks.plans.warehouse.serials import with_new_ids
 from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refresh_groups
-from hazeworks.schemas import FACT_COLUMNS, LOCATIONS, MEASUREMENTS, MEASUREMENTS_RAW
+from hazeworks.schemas import FACT_COLUMNS, LOCATIONS, MEASUREMENTS, MEASUREMENTS_RAW, Table
 from hazeworks.session import concurrently
 from hazeworks.sources.scratch import staged
-from hazeworks.sources.warehouse import Draft, Warehouse
+from hazeworks.sources.warehouse import Draft, Snapshot, Warehouse
 
 EXPECTED_READINGS_PER_DAY = 24
 
-_ID_ORDER = ("measurement_date", "location_id", "sensor_id", "pollutant")
+# What the latest load had to cut, in full, and the facts that it could not take.
+CUT_STATION_TEXTS = Table(
+    "cut_station_texts", {"location_id": "bigint", "column": "string", "text": "string"}
+)
+CUT_FACT_TEXTS = Table(
+    "cut_fact_texts", {**{name: FACT_COLUMNS[name] for name in FACT_KEY}, **CUT_STATION_TEXTS.columns}
+)
+SET_ASIDE_FACTS = Table("set_aside_facts", FACT_COLUMNS)
 
 
 def coverage_percent(readings: Column, expected: int = EXPECTED_READINGS_PER_DAY) -> Column:
@@ -38,6 +54,14 @@ def station_dimension(extract: DataFrame) -> DataFrame:
     return LOCATIONS.conform(clean_stations(extract).withColumnsRenamed(renamed))
 
 
+def with_stored_station(incoming: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add each dimension row's `stored` version, whose state it keeps if it knows none itself."""
+    stored = stations.select("location_id", F.struct(*LOCATIONS.columns).alias("stored"))
+    fallback = F.when(F.col("stored").isNull(), UNKNOWN).otherwise(F.col("stored.state"))
+    merged = incoming.join(stored, "location_id", "left")
+    return merged.withColumn("state", F.coalesce(given_state(F.col("state")), fallback))
+
+
 def daily_facts(
     extract: DataFrame,
     raw: DataFrame,
@@ -99,22 +123,26 @@ def upsert_facts(draft: Draft, incoming: DataFrame) -> DataFrame:
     rewritten; elsewhere new facts are appended. Returns the incoming rows with their `id` and the
     `action` taken.
     """
-    incoming = staged(incoming, "incoming-facts")
-    candidates = draft.read(MEASUREMENTS, draft.partitions_of(MEASUREMENTS, incoming))
-    matches = staged(candidates.join(incoming, FACT_KEY, "semi").select("id", *FACT_KEY), "matches")
-    updated = incoming.join(matches, FACT_KEY).withColumn("action", F.lit("updated"))
-    unseen = incoming.join(matches, FACT_KEY, "anti").withColumn("action", F.lit("inserted"))
-    changes = updated.unionByName(with_new_ids(draft, MEASUREMENTS, unseen, _ID_ORDER).rows)
-
-    arriving = MEASUREMENTS.conform(changes)
-    corrected_periods = draft.partitions_of(MEASUREMENTS, matches)
-    stored = draft.read(MEASUREMENTS, corrected_periods)
-    kept = stored.join(matches, "id", "anti")
-    draft.replace_partitions(MEASUREMENTS, kept.unionByName(arriving), corrected_periods)
+    order, inserted = draft.order(MEASUREMENTS), F.lit("inserted").alias("action")
+    if not draft.folders(MEASUREMENTS.name):
+        # Numbered in the table's own order, a first load is sorted only once.
+        changes = with_new_ids(draft, MEASUREMENTS, incoming, order).rows.select("*", inserted)
+        draft.append(MEASUREMENTS, changes, in_order=True)
+        replaced = MEASUREMENTS.empty(draft.spark)
+    else:
+        incoming = staged(incoming, "incoming-facts")
+        stored = draft.read(MEASUREMENTS, draft.partitions_of(MEASUREMENTS, incoming))
+        replaced = staged(stored.join(incoming, FACT_KEY, "semi"), "replaced-facts")
+        updated = incoming.join(replaced.select("id", *FACT_KEY), FACT_KEY)
+        unseen = incoming.join(replaced, FACT_KEY, "anti").select("*", inserted)
+        new = with_new_ids(draft, MEASUREMENTS, unseen, order).rows
+        changes = updated.withColumn("action", F.lit("updated")).unionByName(new)
+        periods = draft.partitions_of(MEASUREMENTS, replaced)
+        draft.replace_rows(MEASUREMENTS, periods, replaced.select("id"), changes)
 
     if draft.has(MONTHLY_SUMMARY):
         # A fact that was replaced by an equal one appears twice here, and changes no group.
-        versions = stored.join(matches, "id", "semi").unionByName(arriving)
+        versions = replaced.unionByName(MEASUREMENTS.conform(changes))
         differing = versions.groupBy(*MEASUREMENTS.columns).count().where("count = 1")
         refresh_groups(draft, groups_of(differing, draft.read(LOCATIONS)))
     return changes
@@ -134,19 +162,71 @@ def upsert_stations(draft: Draft, incoming: DataFrame) -> None:
         refresh_groups(draft, groups_of(draft.read(MEASUREMENTS), both_places))
 
 
+def _cut(draft: Draft, rows: DataFrame, limits: Mapping[str, int], report: Table) -> DataFrame:
+    """Staged rows with their texts cut to `limits`. The table `report` gets those texts in full."""
+    texts = (
+        F.struct(F.lit(name).alias("column"), F.col(name).alias("text"), F.lit(limit).alias("limit"))
+        for name, limit in limits.items()
+    )
+    draft.overwrite(report, rows.select("*", F.inline(F.array(*texts))).where("length(text) > limit"))
+    return rows.withColumns({name: F.substring(name, 1, limit) for name, limit in limits.items()})
+
+
 def build_star(
-    warehouse: Warehouse, extract: DataFrame, raw: DataFrame, pollutants: DataFrame
-) -> None:
-    """Create or update both star tables from the extracts. A second run adds no rows.
+    warehouse: Warehouse,
+    extract: DataFrame,
+    raw: DataFrame,
+    pollutants: DataFrame,
+    limit_stations: bool = True,
+    limit_facts: bool = True,
+) -> DataFrame:
+    """Create or update both star tables from the extracts, and return the facts as `upsert_facts`.
+
+    A stored state survives an extract that does not know it. With `limit_stations`, their texts are
+    cut to the warehouse's limits, so that no station and none of its facts is turned away. With
+    `limit_facts` the same goes for labels and units; a pollutant is part of the key and cannot be
+    cut, so facts with too long a one are set aside.
 
-    A day's fact is replaced as a whole, so `raw` must hold all readings of the days it covers.
-    The written rows are checked before anything is committed.
+    A day's fact is replaced as a whole, so `raw` must hold all readings of the days it covers. The
+    written rows are checked before anything is committed, and a second run changes no row.
     """
     with warehouse.change() as draft:
         create_star(draft)
-        upsert_stations(draft, staged(station_dimension(extract), "stations"))
-        upsert_facts(draft, daily_facts(extract, raw, pollutants))
+        merged = with_stored_station(station_dimension(extract), draft.read(LOCATIONS))
+        stations = staged(merged.drop("stored"), "stations")
+        if limit_stations:
+            stations = _cut(draft, stations, STATION_TEXT_LIMITS, CUT_STATION_TEXTS)
+        upsert_stations(draft, stations)
+
+        facts = daily_facts(extract, raw, pollutants)
+        if limit_facts:
+            facts, fits = staged(facts, "facts"), F.length("pollutant") <= FACT_TEXT_LIMITS["pollutant"]
+            draft.overwrite(SET_ASIDE_FACTS, facts.where(~fits))
+            facts = _cut(draft, facts.where(fits), FACT_TEXT_LIMITS, CUT_FACT_TEXTS)
+        loaded = upsert_facts(draft, facts)
         verify_star(draft.read_written(MEASUREMENTS), draft.read(LOCATIONS))
+    return loaded
+
+
+def load_report(stored: Snapshot, loaded: DataFrame) -> DataFrame:
+    """Each station after a load within limits: whether its text was cut, and what facts it has."""
+    cut = stored.read(CUT_STATION_TEXTS).groupBy("location_id").agg(F.lit(True).alias("text_cut"))
+    changes = loaded.groupBy("location_id").agg(
+        F.count_if(F.col("action") == "inserted").alias("facts_added"),
+        F.count_if(F.col("action") == "updated").alias("facts_replaced"),
+    )
+    fine = F.when(F.col("pollutant") == PM25, F.col("value"))
+    per_station = stored.read(MEASUREMENTS).groupBy("location_id")
+    held = per_station.agg(F.count("*").alias("facts"), F.avg(fine).alias("avg_pm25"))
+    defaults = {"text_cut": False, "facts": 0, "facts_added": 0, "facts_replaced": 0}
+    return (
+        stored.read(LOCATIONS)
+        .join(cut, "location_id", "left")
+        .join(held, "location_id", "left")
+        .join(changes, "location_id", "left")
+        .fillna(defaults)
+        .select(*LOCATIONS.columns, *defaults, "avg_pm25")
+    )
 
 
 def import_star(warehouse: Warehouse, facts: DataFrame, stations: DataFrame) -> Warehouse:

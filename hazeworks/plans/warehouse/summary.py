@@ -4,6 +4,9 @@ Once a warehouse has one, every job that changes facts or stations refreshes the
 affects, in the same commit as the change.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,9 @@ MONTHLY_SUMMARY = Table(
     sorted_by=("month", "state", "city"),
 )
 
+# A filter for more months than this would skip little, so then all are read.
+_MAX_FILTERED_MONTHS = 120
+
 
 def store_summary(warehouse: Warehouse) -> None:
     """Compute and store the summary if the warehouse does not keep one yet."""
@@ -59,23 +65,15 @@ def refresh_groups(draft: Draft, groups: DataFrame) -> None:
         return
     cities = groups.select("city", "state").distinct()
     stations = on_equal(draft.read(LOCATIONS), cities, cities.columns, "semi")
-    facts = draft.read(MEASUREMENTS).where(_in_calendar_span(groups))
+    facts = draft.read(MEASUREMENTS).where(in_months_of(groups))
     fresh = on_equal(city_monthly_summary(facts, stations), groups, CITY_MONTH, "semi")
-    kept = on_equal(draft.read(MONTHLY_SUMMARY, partitions), groups, CITY_MONTH, "anti")
-    draft.replace_partitions(MONTHLY_SUMMARY, kept.unionByName(fresh), partitions)
+    draft.replace_rows(MONTHLY_SUMMARY, partitions, groups, fresh)
 
 
-def _in_calendar_span(groups: DataFrame) -> Column:
+def in_months_of(groups: DataFrame) -> Column:
     """A filter on the stored year and month that lets the scan skip the files of other months."""
-    spans = groups.agg(
-        *(
-            F.struct(F.min(name), F.max(name), F.max(F.isnull(name))).alias(name)
-            for name in ("year", "month")
-        )
-    ).first()
-
-    def within(name: str) -> Column:
-        least, greatest, has_null = spans[name]
-        return F.col(name).between(least, greatest) | (F.isnull(name) & F.lit(has_null))
-
-    return within("year") & within("month")
+    months = groups.select("year", "month").distinct().take(_MAX_FILTERED_MONTHS + 1)
+    if len(months) > _MAX_FILTERED_MONTHS:
+        return F.lit(True)
+    matches = (F.col("year").eqNullSafe(y) & F.col("month").eqNullSafe(m) for y, m in months)
+    return reduce(operator.or_, matches)

@@ -16,13 +16,15 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeworks.operators.joins import on_equal
+from hazeworks.operators.joins import is_small, on_equal
 from hazeworks.schemas import Table
+from hazeworks.session import concurrently
 from hazeworks.sources.files import SharedPath
 
 Period = Literal["day", "week", "month"]
@@ -100,9 +102,14 @@ class Draft(Snapshot):
         """Give the stored table a declared column that it lacks. Stored rows read null in it."""
         self._tables[table.name]["columns"].setdefault(name, table.columns[name])
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, binding them to the stored columns by name."""
-        self.replace_partitions(table, rows, [])
+    def order(self, table: Table) -> list[Column]:
+        """The order in which a table's rows are stored."""
+        period = [] if table.dated_by is None else [self.partition(table)]
+        return [*period, *map(F.col, table.sorted_by)]
+
+    def append(self, table: Table, rows: DataFrame, in_order: bool = False) -> None:
+        """Add rows, binding them to the stored columns by name. They are sorted unless `in_order`."""
+        self._replace(table, [], rows if in_order else self._sorted(table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace a table's rows and columns."""
@@ -115,41 +122,67 @@ class Draft(Snapshot):
         `rows` have distinct keys. They are read several times, so stage them first.
         """
         self.create(table)
-        partitions = self.partitions_of(table, rows)
-        if partitions:
-            stored = self.read(table, partitions)
-            kept = on_equal(stored, rows.select(*table.key), table.key, "anti")
-            self.replace_partitions(table, kept.unionByName(table.conform(rows)), partitions)
+        if partitions := self.partitions_of(table, rows):
+            self.replace_rows(table, partitions, rows.select(*table.key), rows)
+
+    def replace_rows(
+        self, table: Table, partitions: Collection[str], leaving: DataFrame, *arriving: DataFrame
+    ) -> None:
+        """Take the rows that match the staged keys `leaving` out of some partitions, and add others.
+
+        Where the keys are few enough to broadcast, the rows that stay are copied from file to file
+        without a shuffle, since they are in order already.
+        """
+        self.create(table)
+        pieces = [self._sorted(table, rows) for rows in arriving]
+        if self._tables[table.name]["folders"].keys() & set(partitions):
+            keys = F.broadcast(leaving) if is_small(leaving) else leaving
+            kept = on_equal(self.read(table, partitions), keys, leaving.columns, "anti")
+            pieces.append(kept if is_small(leaving) else self._sorted(table, kept))
+        self._replace(table, partitions, *pieces)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str]
     ) -> None:
         """Empty the listed partitions, and add `rows` to whichever partitions they belong to."""
-        self.create(table)
-        stored = self._tables[table.name]
-        written = self._write(replace(table, columns=stored["columns"]), rows)
-        for partition in partitions:
-            stored["folders"].pop(partition, None)
-        for partition, folder in written.items():
-            stored["folders"].setdefault(partition, []).append(folder)
+        self._replace(table, partitions, self._sorted(table, rows))
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows of a table that this draft wrote, read back to be checked before the commit."""
         return self._scan(table.name, sorted(self.folders(table.name) - self._inherited_folders))
 
+    def _sorted(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows in ranges of the table's order.
+
+        That splits a large partition evenly over the tasks, and gives each file a narrow span of
+        values, by which a filtered scan can skip it.
+        """
+        order = self.order(table)
+        return rows.repartitionByRange(*order) if order else rows
+
+    def _replace(self, table: Table, partitions: Collection[str], *pieces: DataFrame) -> None:
+        self.create(table)
+        stored = self._tables[table.name]
+        layout = replace(table, columns=stored["columns"])
+        written = concurrently(self.spark, *(partial(self._write, layout, rows) for rows in pieces))
+        for partition in partitions:
+            stored["folders"].pop(partition, None)
+        for folders in written:
+            for partition, folder in folders.items():
+                stored["folders"].setdefault(partition, []).append(folder)
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new folder and return the folder of each partition."""
+        """Write rows to a new folder, with no shuffle, and return the folder of each partition."""
         folder = f"{table.name}/{uuid.uuid4().hex}"
         path = f"{self._root}/{folder}"
         rows = table.conform(rows)
         if table.dated_by is None:
-            (rows.orderBy(*table.sorted_by) if table.sorted_by else rows).write.parquet(path)
+            in_order = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+            in_order.write.parquet(path)
             return {_UNPARTITIONED: folder}
-        # Ranges of the sort order split a large partition evenly over the tasks, and give each
-        # file a narrow span of values, by which a filtered scan can skip it.
         (
             rows.withColumn(_PARTITION, self.partition(table))
-            .orderBy(_PARTITION, *table.sorted_by)
+            .sortWithinPartitions(_PARTITION, *table.sorted_by)
             .write.partitionBy(_PARTITION)
             .parquet(path)
         )

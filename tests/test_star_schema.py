@@ -7,7 +7,7 @@ import pytest
 
 from hazeworks.plans.reports.statements import city_monthly_summary
 from hazeworks.plans.warehouse import constraints, layout, maintenance, sensor_days, star
-from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, store_summary
+from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, in_months_of, store_summary
 from hazeworks.schemas import (
     LOCATIONS,
     LOCATIONS_RAW,
@@ -16,8 +16,10 @@ from hazeworks.schemas import (
     MEASUREMENTS_RAW,
     POLLUTANTS,
 )
+from hazeworks.session import using_settings
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.tables import read_star
+from hazeworks.sources.warehouse import Draft
 from tests import awkward
 from tests.records import fact, line, reading, station
 from tests.support import (
@@ -90,6 +92,60 @@ def test_a_build_that_would_break_a_constraint_commits_nothing(spark, warehouse)
     assert not warehouse.snapshot().has(LOCATIONS)
 
 
+def test_a_build_keeps_known_states_and_loses_no_fact_to_long_text(spark, stocked):
+    name, units = "😀" * 254 + " and more", "u" * 31
+    extract = frame(spark, LOCATIONS_RAW, [line(1, 1, "5", location_name=name, state="nan")])
+    readings = [reading(5, "2024-01-02", 3, units=units), reading(5, "2024-01-02", 4, parameter="p" * 51)]
+    for _ in range(2):
+        star.build_star(stocked, extract, frame(spark, MEASUREMENTS_RAW, readings), POLLUTANTS.empty(spark))
+        stored = stocked.read(LOCATIONS).where("location_id = 1")
+        assert tuples(stored, "location_name", "state") == [(name[:255], "North")]
+        assert tuples(stocked.read(MEASUREMENTS).where("id > 40"), "id", "units") == [(41, units[:30])]
+        assert tuples(stocked.read(star.CUT_STATION_TEXTS)) == [(1, "location_name", name)]
+        assert tuples(stocked.read(star.CUT_FACT_TEXTS), "column", "text") == [("units", units)]
+        assert tuples(stocked.read(star.SET_ASIDE_FACTS), "pollutant", "value") == [("p" * 51, 4.0)]
+
+
+@pytest.fixture
+def fact_writes():
+    """The plans of the rows that are written to the fact table during a test."""
+    plans, write = [], Draft._write
+
+    def recording(draft, table, rows):
+        if table.name == MEASUREMENTS.name:
+            plans.append(physical_plan(rows))
+        return write(draft, table, rows)
+
+    with patch.object(Draft, "_write", recording):
+        yield plans
+
+
+def test_a_first_build_does_not_sort_its_numbered_facts_again(spark, warehouse, fact_writes):
+    build(spark, warehouse, [reading(5, "2024-01-02", 3)])
+    assert len(fact_writes) == 1 and ") Exchange" not in fact_writes[0]
+
+
+def test_facts_that_stay_are_not_shuffled_by_a_merge_or_a_deletion(spark, stocked, fact_writes):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        maintenance.merge_staged_facts(stocked, frame(spark, MEASUREMENT_BATCHES, STAGED))
+        maintenance.delete_delisted(stocked, frame(spark, LOCATIONS_RAW, [line(1, 1)]))
+    rewrites = [plan for plan in fact_writes if f"{stocked.root}/measurements" in plan]
+    assert len(rewrites) == 2 and not any(") Exchange" in plan for plan in rewrites)
+
+
+def test_validation_reads_the_staged_dates_only_and_shuffles_no_fact(spark, stocked):
+    batches = frame(spark, MEASUREMENT_BATCHES, STAGED)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(constraints.stored_keys(batches, stocked.read(MEASUREMENTS)))
+    assert "In(measurement_date, [2024-06-01,2025-01-01])" in plan and ") Exchange" not in plan
+
+
+def test_refreshing_december_and_january_reads_two_months(spark):
+    months = spark.range(24).selectExpr("int(2023 + id / 12) AS year", "int(1 + id % 12) AS month")
+    groups = spark.createDataFrame([(2023, 12), (2024, 1)], months.schema)
+    assert sorted_tuples(months.where(in_months_of(groups))) == [(2023, 12), (2024, 1)]
+
+
 def test_a_merge_survives_a_stop_and_can_be_repeated(spark, stocked):
     batches = frame(spark, MEASUREMENT_BATCHES, STAGED)
     with stopped_at(SharedPath, "rename"):
@@ -214,6 +270,18 @@ def test_late_readings_redo_only_their_days(spark, warehouse):
     assert files_in(warehouse.root) == before
 
 
+def test_rows_that_show_up_at_or_just_before_the_mark_are_taken_in(spark, warehouse):
+    first = [reading(1, "2024-06-01T05:00", 1), reading(2, "2024-06-01T05:00", 1)]
+    sensor_days.catch_up(warehouse, frame(spark, MEASUREMENTS_RAW, first))
+    stragglers = [reading(1, "2024-06-01T04:00", 2, delay_hours=2), reading(1, "2024-06-01T03:00", 6)]
+    raw = frame(spark, MEASUREMENTS_RAW, first + stragglers)
+
+    assert tuples(sensor_days.catch_up(warehouse, raw)) == [(1, date(2024, 6, 1))]
+    days = sorted_tuples(warehouse.read(sensor_days.SENSOR_DAYS), "sensor_id", "readings", "value")
+    assert days == [(1, 3, 3.0), (2, 1, 1.0)]
+    assert sensor_days.catch_up(warehouse, raw).isEmpty()
+
+
 def test_the_layout_keeps_every_value_and_serves_filters(spark, stocked, awkward_dir, tmp_path):
     output = str(tmp_path / "layout")
     layout.write_layout(*read_star(spark, stocked.root), output)
