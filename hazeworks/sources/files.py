@@ -4,6 +4,9 @@ Everything goes through Hadoop's file system client, so HDFS and object stores w
 folders. Table data never passes through here.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -50,6 +53,17 @@ class SharedPath:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def made_for_a_block(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it again when the block ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
+        try:
+            yield
+        finally:
+            self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -6,6 +6,9 @@ They are kept in the shared folder that the cluster names in `spark.checkpoint.d
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from hazeworks.sources.files import SharedPath
 
 _application_folders: WeakKeyDictionary = WeakKeyDictionary()
 _lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +42,20 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage, valid until the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in shared storage, valid until the application or `released` block ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def released(spark: SparkSession) -> Iterator[None]:
+    """Free what a block has staged when it ends, as a job that runs for ever must."""
+    folder = new_folder(spark, "block")
+    earlier = _block_folder.set(folder)
+    try:
+        with SharedPath(spark, folder).made_for_a_block():
+            yield
+    finally:
+        _block_folder.reset(earlier)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Points act in the order of their own times but may land up to two days late, so the recent past can
 still change. Time is split at a horizon behind which no on-time row can land any more. Alerts that
-cleared behind it are final. The points ahead of it are kept, and the recent alerts are worked out
-from them afresh in every batch: they show at once, and are corrected if a late point demands it.
+cleared behind it are final. The recent alerts of a series are worked out afresh from its points
+ahead of the horizon whenever it gets a new one: they show at once, and are corrected if a late point
+demands it. Points are written once, and a series that gets none is left as it is.
 """
 
 import math
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeworks.functions.times import DAY, time_bucket
+from hazeworks.operators.joins import join_lookup
 from hazeworks.operators.rows import union_all
 from hazeworks.operators.runs import latched_spells
 from hazeworks.plans.sensors.health import MAX_DELAY
 from hazeworks.plans.trends.limits import daily_limits
 from hazeworks.schemas import Table
 from hazeworks.session import concurrently
-from hazeworks.sources.scratch import checkpointed, staged
+from hazeworks.sources.scratch import staged
 from hazeworks.sources.warehouse import Draft
 from hazeworks.streaming.arrivals import on_time
 from hazeworks.streaming.output import LandingOrderError, StreamOutput
@@ -38,8 +40,15 @@ _ALERT = {
 FINAL_ALERTS = Table("final_alerts", _ALERT)
 RECENT_ALERTS = Table("recent_alerts", _ALERT)
 
-# What the next batch starts from: the points ahead of the horizon, and the alerts open at it.
-_RECENT_POINTS = Table("recent_points", {**_SERIES, "start": "timestamp", "peak": "double"})
+# What a series is taken up from: the horizon at its last batch, the alert that was open at that
+# horizon, and its points since.
+_SERIES_HORIZONS = Table("series_horizons", {**_SERIES, "horizon": "timestamp"})
+_POINTS = Table(
+    "alert_points",
+    {**_SERIES, "start": "timestamp", "peak": "double"},
+    dated_by="date_from_unix_date(int(floor(unix_seconds(start) / 86400)))",
+    sorted_by=("sensor_id", "start"),
+)
 _OPEN_AT_HORIZON = Table(
     "open_at_horizon",
     {**_SERIES, "start": "timestamp", "signal": "boolean", "points": "bigint", "peak": "double"},
@@ -81,7 +90,7 @@ def _daily_spells(points: DataFrame, pollutants: DataFrame, horizon: Column) ->
 
 
 def _move_horizon(draft: Draft, points: DataFrame) -> Column | None:
-    """The horizon after the newest of these points has landed, or None if none of them is new."""
+    """The horizon after the newest of these points has landed, or None if there are none."""
     earliest, last_landing = points.agg(
         F.unix_seconds(F.min("start")), F.unix_seconds(F.max("landed_at"))
     ).first()
@@ -94,21 +103,37 @@ def _move_horizon(draft: Draft, points: DataFrame) -> Column | None:
     return F.timestamp_seconds(F.lit(draft.notes[_HORIZON]))
 
 
-def _advance(draft: Draft, arrived: DataFrame, pollutants: DataFrame) -> None:
-    for table in (RECENT_ALERTS, _RECENT_POINTS, _OPEN_AT_HORIZON):
+def _unsettled_points(draft: Draft, series: DataFrame) -> DataFrame:
+    """The stored points of some series from their own horizons on, which span two days at most."""
+    horizons = staged(draft.read(_SERIES_HORIZONS).join(series, list(_SERIES), "semi"), "horizons")
+    seconds = F.unix_seconds("horizon")
+    days = horizons.select(F.explode(F.sequence(seconds, seconds + MAX_DELAY + DAY - 1, F.lit(DAY))))
+    periods = draft.partitions_of(_POINTS, days.select(F.timestamp_seconds("col").alias("start")))
+    key = F.struct(*_SERIES).alias("series")
+    stored = draft.read(_POINTS, periods).select("*", key)
+    bounded = join_lookup(stored, horizons.select(key, "horizon"), "series", ["start"])
+    return bounded.where("start >= horizon").select(*_POINTS.columns)
+
+
+def _peaks(points: DataFrame) -> DataFrame:
+    merged = (F.max(name).alias(name) for name in ("peak", "landed_at"))
+    return points.groupBy(*_SERIES, "start").agg(*merged)
+
+
+def _advance(draft: Draft, batch: DataFrame, pollutants: DataFrame) -> None:
+    for table in (RECENT_ALERTS, _SERIES_HORIZONS, _POINTS, _OPEN_AT_HORIZON):
         draft.create(table)
-    points = staged(
-        union_all([draft.read(_RECENT_POINTS), arrived])
-        .groupBy(*_SERIES, "start")
-        .agg(F.max("peak").alias("peak"), F.max("landed_at").alias("landed_at")),
-        "points",
-    )
-    if (horizon := _move_horizon(draft, points)) is None:
+    arrived = staged(_peaks(batch), "points")
+    if (horizon := _move_horizon(draft, arrived)) is None:
         return
+    touched = staged(arrived.select(*_SERIES).distinct(), "series")
+    points = _peaks(union_all([_unsettled_points(draft, touched), arrived]))
+    were_open = draft.read(_OPEN_AT_HORIZON).join(touched, list(_SERIES), "semi")
 
-    spells = checkpointed(
-        union_all([_daily_spells(points, pollutants, horizon), draft.read(_OPEN_AT_HORIZON)])
-    )
+    def renew(table: Table, rows: DataFrame) -> None:
+        draft.replace_rows(table, draft.partitions_of(table, touched), touched, rows)
+
+    spells = staged(union_all([_daily_spells(points, pollutants, horizon), were_open]), "spells")
     alerts = _alert_spells(spells).withColumnsRenamed({"start": "opened_at", "peak": "peak_value"})
     is_final = F.coalesce(F.col("cleared_at") < horizon, F.lit(False))
     behind = F.col("start") < horizon
@@ -116,9 +141,10 @@ def _advance(draft: Draft, arrived: DataFrame, pollutants: DataFrame) -> None:
     concurrently(
         draft.spark,
         lambda: draft.append(FINAL_ALERTS, alerts.where(is_final)),
-        lambda: draft.overwrite(RECENT_ALERTS, alerts.where(~is_final)),
-        lambda: draft.overwrite(_OPEN_AT_HORIZON, open_at_horizon),
-        lambda: draft.overwrite(_RECENT_POINTS, points.where(~behind)),
+        lambda: draft.append(_POINTS, arrived.where(~behind)),
+        lambda: renew(RECENT_ALERTS, alerts.where(~is_final)),
+        lambda: renew(_OPEN_AT_HORIZON, open_at_horizon),
+        lambda: renew(_SERIES_HORIZONS, touched.withColumn("horizon", horizon)),
     )
 
 
@@ -130,7 +156,7 @@ def watch_limits(
         on_time(raw)
         .where(F.col("value") >= 0)
         .withColumnsRenamed({"parameter": "pollutant", "datetime_utc": "start", "value": "peak"})
-        .select(*_RECENT_POINTS.columns, "landed_at")
+        .select(*_POINTS.columns, "landed_at")
     )
     query = output.commit_each_batch(
         FINAL_ALERTS, points, lambda draft, arrived: _advance(draft, arrived, pollutants)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from hazeworks.functions.numbers import parse_number
 from hazeworks.functions.text import names_that_hold
 from hazeworks.functions.times import parse_instant
+from hazeworks.operators.joins import hot_keys, join_salted
 from hazeworks.operators.rows import drop_repeats_within_tasks, with_computed
 from hazeworks.plans.sensors.health import MAX_DELAY, timing_faults
 from hazeworks.plans.transform.cleaning import clean_stations, sensor_links
 from hazeworks.sources.files import SharedPath
-from hazeworks.sources.scratch import new_folder
+from hazeworks.sources.scratch import new_folder, staged
 
-# A static side with up to this much Parquet is broadcast. A larger one is salted and shuffled.
+# A static side with up to this much Parquet is broadcast. A larger one is shuffled.
 MAX_BROADCAST_BYTES = 8 * 2**20
-SALTS = 32
 
 
 def _with_fields(raw: DataFrame) -> DataFrame:
@@ -61,22 +61,26 @@ def first_arrivals(readings: DataFrame, *also_by: str) -> DataFrame:
 class StationLinks:
     """The stations of each sensor, prepared once to be joined to every micro-batch.
 
-    Spark does not split hot keys inside a stateful stream, so this is done here.
+    Spark does not split hot keys inside a stateful stream, so this is done here, for the sensors
+    that are hot among the readings that have `landed` when the job starts.
     """
 
-    def __init__(self, extract: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(
+        self, extract: DataFrame, landed: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ):
         spark = extract.sparkSession
         columns = ("sensor_id", "location_id", "location_name", "locality", "state")
         links = sensor_links(clean_stations(extract)).select(*columns)
         path = new_folder(spark, "links")
         links.write.parquet(path)
         self._links = spark.read.schema(links.schema).parquet(path)
-        self._is_small = SharedPath(spark, path).size() <= max_broadcast_bytes
+        self._hot = None
+        if SharedPath(spark, path).size() > max_broadcast_bytes:
+            self._hot = staged(hot_keys(landed, "sensor_id"), "hot-sensors")
 
     def attach(self, readings: DataFrame, how: str = "inner") -> DataFrame:
         """One row per reading and station of its sensor."""
-        if self._is_small:
+        if self._hot is None:
             return readings.join(F.broadcast(self._links), "sensor_id", how)
-        salted = readings.withColumn("salt", F.pmod(F.hash("datetime_utc", "value"), SALTS))
-        copies = self._links.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
-        return salted.join(copies.hint("merge"), ["sensor_id", "salt"], how).drop("salt")
+        salt_by = ["datetime_utc", "value"]
+        return join_salted(readings, self._links, "sensor_id", salt_by, how, self._hot)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeworks.operators.joins import as_lookup
 from hazeworks.plans.ingest.pages import page_records, parse_replies
 from hazeworks.plans.ingest.records import READING_RECORD, reading_columns
 from hazeworks.plans.sensors.series import utc_readings
 from hazeworks.plans.warehouse.constraints import REJECTED_FACTS, breaks_a_rule, check_rows
 from hazeworks.plans.warehouse.sensor_days import SENSOR_DAYS, take_in
 from hazeworks.schemas import FACT_COLUMNS, MEASUREMENT_PAGES, MEASUREMENTS, Table
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import staged
 from hazeworks.sources.warehouse import Draft
 from hazeworks.streaming.output import StreamOutput
 
@@ -56,7 +57,7 @@ def flatten_pages(pages: DataFrame, output: StreamOutput) -> list[StreamingQuery
     reason = F.when(F.col("status") == 200, "malformed").otherwise("failed")
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        replies = checkpointed(batch)
+        replies = staged(batch, "replies")
         records = page_records(replies).select("response_id", "position", *reading_columns())
         draft.append(PAGE_READINGS, records)
         draft.append(FAILED_REPLIES, replies.where(failed).withColumn("reason", reason))
@@ -82,12 +83,13 @@ def upsert_facts(
     values = [name for name in FACT_COLUMNS if name not in NEWEST_FACTS.key]
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        checked = checkpointed(check_rows(batch, stations))
+        checked = staged(check_rows(batch, stations), "checked")
         draft.append(REJECTED_FACTS, checked.where(breaks_a_rule()))
         valid = checked.where(~breaks_a_rule()).withColumn("versions", F.lit(1))
-        periods = draft.partitions_of(NEWEST_FACTS, valid)
+        keys, periods = valid.select(*NEWEST_FACTS.key), draft.partitions_of(NEWEST_FACTS, valid)
         merged = (
             draft.read(NEWEST_FACTS, periods)
+            .join(as_lookup(keys), keys.columns, "semi")
             .unionByName(NEWEST_FACTS.conform(valid))
             .groupBy(*NEWEST_FACTS.key)
             .agg(
@@ -96,7 +98,7 @@ def upsert_facts(
             )
             .select(*NEWEST_FACTS.key, "newest.*", "versions")
         )
-        draft.replace_partitions(NEWEST_FACTS, merged, periods)
+        draft.replace_rows(NEWEST_FACTS, periods, keys, merged)
 
     return [output.commit_each_batch(NEWEST_FACTS, batches, merge)]
 

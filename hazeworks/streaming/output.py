@@ -8,11 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hazeworks.schemas import Table
 from hazeworks.session import using_settings
 from hazeworks.sources.files import SharedPath
-from hazeworks.sources.scratch import checkpointed
+from hazeworks.sources.scratch import released, staged
 from hazeworks.sources.tables import read_table, table_path
 from hazeworks.sources.warehouse import Draft, Period, Warehouse
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A file of this name in a checkpoint says that its query has lost rows.
+_LOSS_NOTE = "lost-rows"
 
 # Used where the session sets nothing else. RocksDB keeps state on disk instead of the heap. No
 # result here waits for the watermark, so batches without data are not needed.
@@ -35,13 +39,22 @@ class StreamOutput:
     With an `interval` such as '1 minute', queries keep running and look for data that often.
     Without one they work through what has landed and stop. A batch rewrites the periods that it
     touches, so days suit a live feed and months a backfill.
+
+    The first start fixes the number of `state_partitions` for good, so give as many as the feed will
+    ever need. The default is the session's shuffle partitions if it sets any, else one per core.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, interval: str | None = None, period: Period = "month"
+        self,
+        spark: SparkSession,
+        root: str,
+        interval: str | None = None,
+        period: Period = "day",
+        state_partitions: int | None = None,
     ):
         self.spark = spark
         self.warehouse = Warehouse(spark, root, period)
+        self._state_partitions = state_partitions
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def append(self, table: Table, stream: DataFrame) -> StreamingQuery:
@@ -54,7 +67,7 @@ class StreamOutput:
         """Keep a table equal to a streaming aggregate by merging the rows that change."""
 
         def merge(draft: Draft, changed: DataFrame) -> None:
-            draft.upsert(table, checkpointed(changed))
+            draft.upsert(table, staged(changed, "changes"))
 
         return self.commit_each_batch(table, stream, merge, "update")
 
@@ -68,7 +81,7 @@ class StreamOutput:
         """Let `apply` change `table`, and any others, for each micro-batch.
 
         The batch's number is committed with its changes, so a batch that Spark delivers again
-        after a failure is recognised and skipped.
+        after a failure is recognised and skipped. What `apply` stages is freed after each batch.
         """
         note = f"{table.name}.last_batch"
         # Spark turns adaptive execution off inside a stream. The batch jobs in `apply` want it.
@@ -78,7 +91,8 @@ class StreamOutput:
             with using_settings(batch.sparkSession, adaptive), self.warehouse.change() as draft:
                 if batch_number > draft.notes.get(note, -1):
                     draft.create(table)
-                    apply(draft, batch)
+                    with released(self.spark):
+                        apply(draft, batch)
                     draft.notes[note] = batch_number
                 else:
                     # It must still be computed, for Spark to save the state that follows from it.
@@ -96,11 +110,16 @@ class StreamOutput:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         one_per_core = str(self.spark.sparkContext.defaultParallelism)
-        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": one_per_core}
+        defaults = {**_STREAM_DEFAULTS, _PARTITIONS: one_per_core}
         settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        if self._state_partitions:
+            settings[_PARTITIONS] = str(self._state_partitions)
         checkpoint = f"{self.warehouse.root}/_checkpoints/{name}"
+        if (loss := SharedPath(self.spark, checkpoint) / _LOSS_NOTE).exists():
+            raise LandingOrderError(loss.read_text())
         with using_settings(self.spark, settings):
-            return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
+            named = writer.queryName(checkpoint).trigger(**self._trigger)
+            return named.start(checkpointLocation=checkpoint)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -119,5 +138,8 @@ def _has_ended(query: StreamingQuery) -> bool:
     # Only on-time rows reach a watermark here, and Spark would drop them without a word.
     steps = (step for batch in query.recentProgress for step in batch.stateOperators)
     if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
-        raise LandingOrderError(f"{dropped} on-time rows arrived behind the watermark")
+        # The batch is committed by now. The note keeps a restart from carrying on without them.
+        message = f"{dropped} on-time rows arrived behind the watermark"
+        (SharedPath(SparkSession.active(), query.name) / _LOSS_NOTE).write_text(message)
+        raise LandingOrderError(message)
     return ended

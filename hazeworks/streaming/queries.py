@@ -16,7 +16,7 @@ from hazeworks.schemas import (
     Table,
 )
 from hazeworks.sources.scratch import new_folder
-from hazeworks.sources.tables import read_table, table_path
+from hazeworks.sources.tables import read_table, read_tables, table_path
 from hazeworks.streaming import alerts, loads, readings
 from hazeworks.streaming.arrivals import StationLinks
 from hazeworks.streaming.landing import read_stream, replay_readings
@@ -43,7 +43,7 @@ def _in_landing_order(
 
 
 def _links(spark: SparkSession, data_dir: str) -> StationLinks:
-    return StationLinks(read_table(spark, data_dir, LOCATIONS_RAW))
+    return StationLinks(*read_tables(spark, data_dir, LOCATIONS_RAW, MEASUREMENTS_RAW))
 
 
 def stream_page_readings(spark: SparkSession, data_dir: str) -> DataFrame:

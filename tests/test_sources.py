@@ -33,7 +33,7 @@ def test_csv_text_survives_for_spark_and_for_other_readers(spark, tmp_path):
     csv.write_csv(rows.limit(1), path)
     csv.write_csv(rows, path)
     assert [record["text"] for record in csv_records(path)] == TRICKY_TEXTS
-    assert [text for _, text in sorted_tuples(csv.read_csv(spark, path))] == TRICKY_TEXTS
+    assert [row[1] for row in sorted_tuples(csv.read_csv(spark, path))] == TRICKY_TEXTS
 
 
 @pytest.mark.parametrize("text", ["one,line", "two\nlines"])
@@ -51,6 +51,33 @@ def test_records_are_the_same_from_files_and_from_texts(spark, tmp_path, text):
         assert [row[0].strip() for row in found if row[0]] == ["short,record", "1,2,3,4"]
 
 
+@pytest.mark.parametrize(
+    ("content", "records"),
+    [
+        ("a,b\r\n1,2\n3,4\n5,6\r\n", [("1", "2"), ("3", "4"), ("5", "6")]),
+        ('a,b\n1,2\r\n   \r\n\r\n3,"4"\r\n', [("1", "2"), "   ", ("3", "4")]),
+        ('\na,b\r\n"1\r\n\n,",2\n"""",\r\na,b', [("1\r\n\n,", "2"), ('"', ""), ("a", "b")]),
+    ],
+    ids=["mixed line ends", "line of spaces", "quoted line breaks"],
+)
+@pytest.mark.parametrize("copies", [1, 64])
+def test_the_number_of_files_does_not_change_their_records(spark, tmp_path, content, records, copies):
+    for number in range(copies):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    found = csv.records_in_files(spark, str(tmp_path), "ab").orderBy("file_id", "record_no")
+    assert [row[0] or row[1:] for row in tuples(found, "malformed", *"ab")] == records * copies
+    assert csv.read_csv(spark, str(tmp_path)).count() == len(records) * copies
+
+
+def test_a_file_with_line_breaks_in_fields_is_split_over_tasks_too(spark, tmp_path):
+    fields = ['say ""hi"",\n' * (number % 7) ** 3 for number in range(60)]
+    path = tmp_path / "one.csv"
+    path.write_text("n,text\n" + "".join(f'{n},"{field}"\n' for n, field in enumerate(fields)))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        found = csv.records_in_files(spark, str(path), ["text"]).orderBy("file_id", "record_no")
+        assert tuples(found, "text") == [(field.replace('""', '"'),) for field in fields]
+
+
 def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path):
     path, ids = tmp_path / "one.csv", [str(number) for number in range(3000)]
     path.write_text("\n".join(["location_id", *ids]))
@@ -84,7 +111,7 @@ def test_a_csv_extract_binds_by_name_and_is_numbered_in_file_order(spark, tmp_pa
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n")
     (tmp_path / "b.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="different headers"):
         csv.read_csv(spark, str(tmp_path)).collect()
 
 
@@ -125,6 +152,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch.shared_folder(cluster)
 
 
+def test_what_a_block_stages_is_freed_when_it_ends(spark):
+    kept = scratch.staged(spark.range(3), "kept")
+    with scratch.released(spark):
+        (file,) = scratch.staged(spark.range(1, numPartitions=1), "passing").inputFiles()
+    assert not SharedPath(spark, file).exists() and kept.count() == 3
+
+
 def test_settings_are_put_back(spark):
     with using_settings(spark, {"spark.sql.shuffle.partitions": "2", "made.up": "1"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
@@ -164,7 +198,7 @@ def test_the_first_commit_fixes_the_period(spark, tmp_path, period, partitions):
     with Warehouse(spark, str(tmp_path)).change() as draft:
         draft.append(NUMBERS, numbers(spark, "old", 0, 1, 9))
         draft.upsert(NUMBERS, numbers(spark, "new", 1))
-    assert len(draft.folders()) == partitions
+    assert len({folder.rpartition("=")[2] for folder in draft.folders()}) == partitions
     assert dict(tuples(draft.read(NUMBERS))) == {0: "old", 1: "new", 9: "old"}
 
 

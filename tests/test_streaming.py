@@ -2,11 +2,14 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hazeworks.catalog import QUERIES, equivalent_sql
+from hazeworks.operators.joins import hot_keys
 from hazeworks.plans.warehouse.constraints import REJECTED_FACTS
 from hazeworks.plans.warehouse.sensor_days import SENSOR_DAYS
 from hazeworks.schemas import (
@@ -18,6 +21,7 @@ from hazeworks.schemas import (
     POLLUTANTS,
 )
 from hazeworks.session import using_settings
+from hazeworks.sources import scratch
 from hazeworks.sources.tables import read_table, table_path
 from hazeworks.sources.warehouse import Draft
 from hazeworks.streaming import alerts, loads, readings
@@ -77,6 +81,10 @@ def deliver_in_three(spark, data_dir, source, landing, output, start):
         await_all(start(read_stream(spark, str(landing), source)))
 
 
+def links_of(spark, *lines):
+    return StationLinks(frame(spark, LOCATIONS_RAW, lines), MEASUREMENTS_RAW.empty(spark))
+
+
 def land(spark, landing, *records):
     name = len(list(landing.iterdir()))
     write_records(landing / f"{name}.parquet", MEASUREMENTS_RAW, records)
@@ -146,7 +154,8 @@ def replay_with_repeats(spark, data_dir, output, start):
     ids=["clean", "cities", "pairs"],
 )
 def test_watermarks_and_salting_lose_no_on_time_row(spark, awkward_dir, output, name, job, table):
-    links = StationLinks(read_table(spark, awkward_dir, LOCATIONS_RAW), max_broadcast_bytes=0)
+    landed = frame(spark, MEASUREMENTS_RAW, awkward.tables()["measurements_raw"][:1])
+    links = StationLinks(read_table(spark, awkward_dir, LOCATIONS_RAW), landed, max_broadcast_bytes=0)
     replay_with_repeats(spark, awkward_dir, output, lambda raw: job(raw, links, output))
     assert_same_rows(output.read(table), expected(name, awkward_dir))
 
@@ -176,7 +185,7 @@ def test_an_alert_shows_at_once_and_is_corrected_by_a_late_point(spark, landing,
 
 
 def test_a_row_exactly_two_days_late_is_on_time_and_others_are_set_aside(spark, landing, output):
-    links = StationLinks(frame(spark, LOCATIONS_RAW, [line(1, 9, "1")]))
+    links = links_of(spark, line(1, 9, "1"))
     first = [reading(1, "2024-01-03", 1, delay_hours=0), reading(1, "2031-01-01", 2, -61_000)]
     second = [
         reading(1, "2024-01-01", 3, delay_hours=48),
@@ -199,7 +208,7 @@ def test_a_row_exactly_two_days_late_is_on_time_and_others_are_set_aside(spark,
     "job", [readings.clean_readings, readings.track_city_windows, readings.pair_particles]
 )
 def test_every_stateful_step_forgets_old_rows(spark, landing, output, job):
-    links = StationLinks(frame(spark, LOCATIONS_RAW, [line(1, 9, "1;2")]))
+    links = links_of(spark, line(1, 9, "1;2"))
     for week in range(3):
         time = (utc("2024-01-01") + timedelta(weeks=week)).isoformat()
         pair = reading(1, time, 5), reading(2, time, 9, parameter="pm10")
@@ -214,11 +223,60 @@ def test_files_out_of_landing_order_are_an_error_and_not_a_silent_loss(spark, la
     if job is alerts.watch_limits:
         static = frame(spark, POLLUTANTS, awkward.pollutants())
     else:
-        static = StationLinks(LOCATIONS_RAW.empty(spark))
+        static = links_of(spark)
     for time in ("2024-06-01", "2024-06-02"):
         await_all(job(land(spark, landing, reading(1, time, 5)), static, output))
-    with pytest.raises(Exception, match="rows arrived behind"):
-        await_all(job(land(spark, landing, reading(1, "2024-01-01", 5)), static, output))
+    disordered = land(spark, landing, reading(1, "2024-01-01", 5))
+    for _ in ("first run", "restart"):
+        with pytest.raises(Exception, match="rows arrived behind"):
+            await_all(job(disordered, static, output))
+
+
+def test_only_the_links_of_a_hot_sensor_are_copied(spark):
+    extract = frame(spark, LOCATIONS_RAW, [line(n, n, str(n)) for n in range(100)])
+    landed = frame(spark, MEASUREMENTS_RAW, [reading(n * (n < 100), "2024-01-01", n) for n in range(300)])
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+        joined = StationLinks(extract, landed, max_broadcast_bytes=0).attach(landed)
+        assert len(set(tuples(joined.select(F.spark_partition_id(), "sensor_id")))) == 99 + 8
+        assert tuples(hot_keys(landed, "sensor_id"), "sensor_id") == [(0,)]
+
+
+def test_a_batch_of_one_day_rewrites_one_day(spark, landing, output):
+    month = [reading(1, f"2024-01-{day:02}", day) for day in range(1, 6)]
+    await_all(loads.roll_up_days(land(spark, landing, *month), output))
+    before = output.warehouse.snapshot().folders()
+    await_all(loads.roll_up_days(land(spark, landing, reading(2, "2024-01-03", 1)), output))
+    assert {folder[-10:] for folder in output.warehouse.snapshot().folders() ^ before} == {"2024-01-03"}
+
+
+def test_alerts_are_redone_only_for_the_series_that_got_a_point(spark, landing, output):
+    limits, redone = frame(spark, POLLUTANTS, awkward.pollutants()), []
+    daily_spells = alerts._daily_spells
+
+    def recording(points, *others):
+        redone.append(sorted_tuples(points, "sensor_id"))
+        return daily_spells(points, *others)
+
+    with patch.object(alerts, "_daily_spells", recording):
+        for sensor, time in [(1, "2024-01-01"), (2, "2024-01-02"), (2, "2024-03-01"), (1, "2024-03-01")]:
+            await_all(alerts.watch_limits(land(spark, landing, reading(sensor, time, 70)), limits, output))
+    assert redone == [[(1,)], [(2,)], [(2,), (2,)], [(1,), (1,)]]
+    assert sorted_tuples(alerts.read_alerts(output), "sensor_id", "points") == [(1, 2), (2, 2)]
+
+
+def test_scratch_space_stays_level_over_many_batches(spark, landing, output):
+    scratch_root = Path(scratch.new_folder(spark, "any").removeprefix("file:")).parent
+    before, held = set(scratch_root.iterdir()), []
+
+    def store(draft, batch):
+        draft.append(MEASUREMENTS_RAW, scratch.staged(batch, "batch"))
+        held.append(len(set(scratch_root.iterdir()) - before))
+
+    for number in range(20):
+        land(spark, landing, reading(1, "2024-01-01", number))
+    one_by_one = spark.readStream.schema(MEASUREMENTS_RAW.ddl).option("maxFilesPerTrigger", 1)
+    await_all([output.commit_each_batch(MEASUREMENTS_RAW, one_by_one.parquet(str(landing)), store)])
+    assert held == [1] * 20 and output.read(MEASUREMENTS_RAW).count() == 20
 
 
 def test_a_batch_that_fails_halfway_is_redone_whole(spark, landing, output):
