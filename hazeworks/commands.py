@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeworks import schemas
 from hazeworks.catalog import QUERIES
 from hazeworks.operators.rows import union_all
-from hazeworks.plans.ingest import extracts, selection
+from hazeworks.plans.ingest import backfill, extracts, payloads, selection
 from hazeworks.plans.models import lines, next_day, site_kinds, source_factors
 from hazeworks.plans.refresh.stages import STAGES, Refresh
 from hazeworks.plans.reports import publishing
@@ -183,6 +183,28 @@ def trial_extract(
     sizes.orderBy("position").show(extracts.TRIAL_SENSORS)
 
 
+@_command
+def archive_records(spark: SparkSession, landed: str, archive: str) -> None:
+    """Add the whole records of a folder's page tables to a JSON archive, each page only once."""
+    payloads.archive_records(spark, payloads.read_sources(spark, landed), archive)
+
+
+@_command
+def plan_backfill(
+    spark: SparkSession,
+    pages: str,
+    stations: str,
+    warehouse: str,
+    output: str,
+    start: datetime = selection.WINDOW_START,
+    end: datetime = selection.WINDOW_END,
+) -> None:
+    """List the dates to download for the sensors of some sensor pages: those without facts."""
+    replies = read_parquet(spark, pages, schemas.SENSOR_PAGES)
+    extract, facts = _station_extract(spark, stations), read_star(spark, warehouse)[0]
+    backfill.plan_backfill(replies, extract, facts, output, start.date(), end.date())
+
+
 @_command
 def enrich_states(
     spark: SparkSession,
@@ -254,7 +276,10 @@ def load_database(
 def build_star(
     spark: SparkSession, stations: str, readings: str, warehouse: str, pollutants: str | None = None
 ) -> None:
-    """Create or update the station dimension and the daily facts from the extracts."""
+    """Create or update the station dimension and the daily facts from the extracts.
+
+    Texts are cut to the warehouse's limits, and reported in full in tables beside the star.
+    """
     labels = _lookup(spark, pollutants, schemas.POLLUTANTS)
     star.build_star(Warehouse(spark, warehouse), *read_extracts(spark, stations, readings), labels)
 
@@ -368,6 +393,7 @@ def stream(
     lookup: str | None = None,
     interval: str | None = None,
     period: Period = "day",
+    state_partitions: int = 0,
 ) -> None:
     """Run a streaming job on a landing folder, until it has caught up or at an interval.
 
@@ -376,10 +402,11 @@ def stream(
     """
     sources = {"pages": schemas.MEASUREMENT_PAGES, "facts": schemas.MEASUREMENT_BATCHES}
     rows = read_stream(spark, landing, sources.get(job, schemas.MEASUREMENTS_RAW))
-    results = StreamOutput(spark, output, interval, period)
+    results = StreamOutput(spark, output, interval, period, state_partitions)
 
     def links() -> StationLinks:
-        return StationLinks(_station_extract(spark, _needed(lookup, "lookup")))
+        landed = spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+        return StationLinks(_station_extract(spark, _needed(lookup, "lookup")), landed)
 
     match job:
         case "pages":

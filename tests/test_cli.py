@@ -46,6 +46,8 @@ def test_from_pages_to_published_reports_by_way_of_csv(spark, run, tmp_path):
     run("load-flat --files OUT/clean/clean_readings.csv --warehouse OUT/house")
     run(f"load-database --files OUT/clean/clean_readings.csv --url {url}")
     run(f"build-star {extracts} --pollutants IN/pollutants.parquet --warehouse OUT/house")
+    run(f"plan-backfill --pages IN/sensor_pages.parquet {stations} --warehouse OUT/house --output OUT/")
+    run("archive-records --landed IN/ --archive OUT/archive")
     run("publish --warehouse OUT/house --output OUT/reports")
     run("sql --statement 'SELECT * FROM kpi_cards' --warehouse OUT/reports --output OUT/kpi.csv")
     run("query --name kpi_date_range --data OUT/house --output OUT/dates.csv")
@@ -54,6 +56,7 @@ def test_from_pages_to_published_reports_by_way_of_csv(spark, run, tmp_path):
     assert Warehouse(spark, f"{tmp_path}/house").read("flat_readings").count() == clean_rows > 0
     assert spark.read.jdbc(url, "flat_readings").count() == clean_rows
     assert Warehouse(spark, f"{tmp_path}/reports").read("flat_fact_view").count() > 0
+    assert csv_records(tmp_path / "backfill_requests.csv") and files_in(tmp_path / "archive")
     for result in ("dates.csv", "kpi.csv"):
         assert csv_records(tmp_path / result)[0]["earliest_date"] == "2025-01-01"
 
