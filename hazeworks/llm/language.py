@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from hazeworks.llm import arrays, training
 from hazeworks.llm.texts import is_letter, map_texts, ngram_buckets, spaced_words
 from hazeworks.llm.training import SPARSE_ROW, SparseRows
-from hazeworks.sources.scratch import staged
 
 UNDETERMINED = "und"
 
@@ -111,9 +110,8 @@ class LanguageModel:
         return languages, scores
 
 
-def _balanced_sample(docs: DataFrame, limit: int) -> DataFrame:
+def _balanced_sample(marks: DataFrame, limit: int) -> DataFrame:
     """Up to an equal share of `limit` documents per language, so that rare ones are learned too."""
-    marks = staged(training.agreed_labels(docs, "lang"), "languages")
     sizes = dict(marks.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > min(MAX_LANGUAGES, limit):
         raise ValueError(f"There are more than {min(MAX_LANGUAGES, limit)} values of lang.")
@@ -121,7 +119,7 @@ def _balanced_sample(docs: DataFrame, limit: int) -> DataFrame:
     rates = [training.sampling_rate(quota, size) for size in sizes.values()]
     rate = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(rates))[F.col("label")]
     place = F.row_number().over(Window.partitionBy("label").orderBy(training.draw("doc_id")))
-    thinned = marks.where(training.draw("doc_id") < rate)
+    thinned = marks.where(training.draw("doc_id") < rate).distinct()
     return thinned.withColumn("place", place).where(F.col("place") <= quota).drop("place")
 
 
@@ -133,11 +131,13 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn `lang` from the `text` of at most `max_examples` documents.
 
-    Rows without an id, a language or a letter are not learned from, nor are ids that are given two
-    languages. A repeated row counts once. With nothing to learn from, every text is `und`.
+    Rows without an id, a language or a letter are not learned from, and a repeated row counts
+    once. With nothing to learn from, every text is `und`.
     """
-    lettered = docs.select("doc_id", "text", "lang").where(F.col("text").rlike(r"\p{L}"))
-    examples = training.texts_of(lettered, _balanced_sample(lettered, max_examples))
+    usable = docs.select("doc_id", "text", F.col("lang").alias("label")).dropna()
+    usable = usable.where(F.col("text").rlike(r"\p{L}"))
+    sample = _balanced_sample(usable.drop("text"), max_examples)
+    examples = training.texts_of(usable, sample, sample.columns)
     profile = map_texts("text", lambda texts: ngram_profiles(texts).to_arrow(), SPARSE_ROW)
     table = examples.select("doc_id", "label", profile.alias("row")).toArrow().sort_by("doc_id")
     rows, labels = SparseRows.from_arrow(table["row"]), table["label"].to_numpy()

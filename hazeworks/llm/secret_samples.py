@@ -65,7 +65,7 @@ def labelled_samples(docs: DataFrame, size: int = 20_000, max_documents: int = 1
     words = [F.lit(word) for word in CODE_WORDS]
     coded = numbers.select(F.concat_ws(" ", *(_one_of(words, "id", F.lit(n)) for n in range(3))))
 
-    chosen = bounded_sample(docs.select("doc_id").distinct(), "doc_id", max_documents)
+    chosen = bounded_sample(docs.select("doc_id"), "doc_id", max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,40}(?: [A-Za-z]{2,40}){2}\b"), 0)
     phrases = staged(texts.select(F.explode(found).alias("phrase")).distinct(), "phrases")

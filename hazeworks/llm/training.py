@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeworks.llm import arrays
+from hazeworks.sources.scratch import staged
 
 SPARSE_ROW = "struct<columns: array<int>, values: array<float>>"
 
@@ -34,28 +35,28 @@ def sampling_rate(wanted: int, available: int) -> float:
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most `limit` rows, chosen by a hash of `key` whatever the partitioning."""
+    """At most `limit` distinct rows, chosen by a hash of `key` whatever the partitioning."""
     thinned = rows.where(draw(key) < sampling_rate(limit, rows.count()))
-    return thinned.orderBy(draw(key), key).limit(limit)
+    return thinned.distinct().orderBy(draw(key), key).limit(limit)
 
 
-def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
-    """One `label` per `doc_id`. Ids that are null, unlabelled or labelled both ways have none."""
-    spread = labels.groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other"))
-    return spread.where("doc_id IS NOT NULL AND label = other").drop("other")
-
-
-def texts_of(docs: DataFrame, sample: DataFrame) -> DataFrame:
+def texts_of(docs: DataFrame, sample: DataFrame, on: list[str]) -> DataFrame:
     """One `text` for each `doc_id` and `label` of a bounded sample."""
-    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    found = docs.select(*on, "text").join(F.broadcast(sample), on)
     return found.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """`doc_id`, `label` and `text` of at most `limit` documents that `labels` marks 0 or 1."""
-    marks = agreed_labels(labels.where(F.col(label).isin(0, 1)), label)
-    present = marks.join(docs.select("doc_id").distinct(), "doc_id")
-    return texts_of(docs, bounded_sample(present, "doc_id", limit))
+    """`doc_id`, `label` and `text` of at most `limit` documents marked 0 or 1, but not both."""
+    marks = (
+        labels.where(F.col(label).isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.min(label).alias("label"), F.max(label).alias("other"))
+        .where("label = other")
+        .drop("other")
+    )
+    present = staged(marks.join(docs.select("doc_id").distinct(), "doc_id"), "labels")
+    return texts_of(docs, bounded_sample(present, "doc_id", limit), ["doc_id"])
 
 
 class SparseRows(NamedTuple):
