@@ -89,17 +89,17 @@ def fit_profiles(
     tolerance: float = 1e-3,
     max_passes: int = 50,
 ) -> np.ndarray:
-    """Improve the profiles in `start` until a pass lowers the error by less than `tolerance` of it.
+    """Improve the profiles in `start` until a pass changes them or the error by under `tolerance`.
 
     Each profile has one entry per column and sums to 1. `rows` should be checkpointed. If the
     passes run out first, the profiles come with a warning.
     """
     profiles, earlier_error = start, np.inf
     for _ in range(max_passes):
-        profiles, error = _improve(rows, columns, profiles)
-        if earlier_error - error <= tolerance * error:
-            return profiles
-        earlier_error = error
+        improved, error = _improve(rows, columns, profiles)
+        if earlier_error - error <= tolerance * error or abs(improved - profiles).max() < tolerance:
+            return improved
+        profiles, earlier_error = improved, error
     warnings.warn(f"The profiles had not settled after {max_passes} passes.", stacklevel=2)
     return profiles
 

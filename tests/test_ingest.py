@@ -49,8 +49,7 @@ def test_stations_are_exported_flat_and_archived_nested(spark, tmp_path):
         ("9", "3;1;3", ";co;pm25"),
         ("4", "", ""),
     ]
-    archived = json_records(tmp_path / "locations_raw.json")
-    assert [(r["name"], r["country"]["code"]) for r in archived] == [("Mühle", "IN"), (None, "IN")]
+    assert json_records(tmp_path / "locations_raw.json") == [first, station_record(4)]
 
 
 def test_nothing_is_written_when_no_record_is_kept(spark, tmp_path):
