@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # The tasks' code travels with them, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Where a row has too few cells to tell the profiles apart, this picks the smallest weights that fit.
+# Where a row has too few cells to tell profiles apart, this picks the smallest weights that fit.
 _RIDGE = 1e-7
 
 

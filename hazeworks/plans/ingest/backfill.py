@@ -41,7 +41,9 @@ def missing_ranges(sensors: DataFrame, facts: DataFrame, first: date, last: date
 
     def between(earlier: Column, later: Column) -> Column:
         days = (F.date_diff(later, earlier) - 1).cast("bigint")
-        return F.struct((earlier + 1).alias("date_from"), (later - 1).alias("date_to"), days.alias("days"))
+        return F.struct(
+            (earlier + 1).alias("date_from"), (later - 1).alias("date_to"), days.alias("days")
+        )
 
     before, after = F.col("before"), F.col("after")
     dates = F.filter(F.coalesce("held", F.array()), lambda day: (day > before) & (day < after))

@@ -71,10 +71,14 @@ def sensors_by_station(kept: DataFrame) -> DataFrame:
     return lines.orderBy(*place).select("line")
 
 
-def kept_sensor_pages(replies: DataFrame, stations: DataFrame, denied: Collection[int]) -> DataFrame:
+def kept_sensor_pages(
+    replies: DataFrame, stations: DataFrame, denied: Collection[int]
+) -> DataFrame:
     """The kept pages of the known stations that are not denied, with the station's `first_line`."""
     wanted = selection.known_stations(stations, denied).where(~F.col("denied"))
-    return join_dimension(kept_pages(replies), wanted, "location_id", ["response_id"], counted=replies)
+    return join_dimension(
+        kept_pages(replies), wanted, "location_id", ["response_id"], counted=replies
+    )
 
 
 def sensor_catalogue(kept: DataFrame) -> DataFrame:

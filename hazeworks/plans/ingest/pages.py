@@ -29,7 +29,7 @@ def parse_replies(pages: DataFrame, record: str) -> DataFrame:
 
 
 def with_whole_records(replies: DataFrame) -> DataFrame:
-    """Give each parsed record the field `json`: all of it as JSON text, undeclared keys included."""
+    """Give each parsed record the field `json`: all of it as text, undeclared keys included."""
 
     def with_text(record: Column, text: Column) -> Column:
         declared = replies.schema["results"].dataType.elementType.fieldNames()
@@ -37,7 +37,8 @@ def with_whole_records(replies: DataFrame) -> DataFrame:
         return F.struct(*fields, F.coalesce(text, F.lit("null")).alias("json"))
 
     texts = F.from_json("body", "results array<string>")["results"]
-    return replies.withColumn("results", F.zip_with("results", F.coalesce(texts, F.array()), with_text))
+    both = F.zip_with("results", F.coalesce(texts, F.array()), with_text)
+    return replies.withColumn("results", both)
 
 
 def stage_replies(pages: DataFrame, record: str, whole: bool = False) -> DataFrame:

@@ -84,8 +84,9 @@ def sensor_drift(facts: DataFrame, stations: DataFrame, min_days: int = 14) -> D
     others = F.try_divide(
         F.col("state_sum") - F.col("own_sum"), F.col("state_count") - F.col("own_count")
     )
+    states = staged(states, "state-days")
     return (
-        join_dimension(with_own, staged(states, "states"), "state_day", ["sensor_id"], "left", levels)
+        join_dimension(with_own, states, "state_day", ["sensor_id"], "left", counted=levels)
         .withColumn("residual", F.col("level") - others)
         .groupBy("location_id", "sensor_id")
         .agg(

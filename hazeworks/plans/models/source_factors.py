@@ -33,8 +33,8 @@ SOURCES = tuple(STARTING_PROFILES)
 def station_day_mixes(facts: DataFrame) -> DataFrame:
     """Every station-day with a positive level of an emitted pollutant, one column for each.
 
-    `measured` counts the pollutants it has. Mixes are scaled so that a full one sums to 1, and a day
-    with extreme levels counts like any other.
+    `measured` counts the pollutants it has. Mixes are scaled so that a full one sums to 1, and a
+    day with extreme levels counts like any other.
     """
     units = F.col("units")
     kind = F.when(units.isin(*MASS_UNITS), "mass").when(units.isin(*VOLUME_UNITS), "volume")

@@ -102,7 +102,9 @@ def check_insert(batches: DataFrame, facts: DataFrame, stations: DataFrame) -> D
         .select("row_id", F.lit(True).alias("_is_first"))
     )
     key = F.struct(*FACT_KEY).alias("_fact_key")
-    stored = staged(stored_keys(batches, facts).select(key, F.lit(True).alias("_is_stored")), "keys")
+    stored = staged(
+        stored_keys(batches, facts).select(key, F.lit(True).alias("_is_stored")), "keys"
+    )
     has_key = F.size(names_that_hold({name: F.col(name).isNull() for name in FACT_KEY})) == 0
     collisions = names_that_hold(
         {"repeated_key": has_key & F.col("_is_first").isNull(), "stored_key": F.col("_is_stored")}

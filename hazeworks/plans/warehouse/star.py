@@ -38,7 +38,7 @@ CUT_STATION_TEXTS = Table(
     "cut_station_texts", {"location_id": "bigint", "column": "string", "text": "string"}
 )
 CUT_FACT_TEXTS = Table(
-    "cut_fact_texts", {**{name: FACT_COLUMNS[name] for name in FACT_KEY}, **CUT_STATION_TEXTS.columns}
+    "cut_fact_texts", {name: FACT_COLUMNS[name] for name in FACT_KEY} | CUT_STATION_TEXTS.columns
 )
 SET_ASIDE_FACTS = Table("set_aside_facts", FACT_COLUMNS)
 
@@ -165,10 +165,10 @@ def upsert_stations(draft: Draft, incoming: DataFrame) -> None:
 def _cut(draft: Draft, rows: DataFrame, limits: Mapping[str, int], report: Table) -> DataFrame:
     """Staged rows with their texts cut to `limits`. The table `report` gets those texts in full."""
     texts = (
-        F.struct(F.lit(name).alias("column"), F.col(name).alias("text"), F.lit(limit).alias("limit"))
-        for name, limit in limits.items()
+        F.struct(F.lit(name).alias("column"), F.when(F.length(name) > n, F.col(name)).alias("text"))
+        for name, n in limits.items()
     )
-    draft.overwrite(report, rows.select("*", F.inline(F.array(*texts))).where("length(text) > limit"))
+    draft.overwrite(report, rows.select("*", F.inline(F.array(*texts))).dropna(subset="text"))
     return rows.withColumns({name: F.substring(name, 1, limit) for name, limit in limits.items()})
 
 
@@ -200,7 +200,8 @@ def build_star(
 
         facts = daily_facts(extract, raw, pollutants)
         if limit_facts:
-            facts, fits = staged(facts, "facts"), F.length("pollutant") <= FACT_TEXT_LIMITS["pollutant"]
+            facts = staged(facts, "facts")
+            fits = F.length("pollutant") <= FACT_TEXT_LIMITS["pollutant"]
             draft.overwrite(SET_ASIDE_FACTS, facts.where(~fits))
             facts = _cut(draft, facts.where(fits), FACT_TEXT_LIMITS, CUT_FACT_TEXTS)
         loaded = upsert_facts(draft, facts)

@@ -108,7 +108,7 @@ class Draft(Snapshot):
         return [*period, *map(F.col, table.sorted_by)]
 
     def append(self, table: Table, rows: DataFrame, in_order: bool = False) -> None:
-        """Add rows, binding them to the stored columns by name. They are sorted unless `in_order`."""
+        """Add rows, bound to the stored columns by name. They are sorted unless `in_order`."""
         self._replace(table, [], rows if in_order else self._sorted(table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
@@ -128,7 +128,7 @@ class Draft(Snapshot):
     def replace_rows(
         self, table: Table, partitions: Collection[str], leaving: DataFrame, *arriving: DataFrame
     ) -> None:
-        """Take the rows that match the staged keys `leaving` out of some partitions, and add others.
+        """Take the rows with the staged keys `leaving` out of some partitions, and add others.
 
         Where the keys are few enough to broadcast, the rows that stay are copied from file to file
         without a shuffle, since they are in order already.

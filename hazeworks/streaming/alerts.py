@@ -3,8 +3,8 @@
 Points act in the order of their own times but may land up to two days late, so the recent past can
 still change. Time is split at a horizon behind which no on-time row can land any more. Alerts that
 cleared behind it are final. The recent alerts of a series are worked out afresh from its points
-ahead of the horizon whenever it gets a new one: they show at once, and are corrected if a late point
-demands it. Points are written once, and a series that gets none is left as it is.
+ahead of the horizon whenever it gets a new one: they show at once, and are corrected if a late
+point demands it. Points are written once, and a series that gets none is left as it is.
 """
 
 import math
@@ -107,7 +107,8 @@ def _unsettled_points(draft: Draft, series: DataFrame) -> DataFrame:
     """The stored points of some series from their own horizons on, which span two days at most."""
     horizons = staged(draft.read(_SERIES_HORIZONS).join(series, list(_SERIES), "semi"), "horizons")
     seconds = F.unix_seconds("horizon")
-    days = horizons.select(F.explode(F.sequence(seconds, seconds + MAX_DELAY + DAY - 1, F.lit(DAY))))
+    daily = F.sequence(seconds, seconds + MAX_DELAY + DAY - 1, F.lit(DAY))
+    days = horizons.select(F.explode(daily))
     periods = draft.partitions_of(_POINTS, days.select(F.timestamp_seconds("col").alias("start")))
     key = F.struct(*_SERIES).alias("series")
     stored = draft.read(_POINTS, periods).select("*", key)

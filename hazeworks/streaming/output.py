@@ -40,8 +40,8 @@ class StreamOutput:
     Without one they work through what has landed and stop. A batch rewrites the periods that it
     touches, so days suit a live feed and months a backfill.
 
-    The first start fixes the number of `state_partitions` for good, so give as many as the feed will
-    ever need. The default is the session's shuffle partitions if it sets any, else one per core.
+    The first start fixes the number of `state_partitions` for good, so give as many as the feed
+    will need. The default is the session's shuffle partitions if it sets any, else one per core.
     """
 
     def __init__(

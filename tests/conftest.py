@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -54,3 +55,22 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def example(spark, tmp_path) -> Callable[..., Example]:
     return partial(Example, spark, tmp_path)
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Forget all shuffle output and cached blocks twice a second, as the loss of a machine does."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_repeatedly():
+        while not finished.wait(0.5):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+
+    losses = threading.Thread(target=lose_repeatedly)
+    losses.start()
+    yield
+    finished.set()
+    losses.join()

@@ -172,7 +172,8 @@ def test_every_station_day_with_an_emitted_pollutant_is_split(spark, sample_dir,
     usable = facts.where((F.col("value") > 0) & F.col("pollutant").isin(*source_factors.EMITTED))
     days = usable.select("location_id", "measurement_date").distinct().join(stations, "location_id")
     shares = source_factors.source_shares(facts, stations, str(tmp_path))
-    assert dict(tuples(shares, "state", "station_days")) == dict(tuples(days.groupBy("state").count()))
+    counted = dict(tuples(days.groupBy("state").count()))
+    assert dict(tuples(shares, "state", "station_days")) == counted
 
 
 def test_a_fit_that_runs_out_of_passes_says_so(spark, tmp_path, monkeypatch):

@@ -59,7 +59,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir):
 
 
 def test_the_cards_scan_the_facts_once(spark, awkward_dir):
-    assert physical_plan(QUERIES["kpi_cards"](spark, awkward_dir)).count("/measurements.parquet") == 1
+    assert physical_plan(
+        QUERIES["kpi_cards"](spark, awkward_dir)
+    ).count("/measurements.parquet") == 1
 
 
 def test_a_body_is_parsed_once(spark, awkward_dir):

@@ -91,7 +91,9 @@ def test_six_equal_points_are_stuck_and_five_are_not(example):
 def test_a_spike_is_over_eight_deviations_on_a_day_of_twelve_points(example):
     calm = [9] * 5 + [10, 10] + [11] * 3
     readings = hourly(1, [*calm, 18, 18.1]) + hourly(2, [*calm, 500]) + hourly(3, [5] * 11 + [500])
-    example(measurements_raw=readings).expect(sensors.reading_spikes, [(1, at(11), 18.1, 10.0, 1.0)])
+    example(measurements_raw=readings).expect(
+        sensors.reading_spikes, [(1, at(11), 18.1, 10.0, 1.0)]
+    )
 
 
 def test_a_reading_that_was_revised_back_is_still_revised(example):
@@ -103,7 +105,12 @@ def test_a_reading_that_was_revised_back_is_still_revised(example):
 
 def test_fine_particles_meet_coarse_ones_up_to_exactly_sixty_minutes_old(example):
     coarse = [taken(2, at(1), 20, parameter="pm10"), taken(3, at(1), 30, parameter="pm10")]
-    fine = [taken(1, at(0, 59), 99), taken(1, at(1), 30), taken(1, at(2), 31), taken(1, at(2, 0, 1), 99)]
+    fine = [
+        taken(1, at(0, 59), 99),
+        taken(1, at(1), 30),
+        taken(1, at(2), 31),
+        taken(1, at(2, 0, 1), 99),
+    ]
     example(measurements_raw=coarse + fine, locations_raw=[line(1, 9, "1;2;3")]).expect(
         sensors.pm_consistency_check, [(9, 4, 2, 1)]
     )
@@ -190,7 +197,8 @@ def test_a_keyword_inside_another_word_is_shown_up(example):
 def test_a_city_must_match_exactly_and_the_first_rule_wins(example):
     rules = [rule(3, "city", "Ashby", "South"), rule(2, "city", "Ashby", "North")]
     extract = [line(1, None, locality="Ashby"), line(2, 5, locality="ashby", state="West")]
-    example(locations_raw=extract, state_rules=[*rules, rule(1, "keyword", "ashby", "East")]).expect(
+    rules.append(rule(1, "keyword", "ashby", "East"))
+    example(locations_raw=extract, state_rules=rules).expect(
         stations.state_by_city, [(1, None, "Ashby", "North"), (2, 5, "ashby", "Unknown")]
     )
 
@@ -215,5 +223,10 @@ def test_a_line_without_a_usable_position_has_an_unknown_state(example):
     latitudes = enumerate(["0.1", None, "north", "91"])
     extract = [line(n, n, latitude=latitude, longitude="0") for n, latitude in latitudes]
     example(locations_raw=extract, gazetteer=[place(1, 0.0, state="North")]).expect(
-        stations.state_coordinate_memo, [(0, "North"), (1, "Unknown"), (2, "Unknown"), (3, "Unknown")]
+        stations.state_coordinate_memo, [
+            (0, "North"),
+            (1, "Unknown"),
+            (2, "Unknown"),
+            (3, "Unknown"),
+        ]
     )

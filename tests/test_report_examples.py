@@ -121,7 +121,11 @@ def test_the_index_at_the_edge_of_a_band_beyond_all_bands_and_in_a_tie(example):
     indexed = example(measurements=facts)
     indexed.expect(
         reports.station_day_aqi,
-        [(1, JANUARY, 25.0, "no2", 2), (1, january(2), 51.0, "pm25", 1), (2, JANUARY, 300.0, "pm25", 1)],
+        [
+            (1, JANUARY, 25.0, "no2", 2),
+            (1, january(2), 51.0, "pm25", 1),
+            (2, JANUARY, 300.0, "pm25", 1),
+        ],
     )
     indexed.expect(
         reports.aqi_trend,

@@ -61,7 +61,9 @@ def test_records_are_the_same_from_files_and_from_texts(spark, tmp_path, text):
     ids=["mixed line ends", "line of spaces", "quoted line breaks"],
 )
 @pytest.mark.parametrize("copies", [1, 64])
-def test_the_number_of_files_does_not_change_their_records(spark, tmp_path, content, records, copies):
+def test_the_number_of_files_does_not_change_their_records(
+    spark, tmp_path, content, records, copies
+):
     for number in range(copies):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
     found = csv.records_in_files(spark, str(tmp_path), "ab").orderBy("file_id", "record_no")

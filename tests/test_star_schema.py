@@ -95,12 +95,18 @@ def test_a_build_that_would_break_a_constraint_commits_nothing(spark, warehouse)
 def test_a_build_keeps_known_states_and_loses_no_fact_to_long_text(spark, stocked):
     name, units = "😀" * 254 + " and more", "u" * 31
     extract = frame(spark, LOCATIONS_RAW, [line(1, 1, "5", location_name=name, state="nan")])
-    readings = [reading(5, "2024-01-02", 3, units=units), reading(5, "2024-01-02", 4, parameter="p" * 51)]
+    readings = [
+        reading(5, "2024-01-02", 3, units=units),
+        reading(5, "2024-01-02", 4, parameter="p" * 51),
+    ]
     for _ in range(2):
-        star.build_star(stocked, extract, frame(spark, MEASUREMENTS_RAW, readings), POLLUTANTS.empty(spark))
+        star.build_star(
+            stocked, extract, frame(spark, MEASUREMENTS_RAW, readings), POLLUTANTS.empty(spark)
+        )
         stored = stocked.read(LOCATIONS).where("location_id = 1")
         assert tuples(stored, "location_name", "state") == [(name[:255], "North")]
-        assert tuples(stocked.read(MEASUREMENTS).where("id > 40"), "id", "units") == [(41, units[:30])]
+        added = stocked.read(MEASUREMENTS).where("id > 40")
+        assert tuples(added, "id", "units") == [(41, units[:30])]
         assert tuples(stocked.read(star.CUT_STATION_TEXTS)) == [(1, "location_name", name)]
         assert tuples(stocked.read(star.CUT_FACT_TEXTS), "column", "text") == [("units", units)]
         assert tuples(stocked.read(star.SET_ASIDE_FACTS), "pollutant", "value") == [("p" * 51, 4.0)]
@@ -273,7 +279,10 @@ def test_late_readings_redo_only_their_days(spark, warehouse):
 def test_rows_that_show_up_at_or_just_before_the_mark_are_taken_in(spark, warehouse):
     first = [reading(1, "2024-06-01T05:00", 1), reading(2, "2024-06-01T05:00", 1)]
     sensor_days.catch_up(warehouse, frame(spark, MEASUREMENTS_RAW, first))
-    stragglers = [reading(1, "2024-06-01T04:00", 2, delay_hours=2), reading(1, "2024-06-01T03:00", 6)]
+    stragglers = [
+        reading(1, "2024-06-01T04:00", 2, delay_hours=2),
+        reading(1, "2024-06-01T03:00", 6),
+    ]
     raw = frame(spark, MEASUREMENTS_RAW, first + stragglers)
 
     assert tuples(sensor_days.catch_up(warehouse, raw)) == [(1, date(2024, 6, 1))]

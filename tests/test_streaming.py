@@ -155,7 +155,9 @@ def replay_with_repeats(spark, data_dir, output, start):
 )
 def test_watermarks_and_salting_lose_no_on_time_row(spark, awkward_dir, output, name, job, table):
     landed = frame(spark, MEASUREMENTS_RAW, awkward.tables()["measurements_raw"][:1])
-    links = StationLinks(read_table(spark, awkward_dir, LOCATIONS_RAW), landed, max_broadcast_bytes=0)
+    links = StationLinks(
+        read_table(spark, awkward_dir, LOCATIONS_RAW), landed, max_broadcast_bytes=0
+    )
     replay_with_repeats(spark, awkward_dir, output, lambda raw: job(raw, links, output))
     assert_same_rows(output.read(table), expected(name, awkward_dir))
 
@@ -234,8 +236,12 @@ def test_files_out_of_landing_order_are_an_error_and_not_a_silent_loss(spark, la
 
 def test_only_the_links_of_a_hot_sensor_are_copied(spark):
     extract = frame(spark, LOCATIONS_RAW, [line(n, n, str(n)) for n in range(100)])
-    landed = frame(spark, MEASUREMENTS_RAW, [reading(n * (n < 100), "2024-01-01", n) for n in range(300)])
-    with using_settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+    landed = frame(
+        spark, MEASUREMENTS_RAW, [reading(n * (n < 100), "2024-01-01", n) for n in range(300)]
+    )
+    with using_settings(
+        spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
+    ):
         joined = StationLinks(extract, landed, max_broadcast_bytes=0).attach(landed)
         assert len(set(tuples(joined.select(F.spark_partition_id(), "sensor_id")))) == 99 + 8
         assert tuples(hot_keys(landed, "sensor_id"), "sensor_id") == [(0,)]
@@ -246,7 +252,9 @@ def test_a_batch_of_one_day_rewrites_one_day(spark, landing, output):
     await_all(loads.roll_up_days(land(spark, landing, *month), output))
     before = output.warehouse.snapshot().folders()
     await_all(loads.roll_up_days(land(spark, landing, reading(2, "2024-01-03", 1)), output))
-    assert {folder[-10:] for folder in output.warehouse.snapshot().folders() ^ before} == {"2024-01-03"}
+    assert {
+        folder[-10:] for folder in output.warehouse.snapshot().folders() ^ before
+    } == {"2024-01-03"}
 
 
 def test_alerts_are_redone_only_for_the_series_that_got_a_point(spark, landing, output):
@@ -258,8 +266,15 @@ def test_alerts_are_redone_only_for_the_series_that_got_a_point(spark, landing,
         return daily_spells(points, *others)
 
     with patch.object(alerts, "_daily_spells", recording):
-        for sensor, time in [(1, "2024-01-01"), (2, "2024-01-02"), (2, "2024-03-01"), (1, "2024-03-01")]:
-            await_all(alerts.watch_limits(land(spark, landing, reading(sensor, time, 70)), limits, output))
+        for sensor, time in [
+            (1, "2024-01-01"),
+            (2, "2024-01-02"),
+            (2, "2024-03-01"),
+            (1, "2024-03-01"),
+        ]:
+            await_all(
+                alerts.watch_limits(land(spark, landing, reading(sensor, time, 70)), limits, output)
+            )
     assert redone == [[(1,)], [(2,)], [(2,), (2,)], [(1,), (1,)]]
     assert sorted_tuples(alerts.read_alerts(output), "sensor_id", "points") == [(1, 2), (2, 2)]
 

@@ -1,7 +1,5 @@
 """Trends and maps on worked examples, at the boundaries of their rules."""
 
-from datetime import date
-
 from hazeworks.plans.maps import queries as maps
 from hazeworks.plans.trends import queries as trends
 from tests.records import fact, station
@@ -26,12 +24,19 @@ def test_moving_averages_reach_back_six_and_twenty_nine_days(example):
 
 
 def test_only_stations_that_reported_a_year_earlier_are_compared(example):
-    earlier = [fact(0, 1, "2023-01-09", 10), fact(0, 2, "2023-01-09", 30), fact(0, 4, "2023-01-09", 0)]
+    earlier = [
+        fact(0, 1, "2023-01-09", 10),
+        fact(0, 2, "2023-01-09", 30),
+        fact(0, 4, "2023-01-09", 0),
+    ]
     later = daily(1, [10, 20, 60]) + daily(2, [50]) + daily(3, [900]) + daily(4, [5])
     stations = [station(1), station(2), station(3), station(4, state="Unknown")]
     example(measurements=earlier + later, locations=stations).expect(
         trends.year_over_year_change,
-        [("North", "pm25", JANUARY, 2, 40.0, 20.0, 2.0), ("Unknown", "pm25", JANUARY, 1, 5.0, 0.0, None)],
+        [
+            ("North", "pm25", JANUARY, 2, 40.0, 20.0, 2.0),
+            ("Unknown", "pm25", JANUARY, 1, 5.0, 0.0, None),
+        ],
     )
 
 
@@ -86,14 +91,19 @@ def test_a_day_at_the_limit_is_not_over_it_and_the_highest_sensor_counts(example
     facts = daily(1, [10] * 48 + [60, 20]) + daily(1, [110], 50, sensor_id=2) + daily(2, [70, 70])
     example(measurements=facts).expect(
         trends.limit_exceedance_days,
-        [(1, "pm25", 2024, 50, 1, 13.0, 60.0, january(50)), (2, "pm25", 2024, 2, 2, 70.0, 70.0, JANUARY)],
+        [
+            (1, "pm25", 2024, 50, 1, 13.0, 60.0, january(50)),
+            (2, "pm25", 2024, 2, 2, 70.0, 70.0, JANUARY),
+        ],
     )
 
 
 def test_an_episode_takes_three_unbroken_days_over_the_limit(example):
     facts = daily(1, [61, 62, 60, 70, 90, 80, None, 99, 99], first=27)
     example(measurements=facts, locations=[station(1)]).expect(
-        trends.pollution_episodes, [("Ashby", "North", "pm25", january(30), FEBRUARY, 3, 80.0, 90.0)]
+        trends.pollution_episodes, [
+            ("Ashby", "North", "pm25", january(30), FEBRUARY, 3, 80.0, 90.0)
+        ]
     )
 
 
@@ -101,7 +111,10 @@ def test_a_dirty_station_that_joins_the_network_is_no_trend(example):
     facts = daily(1, [10, 10], 31) + daily(2, [160, 0], 32)
     example(measurements=facts).expect(
         trends.network_adjusted_trend,
-        [("pm25", JANUARY, 1, 10.0, 10 * 16 ** (1 / 3)), ("pm25", FEBRUARY, 2, 40.0, 10 * 16 ** (1 / 3))],
+        [
+            ("pm25", JANUARY, 1, 10.0, 10 * 16 ** (1 / 3)),
+            ("pm25", FEBRUARY, 2, 40.0, 10 * 16 ** (1 / 3)),
+        ],
     )
 
 

@@ -17,14 +17,16 @@ def january(day: int) -> date:
     return date(2023, 12, 31) + timedelta(day)
 
 
-def daily(location_id: int, values: Sequence[float | None], first: int = 1, **columns) -> list[dict]:
+def daily(
+    location_id: int, values: Sequence[float | None], first: int = 1, **columns
+) -> list[dict]:
     """A station's facts on consecutive days from `january(first)`. None is a day without one."""
     days = enumerate(values, start=first)
     return [fact(0, location_id, january(n), v, **columns) for n, v in days if v is not None]
 
 
 class Example:
-    """Runs named queries on the given rows. Every pollutant's limit is 60; other tables are empty."""
+    """Runs named queries on given rows. Each pollutant's limit is 60; other tables are empty."""
 
     def __init__(self, spark: SparkSession, folder: Path, **tables: Sequence[Mapping]):
         facts = [{**row, "id": n} for n, row in enumerate(tables.pop("measurements", []), start=1)]
