@@ -113,7 +113,8 @@ def fit_additive_model(
             model.tables[term] = model.tables.get(term, 0) + step
             np.add(logits, step.take(cells(term)), out=logits)
 
-    boost([(feature,) for feature in range(width)])
-    pairs = sorted(combinations(range(width), 2), key=lambda p: -_interaction_strength(histogram(p)))
-    boost(pairs[: boosting.pairs])
+    singles = range(width)
+    boost([(feature,) for feature in singles])
+    strength = {pair: _interaction_strength(histogram(pair)) for pair in combinations(singles, 2)}
+    boost(sorted(strength, key=strength.get, reverse=True)[: boosting.pairs])
     return model

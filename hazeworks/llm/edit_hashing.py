@@ -25,7 +25,7 @@ _MAX_TABLES = 2_048
 
 @dataclass(frozen=True)
 class WalkHashes:
-    """Independent hash tables for sequences of `size` symbols, each with its own walk and sample."""
+    """Hash tables for sequences of `size` symbols, each with its own walk and sample."""
 
     size: int
     tables: range

@@ -34,7 +34,7 @@ _WINDOWS_PER_STRETCH = 8
 
 @dataclass(frozen=True)
 class ProjectionPasses:
-    """Vectors are linked from `min_cosine`. Each is compared with the next `window` in each pass."""
+    """Vectors are linked from `min_cosine`. A pass compares each with the next `window`."""
 
     min_cosine: float = 0.98
     window: int = 256
@@ -65,7 +65,8 @@ def _unit(vector: Column) -> Column:
     doubles = vector.cast("array<double>")
     # NaN counts as larger than infinity. Dividing by the largest value first avoids overflow.
     largest = F.array_max(F.transform(doubles, lambda v: F.coalesce(F.abs(v), F.lit(math.inf))))
-    return F.when((largest > 0) & (largest < math.inf), let(scaled_by(doubles, largest), normalised))
+    has_direction = (largest > 0) & (largest < math.inf)
+    return F.when(has_direction, let(scaled_by(doubles, largest), normalised))
 
 
 def _dot(left: Column, right: Column) -> Column:

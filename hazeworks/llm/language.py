@@ -103,7 +103,8 @@ class LanguageModel:
         profiles = ngram_profiles(texts)
         families, family_scores = self.families.decide(profiles)
         for number, family in enumerate(self.families.classes):
-            chosen, relatives = np.flatnonzero(lettered & (families == number)), self.languages[family]
+            chosen = np.flatnonzero(lettered & (families == number))
+            relatives = self.languages[family]
             winners, confidence = relatives.decide(profiles.take(chosen))
             languages[chosen] = np.array(relatives.classes, object)[winners]
             scores[chosen] = family_scores[chosen] * confidence

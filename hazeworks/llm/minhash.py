@@ -89,7 +89,8 @@ class MinHash:
         salts = arrays.random_words(self.minima, self.seed)
         permutations = salts.astype(np.uint32) | 1
         least = np.zeros((sets, self.minima), np.uint32)
-        least[filled] = np.transpose([np.minimum.reduceat(values * p, starts) for p in permutations])
+        per_permutation = [np.minimum.reduceat(values * odd, starts) for odd in permutations]
+        least[filled] = np.transpose(per_permutation)
         # Mixing makes the low bits of different minima independent of each other.
         minima = arrays.mix(least + salts)
 

@@ -19,7 +19,8 @@ _TRIALS_AT_ONCE = 64
 def _hashes(keys: pa.BinaryArray) -> np.ndarray:
     _, offsets, data = keys.buffers()
     offsets = np.frombuffer(offsets, np.int32)[keys.offset :][: len(keys) + 1].astype(np.int64)
-    return hash_segments(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
+    content = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+    return hash_segments(content, offsets - offsets[0])
 
 
 class PerfectHash:

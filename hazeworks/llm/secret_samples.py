@@ -70,7 +70,8 @@ def labelled_samples(docs: DataFrame, size: int = 20_000, max_documents: int = 1
     found = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,40}(?: [A-Za-z]{2,40}){2}\b"), 0)
     phrases = staged(texts.select(F.explode(found).alias("phrase")).distinct(), "phrases")
 
-    identifiers = bounded_sample(phrases, "phrase", size).union(coded).select(_identifier(F.col("phrase")))
+    phrases = bounded_sample(phrases, "phrase", size).union(coded)
+    identifiers = phrases.select(_identifier(F.col("phrase")))
     runs = numbers.limit(1).select(F.explode(F.lit([character * 200 for character in ALPHABET])))
     ordinary = identifiers.union(runs).withColumn("is_random", F.lit(False))
     random = numbers.select(_random_token(F.col("id")), F.lit(True))

@@ -143,7 +143,8 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
         def is_new(span: Column, at: Column) -> Column:
             # Spans that start together are adjacent, and a random token is the last of them.
             earlier = F.array(*(F.get(spans, at - back) for back in range(1, len(PATTERNS) + 1)))
-            same = F.exists(earlier, lambda s: (s["start"] == span["start"]) & (s["end"] == span["end"]))
+            start, end = span["start"], span["end"]
+            same = F.exists(earlier, lambda s: (s["start"] == start) & (s["end"] == end))
             return (span["order"] < len(PATTERNS)) | ~F.coalesce(same, F.lit(False))
 
         return F.filter(spans, is_new)
@@ -153,7 +154,7 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
 
 def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
-    """Add `secrets`, the spans of `secret_spans` in each whole text. Rows are scanned one by one."""
+    """Add `secrets`, the spans of `secret_spans` in each whole text. Each row stands alone."""
     return docs.withColumn("secrets", secret_spans(F.col("text"), model))
 
 

@@ -59,7 +59,8 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
             encoded = F.substring(wide, start * 4 + 1, (end - start) * 4)
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), encoded), "UTF-32")
 
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.length(text))
         return F.array_join(F.zip_with(starts, ends, piece), replacement)
 
     return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), between)).otherwise(text)

@@ -117,7 +117,8 @@ def _non_negative_fit(rows: SparseRows, toxic: np.ndarray, width: int, cost: flo
     """
     while ((weights := fit_linear(rows, toxic, width, logistic_loss, cost))[:-1] < 0).any():
         kept = weights[rows.columns] > 0
-        rows = SparseRows(rows.columns[kept], rows.values[kept], arrays.offsets_of(kept)[rows.offsets])
+        offsets = arrays.offsets_of(kept)[rows.offsets]
+        rows = SparseRows(rows.columns[kept], rows.values[kept], offsets)
     return weights
 
 
@@ -145,6 +146,6 @@ def fit_toxicity_model(
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add the probability that each whole text is toxic. Null and empty texts get the bias alone."""
+    """Add the probability that each whole text is toxic. Null and empty texts score lowest."""
     score = map_texts("text", lambda texts: pa.array(model.probabilities(texts)), "double")
     return docs.withColumn(name, score)

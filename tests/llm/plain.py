@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 import numpy as np
 
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 
 
 def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -61,7 +61,12 @@ def vector_classes(rows: Sequence[tuple[int, Sequence[float], int]]) -> list[tup
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    rules = ("assign", _ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    rules = ("assign", _ASSIGNMENT, 2, 6), (
+        "access",
+        "AKIA[A-Z0-9]+",
+        0,
+        20,
+    ), ("hex", "[0-9a-f]+", 0, 24)
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, shortest in rules

@@ -40,7 +40,9 @@ def test_the_perfect_hash_is_minimal_and_knows_its_keys(keys, others):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aeinst'é中😀1 \t\n\x1c\x85\xa0!") | st.text(st.characters(max_codepoint=0x52F))))
+@given(
+    st.lists(st.text("aeinst'é中😀1 \t\n\x1c\x85\xa0!") | st.text(st.characters(max_codepoint=0x52F)))
+)
 def test_any_text_gets_the_ids_of_tiktoken_and_decodes_to_itself(tokenizer, expected_ids, texts):
     ids = tokenizer.encode(texts)
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
@@ -55,7 +57,9 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it(tokenizer, expe
 
 
 def test_odd_rows_survive_the_round_trip(spark, tokenizer, expected_ids):
-    texts = [text and text[:60_000] for text in corpus.ODD_TEXTS] + ["<|endoftext|>", "a b  c\n"] * 2
+    texts = [
+        text and text[:60_000] for text in corpus.ODD_TEXTS
+    ] + ["<|endoftext|>", "a b  c\n"] * 2
     docs = corpus.documents(spark, enumerate(texts))
     encoded = bpe.with_token_ids(corpus.with_clashing_columns(docs), tokenizer)
     result = bpe.with_decoded_bytes(encoded, tokenizer)

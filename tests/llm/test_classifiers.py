@@ -87,9 +87,13 @@ def test_quality_is_learned_from_the_labels(spark):
         lambda text: text + f" {text.split()[1]}" * 200,
     ]
     good = np.arange(900) % 4 > 0
-    texts = [writer.text() if mark else spoilers[n % 3](writer.text()) for n, mark in enumerate(good)]
+    texts = [
+        writer.text() if mark else spoilers[n % 3](writer.text()) for n, mark in enumerate(good)
+    ]
     docs = documents(spark, enumerate(texts))
-    model = quality.fit_quality_model(docs, labelled(spark, good[:600].astype(int)), max_examples=500)
+    model = quality.fit_quality_model(
+        docs, labelled(spark, good[:600].astype(int)), max_examples=500
+    )
     assert model.examples == 500
     assert ((scores(quality.with_quality_score(docs, model)) >= 0.7) == good)[600:].mean() > 0.99
     assert_odd_rows_are_scored(spark, quality.with_quality_score, model)
@@ -127,7 +131,9 @@ def test_no_labels_give_one_half_and_one_kind_of_label_gives_that_kind(spark, fi
 
 
 def test_close_languages_are_told_apart_within_their_family(spark):
-    writers = {code: Writer(seed, syllables) for seed, (code, syllables) in enumerate(SYLLABLES.items())}
+    writers = {
+        code: Writer(seed, syllables) for seed, (code, syllables) in enumerate(SYLLABLES.items())
+    }
     codes = (["es"] * 16 + list(SYLLABLES)[1:]) * 60
     rows = [(n, writers[code].text(2), code) for n, code in enumerate(codes)]
     rows += [(-1, None, "zz"), (-2, "42", "zz"), (-3, "la de", None), (None, "la de", "zz")]
@@ -136,8 +142,14 @@ def test_close_languages_are_told_apart_within_their_family(spark):
     families = {family: list(relatives.classes) for family, relatives in model.languages.items()}
     assert families == {"germanic": ["de", "nl"], "romance": ["es", "pt"], "xx": ["xx"]}
 
-    unseen = sorted_tuples(language.with_language(docs.where("doc_id >= 800"), model), "lang", "lang_pred", "score")
-    assert len(unseen) == 400 and all(given == found and 0.25 < score <= 1 for given, found, score in unseen)
+    unseen = sorted_tuples(
+        language.with_language(docs.where("doc_id >= 800"), model), "lang", "lang_pred", "score"
+    )
+    assert len(unseen) == 400 and all(
+        given == found and 0.25 < score <= 1 for given, found, score in unseen
+    )
     odd = language.with_language(documents(spark, enumerate(corpus.ODD_TEXTS)), model)
-    assert [n for n, found in sorted_tuples(odd, "doc_id", "lang_pred") if found == "und"] == [0, 1, 2, 3, 5]
+    assert [
+        n for n, found in sorted_tuples(odd, "doc_id", "lang_pred") if found == "und"
+    ] == [0, 1, 2, 3, 5]
     assert_odd_rows_are_scored(spark, language.with_language, model)

@@ -15,7 +15,9 @@ SYMBOLS = st.integers(0, 3)
 def edited(writer, words, edits):
     words = list(words)
     for _ in range(edits):
-        at, (dropped, added) = writer.random.randrange(len(words)), writer.random.choice([(1, 1), (0, 1), (1, 0)])
+        at, (dropped, added) = writer.random.randrange(len(words)), writer.random.choice(
+            [(1, 1), (0, 1), (1, 0)]
+        )
         words[at : at + dropped] = writer.words(added)
     return words
 
@@ -34,9 +36,16 @@ def test_more_edits_or_more_recall_take_more_tables():
 def test_items_at_the_edit_limit_are_found_with_the_target_recall(size):
     writer = Writer(size)
     items = [writer.words(size) for _ in range(500)]
-    planted = [writer.words(n % 20) + edited(writer, item, size // 5) + writer.words(n % 7) for n, item in enumerate(items)]
+    planted = [
+        writer.words(n % 20) + edited(writer, item, size // 5) + writer.words(n % 7)
+        for n, item in enumerate(items)
+    ]
     index = BenchmarkIndex([" ".join(item) for item in items])
-    found = {text for text, item, _ in index.search([" ".join(words) for words in planted]) if text == item}
+    found = {
+        text
+        for text, item, _ in index.search([" ".join(words) for words in planted])
+        if text == item
+    }
     assert len(found) >= Tolerance.recall * len(items)
 
 
@@ -48,7 +57,11 @@ def test_matches_and_their_edit_counts_equal_brute_force():
         for item in items[2:]
         for edits in (0, 1, len(item) // 8, len(item) // 2)
     ]
-    distances = [(t, i, plain.fewest_edits(item, text)) for t, text in enumerate(texts) for i, item in enumerate(items)]
+    distances = [
+        (t, i, plain.fewest_edits(item, text))
+        for t, text in enumerate(texts)
+        for i, item in enumerate(items)
+    ]
     expected = [match for match in distances if match[2] <= len(items[match[1]]) // 5]
     index = BenchmarkIndex([" ".join(item) for item in items])
     assert sorted(index.search([" ".join(text) for text in texts])) == expected
@@ -80,8 +93,16 @@ def test_case_punctuation_and_the_number_of_blocks_do_not_matter(spark, block_by
 def test_odd_rows(spark):
     item = Writer().text(3)
     items = [(1, item), (1, item), (2, item), (3, None), (4, "?!"), (None, "1 2 3")]
-    docs = documents(spark, [*enumerate(corpus.ODD_TEXTS), (50, item), (50, item), (50, "a"), (None, item)])
-    result = with_contamination(corpus.with_clashing_columns(docs), corpus.table(spark, items, BENCHMARK.ddl))
+    docs = documents(
+        spark, [*enumerate(corpus.ODD_TEXTS), (50, item), (50, item), (50, "a"), (None, item)]
+    )
+    result = with_contamination(
+        corpus.with_clashing_columns(docs), corpus.table(spark, items, BENCHMARK.ddl)
+    )
     clean = [(n, []) for n in [*range(len(corpus.ODD_TEXTS)), 50]]
-    assert sorted_tuples(result, "doc_id", "item_ids") == [(None, [1, 2]), *clean, *[(50, [1, 2])] * 2]
+    assert sorted_tuples(result, "doc_id", "item_ids") == [
+        (None, [1, 2]),
+        *clean,
+        *[(50, [1, 2])] * 2,
+    ]
     corpus.assert_clashing_columns_passed(docs, result)

@@ -20,7 +20,9 @@ def turned(vector, cosine, random):
     """A vector at exactly this cosine from another, in a random direction and of random length."""
     unit, aside = vector / np.linalg.norm(vector), random.normal(size=len(vector))
     aside -= unit * (aside @ unit)
-    return random.uniform(1, 9) * (cosine * unit + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside))
+    return random.uniform(1, 9) * (
+        cosine * unit + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside)
+    )
 
 
 def test_pairs_just_over_the_threshold_are_found_and_none_just_under(spark):
@@ -55,7 +57,12 @@ def test_odd_rows(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0], 1)]
     alone = [(n, 0, n, True) for n, *_ in rows]
-    rows += [(30, [1e-30, 0.0], 1), (31, [3e38, 1.0], 1), (31, [3e38, 1.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [
+        (30, [1e-30, 0.0], 1),
+        (31, [3e38, 1.0], 1),
+        (31, [3e38, 1.0], 1),
+        (None, [1.0, 0.0], 1),
+    ]
     vectors = corpus.table(spark, rows, EMBEDDINGS.ddl)
     result = with_duplicate_vector_classes(corpus.with_clashing_columns(vectors))
 

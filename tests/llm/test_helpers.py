@@ -58,8 +58,12 @@ def test_each_pair_with_an_active_member_meets_in_exactly_one_bounded_tile(spark
 
 
 def test_groups_that_run_over_batches_come_out_whole():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3])]
-    found = [(rows["key"].tolist(), at.tolist()) for rows, at in tiles.whole_groups(batches, ["key"])]
+    batches = [
+        pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [2], [], [2, 3])
+    ]
+    found = [
+        (rows["key"].tolist(), at.tolist()) for rows, at in tiles.whole_groups(batches, ["key"])
+    ]
     assert found == [([1], [0, 1]), ([2, 2, 2], [0, 3]), ([3], [0, 1])]
 
 

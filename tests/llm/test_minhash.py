@@ -1,4 +1,3 @@
-import numpy as np
 import pytest
 
 from hazeworks.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
@@ -39,9 +38,17 @@ def test_crowds_chains_and_outliers_come_out_as_by_brute_force(spark, block_rows
         chain.append(writer.altered(chain[-1], 2))
     crowd = [writer.altered(original, writer.random.randint(1, 6)) for _ in range(150)]
     lookalikes = [f"{boilerplate} {writer.text(1)}" for _ in range(60)]
-    texts = [*chain, *crowd, *lookalikes, *[chain[9].upper()] * 100, *(writer.text() for _ in range(50))]
+    texts = [
+        *chain,
+        *crowd,
+        *lookalikes,
+        *[chain[9].upper()] * 100,
+        *(writer.text() for _ in range(50)),
+    ]
     writer.random.shuffle(texts)
-    found = near_duplicate_classes(documents(spark, enumerate(texts)), MinHash(block_rows=block_rows))
+    found = near_duplicate_classes(
+        documents(spark, enumerate(texts)), MinHash(block_rows=block_rows)
+    )
     assert sorted_tuples(found) == plain.near_duplicate_classes(dict(enumerate(texts)))
 
 

@@ -73,6 +73,13 @@ def test_against_plain_sql_without_broadcasts(spark, sample_dir, nothing_is_smal
         assert_same_rows(query(spark, sample_dir), pa.table(connection.sql(equivalent_sql(query))))
 
 
+@pytest.mark.parametrize("query", [queries.near_duplicates, queries.archive_round_trip])
+def test_lost_executors_do_not_change_a_result(spark, sample_dir, request, query):
+    undisturbed = query(spark, sample_dir).toArrow()
+    request.getfixturevalue("losing_executors")
+    assert_same_rows(query(spark, sample_dir), undisturbed)
+
+
 def test_repeated_passages_without_broadcasts(spark, sample_dir, texts, nothing_is_small):
     cleaned = tuples(queries.repeated_passages(spark, sample_dir), "doc_id", "text")
     assert dict(cleaned) == plain.without_repeated_spans(texts)
@@ -127,11 +134,16 @@ def test_held_out_rows_are_predicted_well_and_never_learned_from(
     right = [given == known[n] for n, held_out, given, _ in result if held_out and n in known]
     assert np.mean(right) >= least_accuracy
 
-    rows = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels")}
+    rows = {
+        name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()
+        for name in ("documents", "labels")
+    }
     for row in rows[truth[0]]:
         if is_held_out(row["doc_id"]):
             row[truth[1]] = None
-    blinded = corpus_folder(tmp_path, **{name: map(dict.values, table) for name, table in rows.items()})
+    blinded = corpus_folder(
+        tmp_path, **{name: map(dict.values, table) for name, table in rows.items()}
+    )
     assert sorted_tuples(query(spark, blinded), "doc_id", "held_out", answer, "score") == result
 
 
@@ -150,7 +162,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     special = [writer.altered(clean[0], 1), f"{writer.text()} {item}", leaky]
     rows = [(n, text, None, "web", len(text)) for n, text in enumerate(clean + junk + special)]
     labels = [(n, int(n < 120), 0) for n in range(160)]
-    folder = corpus_folder(tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, item)])
+    folder = corpus_folder(
+        tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, item)]
+    )
 
     docs, kept = read_table(spark, folder, tables.DOCUMENTS), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -158,7 +172,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert docs.dtypes == list(tables.DOCUMENTS.columns.items())
         kept.append([n for (n,) in sorted_tuples(docs, "doc_id")])
     good = list(range(120))
-    assert kept == [[*sorted([*good, 5]), 160, 161, 162], [*good, 161, 162], [*good, 162], [*good, 162]]
+    assert kept == [
+        [*sorted([*good, 5]), 160, 161, 162],
+        [*good, 161, 162],
+        [*good, 162],
+        [*good, 162],
+    ]
 
     masked = leaky.replace("opensesame", "[SECRET]")
     tokens = corpus_pipeline.run(spark, folder).orderBy("doc_id").toArrow()

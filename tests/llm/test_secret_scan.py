@@ -31,7 +31,10 @@ def model(spark):
 
 def scan(spark, model, texts):
     found = secret_scan.with_secrets(documents(spark, enumerate(texts)), model)
-    return [[tuple(s.values()) for s in spans] for _, spans in sorted(tuples(found, "doc_id", "secrets"))]
+    return [
+        [tuple(s.values()) for s in spans]
+        for _, spans in sorted(tuples(found, "doc_id", "secrets"))
+    ]
 
 
 def test_patterns_at_their_shortest_and_places_in_code_points(spark, model):
@@ -42,16 +45,29 @@ def test_patterns_at_their_shortest_and_places_in_code_points(spark, model):
 
 def test_pattern_spans_equal_a_plain_search(spark, model):
     draw = random.Random(0)
-    parts = [*"Token secret apikey PASSWORD toKen = : ' \" é 😀 abc .".split(), " ", "\n", ACCESS, HEX]
+    parts = [
+        *"Token secret apikey PASSWORD toKen = : ' \" é 😀 abc .".split(),
+        " ",
+        "\n",
+        ACCESS,
+        HEX,
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randrange(200))) for _ in range(300)]
     texts += [*corpus.ODD_TEXTS, f"é token={HEX}\n" * 20_000]
-    by_pattern = [[s for s in spans if s[0] != secret_scan.RANDOM] for spans in scan(spark, model, texts)]
+    by_pattern = [
+        [s for s in spans if s[0] != secret_scan.RANDOM] for spans in scan(spark, model, texts)
+    ]
     assert by_pattern == [plain.pattern_secrets(text) for text in texts]
 
 
 def test_unseen_random_keys_are_found_and_unseen_identifiers_are_not(spark, model):
     draw, letters = random.Random(1), string.ascii_letters
-    alphabets = [letters + string.digits, letters + "+/-_", "0123456789ABCDEF", letters[26:] + "234567"]
+    alphabets = [
+        letters + string.digits,
+        letters + "+/-_",
+        "0123456789ABCDEF",
+        letters[26:] + "234567",
+    ]
     keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(50)]
     found = scan(spark, model, [f"use {token} here" for token in keys + IDENTIFIERS])
     assert found[: len(keys)].count([("random", 4, 36)]) >= 0.97 * len(keys)
@@ -62,12 +78,19 @@ def test_the_chains_learn_whatever_the_labels_say(spark):
     rows = [("ab" * 50, True), ("cd" * 50, False), (None, True), ("cdcd", None)] * 5
     samples = corpus.table(spark, rows, "token string, is_random boolean")
     texts = ["ab" * 10, "cd" * 10]
-    assert scan(spark, secret_scan.fit_randomness_model(samples), texts) == [[("random", 0, 20)], []]
-    assert scan(spark, secret_scan.fit_randomness_model(samples.limit(0)), texts) == [[], []]
+    taught, untaught = map(secret_scan.fit_randomness_model, (samples, samples.limit(0)))
+    assert scan(spark, taught, texts) == [[("random", 0, 20)], []]
+    assert scan(spark, untaught, texts) == [[], []]
 
 
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark, model):
-    rows = [(1, f'é token = "{HEX}" and {ACCESS}'), (2, None), (3, "plain"), (3, "plain"), (None, "")]
+    rows = [
+        (1, f'é token = "{HEX}" and {ACCESS}'),
+        (2, None),
+        (3, "plain"),
+        (3, "plain"),
+        (None, ""),
+    ]
     docs = documents(spark, rows)
     result = secret_scan.redact_secrets(corpus.with_clashing_columns(docs), model)
     masked = (1, 'é token = "[SECRET]" and [SECRET]')

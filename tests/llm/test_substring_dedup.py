@@ -10,7 +10,9 @@ def cleaned(spark, texts):
 
 def test_only_the_first_occurrence_of_a_passage_stays(spark):
     writer = Writer()
-    passage, long_one, a, b, c = writer.text(6), writer.sentence(60), *(writer.text(2) for _ in "abc")
+    passage, long_one, a, b, c = writer.text(6), writer.sentence(60), *(
+        writer.text(2) for _ in "abc"
+    )
     texts = {
         1: f"{a} {passage} {b}\n{long_one}",
         2: f"{c}\n{passage.replace(' ', '  ')}\nThe end.",
@@ -23,7 +25,9 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
 
 def test_it_equals_a_plain_search_when_a_third_of_the_texts_share_a_passage(spark):
     writer = Writer(1)
-    stock = [writer.sentence(size) for size in (1, 2, 7, 9, 12, 15, 31, 32)] + ['"Go on!"', "no stop"]
+    stock = [
+        writer.sentence(size) for size in (1, 2, 7, 9, 12, 15, 31, 32)
+    ] + ['"Go on!"', "no stop"]
     shared = writer.text(5)
 
     def text(number):

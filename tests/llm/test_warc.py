@@ -26,7 +26,9 @@ def test_a_frame_is_read_without_the_others_and_any_decoder_reads_all():
     data = file.getvalue()
     assert places == [(n // 2, n % 2 * 40) for n in range(9)] + [(5, 0)]
     assert data[-9:] == bytes.fromhex("06000000 00 b1ea928f")
-    assert zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read() == b"".join(records)
+    assert zstandard.ZstdDecompressor().stream_reader(
+        data, read_across_frames=True
+    ).read() == b"".join(records)
 
     # The first frame is deliberately damaged.
     reader = SeekableReader(io.BytesIO(bytes(8) + data[8:]))
@@ -41,14 +43,22 @@ def test_a_record_has_the_standard_form():
     _, data = page_record(7, "http://example.org/a b\r\nX: é", b"abc", None, "2024-01-01T00:00:00Z")
     assert data.startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:")
     assert b"\r\nWARC-Payload-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\n" in data
-    assert parse_record(data)[1:] == ("response", 7, "http://example.org/a%20b%0D%0AX:%20%C3%A9", None, b"abc")
+    assert parse_record(data)[1:] == (
+        "response",
+        7,
+        "http://example.org/a%20b%0D%0AX:%20%C3%A9",
+        None,
+        b"abc",
+    )
     with pytest.raises(ValueError, match="whole WARC record"):
         parse_record(data[:-5])
 
 
 def test_copies_of_a_thousand_bytes_revisit_the_page_with_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
-    rows = [(n, f"http://example.org/{n}", (large, small, f"{large}{n}")[n % 3]) for n in range(300)]
+    rows = [
+        (n, f"http://example.org/{n}", (large, small, f"{large}{n}")[n % 3]) for n in range(300)
+    ]
     records = archive(spark, tmp_path / "an archive", rows, frame_bytes=4000, bundle_bytes=5000)
     revisits = range(0, 297, 3)
     assert sorted_tuples(records, "page_id", "url", "payload", "record_type", "refers_to") == [
@@ -75,8 +85,15 @@ def test_records_are_fetched_by_id_and_unlisted_bundles_are_ignored(spark, tmp_p
 
 def test_odd_rows(spark, tmp_path):
     texts, large = [*corpus.ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"], "y" * 1000
-    rows = [(n, "", text) for n, text in enumerate(texts)] + [(n, None, large) for n in (None, 50, 60, 60)]
+    rows = [
+        (n, "", text) for n, text in enumerate(texts)
+    ] + [(n, None, large) for n in (None, 50, 60, 60)]
     found = sorted_tuples(archive(spark, tmp_path, rows), "page_id", "payload", "refers_to")
     plain_pages = [(n, (text or "").encode(), None) for n, text in enumerate(texts)]
     payload = large.encode()
-    assert found == [(None, payload, 60), *plain_pages, (50, payload, 60), *[(60, payload, None)] * 2]
+    assert found == [
+        (None, payload, 60),
+        *plain_pages,
+        (50, payload, 60),
+        *[(60, payload, None)] * 2,
+    ]
