@@ -5,6 +5,8 @@ folder with the labels and the benchmark. All but the last return the columns of
 drop any others. Nulls, empty texts and empty tables pass as the stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from hazeworks.llm.secret_samples import labelled_samples
 from hazeworks.llm.secret_scan import fit_randomness_model, redact_secrets
 from hazeworks.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from hazeworks.llm.training import in_fold
+from hazeworks.session import build_session
 from hazeworks.sources.scratch import staged
 from hazeworks.sources.tables import read_table
 
@@ -49,7 +52,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`."""
+    """Replace each text by its `n_tokens` and `token_ids`, which are checked by decoding them."""
     return with_token_ids(DOCUMENTS.conform(docs), multilingual_tokenizer(spark)).drop("text")
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
