@@ -22,6 +22,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# Each number of a JSON text with all that leads up to it, and a key that no document has.
+_NEXT_JSON_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+_NUMBER_KEY = "number-5c1d9b7e"
+
 
 def trimmed(text: Column | str) -> Column:
     """Text without leading and trailing white space, tabs and no-break spaces included."""
@@ -89,6 +93,19 @@ def parse_json_object(text: Column | str, fields: str) -> Column:
     return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), only_item), 0)
 
 
+def json_items(text: Column | str, key: str) -> Column:
+    """The items of the list under `key` in a well-formed JSON object, each as one line of JSON.
+
+    Numbers pass through the parser as strings, since it would round them to doubles.
+    """
+    shielded = F.regexp_replace(text, _NEXT_JSON_NUMBER, f'$1{{"{_NUMBER_KEY}":"$2"}}')
+    items = F.from_json(shielded, f"`{key}` array<string>")[key]
+    shield = rf'\{{"{_NUMBER_KEY}":"([^"]++)"\}}'
+    return F.transform(
+        items, lambda item: F.regexp_replace(F.nvl(item, F.lit("null")), shield, "$1")
+    )
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array with the name of each condition that is true, such as the rules a row breaks."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeworks.functions.text import parse_json_object
+from hazeworks.functions.text import json_items, parse_json_object
 from hazeworks.operators.joins import join_dimension
 from hazeworks.operators.rows import with_computed
 from hazeworks.sources.scratch import staged
@@ -34,10 +34,9 @@ def with_whole_records(replies: DataFrame) -> DataFrame:
     def with_text(record: Column, text: Column) -> Column:
         declared = replies.schema["results"].dataType.elementType.fieldNames()
         fields = (record[name].alias(name) for name in declared)
-        return F.struct(*fields, F.coalesce(text, F.lit("null")).alias("json"))
+        return F.struct(*fields, text.alias("json"))
 
-    texts = F.from_json("body", "results array<string>")["results"]
-    both = F.zip_with("results", F.coalesce(texts, F.array()), with_text)
+    both = F.zip_with("results", F.coalesce(json_items("body", "results"), F.array()), with_text)
     return replies.withColumn("results", both)
 
 

@@ -42,6 +42,7 @@ RAW_RECORDS = Table(
 )
 
 _PAGE_KEY = ["source", "fetch_id", "page"]
+_ANY_RECORD = "struct<id:string>"
 
 _KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 _FIELD_COUNTS = pa.list_(
@@ -72,16 +73,16 @@ def archive_records(spark: SparkSession, sources: Mapping[str, DataFrame], archi
     """
 
     def pages_of(source: str) -> DataFrame:
-        kept = kept_pages(stage_replies(sources[source], "string"))
+        kept = kept_pages(stage_replies(sources[source], _ANY_RECORD, whole=True))
         asked_for = kept.withColumnsRenamed({"location_id": "parent_id", "sensor_id": "parent_id"})
         return asked_for.withColumn("source", F.lit(source))
 
     SharedPath(spark, archive).make_folder()
     held = read_raw_records(spark, archive).select(*_PAGE_KEY).distinct()
     pages = union_all(concurrently(spark, *(partial(pages_of, source) for source in sources)))
-    records = RAW_RECORDS.conform(page_records(pages.join(held, _PAGE_KEY, "anti")))
-    *origin, record = RAW_RECORDS.columns
-    line = json_line(*origin, record=F.coalesce(record, F.lit("null")))
+    new = page_records(pages.join(held, _PAGE_KEY, "anti"))
+    records = RAW_RECORDS.conform(new.withColumn("record", F.col("record.json")))
+    line = json_line(*records.drop("record").columns, record=F.col("record"))
     write_json_lines(records.select(line), archive, mode="append")
 
 
@@ -124,7 +125,7 @@ def field_inventory(sources: Mapping[str, DataFrame]) -> DataFrame:
         return pa.array([_field_counts(body.as_py()) for body in bodies], _FIELD_COUNTS)
 
     replies = union_all(
-        parse_replies(pages, "struct<id:string>")
+        parse_replies(pages, _ANY_RECORD)
         .where("record_count > 0")
         .select(F.lit(source).alias("source"), "fetched_at", "body")
         for source, pages in sources.items()

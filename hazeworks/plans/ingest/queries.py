@@ -189,7 +189,7 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _through_archive(lines: DataFrame, schema: str) -> DataFrame:
     path = new_folder(lines.sparkSession, "archive")
     write_json_lines(lines, path)
-    return read_archive(lines.sparkSession, path, schema)
+    return read_archive(lines.sparkSession, path, schema, strict=False)
 
 
 def sink_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,12 @@ def write_json_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> No
 
 
 def read_archive(
-    spark: SparkSession, path: str, schema: StructType | str, as_arrays: bool = False
+    spark: SparkSession, path: str, schema: str, as_arrays: bool = False, strict: bool = True
 ) -> DataFrame:
     """Read an archive back. An object that `schema` declares as a string stays JSON text.
 
-    With `as_arrays`, each file is one JSON array instead of lines.
+    With `as_arrays`, each file is one JSON array instead of lines. Unless `strict`, a field of
+    another type than declared is null instead of an error.
     """
-    return spark.read.json(path, schema=schema, multiLine=as_arrays, mode="FAILFAST")
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    return spark.read.json(path, StructType.fromDDL(schema), multiLine=as_arrays, mode=mode)

@@ -47,6 +47,13 @@ def test_the_raw_archive_takes_each_page_once_and_keeps_earlier_ones(spark, tmp_
     ]
 
 
+def test_archived_numbers_keep_digits_that_a_double_would_lose(spark, tmp_path):
+    record = '{"a":[0.12345678901234567890123,-1e400,true],"b-1":"\\"7"}'
+    pages = frame(spark, LOCATION_PAGES, [reply(1, 1, f'{{"found": 1, "results": [{record}]}}')])
+    payloads.archive_records(spark, {LOCATION_PAGES.name: pages}, str(tmp_path))
+    assert tuples(payloads.read_raw_records(spark, str(tmp_path)), "record") == [(record,)]
+
+
 def test_every_archived_record_of_a_realistic_network_equals_the_landed_one(spark, sample_dir):
     bodies = {
         (table.name, row["response_id"]): row["body"]

@@ -296,7 +296,7 @@ def test_scratch_space_stays_level_over_many_batches(spark, landing, output):
 
 def test_a_batch_that_fails_halfway_is_redone_whole(spark, landing, output):
     raw = land(spark, landing, reading(1, "2024-01-01", 5))
-    with stopped_at(Draft, "replace_partitions", call=2):
+    with stopped_at(Draft, "replace_rows"):
         await_all(loads.roll_up_days(raw, output))
     assert output.read(SENSOR_DAYS).isEmpty()
     await_all(loads.roll_up_days(raw, output))
