@@ -19,7 +19,7 @@ from hazeworks.llm.spans import let, merged, replace_spans, running
 
 
 class Pattern(NamedTuple):
-    """A kind of secret: `group` of a match, which must end it, if that has `min_length` or more."""
+    """A kind of secret. Its value is the `group` that ends a match, and needs `min_length`."""
 
     kind: str
     regex: str
@@ -105,7 +105,7 @@ def _matches(text: Column, pattern: Pattern, order: int) -> Column:
     def span(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
         return F.struct(
-            (end - F.length(value)).alias("start"),
+            (end - F.length(match)).alias("start"),
             F.lit(order).alias("order"),
             end.alias("end"),
             value.alias("value"),
@@ -118,14 +118,15 @@ def _matches(text: Column, pattern: Pattern, order: int) -> Column:
         return F.zip_with(found, running(steps, lambda a, b: a + b), span)
 
     spans = let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), placed)
-    return F.filter(spans, lambda s: s["end"] - s["start"] >= pattern.min_length)
+    return F.filter(spans, lambda s: F.length(s["value"]) >= pattern.min_length)
 
 
 def secret_spans(text: Column, model: RandomnessModel) -> Column:
     """The `kind`, `start` and exclusive `end` of each secret, in code points, ordered by start.
 
-    Spans of different patterns may overlap. A random token is added unless a pattern has found
-    exactly the same stretch. A null text has no secrets.
+    The value itself begins at `value_start`, behind the name that it is assigned to, if any. Spans
+    of different patterns may overlap. A random token is added unless a pattern has found exactly
+    the same stretch. A null text has no secrets.
     """
     text = F.coalesce(text, F.lit(""))
     kinds = F.lit([pattern.kind for pattern in PATTERNS] + [RANDOM])
@@ -137,7 +138,8 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
     def described(span: Column) -> Column:
         place = (span[name].alias(name) for name in ("start", "end"))
-        return F.struct(kinds[span["order"]].alias("kind"), *place)
+        value_start = (span["end"] - F.length(span["value"])).alias("value_start")
+        return F.struct(kinds[span["order"]].alias("kind"), *place, value_start)
 
     def without_repeats(spans: Column) -> Column:
         def is_new(span: Column, at: Column) -> Column:
@@ -159,7 +161,10 @@ def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
-    """Put `mask` in place of every secret in `text`, once where they overlap. Null stays null."""
+    """Put `mask` for each secret value in `text`, once where they overlap. Null stays null."""
     text = F.col("text")
-    spans = merged(secret_spans(text, model))
-    return docs.withColumn("text", let(spans, lambda found: replace_spans(text, found, mask)))
+    values = F.transform(
+        secret_spans(text, model), lambda s: s.withField("start", s["value_start"])
+    )
+    masked = let(merged(values), lambda spans: replace_spans(text, spans, mask))
+    return docs.withColumn("text", masked)

@@ -68,7 +68,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         20,
     ), ("hex", "[0-9a-f]+", 0, 24)
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

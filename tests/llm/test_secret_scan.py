@@ -32,14 +32,14 @@ def model(spark):
 def scan(spark, model, texts):
     found = secret_scan.with_secrets(documents(spark, enumerate(texts)), model)
     return [
-        [tuple(s.values()) for s in spans]
+        [tuple(s.values())[:3] for s in spans]
         for _, spans in sorted(tuples(found, "doc_id", "secrets"))
     ]
 
 
 def test_patterns_at_their_shortest_and_places_in_code_points(spark, model):
     texts = [f"😀 API_key' = \"{HEX}\"", f"{ACCESS} {ACCESS[:-1]} {HEX[:9]}", "token=token:abcdefgh"]
-    expected = [[("assign", 14, 38), ("hex", 14, 38)], [("access", 0, 20)], [], [("assign", 7, 13)]]
+    expected = [[("assign", 2, 38), ("hex", 14, 38)], [("access", 0, 20)], [], [("assign", 0, 13)]]
     assert scan(spark, model, [*texts, "passwd:a.b=c- secret=12345"]) == expected
 
 
