@@ -51,7 +51,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_spans(read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
     return cleaned.select(
         "doc_id",
-        (F.col("removed_chars") > 0).alias("has_repeats"),
+        "repeats_others",
         F.size("removed").alias("n_removed"),
         "removed_chars",
         "text",

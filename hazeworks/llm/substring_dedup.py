@@ -1,13 +1,14 @@
 """Removing passages that a corpus repeats, by sliding spans of sentences.
 
 Every run of consecutive sentences is hashed, the hashes of the whole corpus are joined with the
-first occurrence of each, and the sentences under any later occurrence are cut out. Only hashes
-and positions are shuffled to find them, and a passage that a third of all documents share is
-reduced to one row per task first.
+first occurrence of each, and the sentences under any later occurrence are cut out. Repeats within a
+document are settled before that. Only hashes and positions are shuffled to find the others, and a
+passage that a third of all documents share is reduced in each task and then joined with a salt.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from hazeworks.llm import arrays
 from hazeworks.llm.rows import DOCUMENT_KEY, document_key, with_results
 from hazeworks.llm.spans import merged, replace_spans
 from hazeworks.llm.texts import Characters, text_chunks
-from hazeworks.operators.joins import join_lookup
+from hazeworks.operators.joins import hot_keys, join_salted
 from hazeworks.sources.scratch import staged
 
-_SPANS = f"key {DOCUMENT_KEY}, hash bigint, check int, start int, end int"
+_SPANS = f"key {DOCUMENT_KEY}, hash bigint, check int, start int, end int, repeats_itself boolean"
 
 _SENTENCE_ENDS = ".!?…।؟"
 _UNSPACED_SENTENCE_ENDS = "。！？"
@@ -32,6 +33,32 @@ def _among(codes: np.ndarray, characters: str) -> np.ndarray:
     return np.any([codes == ord(character) for character in characters], axis=0)
 
 
+class Spans(NamedTuple):
+    """Spans in the order of their texts and places, each with a hash of 64 bits and 32 more."""
+
+    text: np.ndarray
+    hash: np.ndarray
+    check: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Spans":
+        return Spans(*(column[chosen] for column in self))
+
+    def first_in_text(self) -> np.ndarray:
+        order = np.argsort(self.hash, kind="stable")
+        identity = self.text, self.hash, self.check
+        changes = [arrays.run_starts(column[order]) for column in identity]
+        first = np.empty(len(order), bool)
+        first[order] = np.any(changes, axis=0)
+        return first
+
+    def joined_up(self) -> "Spans":
+        """One span for each run of overlapping ones."""
+        opens = arrays.run_starts(self.text) | (self.start > np.roll(self.end, 1))
+        return self.take(opens)._replace(end=self.end[np.roll(opens, -1)])
+
+
 @dataclass(frozen=True)
 class SentenceSpans:
     """How texts are cut into the overlapping spans that are compared.
@@ -49,8 +76,7 @@ class SentenceSpans:
     min_words: int = 20
     enough_words: int = 32
 
-    def of(self, texts: Sequence[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The text that each span is in, and the spans' 96-bit hashes and places there."""
+    def of(self, texts: Sequence[str]) -> Spans:
         characters = Characters.of(texts)
         codes = characters.codes
         full_stop = _among(codes, _UNSPACED_SENTENCE_ENDS)
@@ -79,49 +105,65 @@ class SentenceSpans:
         following = np.append(words.starts, len(codes))[bounds[stop]]
         end = np.minimum(following, characters.offsets[text + 1] - 1)
         members = sentences[arrays.ranges(first, stop - first)], arrays.offsets_of(stop - first)
-        return text, {
-            "hash": arrays.hash_segments(*members, seed=1).view(np.int64),
-            "check": arrays.hash_segments(*members, seed=2).astype(np.int32),
-            "start": (words.starts[bounds[first]] - characters.offsets[text]).astype(np.int32),
-            "end": (end - characters.offsets[text]).astype(np.int32),
-        }
+        return Spans(
+            text,
+            arrays.hash_segments(*members, seed=1).view(np.int64),
+            arrays.hash_segments(*members, seed=2).astype(np.int32),
+            (words.starts[bounds[first]] - characters.offsets[text]).astype(np.int32),
+            (end - characters.offsets[text]).astype(np.int32),
+        )
 
 
 def _all_spans(docs: DataFrame, method: SentenceSpans) -> DataFrame:
+    """Each document's distinct spans, and the stretches in which it `repeats_itself`."""
+
+    def as_batch(keys: pa.Array, spans: Spans, repeats_itself: bool) -> pa.RecordBatch:
+        columns = [keys.take(spans.text), *spans[1:], np.full(len(spans.text), repeats_itself)]
+        return pa.record_batch(columns, names=["key", *Spans._fields[1:], "repeats_itself"])
+
     def slide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches):
-            text, spans = method.of(texts)
-            yield pa.record_batch({"key": rows["key"].take(text), **spans})
+            spans = method.of(texts)
+            first = spans.first_in_text()
+            yield as_batch(rows["key"], spans.take(first), False)
+            yield as_batch(rows["key"], spans.take(~first).joined_up(), True)
 
     return docs.select(document_key().alias("key"), "text").mapInArrow(slide, _SPANS)
 
 
+def _in_later_documents(spans: DataFrame) -> DataFrame:
+    """The spans that an earlier document has too."""
+    holders = spans.groupBy("hash", F.col("check").alias("first_check")).agg(
+        F.min("key").alias("first_key"), F.count("*").alias("documents")
+    )
+    shared = staged(holders.where("documents > 1"), "shared-spans")
+    joined = join_salted(spans, shared, "hash", ["key"], hot=hot_keys(shared, "hash", "documents"))
+    return joined.where("check = first_check AND key > first_key").select(*spans.columns)
+
+
 def remove_repeated_spans(docs: DataFrame, method: SentenceSpans = SentenceSpans()) -> DataFrame:
     """Cut from `text` the sentences that any but the first occurrence of a span covers.
 
     First means the least `doc_id`, and then the earliest place, so repeats within a document go
-    too. Adds `removed`, the stretches of the original text that were cut, and `removed_chars`.
+    too. Adds whether a document `repeats_others` that come before it, the stretches of its original
+    text that were `removed`, and their total as `removed_chars`.
 
     Null texts stay null, and texts shorter than a span stay whole. A later copy of a whole document
     is left empty. Rows with the same id and text are one document and are cut alike; other rows
     with equal or null ids follow the order of `document_key`. No row is added or dropped.
     """
-    spans = staged(_all_spans(docs, method), "spans").select(
-        F.struct("hash", "check").alias("span"), "key", "start", "end"
+    spans = staged(_all_spans(docs, method), "spans")
+    borrowed = _in_later_documents(spans.where("NOT repeats_itself"))
+    later = spans.where("repeats_itself").union(borrowed)
+    cuts = later.groupBy("key").agg(
+        merged(F.collect_set(F.struct("start", "end"))).alias("cuts"),
+        F.max(~F.col("repeats_itself")).alias("borrows"),
     )
-    # Most spans occur once. A plain count sets them aside before anything is sorted by place.
-    places = spans.groupBy("span").agg(F.count("*").alias("occurrences"))
-    repeated = staged(places.where("occurrences > 1").select("span"), "repeated")
-    occurrences = staged(join_lookup(spans, repeated, "span", ["key", "start"]), "occurrences")
-
-    place = F.struct("key", "start")
-    firsts = staged(occurrences.groupBy("span").agg(F.min(place).alias("first")), "firsts")
-    later = join_lookup(occurrences, firsts, "span", ["key", "start"]).where(place != F.col("first"))
-    cuts = later.groupBy("key").agg(merged(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     removed = F.coalesce("cuts", F.array())
     columns = {
         "text": replace_spans(F.col("row.text"), F.col("cuts"), ""),
+        "repeats_others": F.coalesce("borrows", F.lit(False)),
         "removed": removed,
         "removed_chars": F.aggregate(removed, F.lit(0), lambda n, s: n + s["end"] - s["start"]),
     }
