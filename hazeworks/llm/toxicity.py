@@ -2,11 +2,12 @@
 
 After Wang and Manning, "Baselines and Bigrams" (2012). A feature counts an n-gram's first few
 occurrences in a text, times the logarithm of how much more often toxic texts hold it than others.
-Nothing is divided by length, so an insult weighs as much in a book as in a line.
+A long text is as toxic as its worst passage, so an insult is not lost in a book of harmless prose.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,17 @@ _SMOOTHING = 10
 # An n-gram is only a sign of toxicity if toxic texts hold it this many times as often.
 _MIN_LIFT = 3
 
+_PASSAGE_CHARS = 2_500
+_PASSAGE_OVERLAP = 40
+_PASSAGES_AT_ONCE = 128
+
+
+def _passages(text: str) -> list[str]:
+    """Overlapping pieces of equal length that cover the whole text. There is at least one."""
+    count = len(text) // _PASSAGE_CHARS + 1
+    cuts = [len(text) * number // count for number in range(count + 1)]
+    return [text[start : end + _PASSAGE_OVERLAP] for start, end in pairwise(cuts)]
+
 
 def _ngram_counts(texts: Sequence[str], wanted: np.ndarray | None = None) -> SparseRows:
     """How often each text holds each n-gram bucket, or each of those marked `wanted`."""
@@ -69,7 +81,14 @@ class ToxicityModel:
     weights: np.ndarray
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
-        return arrays.sigmoid(self.features.of(texts).margins(self.weights))
+        split = [_passages(text) for text in texts]
+        passages = list(chain.from_iterable(split))
+        margins = np.empty(len(passages))
+        for first in range(0, len(passages), _PASSAGES_AT_ONCE):
+            some = slice(first, first + _PASSAGES_AT_ONCE)
+            margins[some] = self.features.of(passages[some]).margins(self.weights)
+        offsets = arrays.offsets_of(list(map(len, split)))
+        return arrays.sigmoid(arrays.reduce_segments(np.maximum, margins, offsets))
 
 
 def _document_counts(examples: DataFrame) -> DataFrame:
@@ -110,42 +129,35 @@ def _telling_ngrams(examples: DataFrame, min_chi_squared: float, limit: int) ->
     return ScaledNgrams(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 
-def _non_negative_fit(rows: SparseRows, toxic: np.ndarray, width: int, cost: float) -> np.ndarray:
-    """A logistic fit, repeated without the features that get negative weights until none does.
-
-    So no amount of harmless text around an insult can lower its score.
-    """
-    while ((weights := fit_linear(rows, toxic, width, logistic_loss, cost))[:-1] < 0).any():
-        kept = weights[rows.columns] > 0
-        offsets = arrays.offsets_of(kept)[rows.offsets]
-        rows = SparseRows(rows.columns[kept], rows.values[kept], offsets)
-    return weights
-
-
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 20_000,
-    min_chi_squared: float = 10.0,
-    cost: float = 10.0,
+    max_features: int = 10_000,
+    min_chi_squared: float = 6.0,
+    cost: float = 3.0,
 ) -> ToxicityModel:
     """Learn what `labels` marks as `toxic` (0 or 1), from at most `max_examples` documents.
 
     Spark counts all their n-grams. The `max_features` that point most clearly to toxicity become
-    features, and only those are collected for the logistic fit. Null, other and contradictory
-    labels are ignored, and a repeated row counts once. With no usable label, every text scores
-    one half.
+    features, and only those are collected for the logistic fit. Scores take both labels to be
+    equally likely beforehand, so a threshold means the same however rare toxic examples are.
+
+    Null, other and contradictory labels are ignored, and a repeated row counts once. With no usable
+    label, every text scores one half.
     """
     examples = staged(labelled_texts(docs, labels, "toxic", max_examples), "examples")
     features = _telling_ngrams(examples, min_chi_squared, max_features)
     row = map_texts("text", lambda texts: features.of(texts).to_arrow(), SPARSE_ROW)
     table = examples.select("doc_id", "label", row.alias("row")).toArrow().sort_by("doc_id")
     rows, toxic = SparseRows.from_arrow(table["row"]), table["label"].to_numpy() == 1
-    return ToxicityModel(features, _non_negative_fit(rows, toxic, len(features.buckets), cost))
+    weights = fit_linear(rows, toxic, len(features.buckets), logistic_loss, cost)
+    if toxic.any() and not toxic.all():
+        weights[-1] -= np.log(toxic.sum() / (~toxic).sum())
+    return ToxicityModel(features, weights)
 
 
 def with_toxicity_score(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add the probability that each whole text is toxic. Null and empty texts score lowest."""
+    """Add the probability that each whole text is toxic. Null is scored as empty."""
     score = map_texts("text", lambda texts: pa.array(model.probabilities(texts)), "double")
     return docs.withColumn(name, score)
