@@ -46,7 +46,7 @@ def test_from_pages_to_published_reports_by_way_of_csv(spark, run, tmp_path):
     run("load-flat --files OUT/clean/clean_readings.csv --warehouse OUT/house")
     run(f"load-database --files OUT/clean/clean_readings.csv --url {url}")
     run(f"build-star {extracts} --pollutants IN/pollutants.parquet --warehouse OUT/house")
-    catalogue = f"--pages IN/sensor_pages.parquet {stations}"
+    catalogue = "--pages IN/sensor_pages.parquet --stations IN/locations_raw.parquet"
     run(f"plan-backfill {catalogue} --warehouse OUT/house --output OUT/")
     run("archive-records --landed IN/ --archive OUT/archive")
     run("publish --warehouse OUT/house --output OUT/reports")
