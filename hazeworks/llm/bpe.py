@@ -7,8 +7,8 @@ merged from their bytes, held as a linked list with a heap of the pairs that can
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,11 @@ from hazeworks.sources.files import SharedPath
 # The pre-tokens of GPT-2: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The larger a chunk of texts, the more of its pre-tokens repeat and need no lookup of their own.
+CHUNK_BYTES = 2**20
+
 # A task remembers the ids of this many merged pre-tokens, of up to this many bytes each.
-_REMEMBERED, _REMEMBERED_BYTES = 300_000, 48
+_REMEMBERED, _REMEMBERED_BYTES = 500_000, 48
 
 
 class Tokenizer:
@@ -41,15 +44,16 @@ class Tokenizer:
         self._id_in_slot[self._whole.slots(pa.array(ranks.keys(), pa.binary()))] = [*ranks.values()]
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
-        self._merged: dict[bytes, tuple[int, ...]] = {}
+        self._merged: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text. Special tokens are not recognised."""
-        split = [self._pattern.findall(text) for text in texts]
-        coded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        found = (self._pattern.findall(text, concurrent=False) for text in texts)
+        split = [pa.array(pieces, pa.string()) for pieces in found]
+        coded = pa.chunked_array(split, pa.string()).combine_chunks().dictionary_encode()
         ids, starts, sizes = self._look_up(coded.dictionary.cast(pa.binary()))
         pieces = coded.indices.to_numpy()
-        offsets = offsets_of(sizes[pieces])[offsets_of([len(found) for found in split])]
+        offsets = offsets_of(sizes[pieces])[offsets_of(list(map(len, split)))]
         in_order = ids[ranges(starts[pieces], sizes[pieces])]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), in_order)
 
@@ -68,14 +72,16 @@ class Tokenizer:
         remembered = self._merged.get
         merged = [remembered(piece) or self._merge(piece) for piece in pieces.take(missed).tolist()]
         starts, sizes = np.arange(len(slots)), np.ones(len(slots), np.int64)
-        sizes[missed] = [len(ids) for ids in merged]
+        sizes[missed] = np.fromiter(map(len, merged), np.int64) // 4
         starts[missed] = len(slots) + offsets_of(sizes[missed])[:-1]
-        ids = self._id_in_slot[slots], np.fromiter(chain.from_iterable(merged), np.int32)
+        ids = self._id_in_slot[slots], np.frombuffer(b"".join(merged), np.int32)
         return np.concatenate(ids), starts, sizes
 
-    def _merge(self, piece: bytes) -> tuple[int, ...]:
+    def _merge(self, piece: bytes) -> bytes:
         """Join the pair of neighbours with the lowest rank, leftmost first, until none has one.
 
+        The ids come back packed as 32-bit integers.
+
         A part is known by its first byte. `after` and `before` link the parts; -1 in `after` marks
         one that has been absorbed. Heap entries are not removed, but checked when they come up.
         """
@@ -96,7 +102,8 @@ class Tokenizer:
                 heapq.heappush(heap, (rank, before[start], start, end))
             if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
                 heapq.heappush(heap, (rank, start, end, after[end]))
-        ids = tuple([rank_of(piece[start:end]) for start, end in enumerate(after) if end > 0])
+        parts = [rank_of(piece[start:end]) for start, end in enumerate(after) if end > 0]
+        ids = array("i", parts).tobytes()
         if size <= _REMEMBERED_BYTES and len(self._merged) < _REMEMBERED:
             self._merged[piece] = ids
         return ids
@@ -109,8 +116,19 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add `token_ids`, the ids of each whole text, and `n_tokens`. Null encodes as empty."""
-    encoded = docs.withColumn("token_ids", map_texts("text", tokenizer.encode, "array<int>"))
+    """Add `token_ids`, the ids of each whole text, and `n_tokens`. Null encodes as empty.
+
+    The ids are decoded again before they are handed on. If that does not give the text, as under a
+    pattern that skips characters, the job fails.
+    """
+
+    def encode(texts: Sequence[str]) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        if not tokenizer.decode(ids).equals(pa.array(texts, pa.binary())):
+            raise ValueError("The ids of a text do not decode to it.")
+        return ids
+
+    encoded = docs.withColumn("token_ids", map_texts("text", encode, "array<int>", CHUNK_BYTES))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeworks.llm import warc
-from hazeworks.llm.bpe import Tokenizer, read_ranks
+from hazeworks.llm.bpe import CHUNK_BYTES, Tokenizer, read_ranks
 from hazeworks.llm.decontamination import with_contamination
 from hazeworks.llm.embedding_dedup import with_duplicate_vector_classes
 from hazeworks.llm.language import fit_language_model, with_language
@@ -32,7 +32,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def multilingual_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
-    """The multilingual vocabulary in `folder`, by default the local one that TOKENIZER_DIR names."""
+    """The multilingual vocabulary in `folder`, by default the local folder TOKENIZER_DIR."""
     folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     return Tokenizer(read_ranks(spark, f"{folder}/{MULTILINGUAL_RANKS}"))
 
@@ -87,8 +87,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     kind = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
     docs = read_table(spark, data_dir, DOCUMENTS)
-    digested = docs.select("doc_id", map_texts("text", round_trip, kind).alias("digests"))
-    return digested.select("doc_id", "digests.*")
+    digests = map_texts("text", round_trip, kind, CHUNK_BYTES)
+    return docs.withColumn("digests", digests).select("doc_id", "digests.*")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

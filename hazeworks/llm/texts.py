@@ -39,12 +39,18 @@ def strings(texts: pa.Array) -> list[str]:
     return [text or "" for text in texts.to_pylist()]
 
 
-def map_texts(text: Column | str, function: Callable[[list[str]], pa.Array], kind: str) -> Column:
+def map_texts(
+    text: Column | str,
+    function: Callable[[list[str]], pa.Array],
+    kind: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> Column:
     """A column of SQL type `kind` that `function` computes from chunks of texts."""
 
     @F.arrow_udf(kind)
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(strings(texts[rows])) for rows in chunk_slices(texts)])
+        chunks = (strings(texts[rows]) for rows in chunk_slices(texts, chunk_bytes))
+        return pa.concat_arrays(list(map(function, chunks)))
 
     return by_chunk(text)
 
