@@ -11,6 +11,7 @@ from hazeworks.schemas import MEASUREMENTS_RAW, Table
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_parquet
+from hazeworks.sources.warehouse import Period
 from hazeworks.streaming.output import await_all
 
 # How much Parquet each core gets in one micro-batch.
@@ -24,6 +25,15 @@ def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def backlog_period(spark: SparkSession, path: str) -> Period:
+    """What to partition the results of a stored backlog by.
+
+    Days keep each of many batches from rewriting what the others stored. A backlog that fits one
+    batch has no such rewrites to fear, and days would only scatter it over tiny files.
+    """
+    return "month" if SharedPath(spark, path).size() <= _batch_bytes(spark) else "day"
+
+
 def read_stream(spark: SparkSession, path: str, table: Table, bounded: bool = True) -> DataFrame:
     """Stream the Parquet files at `path`, oldest first, against a declared schema.
 

@@ -19,7 +19,7 @@ from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_table, read_tables, table_path
 from hazeworks.streaming import alerts, loads, readings
 from hazeworks.streaming.arrivals import StationLinks
-from hazeworks.streaming.landing import read_stream, replay_readings
+from hazeworks.streaming.landing import backlog_period, read_stream, replay_readings
 from hazeworks.streaming.output import StreamOutput, await_all
 
 _Job = Callable[..., Iterable[StreamingQuery]]
@@ -28,16 +28,17 @@ _Job = Callable[..., Iterable[StreamingQuery]]
 def _in_any_order(
     spark: SparkSession, data_dir: str, source: Table, job: _Job, *static: object
 ) -> StreamOutput:
-    output = StreamOutput(spark, new_folder(spark, "stream"))
-    await_all(job(read_stream(spark, table_path(data_dir, source), source), *static, output))
+    path = table_path(data_dir, source)
+    output = StreamOutput(spark, new_folder(spark, "stream"), period=backlog_period(spark, path))
+    await_all(job(read_stream(spark, path, source), *static, output))
     return output
 
 
 def _in_landing_order(
     spark: SparkSession, data_dir: str, job: _Job, static: object
 ) -> StreamOutput:
-    output = StreamOutput(spark, new_folder(spark, "stream"))
     path = table_path(data_dir, MEASUREMENTS_RAW)
+    output = StreamOutput(spark, new_folder(spark, "stream"), period=backlog_period(spark, path))
     replay_readings(spark, path, lambda raw: job(raw, static, output))
     return output
 
