@@ -57,6 +57,8 @@ _COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
 def equivalent_sql(query: Query) -> str | None:
     """A self-contained DuckDB statement for a query's result, or None if there is none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return _with_fragments(source.read_text("utf-8")) if source.is_file() else None
 
