@@ -14,9 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeworks.llm import arrays, training
+from hazeworks.llm import arrays
 from hazeworks.llm.texts import is_letter, map_texts, ngram_buckets, spaced_words
-from hazeworks.llm.training import SPARSE_ROW, SparseRows
+from hazeworks.llm.training import (
+    SPARSE_ROW,
+    SparseRows,
+    draw,
+    fit_linear,
+    sampling_rate,
+    squared_hinge_loss,
+    texts_of,
+)
 
 UNDETERMINED = "und"
 
@@ -67,8 +75,8 @@ class Tournament:
         for pair in combinations(range(len(classes)), 2):
             first, second = (members[classes[number]] for number in pair)
             both = np.flatnonzero(first | second)
-            machines[pair] = training.fit_linear(
-                rows.take(both), first[both], 2**_BUCKET_BITS + 1, training.squared_hinge_loss, cost
+            machines[pair] = fit_linear(
+                rows.take(both), first[both], 2**_BUCKET_BITS + 1, squared_hinge_loss, cost
             ).astype(np.float32)
         return cls(classes, machines)
 
@@ -117,10 +125,10 @@ def _balanced_sample(marks: DataFrame, limit: int) -> DataFrame:
     if len(sizes) > min(MAX_LANGUAGES, limit):
         raise ValueError(f"There are more than {min(MAX_LANGUAGES, limit)} values of lang.")
     quota = limit // max(len(sizes), 1)
-    rates = [training.sampling_rate(quota, size) for size in sizes.values()]
+    rates = [sampling_rate(quota, size) for size in sizes.values()]
     rate = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(rates))[F.col("label")]
-    place = F.row_number().over(Window.partitionBy("label").orderBy(training.draw("doc_id")))
-    thinned = marks.where(training.draw("doc_id") < rate).distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(draw("doc_id")))
+    thinned = marks.where(draw("doc_id") < rate).distinct()
     return thinned.withColumn("place", place).where(F.col("place") <= quota).drop("place")
 
 
@@ -138,7 +146,7 @@ def fit_language_model(
     usable = docs.select("doc_id", "text", F.col("lang").alias("label")).dropna()
     usable = usable.where(F.col("text").rlike(r"\p{L}"))
     sample = _balanced_sample(usable.drop("text"), max_examples)
-    examples = training.texts_of(usable, sample, sample.columns)
+    examples = texts_of(usable, sample, sample.columns)
     profile = map_texts("text", lambda texts: ngram_profiles(texts).to_arrow(), SPARSE_ROW)
     table = examples.select("doc_id", "label", profile.alias("row")).toArrow().sort_by("doc_id")
     rows, labels = SparseRows.from_arrow(table["row"]), table["label"].to_numpy()

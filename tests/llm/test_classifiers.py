@@ -1,7 +1,11 @@
 """The trained operators, judged on texts that they have not seen. All languages are made up."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from hazeworks.llm import language, quality, toxicity
 from hazeworks.llm.additive_model import Boosting, fit_additive_model
@@ -41,6 +45,14 @@ def assert_odd_rows_are_scored(spark, with_score, model):
     corpus.assert_clashing_columns_passed(docs, scored)
 
 
+def test_models_load_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps(
+        [language.LanguageModel, toxicity.ToxicityModel, quality.AdditiveModel]
+    )
+    code = "import pickle, sys; sys.modules['hazeworks'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", code], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_only_a_pair_table_can_learn_an_interaction():
     features = np.random.default_rng(0).uniform(-1, 1, (4000, 5))
     labels = (features[:, 1] * features[:, 3] > 0).astype(int)
