@@ -61,12 +61,11 @@ def vector_classes(rows: Sequence[tuple[int, Sequence[float], int]]) -> list[tup
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    rules = ("assign", _ASSIGNMENT, 2, 6), (
-        "access",
-        "AKIA[A-Z0-9]+",
-        0,
-        20,
-    ), ("hex", "[0-9a-f]+", 0, 24)
+    rules = [
+        ("assign", _ASSIGNMENT, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, shortest in rules

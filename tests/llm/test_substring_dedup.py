@@ -10,9 +10,8 @@ def cleaned(spark, texts):
 
 def test_only_the_first_occurrence_of_a_passage_stays(spark):
     writer = Writer()
-    passage, long_one, a, b, c = writer.text(6), writer.sentence(60), *(
-        writer.text(2) for _ in "abc"
-    )
+    passage, long_one = writer.text(6), writer.sentence(60)
+    a, b, c = (writer.text(2) for _ in range(3))
     texts = {
         1: f"{a} {passage} {b}\n{long_one}",
         2: f"{c}\n{passage.replace(' ', '  ')}\nThe end.",
@@ -25,9 +24,8 @@ def test_only_the_first_occurrence_of_a_passage_stays(spark):
 
 def test_it_equals_a_plain_search_when_a_third_of_the_texts_share_a_passage(spark):
     writer = Writer(1)
-    stock = [
-        writer.sentence(size) for size in (1, 2, 7, 9, 12, 15, 31, 32)
-    ] + ['"Go on!"', "no stop"]
+    stock = [writer.sentence(size) for size in (1, 2, 7, 9, 12, 15, 31, 32)]
+    stock += ['"Go on!"', "no stop"]
     shared = writer.text(5)
 
     def text(number):
@@ -41,7 +39,7 @@ def test_it_equals_a_plain_search_when_a_third_of_the_texts_share_a_passage(spar
 def test_ideographic_full_stops_end_sentences(spark):
     docs = documents(spark, [(1, "一二。三四。五六。"), (2, "七。一二。三四。八。")])
     result = remove_repeated_spans(docs, SentenceSpans(sentences=2, min_words=1))
-    assert sorted_tuples(result)[1] == (2, "七。八。", [{"start": 2, "end": 8}], 6)
+    assert sorted_tuples(result)[1] == (2, "七。八。", True, [{"start": 2, "end": 8}], 6)
 
 
 def test_a_very_long_text_loses_its_own_repeats(spark):
