@@ -74,8 +74,11 @@ def with_component(members: DataFrame, classes: DataFrame, salt_by: str) -> Data
     return known.withColumn("component", F.coalesce("component", "member"))
 
 
-def _spanning_edges(members: DataFrame, link_test: LinkTest) -> DataFrame:
-    """Enough edges between `component`s to connect what the links inside the tiles connect."""
+def spanning_edges(members: DataFrame, link_test: LinkTest) -> DataFrame:
+    """Enough edges between `component`s to connect what the links inside the tiles connect.
+
+    `members` has the columns that `in_tiles` and the test read, and the `component` known so far.
+    """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, TILE):
@@ -116,7 +119,7 @@ def linked_classes(members: DataFrame, link_test: LinkTest) -> DataFrame:
 
     alone = sized.withColumn("component", F.col("member"))
     classes = least_connected(
-        _spanning_edges(alone.select(*columns, is_pivot.alias("active")), link_test)
+        spanning_edges(alone.select(*columns, is_pivot.alias("active")), link_test)
     )
     if crowded.isEmpty():
         return classes
@@ -127,4 +130,4 @@ def linked_classes(members: DataFrame, link_test: LinkTest) -> DataFrame:
     outside = join_lookup(rest, staged(largest, "largest"), "group", ["member"]).select(
         *columns, (F.col("component") != F.col("largest")).alias("active")
     )
-    return least_connected(classes.union(_spanning_edges(outside, link_test)))
+    return least_connected(classes.union(spanning_edges(outside, link_test)))

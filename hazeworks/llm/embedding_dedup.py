@@ -4,12 +4,13 @@ Each pass hashes every vector to the signs of its random projections and sorts t
 those bits. Close vectors tend to land near each other, so each is compared with a bounded window
 of the following ones. The verified pairs of all passes are united into components.
 
-A crowd of near copies can be larger than any window. The windows connect it all the same, and its
-links are then counted exactly, block against block within the component.
+A crowd of near copies can be larger than any window. The windows connect it all the same, but it
+can push a vector out of sight of its only partner. So the vectors that a pass finds beside a crowd
+are compared with all of it. Links are then counted exactly, block against block in each component.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeworks.llm.classes import EDGES, Forest, least_connected, with_component
+from hazeworks.llm.classes import EDGES, Forest, least_connected, spanning_edges, with_component
 from hazeworks.llm.rows import with_results
 from hazeworks.llm.spans import let
 from hazeworks.llm.tiles import TILE, in_tiles, whole_groups
@@ -31,6 +32,12 @@ _HASH_BITS = 62
 # A stretch of the order spans this many windows, so one vector in this many is sent twice.
 _WINDOWS_PER_STRETCH = 8
 
+# Connected vectors of one stretch are a crowd if they could fill this share of a window.
+_CROWD_SHARE = 0.25
+
+# A vector is beside a crowd if it is within this many linking angles of a member.
+_BESIDE_ANGLES = 3
+
 
 @dataclass(frozen=True)
 class ProjectionPasses:
@@ -88,8 +95,10 @@ def _copy_key() -> Column:
 
 
 def _directions(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows of length one, in double precision."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    """Vectors as unit rows in double precision. Shorter ones are filled up with zeros."""
+    sizes = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), sizes.max()))
+    matrix[np.arange(sizes.max()) < sizes[:, None]] = vectors.flatten().to_numpy()
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -113,8 +122,8 @@ def _sign_hashes(passes: int, seed: int) -> Column:
     return hashes("embedding")
 
 
-def _window_edges(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
-    """Edges that connect all verified pairs within a window of each other in some pass."""
+def _stretches(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """The vectors in the order of each pass, cut into overlapping stretches of bounded size."""
     window, stretch = method.window, method.window * _WINDOWS_PER_STRETCH
     most = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     hashes = _sign_hashes(method.passes(most), method.seed)
@@ -124,7 +133,7 @@ def _window_edges(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
 
     # The first window of each stretch is also sent to the stretch before it.
     stretches = F.sequence(*(F.floor((F.col("rank") - back) / stretch) for back in (window, 0)))
-    ordered = (
+    return (
         vectors.join(ranks, "key")
         .withColumn("rank", F.explode("ranks"))
         .select("member", "space", "embedding", "rank", F.explode(stretches).alias("stretch"))
@@ -132,18 +141,77 @@ def _window_edges(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
         .sortWithinPartitions("stretch", "rank")
     )
 
+
+def _beside_crowds(
+    directions: np.ndarray, roots: np.ndarray, method: ProjectionPasses
+) -> Iterator[tuple[np.ndarray, int]]:
+    """For each crowd of rows with one root, the other rows beside it, and its own first row."""
+    min_cosine = math.cos(min(_BESIDE_ANGLES * math.acos(method.min_cosine), math.pi))
+    _, firsts, sizes = np.unique(roots, return_index=True, return_counts=True)
+    for first in firsts[sizes > _CROWD_SHARE * method.window].tolist():
+        inside = roots == roots[first]
+        nearest = (directions[~inside] @ directions[inside].T).max(axis=1)
+        yield np.flatnonzero(~inside)[nearest >= min_cosine], first
+
+
+def _window_findings(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """Edges from a `member` to an id of a `component` that it is `linked` with, or only beside.
+
+    The linked ones connect all verified pairs within a window of each other in some pass.
+    """
+    window = method.window
+
+    def marked(edges: pa.RecordBatch, linked: bool) -> pa.RecordBatch:
+        return edges.append_column("linked", pa.repeat(linked, len(edges)))
+
     def slide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, ("stretch", "space")):
-            forest = Forest(rows["member"].to_numpy())
+            ids = rows["member"].to_numpy()
+            forest = Forest(ids)
             for start, end in pairwise(offsets.tolist()):
                 directions = _directions(rows["embedding"][start:end])
                 for at in range(0, end - start, window):
                     cosines = directions[at : at + window] @ directions[at : at + 2 * window].T
                     linked = np.tril(np.triu(cosines >= method.min_cosine, 1), window)
                     forest.join(*(start + at + side for side in np.nonzero(linked)))
-            yield forest.edges()
+                roots = forest.roots(np.arange(start, end))
+                for beside, first in _beside_crowds(directions, roots, method):
+                    members, crowd = ids[start + beside], np.full(len(beside), ids[start + first])
+                    yield marked(pa.record_batch({"member": members, "component": crowd}), False)
+            yield marked(forest.edges(), True)
+
+    return _stretches(vectors, method).mapInArrow(slide, f"{EDGES}, linked boolean")
 
-    return ordered.mapInArrow(slide, EDGES)
+
+def _classes(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """The classes that the windows connect, joined by what links with the crowd beside it."""
+    findings = staged(_window_findings(vectors, method), "findings")
+    classes = least_connected(findings.where("linked").drop("linked"))
+    placed = with_component(vectors, classes, "key")
+
+    sightings = findings.where("NOT linked").selectExpr("member AS visitor", "component AS member")
+    beside = with_component(sightings, classes, "visitor").selectExpr(
+        "visitor AS member", "component AS crowd"
+    )
+    sighted = join_lookup(placed, staged(beside.distinct(), "beside"), "member", ["key"])
+    visitors = staged(sighted.where("component != crowd"), "visitors")
+    if visitors.isEmpty():
+        return classes
+
+    def by_cosine(rows: pa.RecordBatch) -> Callable:
+        directions = _directions(rows["embedding"])
+        return lambda a, b: np.vecdot(directions[a], directions[b]) >= method.min_cosine
+
+    visited = staged(visitors.selectExpr("crowd AS component", "crowd").distinct(), "crowds")
+    members = visitors.unionByName(join_lookup(placed, visited, "component", ["key"])).select(
+        F.xxhash64("crowd", "space").alias("group"),
+        "member",
+        "component",
+        "embedding",
+        F.expr("component != crowd").alias("active"),
+        F.lit(1 / method.block_rows).alias("weight"),
+    )
+    return least_connected(classes.union(spanning_edges(staged(members, "members"), by_cosine)))
 
 
 def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -210,7 +278,7 @@ def with_duplicate_vector_classes(
         distinct.agg(F.min(vec_id).alias("member"), F.count("*").alias("copies")), "vectors"
     )
 
-    classes = least_connected(_window_edges(vectors, method))
+    classes = _classes(vectors, method)
     placed = with_component(vectors, classes, "key")
     shared = staged(classes.select("component").distinct(), "components")
     members = join_lookup(placed, shared, "component", ["key"]).select(

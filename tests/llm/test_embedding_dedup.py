@@ -47,6 +47,17 @@ def test_every_link_of_a_crowd_larger_than_the_window_is_counted(spark, method):
     assert classes(spark, rows, method) == plain.vector_classes(rows)
 
 
+def test_a_vector_linked_to_one_member_of_a_crowd_is_not_hidden_by_the_others(spark):
+    random = np.random.default_rng(2)
+    vectors = []
+    for length in (64, 96):
+        centre = random.normal(size=length)
+        crowd = [turned(centre, 0.998, random) for _ in range(900)]
+        vectors += crowd + [turned(member, 0.9801, random) for member in crowd[:60]]
+    rows = [(n, vector.tolist(), len(vector)) for n, vector in enumerate(vectors)]
+    assert classes(spark, rows, ProjectionPasses(window=8)) == plain.vector_classes(rows)
+
+
 def test_more_vectors_get_more_passes():
     passes = [ProjectionPasses().passes(vectors) for vectors in (0, 10**4, 10**9)]
     assert passes == sorted(set(passes)) and passes[0] > 1
