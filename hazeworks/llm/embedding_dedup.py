@@ -4,13 +4,14 @@ Each pass hashes every vector to the signs of its random projections and sorts t
 those bits. Close vectors tend to land near each other, so each is compared with a bounded window
 of the following ones. The verified pairs of all passes are united into components.
 
-A crowd of near copies can be larger than any window. The windows connect it all the same, but it
-can push a vector out of sight of its only partner. So the vectors that a pass finds beside a crowd
-are compared with all of it. Links are then counted exactly, block against block in each component.
+The passes are so many that a linked pair shares its leading bits in one of them. In a cluster of
+similar vectors, linked or not, the run that shares those bits can be longer than any window. Such
+runs are compared in full, block against block, so the chance of missing a link does not depend on
+how the vectors are spread. Links are then counted exactly, in the same way, in each component.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeworks.llm.classes import EDGES, Forest, least_connected, spanning_edges, with_component
+from hazeworks.llm.classes import EDGES, Forest, least_connected, with_component
 from hazeworks.llm.rows import with_results
 from hazeworks.llm.spans import let
 from hazeworks.llm.tiles import TILE, in_tiles, whole_groups
@@ -32,12 +33,6 @@ _HASH_BITS = 62
 # A stretch of the order spans this many windows, so one vector in this many is sent twice.
 _WINDOWS_PER_STRETCH = 8
 
-# Connected vectors of one stretch are a crowd if they could fill this share of a window.
-_CROWD_SHARE = 0.25
-
-# A vector is beside a crowd if it is within this many linking angles of a member.
-_BESIDE_ANGLES = 3
-
 
 @dataclass(frozen=True)
 class ProjectionPasses:
@@ -49,14 +44,17 @@ class ProjectionPasses:
     block_rows: int = 1024
     seed: int = 1
 
-    def passes(self, vectors: int) -> int:
-        """Enough passes that a lone pair at the threshold is missed with `miss_chance`.
+    def leading_bits(self, vectors: int) -> float:
+        """A pass compares every pair that shares this many leading bits, rounded down.
 
-        A pair is within a window once it shares so many leading bits that fewer than a window of
-        the `vectors` do. Two more bits allow for vectors that are not spread evenly.
+        They are so many that fewer than a window of evenly spread `vectors` share them. Two more
+        bits keep most runs within a window where the spread is less even.
         """
-        bits = math.log2(max(vectors / self.window, 1)) + 2
-        found = (1 - math.acos(self.min_cosine) / math.pi) ** bits
+        return math.log2(max(vectors / self.window, 1)) + 2
+
+    def passes(self, vectors: int) -> int:
+        """Enough passes that a pair at the threshold is missed with at most `miss_chance`."""
+        found = (1 - math.acos(self.min_cosine) / math.pi) ** self.leading_bits(vectors)
         return math.ceil(math.log(self.miss_chance) / math.log1p(-found)) if found < 1 else 1
 
 
@@ -122,14 +120,20 @@ def _sign_hashes(passes: int, seed: int) -> Column:
     return hashes("embedding")
 
 
-def _stretches(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
-    """The vectors in the order of each pass, cut into overlapping stretches of bounded size."""
-    window, stretch = method.window, method.window * _WINDOWS_PER_STRETCH
+def _orders(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """For each vector and pass, its `rank` and its `group`: the run that has its leading bits."""
     most = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     hashes = _sign_hashes(method.passes(most), method.seed)
-    entries = vectors.select("key", "space", F.posexplode(hashes).alias("pass", "hash"))
+    entries = vectors.select("key", "member", "space", F.posexplode(hashes).alias("pass", "hash"))
     ranked = numbered(entries, ["pass", "space", "hash", "key"], "rank").rows
-    ranks = ranked.groupBy("key").agg(F.collect_list("rank").alias("ranks"))
+    bits = F.shiftright("hash", _HASH_BITS - math.floor(method.leading_bits(most)))
+    return ranked.select("key", "member", "rank", F.xxhash64("pass", "space", bits).alias("group"))
+
+
+def _stretches(vectors: DataFrame, orders: DataFrame, window: int) -> DataFrame:
+    """The vectors in the order of each pass, cut into overlapping stretches of bounded size."""
+    stretch = window * _WINDOWS_PER_STRETCH
+    ranks = orders.groupBy("key").agg(F.collect_list("rank").alias("ranks"))
 
     # The first window of each stretch is also sent to the stretch before it.
     stretches = F.sequence(*(F.floor((F.col("rank") - back) / stretch) for back in (window, 0)))
@@ -142,76 +146,71 @@ def _stretches(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
     )
 
 
-def _beside_crowds(
-    directions: np.ndarray, roots: np.ndarray, method: ProjectionPasses
-) -> Iterator[tuple[np.ndarray, int]]:
-    """For each crowd of rows with one root, the other rows beside it, and its own first row."""
-    min_cosine = math.cos(min(_BESIDE_ANGLES * math.acos(method.min_cosine), math.pi))
-    _, firsts, sizes = np.unique(roots, return_index=True, return_counts=True)
-    for first in firsts[sizes > _CROWD_SHARE * method.window].tolist():
-        inside = roots == roots[first]
-        nearest = (directions[~inside] @ directions[inside].T).max(axis=1)
-        yield np.flatnonzero(~inside)[nearest >= min_cosine], first
-
-
-def _window_findings(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
-    """Edges from a `member` to an id of a `component` that it is `linked` with, or only beside.
-
-    The linked ones connect all verified pairs within a window of each other in some pass.
-    """
+def _window_edges(vectors: DataFrame, orders: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """Edges that connect all linked pairs within a window of each other in some pass."""
     window = method.window
 
-    def marked(edges: pa.RecordBatch, linked: bool) -> pa.RecordBatch:
-        return edges.append_column("linked", pa.repeat(linked, len(edges)))
-
     def slide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, ("stretch", "space")):
-            ids = rows["member"].to_numpy()
-            forest = Forest(ids)
+            forest = Forest(rows["member"].to_numpy())
             for start, end in pairwise(offsets.tolist()):
                 directions = _directions(rows["embedding"][start:end])
                 for at in range(0, end - start, window):
                     cosines = directions[at : at + window] @ directions[at : at + 2 * window].T
                     linked = np.tril(np.triu(cosines >= method.min_cosine, 1), window)
                     forest.join(*(start + at + side for side in np.nonzero(linked)))
-                roots = forest.roots(np.arange(start, end))
-                for beside, first in _beside_crowds(directions, roots, method):
-                    members, crowd = ids[start + beside], np.full(len(beside), ids[start + first])
-                    yield marked(pa.record_batch({"member": members, "component": crowd}), False)
-            yield marked(forest.edges(), True)
+            yield forest.edges()
 
-    return _stretches(vectors, method).mapInArrow(slide, f"{EDGES}, linked boolean")
+    return _stretches(vectors, orders, window).mapInArrow(slide, EDGES)
 
 
-def _classes(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
-    """The classes that the windows connect, joined by what links with the crowd beside it."""
-    findings = staged(_window_findings(vectors, method), "findings")
-    classes = least_connected(findings.where("linked").drop("linked"))
-    placed = with_component(vectors, classes, "key")
+def _tile_links(
+    rows: pa.RecordBatch, offsets: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile, the positions of its two sides and a matrix that has each link once."""
+    second = rows["second"].to_numpy(zero_copy_only=False)
+    diagonal = rows["first_block"].to_numpy() == rows["second_block"].to_numpy()
+    for start, end in pairwise(offsets.tolist()):
+        directions = _directions(rows["embedding"][start:end])
+        left = np.flatnonzero(~second[start:end])
+        right = left if diagonal[start] else np.flatnonzero(second[start:end])
+        linked = directions[left] @ directions[right].T >= min_cosine
+        yield start + left, start + right, linked & (left[:, None] < right)
 
-    sightings = findings.where("NOT linked").selectExpr("member AS visitor", "component AS member")
-    beside = with_component(sightings, classes, "visitor").selectExpr(
-        "visitor AS member", "component AS crowd"
-    )
-    sighted = join_lookup(placed, staged(beside.distinct(), "beside"), "member", ["key"])
-    visitors = staged(sighted.where("component != crowd"), "visitors")
-    if visitors.isEmpty():
-        return classes
 
-    def by_cosine(rows: pa.RecordBatch) -> Callable:
-        directions = _directions(rows["embedding"])
-        return lambda a, b: np.vecdot(directions[a], directions[b]) >= method.min_cosine
+def _classes(vectors: DataFrame, method: ProjectionPasses) -> DataFrame:
+    """The classes that the windows connect, joined by all links in runs longer than a window."""
+    orders = _orders(vectors, method)
+    classes = least_connected(_window_edges(vectors, orders, method))
+    lengths = orders.groupBy("group").count()
+    long_runs = staged(lengths.where(F.col("count") > method.window).select("group"), "runs")
+    if long_runs.isEmpty():
+        return classes
 
-    visited = staged(visitors.selectExpr("crowd AS component", "crowd").distinct(), "crowds")
-    members = visitors.unionByName(join_lookup(placed, visited, "component", ["key"])).select(
-        F.xxhash64("crowd", "space").alias("group"),
+    # Members of a run's largest class need not meet again, so a connected crowd takes linear time.
+    crowded = join_lookup(orders.drop("rank"), long_runs, "group", ["key"])
+    placed = staged(with_component(crowded, classes, "key"), "crowded")
+    sizes = placed.groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(F.max_by("component", "count").alias("largest"))
+    marked = join_lookup(placed, staged(largest, "largest"), "group", ["key"])
+    members = marked.join(vectors.select("key", "embedding"), "key").select(
+        "group",
         "member",
         "component",
         "embedding",
-        F.expr("component != crowd").alias("active"),
+        F.expr("component != largest").alias("active"),
         F.lit(1 / method.block_rows).alias("weight"),
     )
-    return least_connected(classes.union(spanning_edges(staged(members, "members"), by_cosine)))
+
+    def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in whole_groups(batches, TILE):
+            forest = Forest(rows["component"].to_numpy())
+            for left, right, linked in _tile_links(rows, offsets, method.min_cosine):
+                ones, others = np.nonzero(linked)
+                forest.join(left[ones], right[others])
+            yield forest.edges()
+
+    return least_connected(classes.union(in_tiles(members).mapInArrow(connect, EDGES)))
 
 
 def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
@@ -240,16 +239,9 @@ def _link_counts(members: DataFrame, method: ProjectionPasses) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets in whole_groups(batches, TILE):
             copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
-            second = rows["second"].to_numpy(zero_copy_only=False)
-            diagonal = rows["first_block"].to_numpy() == rows["second_block"].to_numpy()
-            for start, end in pairwise(offsets.tolist()):
-                directions = _directions(rows["embedding"][start:end])
-                left = np.flatnonzero(~second[start:end])
-                right = left if diagonal[start] else np.flatnonzero(second[start:end])
-                linked = directions[left] @ directions[right].T >= method.min_cosine
-                linked &= left[:, None] < right
-                links[start + left] += linked @ copies[start + right]
-                links[start + right] += copies[start + left] @ linked
+            for left, right, linked in _tile_links(rows, offsets, method.min_cosine):
+                links[left] += linked @ copies[right]
+                links[right] += copies[left] @ linked
             yield pa.record_batch({"key": rows["key"], "links": links})
 
     tiles = in_tiles(members.withColumn("weight", F.lit(1 / method.block_rows)))

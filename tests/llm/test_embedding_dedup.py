@@ -58,6 +58,17 @@ def test_a_vector_linked_to_one_member_of_a_crowd_is_not_hidden_by_the_others(sp
     assert classes(spark, rows, ProjectionPasses(window=8)) == plain.vector_classes(rows)
 
 
+def test_links_are_found_in_a_dense_cluster_of_vectors_that_are_not_linked(spark):
+    random = np.random.default_rng(3)
+    centre = random.normal(size=64)
+    cluster = [turned(centre, 0.97, random) for _ in range(3000)]
+    copies = [turned(vector, 0.9801, random) for vector in cluster[:300]]
+    rows = [(n, vector.tolist(), 1) for n, vector in enumerate(cluster + copies)]
+    rows += [(-1 - n, vector, 2) for n, vector, _ in rows[:100]]
+    found = classes(spark, rows, ProjectionPasses(window=8, block_rows=200))
+    assert sum(row[1] for row in found) == 600 and found == plain.vector_classes(rows)
+
+
 def test_more_vectors_get_more_passes():
     passes = [ProjectionPasses().passes(vectors) for vectors in (0, 10**4, 10**9)]
     assert passes == sorted(set(passes)) and passes[0] > 1
