@@ -6,6 +6,7 @@ document are settled before that. Only hashes and positions are shuffled to find
 passage that a third of all documents share is reduced in each task and then joined with a salt.
 """
 
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from hazeworks.llm import arrays
 from hazeworks.llm.rows import DOCUMENT_KEY, document_key, with_results
 from hazeworks.llm.spans import merged, replace_spans
-from hazeworks.llm.texts import Characters, text_chunks
+from hazeworks.llm.texts import Characters, Words, is_word_character, text_chunks
 from hazeworks.operators.joins import hot_keys, join_salted
 from hazeworks.sources.scratch import staged
 
@@ -28,11 +29,25 @@ _SENTENCE_ENDS = ".!?…।؟"
 _UNSPACED_SENTENCE_ENDS = "。！？"
 _CLOSERS = "\"')]»”’"
 
+# How the Unicode names of ideographs and kana begin.
+_UNSPACED_SCRIPTS = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA")
+
 
 def _among(codes: np.ndarray, characters: str) -> np.ndarray:
     return np.any([codes == ord(character) for character in characters], axis=0)
 
 
+def _is_unspaced(character: str) -> bool:
+    name = unicodedata.name(character, "")
+    return name.startswith(_UNSPACED_SCRIPTS) and is_word_character(character)
+
+
+def _word_counts(characters: Characters, words: Words) -> np.ndarray:
+    """How many words each run between spaces counts as: one per ideograph or kana, or else one."""
+    places = np.flatnonzero(characters.classify(_is_unspaced))
+    return np.maximum(np.diff(np.searchsorted(places, words.starts), append=len(places)), 1)
+
+
 class Spans(NamedTuple):
     """Spans in the order of their texts and places, each with a hash of 64 bits and 32 more."""
 
@@ -55,8 +70,10 @@ class Spans(NamedTuple):
 
     def joined_up(self) -> "Spans":
         """One span for each run of overlapping ones."""
-        opens = arrays.run_starts(self.text) | (self.start > np.roll(self.end, 1))
-        return self.take(opens)._replace(end=self.end[np.roll(opens, -1)])
+        # The furthest end so far. The text's number in the high bits restarts it in each text.
+        reach = np.maximum.accumulate(self.text << 32 | self.end).astype(np.int32)
+        opens = arrays.run_starts(self.text) | (self.start > np.roll(reach, 1))
+        return self.take(opens)._replace(end=reach[np.roll(opens, -1)])
 
 
 @dataclass(frozen=True)
@@ -67,6 +84,10 @@ class SentenceSpans:
     `min_words` words, since a few short sentences recur by chance, and stops early once it has
     `enough_words`, so that passages of a few long sentences are found too.
 
+    Chinese and Japanese have no spaces, so each ideograph or kana counts as a word. Their spans
+    reach `enough_words` soon, and are then taken both to there and to their full length, so that a
+    short sentence at the end of a passage is not left behind.
+
     A sentence ends at a line break, at an ideographic full stop, or at white space after a final
     punctuation mark and perhaps a closing quote or bracket. Spans are equal if their words are;
     the amount of white space between words does not count.
@@ -90,16 +111,19 @@ class SentenceSpans:
         bounds = np.flatnonzero(opens)
         sentences = arrays.hash_segments(words.hashes, bounds)
 
-        def reaching(count: int) -> np.ndarray:
-            return np.searchsorted(bounds, bounds[:-1] + count)
+        def reaching(totals: np.ndarray, count: int) -> np.ndarray:
+            return np.searchsorted(totals, totals[:-1] + count)
 
+        counted = arrays.offsets_of(_word_counts(characters, words))[bounds]
         first = np.arange(len(sentences))
-        stop = np.maximum(first + self.sentences, reaching(self.min_words))
-        stop = np.minimum(stop, reaching(self.enough_words))
+        full = np.maximum(first + self.sentences, reaching(counted, self.min_words))
+        stops = [np.minimum(full, reaching(by, self.enough_words)) for by in (counted, bounds)]
+        first, stop = first.repeat(2), np.column_stack(stops).ravel()
         text_bounds = np.searchsorted(bounds, words.offsets)
-        text = arrays.owners(text_bounds)
-        whole = stop <= text_bounds[text + 1]
-        first, stop, text = first[whole], stop[whole], text[whole]
+        text = arrays.owners(text_bounds)[first]
+        distinct = arrays.run_starts(first) | arrays.run_starts(stop)
+        taken = distinct & (stop <= text_bounds[text + 1])
+        first, stop, text = first[taken], stop[taken], text[taken]
 
         # A span owns the white space after it, so that cutting it out leaves no gap.
         following = np.append(words.starts, len(codes))[bounds[stop]]

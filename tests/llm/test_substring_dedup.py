@@ -1,3 +1,5 @@
+import pytest
+
 from hazeworks.llm.substring_dedup import SentenceSpans, remove_repeated_spans
 from tests.llm import corpus, plain
 from tests.llm.corpus import Writer, documents
@@ -42,6 +44,24 @@ def test_ideographic_full_stops_end_sentences(spark):
     assert sorted_tuples(result)[1] == (2, "七。八。", True, [{"start": 2, "end": 8}], 6)
 
 
+@pytest.mark.parametrize("first_letter", "一ぁァ")
+def test_unspaced_passages_are_cut_with_the_default_spans(spark, first_letter):
+    # Sentences of random ideographs or kana, made up for the test.
+    letters, random = [chr(ord(first_letter) + n) for n in range(80)], Writer().random
+
+    def text(*sizes):
+        return "".join("".join(random.choices(letters, k=size)) + "。" for size in sizes)
+
+    passage, uneven, long_one, short = text(7, 7, 6), text(20, 20, 5), text(32), text(7, 6, 6)
+    a, b, c, d = (text(9) for _ in range(4))
+    originals = [passage, uneven, long_one, short]
+    texts = [*originals, *originals, a + passage + b, c + long_one + d]
+    expected = [*originals, "", "", "", short, a + b, c + d]
+    refrain = text(40, 3, 35, 4)
+    texts, expected = [*texts, refrain * 3], [*expected, refrain]
+    assert cleaned(spark, dict(enumerate(texts))) == dict(enumerate(expected))
+
+
 def test_a_very_long_text_loses_its_own_repeats(spark):
     passage = Writer().text(5) + "\n"
     assert cleaned(spark, {1: passage * 5000}) == {1: passage}
