@@ -22,39 +22,54 @@ def equal_runs(
     unique within a key) and `run_rows`, for runs of at least `min_rows` rows.
 
     `bucket` must never fall along `order`. Runs are found within each bucket, and only the first
-    and last run of each bucket meet those of the key's other buckets to be joined up.
+    and last run of each bucket meet those of the key's other buckets to be joined up. Runs may be
+    nearly as many as rows, so they are read off their first and last rows instead of being grouped.
     """
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
-    has_previous = F.lag(order).over(in_bucket).isNotNull()
-    repeats = has_previous & F.lag(value).over(in_bucket).eqNullSafe(F.col(value))
-    bucketed = rows.withColumn("_bucket", bucket).withColumn(
-        "_closes", F.lead(order).over(in_bucket).isNull()
-    )
+
+    def differs(neighbour: Column) -> Column:
+        return ~neighbour.over(in_bucket).eqNullSafe(F.col(value))
+
+    def at_first_row(name: str) -> Column:
+        return F.when(F.col("_first"), F.col(name)).otherwise(F.lag(name).over(in_bucket))
+
+    place, closes = F.row_number().over(in_bucket), F.lead(order).over(in_bucket).isNull()
+    marks = {
+        "_place": place.cast("bigint"),
+        "_closes": closes,
+        "_first": (place == 1) | differs(F.lag(value)),
+        "_last": closes | differs(F.lead(value)),
+    }
+    extent = {
+        "run_start": at_first_row(order),
+        "run_end": F.col(order),
+        "run_rows": F.col("_place") - at_first_row("_place") + 1,
+    }
+    at_edge, long_enough = F.col("_opens") | F.col("_closes"), F.col("run_rows") >= min_rows
     pieces = (
-        _numbered_runs(bucketed, in_bucket, repeats)
-        .groupBy(*keys, "_bucket", "_run", value)
-        .agg(
-            F.min(order).alias("run_start"),
-            F.max(order).alias("run_end"),
-            F.count("*").alias("run_rows"),
-            (F.max("_closes") | (F.col("_run") == 1)).alias("_at_edge"),
-        )
-        .where(F.col("_at_edge") | (F.col("run_rows") >= min_rows))
-        .withColumn("_opens", F.col("_run") == 1)
-        .withColumn("_inside", F.when(~F.col("_at_edge"), F.col("_bucket")))
+        rows.withColumn("_bucket", bucket)
+        .withColumns(marks)
+        .where("_first OR _last")
+        .withColumns(extent)
+        .withColumn("_opens", F.col("run_rows") == F.col("_place"))
+        .where(F.col("_last") & (at_edge | long_enough))
+        .withColumn("_inside", F.when(~at_edge, F.col("_bucket")))
     )
 
     across = Window.partitionBy(*keys, "_inside").orderBy("run_start")
     continues = F.col("_opens") & F.lag(value).over(across).eqNullSafe(F.col(value))
+    is_joined = (F.col("_starts") == 0) | (F.lead("_starts").over(across) == 0)
     return (
         _numbered_runs(pieces, across, continues)
+        .withColumn("_joined", is_joined)
+        .where(F.col("_joined") | long_enough)
         .groupBy(*keys, "_inside", "_run", value)
         .agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("run_rows").alias("run_rows"),
         )
-        .where(F.col("run_rows") >= min_rows)
+        .where(long_enough)
         .drop("_inside", "_run")
     )
 

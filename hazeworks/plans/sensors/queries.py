@@ -6,6 +6,7 @@ from hazeworks.plans.sensors import health, series
 from hazeworks.schemas import LOCATIONS_RAW, MEASUREMENTS_RAW
 from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_table, read_tables
+from hazeworks.sources.tasks import in_bounded_tasks
 
 
 def hourly_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a sensor kept reporting the same value."""
-    return health.stuck_runs(read_table(spark, data_dir, MEASUREMENTS_RAW))
+    return in_bounded_tasks(health.stuck_runs, read_table(spark, data_dir, MEASUREMENTS_RAW))
 
 
 def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
