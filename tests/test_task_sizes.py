@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeworks.catalog import QUERIES, equivalent_sql
 from hazeworks.plans.sensors import health
+from hazeworks.plans.transform import job
 from hazeworks.session import using_settings
 from hazeworks.sources import tasks
 from tests import awkward
@@ -110,3 +111,7 @@ def test_overlapping_jobs_leave_the_session_as_it_was(spark, network, monkeypatc
             first.close()
             assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4096"
     assert spark.conf.getAll == settings
+
+
+def test_the_transform_runs_in_small_tasks(run_watched):
+    run_watched("transform_readings", job, "distinct_readings", "with_stations")
