@@ -30,6 +30,7 @@ from hazeworks.sources.csv import records_in_texts
 from hazeworks.sources.database import Database
 from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_table, read_tables
+from hazeworks.sources.tasks import in_bounded_tasks
 from hazeworks.sources.warehouse import Warehouse
 
 JDBC_URL_SETTING = "spark.hazeworks.jdbc.url"
@@ -193,7 +194,7 @@ def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily facts that the extracts give, before they are stored and numbered."""
     inputs = read_tables(spark, data_dir, LOCATIONS_RAW, MEASUREMENTS_RAW, POLLUTANTS)
-    return star.daily_facts(*inputs)
+    return in_bounded_tasks(star.daily_facts, *inputs)
 
 
 def location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

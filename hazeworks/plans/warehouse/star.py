@@ -29,6 +29,7 @@ from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refres
 from hazeworks.schemas import FACT_COLUMNS, LOCATIONS, MEASUREMENTS, MEASUREMENTS_RAW, Table
 from hazeworks.session import concurrently
 from hazeworks.sources.scratch import staged
+from hazeworks.sources.tasks import bounded_tasks
 from hazeworks.sources.warehouse import Draft, Snapshot, Warehouse
 
 EXPECTED_READINGS_PER_DAY = 24
@@ -190,7 +191,7 @@ def build_star(
     A day's fact is replaced as a whole, so `raw` must hold all readings of the days it covers. The
     written rows are checked before anything is committed, and a second run changes no row.
     """
-    with warehouse.change() as draft:
+    with bounded_tasks(raw, extract), warehouse.change() as draft:
         create_star(draft)
         merged = with_stored_station(station_dimension(extract), draft.read(LOCATIONS))
         stations = staged(merged.drop("stored"), "stations")

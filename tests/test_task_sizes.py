@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeworks.catalog import QUERIES, equivalent_sql
 from hazeworks.plans.sensors import health
-from hazeworks.plans.transform import job
+from hazeworks.plans.transform import cleaning, job
 from hazeworks.session import using_settings
 from hazeworks.sources import tasks
 from tests import awkward
@@ -115,3 +115,10 @@ def test_overlapping_jobs_leave_the_session_as_it_was(spark, network, monkeypatc
 
 def test_the_transform_runs_in_small_tasks(run_watched):
     run_watched("transform_readings", job, "distinct_readings", "with_stations")
+
+
+@pytest.mark.parametrize(
+    "name", ["dedup_rows", "stage_row_counts", "daily_rollup", "build_star_schema"]
+)
+def test_repeats_are_dropped_in_small_tasks(run_watched, name):
+    run_watched(name, cleaning, "valued_readings", "distinct_readings")
