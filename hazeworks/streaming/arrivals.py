@@ -54,6 +54,8 @@ def first_arrivals(readings: DataFrame, *also_by: str) -> DataFrame:
     more than a row may, because Spark already drops a row that is level with it.
     """
     identity = ["sensor_id", "datetime_utc", "value", *also_by]
+    if not readings.isStreaming:
+        return readings.select(*identity).distinct()
     thinned = drop_repeats_within_tasks(readings.select(*identity))
     return thinned.withWatermark("datetime_utc", f"{MAX_DELAY + 1} seconds").dropDuplicates()
 

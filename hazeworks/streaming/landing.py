@@ -1,13 +1,15 @@
 """Reading a landing folder as a stream, and replaying stored rows through one."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeworks.functions.times import parse_instant
 from hazeworks.schemas import MEASUREMENTS_RAW, Table
+from hazeworks.session import using_settings
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_parquet
@@ -20,6 +22,9 @@ BATCH_BYTES_PER_CORE = 128 * 2**20
 # With more deliveries than this, a shuffle is cheaper than a small file per task and delivery.
 _MAX_FILES_PER_TASK = 4
 
+# A task that may keep all its files open need not sort its rows by delivery.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_FILES_PER_TASK + 1)}
+
 
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -47,34 +52,45 @@ def read_stream(spark: SparkSession, path: str, table: Table, bounded: bool = Tr
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
+def landing_cuts(spark: SparkSession, path: str, deliveries: int | None = None) -> list[int]:
+    """The last second of `landed_at` in each of some equal deliveries of stored readings.
+
+    By default they are as many as keep each within one micro-batch, and at least two.
+    """
+    if deliveries is None:
+        deliveries = 1 + max(1, math.floor(SharedPath(spark, path).size() / _batch_bytes(spark)))
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    readings = read_parquet(spark, path, MEASUREMENTS_RAW)
+    return readings.agg(F.percentile_approx(F.unix_seconds("landed_at"), shares)).first()[0] or []
+
+
 def replay_readings(
     spark: SparkSession,
     path: str,
     start: Callable[[DataFrame], Iterable[StreamingQuery]],
-    deliveries: int | None = None,
+    deliveries: Sequence[int] | int | None = None,
 ) -> None:
     """Backfill a job that needs landing order from stored readings, whose files have none.
 
-    The rows are cut into consecutive spans of `landed_at`, by default as many as keep each within
-    one micro-batch, and at least two. The spans land one by one, and after each the job is started
-    from its checkpoint, as a scheduler would do it.
+    The rows are cut into consecutive spans of `landed_at`; a row without one goes by its own time.
+    `deliveries` is the number of spans or their `landing_cuts`. The spans land one by one, and
+    after each the job is started from its checkpoint, as a scheduler would do it.
     """
-    if deliveries is None:
-        deliveries = 1 + max(1, math.floor(SharedPath(spark, path).size() / _batch_bytes(spark)))
+    cuts = deliveries if isinstance(deliveries, Sequence) else landing_cuts(spark, path, deliveries)
     readings = read_parquet(spark, path, MEASUREMENTS_RAW)
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    span_ends = readings.agg(F.percentile_approx("landed_at", shares)).scalar()
-    delivery = F.size(F.filter("span_ends", lambda end: end < F.col("landed_at")))
+    landed = F.unix_seconds(F.coalesce("landed_at", parse_instant("datetime_utc")))
+    earlier_cuts = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut < landed)
 
     waiting = SharedPath(spark, new_folder(spark, "deliveries"))
-    spans = readings.withColumn("span_ends", span_ends).withColumn("delivery", delivery)
-    if deliveries > _MAX_FILES_PER_TASK:
+    spans = readings.withColumn("delivery", F.size(earlier_cuts))
+    if len(cuts) > _MAX_FILES_PER_TASK:
         spans = spans.hint("rebalance", "delivery")
-    spans.drop("span_ends").write.partitionBy("delivery").parquet(str(waiting))
+    with using_settings(spark, _UNSORTED_WRITE):
+        spans.write.partitionBy("delivery").parquet(str(waiting))
 
     landing = SharedPath(spark, new_folder(spark, "landing"))
     landing.make_folder()
-    for number in range(deliveries):
+    for number in range(len(cuts) + 1):
         if (span := waiting / f"delivery={number}").exists():
             span.rename(landing / str(number))
             await_all(start(read_stream(spark, str(landing), MEASUREMENTS_RAW, bounded=False)))

@@ -1,6 +1,6 @@
 """Where a streaming job keeps its results and its progress."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -42,6 +42,9 @@ class StreamOutput:
 
     The first start fixes the number of `state_partitions` for good, so give as many as the feed
     will need. The default is the session's shuffle partitions if it sets any, else one per core.
+
+    A replay knows the only seconds of landing time after which a batch can end. Given as `cuts`,
+    they spare a job most of its state. They too must be the same at every start.
     """
 
     def __init__(
@@ -51,8 +54,10 @@ class StreamOutput:
         interval: str | None = None,
         period: Period = "day",
         state_partitions: int | None = None,
+        cuts: Sequence[int] = (),
     ):
         self.spark = spark
+        self.cuts = cuts
         self.warehouse = Warehouse(spark, root, period)
         self._state_partitions = state_partitions
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -19,7 +19,7 @@ from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_table, read_tables, table_path
 from hazeworks.streaming import alerts, loads, readings
 from hazeworks.streaming.arrivals import StationLinks
-from hazeworks.streaming.landing import backlog_period, read_stream, replay_readings
+from hazeworks.streaming.landing import backlog_period, landing_cuts, read_stream, replay_readings
 from hazeworks.streaming.output import StreamOutput, await_all
 
 _Job = Callable[..., Iterable[StreamingQuery]]
@@ -38,8 +38,9 @@ def _in_landing_order(
     spark: SparkSession, data_dir: str, job: _Job, static: object
 ) -> StreamOutput:
     path = table_path(data_dir, MEASUREMENTS_RAW)
-    output = StreamOutput(spark, new_folder(spark, "stream"), period=backlog_period(spark, path))
-    replay_readings(spark, path, lambda raw: job(raw, static, output))
+    period, cuts = backlog_period(spark, path), landing_cuts(spark, path)
+    output = StreamOutput(spark, new_folder(spark, "stream"), period=period, cuts=cuts)
+    replay_readings(spark, path, lambda raw: job(raw, static, output), cuts)
     return output
 
 

@@ -9,6 +9,7 @@ from hazeworks.plans.reports.totals import PM10, PM25
 from hazeworks.schemas import MEASUREMENTS_RAW, Table
 from hazeworks.streaming.arrivals import StationLinks, first_arrivals, not_on_time, on_time
 from hazeworks.streaming.output import StreamOutput
+from hazeworks.streaming.results import store_results
 
 STATION_READINGS = Table(
     "station_readings",
@@ -66,8 +67,8 @@ def clean_readings(
     ]
 
 
-def _of_parameter(raw: DataFrame, parameter: str) -> DataFrame:
-    return on_time(raw.where(F.col("parameter") == parameter))
+def _of_parameter(raw: DataFrame, *parameters: str) -> DataFrame:
+    return on_time(raw.where(F.col("parameter").isin(*parameters)))
 
 
 def track_city_windows(
@@ -104,8 +105,8 @@ def pair_particles(
     over all tasks, and a reading is only compared with those close to it in time.
     """
 
-    def side(parameter: str) -> DataFrame:
-        readings = first_arrivals(_of_parameter(raw, parameter).where(F.col("value") > 0))
+    def side(particles: DataFrame, parameter: str) -> DataFrame:
+        readings = first_arrivals(particles.where(F.col("parameter") == parameter))
         return links.attach(readings).select(
             F.col("location_id").alias(f"{parameter}_location_id"),
             F.col("sensor_id").alias(f"{parameter}_sensor_id"),
@@ -116,16 +117,20 @@ def pair_particles(
     def slot(time: str, shift: int = 0) -> Column:
         return F.floor((F.unix_seconds(time) + shift) / (2 * max_apart + 1))
 
-    fine = side(PM25).withColumn("pm25_slot", slot("pm25_at"))
-    slots_in_reach = F.sequence(slot("pm10_at", -max_apart), slot("pm10_at", max_apart))
-    coarse = side(PM10).withColumn("pm10_slot", F.explode(slots_in_reach))
-    reach = F.expr(f"INTERVAL {max_apart} SECONDS")
-    pairs = fine.join(
-        coarse,
-        (F.col("pm25_location_id") == F.col("pm10_location_id"))
-        & (F.col("pm25_slot") == F.col("pm10_slot"))
-        & (F.col("pm10_at") >= F.col("pm25_at") - reach)
-        & (F.col("pm10_at") <= F.col("pm25_at") + reach),
-    )
-    derived = {"location_id": F.col("pm25_location_id"), "pm_ratio": F.try_divide(PM25, PM10)}
-    return [output.append(PARTICLE_PAIRS, pairs.withColumns(derived))]
+    def pairs(particles: DataFrame) -> DataFrame:
+        fine = side(particles, PM25).withColumn("pm25_slot", slot("pm25_at"))
+        slots_in_reach = F.sequence(slot("pm10_at", -max_apart), slot("pm10_at", max_apart))
+        coarse = side(particles, PM10).withColumn("pm10_slot", F.explode(slots_in_reach))
+        reach = F.expr(f"INTERVAL {max_apart} SECONDS")
+        joined = fine.join(
+            coarse,
+            (F.col("pm25_location_id") == F.col("pm10_location_id"))
+            & (F.col("pm25_slot") == F.col("pm10_slot"))
+            & (F.col("pm10_at") >= F.col("pm25_at") - reach)
+            & (F.col("pm10_at") <= F.col("pm25_at") + reach),
+        )
+        derived = {"location_id": F.col("pm25_location_id"), "pm_ratio": F.try_divide(PM25, PM10)}
+        return joined.withColumns(derived)
+
+    positive = _of_parameter(raw, PM25, PM10).where(F.col("value") > 0)
+    return [store_results(output, PARTICLE_PAIRS, positive, pairs, "pm25_at", max_apart)]
