@@ -98,17 +98,23 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_bounded_tasks(cleaning.distinct_readings, raw)
 
 
-def join_location_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct readings with their station's columns, null where they have no station."""
-    extract, raw = _extracts(spark, data_dir)
+def _attached(extract: DataFrame, raw: DataFrame) -> DataFrame:
     stations, readings = cleaning.clean_stations(extract), cleaning.distinct_readings(raw)
     return select_existing(cleaning.with_stations(readings, stations, raw), CLEAN_READINGS.columns)
 
 
+def join_location_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct readings with their station's columns, null where they have no station."""
+    return _attached(*_extracts(spark, data_dir))
+
+
 def join_sensor_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readings with the id of every station that lists their sensor."""
-    attached = join_location_attributes(spark, data_dir)
-    return attached.select(*cleaning.READING_COLUMNS, "location_id")
+
+    def with_ids(extract: DataFrame, raw: DataFrame) -> DataFrame:
+        return _attached(extract, raw).select(*cleaning.READING_COLUMNS, "location_id")
+
+    return in_bounded_tasks(with_ids, *_extracts(spark, data_dir))
 
 
 def _calendar(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:

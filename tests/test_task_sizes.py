@@ -122,3 +122,7 @@ def test_the_transform_runs_in_small_tasks(run_watched):
 )
 def test_repeats_are_dropped_in_small_tasks(run_watched, name):
     run_watched(name, cleaning, "valued_readings", "distinct_readings")
+
+
+def test_readings_get_their_station_ids_in_small_tasks(run_watched):
+    run_watched("join_sensor_location", cleaning, "valued_readings", "with_stations")
