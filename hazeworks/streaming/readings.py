@@ -60,9 +60,12 @@ def clean_readings(
     raw: DataFrame, links: StationLinks, output: StreamOutput
 ) -> list[StreamingQuery]:
     """Append each distinct on-time reading with its stations, and set all other rows aside."""
-    readings = first_arrivals(on_time(raw), "parameter", "units")
+
+    def attached(readings: DataFrame) -> DataFrame:
+        return links.attach(first_arrivals(readings, "parameter", "units"), "left")
+
     return [
-        output.append(STATION_READINGS, links.attach(readings, "left")),
+        store_results(output, STATION_READINGS, on_time(raw), attached, "datetime_utc"),
         output.append(SET_ASIDE_READINGS, not_on_time(raw)),
     ]
 
