@@ -85,18 +85,22 @@ def track_city_windows(
 
     A period is stored from its first reading on and updated until the watermark passes its end.
     """
-    readings = first_arrivals(_of_parameter(raw, PM25).where(F.col("value") >= 0))
-    periods = (
-        links.attach(readings)
-        .groupBy(F.col("locality").alias("city"), F.window("datetime_utc", length, slide))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("value").alias("avg_pm25"),
-            F.max("value").alias("max_pm25"),
+
+    def periods(readings: DataFrame) -> DataFrame:
+        return (
+            links.attach(first_arrivals(readings))
+            .groupBy(F.col("locality").alias("city"), F.window("datetime_utc", length, slide))
+            .agg(
+                F.count("*").alias("readings"),
+                F.avg("value").alias("avg_pm25"),
+                F.max("value").alias("max_pm25"),
+            )
+            .withColumn("window_start", F.col("window.start"))
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return [output.upsert(CITY_WINDOWS, periods)]
+
+    fine = _of_parameter(raw, PM25).where(F.col("value") >= 0)
+    seconds = F.expr(f"INTERVAL '{length}'").cast("interval second").cast("bigint")
+    return [store_results(output, CITY_WINDOWS, fine, periods, "window_start", seconds + 1)]
 
 
 def pair_particles(
