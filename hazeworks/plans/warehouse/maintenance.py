@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeworks.functions.text import names_that_hold
-from hazeworks.operators.joins import is_small
+from hazeworks.operators.joins import as_lookup, is_small
 from hazeworks.plans.reports.totals import join_stations
 from hazeworks.plans.warehouse.constraints import (
     REJECTED_FACTS,
@@ -24,6 +24,7 @@ from hazeworks.plans.warehouse.summary import MONTHLY_SUMMARY, groups_of, refres
 from hazeworks.schemas import LOCATIONS, MEASUREMENTS, Table
 from hazeworks.session import concurrently
 from hazeworks.sources.scratch import checkpointed, staged
+from hazeworks.sources.tasks import bounded_tasks, shuffle_partitions
 from hazeworks.sources.warehouse import Snapshot, Warehouse
 
 REJECTED_STATIONS = Table("rejected_stations", {**LOCATIONS.columns, "rules": "array<string>"})
@@ -36,16 +37,25 @@ def merge_staged_facts(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """
     with warehouse.change() as draft:
         draft.create(REJECTED_FACTS)
-        checked = checkpointed(check_rows(batches, draft.read(LOCATIONS)))
-        rejected = checked.where(breaks_a_rule()).join(
-            draft.read(REJECTED_FACTS), ["batch_no", "row_id"], "anti"
-        )
-        merged, _ = concurrently(
-            warehouse.spark,
-            lambda: upsert_facts(draft, newest_valid(checked)),
-            lambda: draft.append(REJECTED_FACTS, rejected),
-        )
-    return staged(merged.select("id", "action"), "actions")
+        stations = draft.read(LOCATIONS)
+        with bounded_tasks(batches, stations, draft.read(MEASUREMENTS)):
+            checked = checkpointed(check_rows(batches, stations))
+            rejected = checked.where(breaks_a_rule()).join(
+                draft.read(REJECTED_FACTS), ["batch_no", "row_id"], "anti"
+            )
+            merged, _ = concurrently(
+                warehouse.spark,
+                lambda: upsert_facts(draft, newest_valid(checked)),
+                lambda: draft.append(REJECTED_FACTS, rejected),
+            )
+            return staged(merged.select("id", "action"), "actions")
+
+
+def with_actions(facts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Stored facts with the `action` that a merge took on each, which is 'kept' if it took none."""
+    if not is_small(actions):
+        facts = facts.repartition(shuffle_partitions(facts), "id")
+    return facts.join(as_lookup(actions), "id", "left").fillna({"action": "kept"})
 
 
 def merge_stations(warehouse: Warehouse, extract: DataFrame) -> DataFrame:

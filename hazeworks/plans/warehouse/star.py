@@ -233,7 +233,7 @@ def load_report(stored: Snapshot, loaded: DataFrame) -> DataFrame:
 
 def import_star(warehouse: Warehouse, facts: DataFrame, stations: DataFrame) -> Warehouse:
     """Start a warehouse from existing star tables, keeping their ids."""
-    with warehouse.change() as draft:
+    with bounded_tasks(facts, stations), warehouse.change() as draft:
         if draft.folders() or draft.notes or draft.has(MONTHLY_SUMMARY):
             raise FileExistsError(f"The warehouse {warehouse.root} is already in use")
         concurrently(

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeworks.catalog import QUERIES, equivalent_sql
+from hazeworks.operators import joins
 from hazeworks.plans.sensors import health
 from hazeworks.plans.transform import cleaning, job
 from hazeworks.session import using_settings
 from hazeworks.sources import tasks
+from hazeworks.sources.warehouse import Draft
 from tests import awkward
-from tests.records import line, reading
+from tests.records import fact, line, reading, station
 from tests.support import assert_same_rows, physical_plan, run_sql, utc, write_data_folder
 
 SENSORS, STEPS = 40, 100
@@ -39,9 +41,15 @@ def network(tmp_path_factory):
         reading(sensor, (start + timedelta(hours=step)).isoformat(), step // 7 * sensor % 90)
         for sensor, step in grid
     ]
+    days = [(start + timedelta(days=step)).date().isoformat() for step in range(2 * STEPS)]
     tables = {
         "measurements_raw": readings + readings[::20],
         "locations_raw": [line(n, n, f"{2 * n};{2 * n + 1}") for n in range(SENSORS // 2 - 1)],
+        "locations": [station(n) for n in range(SENSORS)],
+        "measurements": [fact(n, site, days[step], n) for n, (site, step) in enumerate(grid)],
+        "measurement_batches": [
+            fact(n, site, days[2 * step], -n) for n, (site, step) in enumerate(grid[::7])
+        ],
         "pollutants": awkward.pollutants(),
     }
     folder = tmp_path_factory.mktemp("network")
@@ -130,3 +138,8 @@ def test_readings_get_their_station_ids_in_small_tasks(run_watched):
 
 def test_readings_get_their_station_columns_in_small_tasks(run_watched):
     run_watched("join_location_attributes", cleaning, "valued_readings", "with_stations")
+
+
+def test_facts_are_merged_and_marked_in_small_tasks(run_watched, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
+    assert largest_task(run_watched("upsert_daily_facts", Draft, "_sorted")) <= ROWS / 4
