@@ -11,7 +11,7 @@ from hazeworks.sources.tasks import in_bounded_tasks
 
 def hourly_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pollutant varies over the local day, on weekdays and at weekends."""
-    return series.hourly_profile(read_table(spark, data_dir, MEASUREMENTS_RAW))
+    return in_bounded_tasks(series.hourly_profile, read_table(spark, data_dir, MEASUREMENTS_RAW))
 
 
 def rolling_sensor_means(spark: SparkSession, data_dir: str) -> DataFrame:

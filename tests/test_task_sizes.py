@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeworks.catalog import QUERIES, equivalent_sql
 from hazeworks.operators import joins
-from hazeworks.plans.sensors import health
+from hazeworks.plans.sensors import health, series
 from hazeworks.plans.transform import cleaning, job
 from hazeworks.session import using_settings
 from hazeworks.sources import tasks
@@ -143,3 +143,7 @@ def test_readings_get_their_station_columns_in_small_tasks(run_watched):
 def test_facts_are_merged_and_marked_in_small_tasks(run_watched, monkeypatch):
     monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
     assert largest_task(run_watched("upsert_daily_facts", Draft, "_sorted")) <= ROWS / 4
+
+
+def test_the_hourly_profile_is_built_in_small_tasks(run_watched):
+    run_watched("hourly_weekend_profile", series, "local_readings")
