@@ -13,6 +13,7 @@ from hazeworks.session import using_settings
 from hazeworks.sources.files import SharedPath
 from hazeworks.sources.scratch import new_folder
 from hazeworks.sources.tables import read_parquet
+from hazeworks.sources.tasks import bounded_tasks
 from hazeworks.sources.warehouse import Period
 from hazeworks.streaming.output import await_all
 
@@ -85,12 +86,13 @@ def replay_readings(
     spans = readings.withColumn("delivery", F.size(earlier_cuts))
     if len(cuts) > _MAX_FILES_PER_TASK:
         spans = spans.hint("rebalance", "delivery")
-    with using_settings(spark, _UNSORTED_WRITE):
+    with bounded_tasks(readings), using_settings(spark, _UNSORTED_WRITE):
         spans.write.partitionBy("delivery").parquet(str(waiting))
 
     landing = SharedPath(spark, new_folder(spark, "landing"))
     landing.make_folder()
-    for number in range(len(cuts) + 1):
-        if (span := waiting / f"delivery={number}").exists():
-            span.rename(landing / str(number))
-            await_all(start(read_stream(spark, str(landing), MEASUREMENTS_RAW, bounded=False)))
+    with bounded_tasks(readings):
+        for number in range(len(cuts) + 1):
+            if (span := waiting / f"delivery={number}").exists():
+                span.rename(landing / str(number))
+                await_all(start(read_stream(spark, str(landing), MEASUREMENTS_RAW, bounded=False)))

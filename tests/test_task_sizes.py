@@ -15,6 +15,7 @@ from hazeworks.plans.transform import cleaning, job
 from hazeworks.session import using_settings
 from hazeworks.sources import tasks
 from hazeworks.sources.warehouse import Draft
+from hazeworks.streaming import alerts
 from tests import awkward
 from tests.records import fact, line, reading, station
 from tests.support import assert_same_rows, physical_plan, run_sql, utc, write_data_folder
@@ -147,3 +148,7 @@ def test_facts_are_merged_and_marked_in_small_tasks(run_watched, monkeypatch):
 
 def test_the_hourly_profile_is_built_in_small_tasks(run_watched):
     run_watched("hourly_weekend_profile", series, "local_readings")
+
+
+def test_a_replay_raises_alerts_in_small_tasks(run_watched):
+    run_watched("stream_limit_alerts", alerts, "_peaks")
